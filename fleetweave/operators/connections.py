@@ -20,15 +20,19 @@ class PortOrder(str, Enum):
     LEXICAL = "lexical"
     NUMERIC = "numeric"
 
+    def side_1_serves(self) -> Column:
+        """Whether a record's ``port_1`` is lower than its ``port_2`` in this order."""
+        port_1, port_2 = F.col("port_1"), F.col("port_2")
+        if self is PortOrder.NUMERIC:
+            return F.coalesce(port_number(port_1) < port_number(port_2), port_1 < port_2)
+        return port_1 < port_2
+
 
 def orient_connections(
     records: DataFrame, port_order: PortOrder | str = PortOrder.LEXICAL
 ) -> DataFrame:
     """Replace the two sides of each record by client ``ip_s``, server ``ip_d`` and its ``port``."""
-    port_1, port_2 = F.col("port_1"), F.col("port_2")
-    side_1_serves = port_1 < port_2
-    if PortOrder(port_order) is PortOrder.NUMERIC:
-        side_1_serves = F.coalesce(port_number(port_1) < port_number(port_2), side_1_serves)
+    side_1_serves = PortOrder(port_order).side_1_serves()
     oriented = {
         "ip_s": _either(side_1_serves, "ip_2", "ip_1"),
         "ip_d": _either(side_1_serves, "ip_1", "ip_2"),
