@@ -46,6 +46,12 @@ def shifted(moment: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + micros(span))
 
 
+def floored(moment: Column | str, span: timedelta) -> Column:
+    """The start of the slot that holds a timestamp, with slots of ``span`` counted from 1970."""
+    elapsed = F.unix_micros(moment)
+    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(span))))
+
+
 def utc_date(moment: Column | str) -> Column:
     """The calendar date of a timestamp."""
     return _utc_clock(moment).cast("date")

@@ -26,9 +26,9 @@ _SHARED_RELATIONS = (
 )
 
 
-def statements() -> dict[str, str]:
-    """The complete statement of every query that has one, by the query's name."""
-    files = sorted(_HERE.parent.glob("*/sql/*.sql"))
+def statements(root: Path = _HERE.parent) -> dict[str, str]:
+    """The complete statement of each query that has one in the packages under ``root``, by name."""
+    files = sorted(root.glob("*/sql/*.sql"))
     return {file.stem: with_shared_relations(file.read_text("utf-8")) for file in files}
 
 
