@@ -1,16 +1,13 @@
 """Estimates over all paths of the stored graph, of which there may be quadratically many."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.functions.hashing import uniform_hash
-from fleetweave.storage.scratch import materialize
 from fleetweave.topology.links import directed
 from fleetweave.topology.traversal import (
-    STEPS_PER_WRITE,
     Network,
+    accumulate,
     as_starts,
     settle,
     shortest_paths,
@@ -28,17 +25,9 @@ _FEW_PAIRS = 50_000_000
 def blast_radius(links: DataFrame) -> DataFrame:
     """Each address's ``direct`` clients, and an estimate of its ``dependents`` at any depth."""
     network = Network.of(directed(links))
-    clients = network.edges.groupBy(F.col("dst").alias("vertex")).count()
-    direct = F.coalesce("count", F.lit(0))
-    return (
-        upstream_counts(network)
-        .join(clients, "vertex", "left")
-        .select(
-            F.col("vertex").alias("ip"),
-            direct.alias("direct"),
-            F.greatest(F.col("upstream") - 1, direct).alias("dependents"),
-        )
-    )
+    dependents = F.greatest(F.col("upstream") - 1, "entering")
+    counts = network.degrees.join(upstream_counts(network), "vertex")
+    return counts.select("vertex", "entering", dependents).toDF("ip", "direct", "dependents")
 
 
 def upstream_counts(network: Network) -> DataFrame:
@@ -63,7 +52,7 @@ def betweenness(links: DataFrame, pairs_per_address: int | None = None) -> DataF
     origins = _sample_origins(network, pairs_per_address)
     paths = shortest_paths(network, as_starts(origins, F.lit(1.0)), F.col("trail"), F.sum)
     estimates = (
-        _dependencies(network, paths.withColumnRenamed("trail", "ways"))
+        _dependencies(network.edges, paths.where(F.col("hops") > 0))
         .join(origins.toDF("origin", "chance"), "origin")
         .groupBy("vertex")
         .agg(F.sum(F.col("dependency") / F.col("chance")).alias("betweenness"))
@@ -82,38 +71,25 @@ def _sample_origins(network: Network, pairs_per_address: int | None) -> DataFram
     return chances.where(uniform_hash("vertex", F.lit("origin")) < F.col("chance"))
 
 
-def _dependencies(network: Network, paths: DataFrame) -> DataFrame:
+def _dependencies(edges: DataFrame, paths: DataFrame) -> DataFrame:
     """Per origin and vertex: the sum, over farther vertices, of the share of paths through it.
 
-    ``ways`` counts the shortest paths to a vertex. From the farthest level inwards, a vertex hands
-    ``1 / ways``, plus all that it was handed, to its predecessors on the level before.
+    With ``ways`` as its number of shortest paths, each vertex sends ``1 / ways`` back along all of
+    them. What a vertex receives, times its own ways, is that sum.
     """
-    (farthest,) = paths.agg(F.max("hops")).first()
-    backwards = network.reversed()
-    inner = paths.where(F.col("hops") > 0).withColumns({"handed": F.lit(0.0), "due": F.lit(True)})
-    moved = F.col("moved")
-    arrivals = {
-        "handed": F.col("handed") + F.when(moved, 1 / F.col("ways")).otherwise(0.0),
-        "ways": F.when(~moved, F.col("ways")),
-        "hops": F.col("hops") - moved.cast("bigint"),
-        "due": F.lit(False),
-    }
-    state = inner.where(F.col("hops") == farthest).withColumnRenamed("due", "active")
-    finished = [state]
-    for hops in range((farthest or 0) - 1, 0, -1):
-        state = (
-            backwards.step(state)
-            .withColumns(arrivals)
-            .select(*inner.columns)
-            .union(inner.where(F.col("hops") == hops))
-            .groupBy("origin", "vertex", "hops")
-            .agg(F.max("ways"), F.sum("handed"), F.bool_or("due"))
-            .toDF("origin", "vertex", "hops", "ways", "handed", "active")
-            .where(F.col("ways").isNotNull())
-        )
-        if (hops - 1) % STEPS_PER_WRITE == 0:
-            written = materialize(state)
-            finished.append(written.where(F.col("hops") < hops + STEPS_PER_WRITE))
-            state = written.where("active")
-    dependency = (F.col("ways") * F.col("handed")).alias("dependency")
-    return reduce(DataFrame.unionByName, finished).select("origin", "vertex", dependency)
+    paths = paths.select("origin", "vertex", "hops", F.col("trail").alias("ways"))
+    last_edges = (
+        paths.select("origin", F.col("vertex").alias("src"), (F.col("hops") + 1).alias("hops"))
+        .join(edges.withColumnRenamed("dst", "vertex"), "src")
+        .join(paths, ["origin", "vertex", "hops"], "left_semi")
+    )
+    place = F.struct("origin", "vertex")
+    before = F.struct("origin", F.col("src").alias("vertex"))
+    backwards = Network.of(last_edges.select(place, before).toDF("src", "dst"))
+    amounts = paths.select(place, 1 / F.col("ways")).toDF("vertex", "amount")
+    return (
+        accumulate(backwards, amounts)
+        .select("vertex.*", "received")
+        .join(paths, ["origin", "vertex"])
+        .select("origin", "vertex", (F.col("ways") * F.col("received")).alias("dependency"))
+    )

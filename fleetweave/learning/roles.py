@@ -85,11 +85,15 @@ def _fit(training: DataFrame) -> PipelineModel | None:
         inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
     roles = StringIndexer(inputCol="host_role", outputCol="label").fit(training)
+    # With under three classes, a fitted model keeps a summary that holds the session and cannot be
+    # sent to the executors. A class without examples is never predicted.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(roles.labels), 3)}}
+    examples = roles.transform(hashing.transform(training)).withMetadata("label", classes)
     regression = LogisticRegression(
         family="multinomial",
         regParam=_REGULARISATION,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
-    ).fit(roles.transform(hashing.transform(training)))
+    ).fit(examples)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labels)
     return PipelineModel([hashing, regression, naming])

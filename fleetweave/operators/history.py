@@ -6,6 +6,7 @@ so a stale one lasts for as long as both of its nodes do.
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fleetweave.functions.times import as_utc, epoch_millis, shifted, utc_date
 from fleetweave.functions.vertices import name_address, name_category
 from fleetweave.operators.graph import endpoint_names
 from fleetweave.operators.runs import run_calendar, run_count
+from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import materialize
 
 RETENTION = timedelta(days=30)
@@ -34,6 +36,11 @@ class StoredGraph:
     nodes: DataFrame
     relationships: DataFrame
 
+    @classmethod
+    def of(cls, tables: FleetTables) -> Self:
+        """The graph in a folder of fleet tables."""
+        return cls(tables.stored_nodes, tables.stored_relationships)
+
     def listing(self) -> DataFrame:
         """Both tables as one, told apart by ``kind``. A relationship is listed under its client."""
         nodes = self.nodes.select(

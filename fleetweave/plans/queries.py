@@ -123,13 +123,10 @@ def upsert_relationships(
 
 def repair_stored_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the nodes, addresses and categories that incomplete writes left out."""
-    repaired = history.repair_nodes(_stored_graph(FleetTables(spark, data_dir)))
+    repaired = history.repair_nodes(history.StoredGraph.of(FleetTables(spark, data_dir)))
     return publish_table(repaired, output or scratch_path(spark))
 
 
-def _stored_graph(tables: FleetTables) -> history.StoredGraph:
-    return history.StoredGraph(tables.stored_nodes, tables.stored_relationships)
-
-
 def _open_store(tables: FleetTables, output: str | None) -> GraphStore:
-    return GraphStore(tables.spark, output or scratch_path(tables.spark), _stored_graph(tables))
+    path = output or scratch_path(tables.spark)
+    return GraphStore(tables.spark, path, initial=history.StoredGraph.of(tables))

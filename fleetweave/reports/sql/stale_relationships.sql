@@ -1,10 +1,10 @@
 WITH seen AS (
-    SELECT ip_s || '_s' AS src_name, ip_d || '_d' AS dst_name, run_time
-    FROM oriented
-    WHERE ip_s <> ip_d
+    SELECT name, max(run_time) AS last_run
+    FROM (SELECT unnest([src_name, dst_name]) AS name, run_time FROM run_edges)
+    GROUP BY name
 )
-SELECT src_name, dst_name, rel_type, src_last_run, dst_last_run
+SELECT src_name, dst_name, rel_type, s.last_run AS src_last_run, d.last_run AS dst_last_run
 FROM stored_relationships
-JOIN (SELECT src_name, max(run_time) AS src_last_run FROM seen GROUP BY ALL) USING (src_name)
-JOIN (SELECT dst_name, max(run_time) AS dst_last_run FROM seen GROUP BY ALL) USING (dst_name)
-ANTI JOIN seen USING (src_name, dst_name)
+JOIN seen s ON s.name = src_name
+JOIN seen d ON d.name = dst_name
+ANTI JOIN run_edges USING (src_name, dst_name)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from fleetweave.operators.history import NODE_COLUMNS, RELATIONSHIP_COLUMNS, StoredGraph
 from fleetweave.session import run_together
-from fleetweave.sources.tables import SCHEMAS
+from fleetweave.sources.tables import SCHEMAS, FleetTables
 from fleetweave.storage.versions import VersionedFolder
 
 _TABLES = ("stored_nodes", "stored_relationships")
@@ -29,12 +29,7 @@ class GraphStore:
         """Both tables as of the last commit. Later commits do not disturb the result."""
         version = self._versions.latest()
         if version is not None:
-            return StoredGraph(
-                *[
-                    self._spark.read.schema(SCHEMAS[name]).parquet(f"{version.path}/{name}.parquet")
-                    for name in _TABLES
-                ]
-            )
+            return StoredGraph.of(FleetTables(self._spark, version.path))
         if self._initial is not None:
             return self._initial
         return StoredGraph(*[self._spark.createDataFrame([], SCHEMAS[name]) for name in _TABLES])

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,7 +24,7 @@ from fleetweave.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_open_scopes: list[list[ScratchFolder]] = []
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 class ScratchFolder(Folder):
@@ -31,8 +32,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/fleetweave-{uuid.uuid4().hex}")
-        if _open_scopes:
-            _open_scopes[-1].append(self)
+        _scope.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the folder with everything that was written to it."""
@@ -82,15 +82,17 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that this process made within it.
+    """Remove, on leaving the block, the scratch folders that were made within it.
 
     DataFrames built in the block may read those folders, so write them out before it ends.
     """
-    _open_scopes.append([])
+    folders: list[ScratchFolder] = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        _scope.reset(token)
+        for folder in folders:
             folder.discard()
 
 

@@ -49,7 +49,7 @@ def choke_points(links: DataFrame) -> DataFrame:
 
 def _tree_paths(network: Network) -> DataFrame:
     """Each vertex's ``path`` from its island's busiest vertex, a root that keeps the tree flat."""
-    roots = network.edges.groupBy(F.col("src").alias("vertex")).agg((-F.count("*")).alias("rank"))
+    roots = network.degrees.withColumn("rank", -F.col("leaving"))
     claim = F.struct("rank", "vertex", F.lit(0).alias("depth"), F.array("vertex").alias("path"))
 
     def one_deeper(offer: Column) -> Column:

@@ -50,15 +50,15 @@ def community_labels(edges: DataFrame, min_prospect: float = MIN_PROSPECT) -> Da
     total = float(max(arcs.rows, 1))
     ties = arcs.frame
     groups = _weigh_groups(ties, total)
-    labels = groups.frame.select("vertex", F.col("vertex").alias("label"))
+    labels = _own_labels(groups.frame)
     while True:
         gain = F.col("weight") / total - F.col("src_share") * F.col("dst_share")
         offers = at_both_ends(ties.where("src <> dst"), groups.frame, "share").where(gain > 0)
-        network = Network.of(offers.select("src", "dst", gain.alias("gain")), groups.frame)
-        (prospect,) = network.edges.agg(F.sum("gain")).first()
+        network = Network.of(offers.withColumn("weight", gain))
+        (prospect,) = network.edges.agg(F.sum("weight")).first()
         if (prospect or 0.0) < min_prospect:
             return materialize(labels)
-        merges = _vote(network)
+        merges = relabel(_own_labels(groups.frame), _vote(network))
         ties = contract(ties, merges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         ties = materialize(ties)
         merged = _weigh_groups(ties, total)
@@ -67,6 +67,10 @@ def community_labels(edges: DataFrame, min_prospect: float = MIN_PROSPECT) -> Da
         groups, labels = merged, relabel(labels, merges)
 
 
+def _own_labels(vertices: DataFrame) -> DataFrame:
+    return vertices.select("vertex", F.col("vertex").alias("label"))
+
+
 def _weigh_groups(ties: DataFrame, total: float) -> Saved:
     """Each group's ``share`` of all edge ends, with the ``modularity`` of the grouping."""
     groups = ties.groupBy(F.col("src").alias("vertex")).agg(
@@ -81,14 +85,14 @@ def _vote(network: Network) -> DataFrame:
 
     Only half of the vertices vote at a time; otherwise neighbours would swap labels forever.
     """
-    labels = network.vertices.withColumn("label", F.col("vertex"))
+    labels = _own_labels(network.vertices)
     winner = F.max_by("label", F.struct("gain", F.xxhash64("label"))).alias("label")
     for turn in range(_VOTES):
         has_turn = (F.xxhash64("vertex", F.lit(str(turn // 2))) < 0) == F.lit(turn % 2 == 0)
         labels = (
             network.step(labels.withColumn("active", F.lit(True)))
             .groupBy("vertex", "label")
-            .agg(F.sum("gain").alias("gain"), F.bool_and("moved").alias("foreign"))
+            .agg(F.sum("weight").alias("gain"), F.bool_and("moved").alias("foreign"))
             .where(has_turn | ~F.col("foreign"))
             .groupBy("vertex")
             .agg(winner)

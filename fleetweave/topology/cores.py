@@ -15,7 +15,7 @@ def dependency_cores(links: DataFrame) -> DataFrame:
     estimate, so a hub's share of the work stays small.
     """
     network = Network.of(both_ways(undirected(links)))
-    sizes = network.edges.groupBy(F.col("src").alias("vertex")).count()
+    sizes = network.degrees.select("vertex", "leaving")
     at_least = F.sum("neighbours").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
 
     def lower(estimates: DataFrame) -> DataFrame:

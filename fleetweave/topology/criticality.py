@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.session import run_together
 from fleetweave.storage.scratch import materialize
 from fleetweave.topology.links import directed
-from fleetweave.topology.traversal import Advance, Network, settle
+from fleetweave.topology.traversal import Network, accumulate
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
 
 _LONGEST_STRIDE = 64
+# A squaring may join this many paths per link, or any number that is small in itself.
 _PATHS_PER_LINK = 16
+_FEW_PATHS = 5_000_000
 
 
 def server_criticality(
@@ -24,64 +27,44 @@ def server_criticality(
     share to all alike, which only scales the totals, so normalising at the end accounts for it.
     """
     edges = directed(links)
-    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    network = Network.of(edges.join(materialize(shares), "src"))
-    network, totals = _lengthen_strides(network, network.vertices.withColumn("total", F.lit(1.0)))
-    totals = settle(totals.withColumn("pending", F.col("total")), _passing_on(network, tolerance))
-    score = F.col("total") / totals.agg(F.sum("total")).scalar()
+    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("weight"))
+    network, amounts = _lengthen_strides(Network.of(edges.join(materialize(shares), "src")))
+    totals = _added(amounts, accumulate(network, amounts, tolerance))
+    score = F.col("amount") / totals.agg(F.sum("amount")).scalar()
     return totals.select(F.col("vertex").alias("ip"), score.alias("score"))
 
 
-def _passing_on(network: Network, tolerance: float = 0.0) -> Advance:
-    received = F.when(F.col("moved"), F.col("pending") * F.col("share"))
-    aggregates = [
-        F.sum(F.coalesce(received, "total")).alias("total"),
-        F.sum(received.otherwise(0.0)).alias("pending"),
-    ]
+def _lengthen_strides(network: Network) -> tuple[Network, DataFrame]:
+    """Edges that each span many links, and the amounts to start with, if the graph stays sparse.
 
-    def advance(state: DataFrame) -> DataFrame:
-        summed = network.step(state).groupBy("vertex").agg(*aggregates)
-        return summed.withColumn("active", F.col("pending") > tolerance)
-
-    return advance
-
-
-def _lengthen_strides(network: Network, totals: DataFrame) -> tuple[Network, DataFrame]:
-    """An equivalent problem whose edges each span many links, if the graph stays sparse that way.
-
-    Around a cycle, amounts take some 150 steps to fade. But with ``P`` as the matrix of shares,
+    Around a cycle, amounts take some 150 steps to fade. But with ``P`` as the matrix of weights,
     ``1 + P + P^2 + ...`` equals ``(1 + P^2 + P^4 + ...)(1 + P)``, so each squaring halves the
     steps. The paths that a squaring would join are counted first; if there are too many, as with
     a hub in both directions, the shorter strides are kept.
     """
-    links, paths = _edges_and_paths(network)
-    cheapest, lowest_cost, stride = (network, totals), links, 1
-    while stride < _LONGEST_STRIDE and 0 < paths <= _PATHS_PER_LINK * links:
-        sending = totals.withColumns({"pending": F.col("total"), "active": F.lit(True)})
-        totals = _passing_on(network)(sending)
-        network, stride = _squared(network), 2 * stride
-        edges, paths = _edges_and_paths(network)
-        if edges / stride <= lowest_cost:
-            cheapest, lowest_cost = (network, totals), edges / stride
-    return cheapest
-
-
-def _squared(network: Network) -> Network:
-    edges = network.edges.select("src", "dst", "share")
-    strides = (
-        edges.toDF("src", "via", "first")
-        .join(edges.toDF("via", "dst", "second"), "via")
+    budget = max(_PATHS_PER_LINK * network.edge_count, _FEW_PATHS)
+    amounts = network.vertices.withColumn("amount", F.lit(1.0))
+    stride, options = 1, {1: (network, amounts)}
+    while stride < _LONGEST_STRIDE and 0 < network.two_edge_paths <= budget:
+        stride *= 2
+        network, amounts = options[stride] = _doubled(network, amounts)
+    return options[min(options, key=lambda span: options[span][0].edge_count / span)]
+
+
+def _doubled(network: Network, amounts: DataFrame) -> tuple[Network, DataFrame]:
+    second = network.edges.toDF("via", "dst", "second")
+    squared = (
+        network.edges.toDF("src", "via", "first")
+        .join(second, "via")
         .groupBy("src", "dst")
-        .agg(F.sum(F.col("first") * F.col("second")).alias("share"))
+        .agg(F.expr("sum(first * second) AS weight"))
     )
-    return Network.of(strides, network.vertices)
+    passed = amounts.toDF("via", "amount").join(second, "via").selectExpr("dst", "amount * second")
+    network, amounts = run_together(
+        amounts.sparkSession, lambda: Network.of(squared), lambda: _added(amounts, passed)
+    )
+    return network, amounts
 
 
-def _edges_and_paths(network: Network) -> tuple[int, float]:
-    """The number of edges, and of paths of two edges."""
-    ends = network.edges.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "vertex"))
-    sizes = ends.groupBy("vertex").agg(
-        F.sum("is_dst").alias("entering"), F.sum(1.0 - F.col("is_dst")).alias("leaving")
-    )
-    edges, paths = sizes.agg(F.sum("entering"), F.sum(F.col("entering") * F.col("leaving"))).first()
-    return edges or 0, paths or 0.0
+def _added(amounts: DataFrame, more: DataFrame) -> DataFrame:
+    return materialize(amounts.union(more).groupBy("vertex").agg(F.sum("amount").alias("amount")))

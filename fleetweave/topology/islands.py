@@ -33,4 +33,4 @@ def component_labels(edges: DataFrame) -> DataFrame:
         levels.append(saved.frame.select("vertex", F.col("ticket.vertex").alias("label")))
         if not saved.metrics["active"]:
             return materialize(reduce(relabel, levels)) if len(levels) > 1 else levels[0]
-        network = Network.of(contract(network.edges, levels[-1]).where("src <> dst").distinct())
+        network = Network.of(contract(network.edges, levels[-1]).where("src <> dst"))

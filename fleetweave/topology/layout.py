@@ -26,16 +26,16 @@ def graph_layout(graph: StoredGraph, passes: int = SMOOTHING_PASSES) -> DataFram
 
     Addresses start at hashed points of a sphere and repeatedly move towards their neighbours, among
     whom hubs pull least. Staying on the sphere keeps the picture from collapsing to its centre
-    without any force between all pairs. The sphere is then flattened with areas preserved, and a
-    little jitter parts an address's two roles.
+    without any force between all pairs. The sphere is then flattened around its busiest side, with
+    areas preserved, and a little jitter parts an address's two roles.
     """
     arcs = both_ways(materialize(undirected(stored_links(graph.relationships))))
-    pulls = arcs.groupBy("src").agg((1 / F.count("*")).alias("pull"))
+    pulls = arcs.groupBy("src").agg((1 / F.count("*")).alias("weight"))
     network = Network.of(arcs.join(materialize(pulls), "src"))
     home = _home(F.col("vertex"))
 
     def blend(axis: str) -> Column:
-        neighbours = F.sum(F.col(axis) * F.col("pull")) / F.sum("pull")
+        neighbours = F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")
         own = F.max(F.when(~F.col("moved"), F.col(axis)))
         return (neighbours + _OWN_PULL * own + _HOME_PULL * home[axis]).alias(axis)
 
@@ -53,7 +53,7 @@ def graph_layout(graph: StoredGraph, passes: int = SMOOTHING_PASSES) -> DataFram
     names = graph.nodes.select("node_name").union(endpoint_names(graph.relationships)).distinct()
     return (
         names.withColumn("vertex", name_address(F.col("node_name")))
-        .join(points, "vertex", "left")
+        .join(_busiest_side_up(points, network), "vertex", "left")
         .withColumns({axis: F.coalesce(axis, home[axis]) for axis in _AXES})
         .select("node_name", F.col("vertex").alias("ip"), *_flattened())
     )
@@ -67,6 +67,18 @@ def _home(vertex: Column) -> dict[str, Column]:
     return {"u": radius * F.cos(angle), "v": radius * F.sin(angle), "w": height}
 
 
+def _busiest_side_up(points: DataFrame, network: Network) -> DataFrame:
+    """Mirror the sphere so that the hubs lie near the pole that becomes the picture's centre."""
+    weighted = [F.sum(F.col(axis) * F.col("leaving") ** 2) for axis in _AXES]
+    u, v, w = points.join(network.degrees, "vertex").agg(*weighted).fillna(0.0).first()
+    mirror = {"u": u, "v": v, "w": w - math.hypot(u, v, w)}
+    length = math.hypot(*mirror.values()) or 1.0
+    offset = sum(F.col(axis) * (mirror[axis] / length) for axis in _AXES)
+    return points.withColumns(
+        {axis: F.col(axis) - 2 * offset * (mirror[axis] / length) for axis in _AXES}
+    )
+
+
 def _flattened() -> list[Column]:
     """Lambert's equal-area projection of the sphere onto a disc inside the unit square."""
     radius = (0.5 - _JITTER) * F.sqrt(F.greatest(1 - F.col("w"), F.lit(0.0)) / 2)

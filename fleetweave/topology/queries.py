@@ -98,8 +98,7 @@ def move_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates for the stored nodes that keep dependent machines close."""
-    tables = FleetTables(spark, data_dir)
-    return layout.graph_layout(StoredGraph(tables.stored_nodes, tables.stored_relationships))
+    return layout.graph_layout(StoredGraph.of(FleetTables(spark, data_dir)))
 
 
 def write_application_graphs(

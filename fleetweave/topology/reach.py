@@ -20,7 +20,7 @@ def retirement_impact(links: DataFrame, inventory: DataFrame) -> DataFrame:
 def application_closure(links: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every other application that each application needs, and the shortest chain's length."""
     applications = owner_values(inventory, "application").toDF("vertex", "label")
-    network = Network.of(contract(directed(links), applications).where("src <> dst").distinct())
+    network = Network.of(contract(directed(links), applications).where("src <> dst"))
     paths = _first_steps(network, network.vertices)
     return paths.drop("trail").toDF("application", "needed", "hops")
 

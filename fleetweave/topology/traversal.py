@@ -1,4 +1,4 @@
-"""Walking a graph by repeated joins: values that spread until they settle, and shortest paths.
+"""Walking a graph by repeated joins: spreading values, flowing amounts and shortest paths.
 
 A step is an inner join with the edges followed by an aggregation. Adaptive execution can split
 such a join at a hub, and what a hub receives is combined before it is shuffled. Several steps are
@@ -8,13 +8,12 @@ chained into one query, whose result is written to cut the lineage and to see wh
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.storage.scratch import Saved, materialize, read_together, save
-from fleetweave.topology.links import degrees
+from fleetweave.storage.scratch import Saved, read_together, save
 
 STEPS_PER_WRITE = 4
 
@@ -27,42 +26,66 @@ class Network:
     """Directed edges, written once together with a loop at each vertex for rows that stay."""
 
     arcs: DataFrame
+    vertex_count: int
+    edge_count: int
+    two_edge_paths: float
 
     @classmethod
-    def of(cls, edges: DataFrame, vertices: DataFrame | None = None) -> Network:
-        """Prepare ``(src, dst)`` edges, whose other columns come along on each step.
+    def of(cls, edges: DataFrame) -> Network:
+        """Prepare ``(src, dst)`` edges, which may have a ``weight``.
 
-        ``vertices`` may list each ``vertex`` where that is known; by default they are the ends.
+        Parallel edges become one with the sum of their weights, but each counts in the degrees.
         """
-        if vertices is None:
-            vertices = degrees(edges)
-        loops = vertices.selectExpr("vertex AS src", "vertex AS dst", "false AS moved")
-        moves = edges.withColumn("moved", F.lit(True))
-        return cls(materialize(moves.unionByName(loops, allowMissingColumns=True)))
+        weight = "weight" if "weight" in edges.columns else "1D"
+        arcs = (
+            edges.selectExpr(
+                f"""stack(3,
+                    src, dst, true,  {weight}, 0, 0,
+                    src, src, false, NULL,     0, 1,
+                    dst, dst, false, NULL,     1, 0
+                ) AS (src, dst, moved, weight, entering, leaving)"""
+            )
+            .groupBy("src", "dst", "moved")
+            .agg(*[F.sum(name).alias(name) for name in ("weight", "entering", "leaving")])
+        )
+        paths = F.expr("coalesce(sum(double(entering) * leaving), 0)")
+        saved = save(arcs, edges=F.count_if("moved"), paths=paths)
+        edge_count = saved.metrics["edges"]
+        return cls(saved.frame, saved.rows - edge_count, edge_count, saved.metrics["paths"])
+
+    @property
+    def degrees(self) -> DataFrame:
+        """Each ``vertex`` with the numbers of edges ``entering`` and ``leaving`` it."""
+        return self.arcs.where("NOT moved").selectExpr("src AS vertex", "entering", "leaving")
 
     @property
     def vertices(self) -> DataFrame:
-        """Each ``vertex`` of the network."""
-        return self.arcs.where("NOT moved").select(F.col("src").alias("vertex"))
+        """Each ``vertex`` that an edge touches."""
+        return self.degrees.select("vertex")
 
     @property
     def edges(self) -> DataFrame:
-        """The edges as they were given."""
-        return self.arcs.where("moved").drop("moved")
+        """The ``src``, ``dst`` and ``weight`` of each edge."""
+        return self.arcs.where("moved").select("src", "dst", "weight")
 
     def reversed(self) -> Network:
         """The same network with every edge turned around."""
-        return Network(self.arcs.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
+        turned = self.arcs.select("dst", "src", "moved", "weight", "leaving", "entering")
+        return replace(self, arcs=turned.toDF(*self.arcs.columns))
 
     def step(self, state: DataFrame) -> DataFrame:
         """Every row of ``state``, and a copy of each ``active`` row at each successor's ``vertex``.
 
-        ``moved`` is true for the copies, and ``previous`` is the vertex that a row came from.
+        The copies have ``moved``, the edge's ``weight`` and, as ``previous``, where they came from.
         """
-        moved = F.expr("explode(if(active, array(false, true), array(false)))")
-        rows = state.withColumn("moved", moved).withColumnRenamed("vertex", "src").drop("active")
-        arrived = self.arcs.join(rows, ["src", "moved"])
-        return arrived.withColumnsRenamed({"src": "previous", "dst": "vertex"})
+        rows = state.selectExpr(
+            "* EXCEPT (vertex, active)",
+            "vertex AS src",
+            "explode(if(active, array(false, true), array(false))) AS moved",
+        )
+        return self.arcs.join(rows, ["src", "moved"]).selectExpr(
+            "* EXCEPT (src, dst, entering, leaving)", "src AS previous", "dst AS vertex"
+        )
 
 
 def repeat(state: DataFrame, advance: Advance, steps: int = STEPS_PER_WRITE) -> DataFrame:
@@ -112,6 +135,30 @@ def spreading(
     return advance
 
 
+def accumulate(network: Network, amounts: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """What each ``vertex`` has ``received`` once every ``amount`` has flowed along all paths.
+
+    An edge multiplies what crosses it by its weight. A vertex passes on what a step brings it
+    unless that is within ``tolerance``, and only such vertices take part in the next query.
+    """
+    arriving = F.when(F.col("moved"), F.col("amount") * F.col("weight"))
+    aggregates = [
+        F.sum(F.coalesce(arriving, "received")).alias("received"),
+        F.sum(arriving).alias("amount"),
+        F.coalesce(F.sum(arriving) > tolerance, F.lit(False)).alias("active"),
+    ]
+
+    def advance(state: DataFrame) -> DataFrame:
+        return network.step(state).groupBy("vertex").agg(*aggregates)
+
+    stages: list[Saved] = []
+    while not stages or stages[-1].metrics["active"]:
+        state = amounts.selectExpr("vertex", "amount", "0D AS received", "true AS active")
+        stages.append(save(repeat(state, advance), active=F.count_if("active")))
+        amounts = stages[-1].frame.where("active")
+    return read_together(stages).groupBy("vertex").agg(F.sum("received").alias("received"))
+
+
 def shortest_paths(
     network: Network, starts: DataFrame, extend: Column, merge: ColumnFunction = F.min
 ) -> DataFrame:
