@@ -1,31 +1,48 @@
-"""The grammar of a socket log line."""
+"""The grammar of a socket log line.
+
+A line's record is the first greedy match of six comma-joined runs of non-blank characters. As a
+run may itself hold commas, extra fields fold into the first. Matching that literally takes
+quadratic time on long junk, so the expressions here reach the same result without backtracking.
+"""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The log format: a record is the first greedy match of this pattern, and these are its groups.
 FIELDS = ("hostname", "ip_1", "port_1", "ip_2", "port_2", "process")
-RECORD_PATTERN = r"(\S+),(\S+),(\S+),(\S+),(\S+),(\S+)"
-
-# Six fields and at most a final CR. The range starts above the comma and all white space.
-_PLAIN_LINE = "^" + ",".join([r"[\x2d-\x{d7ff}]++"] * len(FIELDS)) + r"\r?\z"
 
-# The first run of non-blank characters that has room for six non-empty fields.
-_RECORD_TOKEN = r"(?<!\S)(?:\S[^,\s]*+,){5}\S++"
+# The first word that has room for six non-empty fields.
+_RECORD_WORD = r"(?<!\S)(?:\S[^,\s]*+,){5}\S++"
+_FIVE_SHORTEST_FIELDS = "^" + r"(\S[^,]*+)," * 5
+_RARE_BLANKS = "\t\n\v\f"
 
 
 def holds_record(line: Column) -> Column:
-    """Whether ``line`` has a match of :data:`RECORD_PATTERN`, without extracting it."""
-    return line.rlike(_PLAIN_LINE) | line.rlike(_RECORD_TOKEN)
+    """Whether the line holds a record."""
+    return line.rlike(_RECORD_WORD)
 
 
 def record_fields(line: Column) -> Column:
     """The six fields of the line's record; an array of another size, or null, if it has none.
 
-    Searching with :data:`RECORD_PATTERN` takes quadratic time on long junk. So plain lines are
-    simply split, and in other lines a search that never backtracks finds the record first.
+    A greedy first field leaves the other five as short as they can be, so they are cut off the end.
+    """
+    backwards = F.reverse(F.regexp_extract(line, _RECORD_WORD, 0))
+    spaced = F.regexp_replace(backwards, _FIVE_SHORTEST_FIELDS, "$1 $2 $3 $4 $5 ")
+    return F.split(F.reverse(spaced), " ")
+
+
+def leading_word(line: Column) -> Column:
+    """The line up to its first space or CR."""
+    return F.substring_index(F.substring_index(line, " ", 1), "\r", 1)
+
+
+def is_plain_record(word: Column, parts: Column) -> Column:
+    """Whether ``parts``, the :func:`leading_word` split at its commas, are already the record.
+
+    That holds for nearly every line, and checking it needs no regular expression.
     """
-    token = F.regexp_extract(line, _RECORD_TOKEN, 0)
-    spaced = F.regexp_replace(token, RECORD_PATTERN, "$1 $2 $3 $4 $5 $6")
-    plain = F.split(F.substring_index(line, "\r", 1), ",")
-    return F.when(line.rlike(_PLAIN_LINE), plain).otherwise(F.split(spaced, " "))
+    has_blank = reduce(or_, [word.contains(blank) for blank in _RARE_BLANKS])
+    return (F.array_size(parts) == len(FIELDS)) & ~F.array_contains(parts, "") & ~has_blank

@@ -8,6 +8,7 @@ IPV4_BITS = 32
 
 _PORT_NUMBER = r"^[0-9]{1,5}\z"
 _DOTTED_QUAD = r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"
+_IPV4 = "^" + r"\.".join([r"(?:[01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"] * 4) + r"\z"
 _IPV6 = r"^(?:[0-9A-Fa-f.]*+:){2}[0-9A-Fa-f:.]*+\z"
 
 
@@ -28,15 +29,13 @@ def is_valid_port(port: Column) -> Column:
 
 def ipv4_number(address: Column) -> Column:
     """The 32 bits of an IPv4 address as a long, or null for any other text."""
-    octets = F.when(address.rlike(_DOTTED_QUAD), F.split(address, r"\.").try_cast("array<long>"))
-    return F.aggregate(
-        octets, F.lit(0).cast("long"), lambda high, octet: F.when(octet <= 255, high * 256 + octet)
-    )
+    octets = F.when(address.rlike(_IPV4), F.split(address, r"\.").try_cast("array<bigint>"))
+    return F.aggregate(octets, F.lit(0).cast("bigint"), lambda high, octet: high * 256 + octet)
 
 
 def is_valid_address(address: Column) -> Column:
     """Whether the text is an IPv4 address or has the shape of an IPv6 one."""
-    return ipv4_number(address).isNotNull() | address.rlike(_IPV6)
+    return address.rlike(_IPV4) | address.rlike(_IPV6)
 
 
 def network_prefix(number: Column, length: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.functions.lines import FIELDS, record_fields
+from fleetweave.functions.lines import FIELDS, is_plain_record, leading_word, record_fields
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -11,8 +11,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     Side 1 is the reporting host and side 2 its peer. Values stay text and are not checked.
     """
-    # Spark copies a plain projection into every filter on it. A generator is evaluated once.
-    split = lines.withColumn("_fields", F.explode(F.array(record_fields(F.col("line")))))
+    line, word, parts = F.col("line"), F.col("_word"), F.col("_parts")
+    record = F.when(is_plain_record(word, parts), parts).otherwise(record_fields(line))
+    split = (
+        lines.withColumn("_word", leading_word(line))
+        .withColumn("_parts", F.split(word, ","))
+        # Spark copies a plain projection into every filter on it. A generator is evaluated once.
+        .withColumn("_fields", F.explode(F.array(record)))
+        .drop("_word", "_parts")
+    )
     is_valid = F.array_size("_fields").eqNullSafe(len(FIELDS))
     fields = {name: F.when(is_valid, F.get("_fields", index)) for index, name in enumerate(FIELDS)}
     return split.withColumns({"is_valid": is_valid, **fields}).drop("_fields")

@@ -44,16 +44,21 @@ def unused_listeners(records: DataFrame, listening: DataFrame, registry: DataFra
 
     ``exposed`` marks those that are bound to all of the host's addresses.
     """
-    written = materialize(records.select("host_id", "port_1").distinct())
-    names = materialize(registry.select(F.col("service_name").alias("port_1"), "port").distinct())
-    used = written.withColumn("port", port_number(F.col("port_1"))).unionByName(
-        written.join(names, "port_1")
+    # Most own ports are a client's passing ones. Looking them up first leaves few rows per host.
+    numbers = materialize(listening.select(F.col("port").alias("numbered")).distinct())
+    names = materialize(registry.select("service_name", F.col("port").alias("named")).distinct())
+    written = F.col("port_1")
+    used = materialize(
+        records.join(numbers, port_number(written) == F.col("numbered"), "left")
+        .join(names, written == F.col("service_name"), "left")
+        .select("host_id", F.explode(F.array("numbered", "named")).alias("port"))
+        .distinct()
     )
     listeners = listening.groupBy("host_id", "port").agg(
         F.min("process").alias("process"),
         (F.count_if(F.col("bind_ip").isin("0.0.0.0", "::")) > 0).alias("exposed"),
     )
-    reporting = listeners.join(written.select("host_id").distinct(), "host_id", "left_semi")
+    reporting = listeners.join(used.select("host_id").distinct(), "host_id", "left_semi")
     return reporting.join(used, ["host_id", "port"], "left_anti")
 
 

@@ -18,38 +18,32 @@ def service_catalog(traffic: DataFrame, registry: DataFrame) -> DataFrame:
 
     The main process is the one that the server itself reported on the most lines.
     """
-    own_process = F.when(F.col("side_1_serves"), F.col("process")).alias("process")
-    lines = materialize(
-        traffic.select(*SERVICE, "client", "client_port", "run_time", "line_id", own_process)
-    )
-    usage = (
-        lines.groupBy(*SERVICE, "client")
+    socket = [*SERVICE, "client", "client_port", "run_time"]
+    vote = [*SERVICE, "process", "line_id"]
+    serves, count = F.col("side_1_serves"), F.col("count")
+    # Sockets and votes repeat in different ways. Grouping sets remove both kinds in one pass.
+    tallies = (
+        traffic.withColumns({name: F.when(serves, F.col(name)) for name in ("process", "line_id")})
+        .groupingSets([socket, vote], *socket, "process", "line_id")
+        .count()
+        .groupBy(*SERVICE, "client", "process")
         .agg(
-            F.count_distinct("run_time", "client_port").alias("sockets"),
+            F.count("*").alias("count"),
             F.min("run_time").alias("first_run"),
             F.max("run_time").alias("last_run"),
         )
-        .groupBy(*SERVICE)
-        .agg(
-            F.count("*").alias("clients"),
-            F.sum("sockets").alias("sockets"),
-            F.min("first_run").alias("first_run"),
-            F.max("last_run").alias("last_run"),
-        )
     )
-    processes = (
-        lines.where(F.col("process").isNotNull())
-        .groupBy(*SERVICE, "process")
-        .agg(F.count_distinct("line_id").alias("lines"))
-        .groupBy(*SERVICE)
-        .agg(F.min_by("process", F.struct(-F.col("lines"), "process")).alias("main_process"))
+    standing = F.when(F.col("process").isNotNull(), F.struct(-count, "process"))
+    usage = tallies.groupBy(*SERVICE).agg(
+        F.min_by("process", standing).alias("main_process"),
+        F.count("client").alias("clients"),
+        F.sum(F.when(F.col("client").isNotNull(), count)).alias("sockets"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
     )
     names = registry.groupBy("port").agg(F.min("service_name").alias("service_name"))
-    return (
-        usage.join(processes, SERVICE, "left")
-        .join(names, "port", "left")
-        .select(*SERVICE, "service_name", "main_process", *usage.drop(*SERVICE).columns)
-    )
+    named = usage.join(names, "port", "left")
+    return named.select(*SERVICE, "service_name", *usage.drop(*SERVICE).columns)
 
 
 def top_servers_per_port(traffic: DataFrame, places: int = TOP_SERVERS) -> DataFrame:
