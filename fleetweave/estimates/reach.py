@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.functions.hashing import uniform_hash
+from fleetweave.storage.scratch import read_together, save
 from fleetweave.topology.links import directed
-from fleetweave.topology.traversal import (
-    Network,
-    accumulate,
-    as_starts,
-    settle,
-    shortest_paths,
-    spreading,
-)
+from fleetweave.topology.traversal import Network, as_starts, settle, shortest_paths, spreading
 
 PAIRS_PER_ADDRESS = 2048
 
@@ -52,7 +46,7 @@ def betweenness(links: DataFrame, pairs_per_address: int | None = None) -> DataF
     origins = _sample_origins(network, pairs_per_address)
     paths = shortest_paths(network, as_starts(origins, F.lit(1.0)), F.col("trail"), F.sum)
     estimates = (
-        _dependencies(network.edges, paths.where(F.col("hops") > 0))
+        _dependencies(network, paths.withColumnRenamed("trail", "ways"))
         .join(origins.toDF("origin", "chance"), "origin")
         .groupBy("vertex")
         .agg(F.sum(F.col("dependency") / F.col("chance")).alias("betweenness"))
@@ -63,7 +57,7 @@ def betweenness(links: DataFrame, pairs_per_address: int | None = None) -> DataF
 
 def _sample_origins(network: Network, pairs_per_address: int | None) -> DataFrame:
     if pairs_per_address is None:
-        if network.vertices.count() ** 2 <= _FEW_PAIRS:
+        if network.vertex_count**2 <= _FEW_PAIRS:
             return network.vertices.withColumn("chance", F.lit(1.0))
         pairs_per_address = PAIRS_PER_ADDRESS
     chance = F.least(pairs_per_address / F.col("upstream"), F.lit(1.0))
@@ -71,25 +65,23 @@ def _sample_origins(network: Network, pairs_per_address: int | None) -> DataFram
     return chances.where(uniform_hash("vertex", F.lit("origin")) < F.col("chance"))
 
 
-def _dependencies(edges: DataFrame, paths: DataFrame) -> DataFrame:
+def _dependencies(network: Network, paths: DataFrame) -> DataFrame:
     """Per origin and vertex: the sum, over farther vertices, of the share of paths through it.
 
-    With ``ways`` as its number of shortest paths, each vertex sends ``1 / ways`` back along all of
-    them. What a vertex receives, times its own ways, is that sum.
+    The levels are worked through from the farthest inwards. ``ways`` counts the shortest paths to
+    a vertex, and each of them brings the vertex before an equal part of one plus its dependency.
     """
-    paths = paths.select("origin", "vertex", "hops", F.col("trail").alias("ways"))
-    last_edges = (
-        paths.select("origin", F.col("vertex").alias("src"), (F.col("hops") + 1).alias("hops"))
-        .join(edges.withColumnRenamed("dst", "vertex"), "src")
-        .join(paths, ["origin", "vertex", "hops"], "left_semi")
-    )
-    place = F.struct("origin", "vertex")
-    before = F.struct("origin", F.col("src").alias("vertex"))
-    backwards = Network.of(last_edges.select(place, before).toDF("src", "dst"))
-    amounts = paths.select(place, 1 / F.col("ways")).toDF("vertex", "amount")
-    return (
-        accumulate(backwards, amounts)
-        .select("vertex.*", "received")
-        .join(paths, ["origin", "vertex"])
-        .select("origin", "vertex", (F.col("ways") * F.col("received")).alias("dependency"))
-    )
+    (farthest,) = paths.agg(F.max("hops")).first()
+    levels = [save(paths.where(F.col("hops") == farthest).withColumn("dependency", F.lit(0.0)))]
+    dependency = F.expr("ways * coalesce(sum(per_way), 0) AS dependency")
+    for hops in range((farthest or 0) - 1, 0, -1):
+        level = paths.where(F.col("hops") == hops).withColumn("active", F.lit(True))
+        beyond = levels[-1].frame.selectExpr("origin", "vertex", "(1 + dependency) / ways per_way")
+        summed = (
+            network.step(level)
+            .join(beyond, ["origin", "vertex"], "left")
+            .groupBy("origin", F.col("previous").alias("vertex"), "hops", "ways")
+            .agg(dependency)
+        )
+        levels.append(save(summed))
+    return read_together(levels)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetweave.functions.text import xml_attribute
 from fleetweave.operators.graph import Graph, endpoint_names
 from fleetweave.sinks import documents
+from fleetweave.storage.scratch import materialize
 from fleetweave.storage.versions import VersionedFolder
 
 # The fixed frame of a GEXF 1.2 document, around its nodes and its edges.
@@ -72,7 +73,7 @@ def read_gexf_collection(spark: SparkSession, path: str) -> DataFrame:
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
     lines = spark.read.text(f"{folder}/documents", lineSep="\n", recursiveFileLookup=True)
     document = F.regexp_extract("_metadata.file_path", r"/document=([^/]+)/[^/]+\z", 1)
-    elements = _elements(lines.withColumn("document", document))
+    elements = materialize(_elements(lines.withColumn("document", document)))
     nodes = elements.where(F.col("kind") == "node")
     edges = elements.where(F.col("kind") == "edge")
     for end, name in (("source", "src_name"), ("target", "dst_name")):
