@@ -25,6 +25,6 @@ def summary(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
 
 
-def writes_files(name: str) -> bool:
-    """Whether a query takes an ``output`` location for files of its own."""
-    return "output" in inspect.signature(QUERIES[name]).parameters
+def accepts(name: str, option: str) -> bool:
+    """Whether a query takes an option, such as an ``output`` location for files of its own."""
+    return option in inspect.signature(QUERIES[name]).parameters

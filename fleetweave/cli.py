@@ -21,6 +21,7 @@ from fleetweave.sinks.tables import publish_table
 from fleetweave.sources.logs import stream_socket_lines
 from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import scratch_scope
+from fleetweave.storage.versions import VersionedFolder
 from fleetweave.streaming import activity, graph
 from fleetweave.streaming.job import StreamJob
 
@@ -45,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "stream" and args.name in _STORE_STREAMS and not args.store:
         parser.error(f"the {args.name} stream needs --store")
+    if args.command == "query" and catalog.accepts(args.name, "run_time") != bool(args.run_time):
+        parser.error(f"{args.name} {'takes no' if args.run_time else 'needs a'} --run-time")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetweave").setLevel(logging.INFO)
     with scratch_scope():
@@ -86,8 +89,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of fleet tables, and write its result or show the first rows."""
-    keeps_files = args.output and catalog.writes_files(args.name)
-    options = {"output": f"{args.output}/files"} if keeps_files else {}
+    options = {"run_time": args.run_time} if args.run_time else {}
+    if args.output and catalog.accepts(args.name, "output"):
+        options["output"] = f"{args.output}/files"
     result = catalog.QUERIES[args.name](spark, args.tables, **options)
     if args.output:
         publish_table(result, f"{args.output}/result")
@@ -101,6 +105,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _stream_job(spark, args).start(lines, args.interval).awaitTermination()
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old version folders of an output that are safe to remove."""
+    for folder in VersionedFolder(spark, args.output).superseded():
+        print(folder)
+
+
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.name in _ACTIVITY_STREAMS:
         return _ACTIVITY_STREAMS[args.name](spark, args.output)
@@ -161,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=sorted(catalog.QUERIES), metavar="NAME")
     command.add_argument("--tables", required=True, help="folder of fleet tables")
     command.add_argument("--output", help="folder for the result and any files of the query")
+    command.add_argument("--run-time", type=datetime.fromisoformat, help="for retention queries")
 
     command = add_command("stream", _stream)
     command.add_argument("name", choices=["dependency_edges", *_STORE_STREAMS, *_ACTIVITY_STREAMS])
@@ -169,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help="such as '5 minutes'; default: catch up, then stop")
     command.add_argument("--files-per-batch", type=int)
     _add_store_options(command, required=False)
+
+    command = add_command("superseded", _superseded)
+    command.add_argument("--output", required=True, help="folder of version=N folders")
     return parser
 
 

@@ -23,14 +23,9 @@ def daily_port_sketches(traffic: DataFrame) -> DataFrame:
     """
     # An address holds no white space, so a space keeps the two ends of a pair apart.
     pair = F.concat_ws(" ", "client", "server")
-    return (
-        traffic.select("port", "run_time", "client", "server")
-        .distinct()
-        .groupBy("port", utc_date("run_time").alias("day"))
-        .agg(
-            F.hll_sketch_agg("client", _REGISTER_BITS).alias("clients"),
-            F.hll_sketch_agg(pair, _REGISTER_BITS).alias("pairs"),
-        )
+    return traffic.groupBy("port", utc_date("run_time").alias("day")).agg(
+        F.hll_sketch_agg("client", _REGISTER_BITS).alias("clients"),
+        F.hll_sketch_agg(pair, _REGISTER_BITS).alias("pairs"),
     )
 
 
@@ -49,8 +44,8 @@ def distinct_clients(sketches: DataFrame) -> DataFrame:
 def heavy_services(traffic: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """The services that carry at least one connection ``one_in``, beside the ``total``.
 
-    Each task reduces its connections to one count per service before the shuffle. That is already
-    as cheap as a frequency sketch, so the counts come without error.
+    Each task reduces its connections to one count per service before the shuffle. Next to reading
+    the log that costs little, so no frequency sketch is used and the counts have no error.
     """
     counts = traffic.groupBy("server", "port").agg(F.count("*").alias("connections"))
     services = save(counts, total=F.sum("connections"))

@@ -1,22 +1,26 @@
 """Grouping addresses by the shape of their traffic, without labels."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.session import run_together
 from fleetweave.storage.scratch import materialize, save
 
 CLUSTERS = 8
 MEASURES = ["clients", "ports_served", "servers", "ports_used"]
 
+_STARTS = 3
 _MAX_ITERATIONS = 100
 
 
 def behaviour_clusters(traffic: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Each address with its :data:`MEASURES` and the k-means cluster of their logarithms.
 
-    Most addresses look alike, so k-means runs on the distinct points, each weighted by its number.
+    K-means can settle in a poor local optimum, so the tightest of several starts is kept.
     """
     services = materialize(traffic.select("client", "server", "port").distinct())
     as_server = services.groupBy(F.col("server").alias("ip")).agg(
@@ -25,17 +29,16 @@ def behaviour_clusters(traffic: DataFrame, clusters: int = CLUSTERS, seed: int =
     as_client = services.groupBy(F.col("client").alias("ip")).agg(
         F.count_distinct("server").alias("servers"), F.count_distinct("port").alias("ports_used")
     )
-    addresses = materialize(as_server.join(as_client, "ip", "full").fillna(0))
-    points = save(addresses.groupBy(*MEASURES).count())
-    if not points.rows:
-        return addresses.withColumn("cluster_id", F.lit(0))
-
-    features = array_to_vector(F.array(*map(F.log1p, MEASURES)))
-    model = KMeans(
-        k=clusters,
-        weightCol="count",
-        predictionCol="cluster_id",
-        maxIter=_MAX_ITERATIONS,
-        seed=seed,
-    ).fit(points.frame.withColumn("features", features))
-    return model.transform(addresses.withColumn("features", features)).drop("features")
+    addresses = save(as_server.join(as_client, "ip", "full").fillna(0))
+    if not addresses.rows:
+        return addresses.frame.withColumn("cluster_id", F.lit(0))
+
+    point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
+    points = addresses.frame.withColumn("features", point)
+    starts = [
+        KMeans(k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, seed=seed + start)
+        for start in range(_STARTS)
+    ]
+    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

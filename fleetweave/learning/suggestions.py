@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetweave.functions.hashing import uniform_hash
 from fleetweave.functions.network import local_network
 from fleetweave.learning.training import Learned
 from fleetweave.operators.numbering import number_rows
@@ -10,7 +11,7 @@ from fleetweave.storage.scratch import materialize, save
 
 SUGGESTIONS = 5
 HELD_OUT_RUNS = 5
-TELLING_SERVERS = 3
+MIN_HASHES = 8
 MIN_CONFIDENCE = 0.05
 
 _PAIR = ["client", "server"]
@@ -61,7 +62,7 @@ def score_candidates(known: DataFrame, places: int = SUGGESTIONS) -> DataFrame:
         .select(*_PAIR, F.lit(0.0).alias("confidence"))
     )
     return (
-        popular.unionByName(_recommendations(known, servers))
+        popular.unionByName(_recommendations(known, materialize(_cohorts(known, servers))))
         .where(F.col("client") != F.col("server"))
         .groupBy(*_PAIR)
         .agg(F.sum(F.col("confidence").cast("decimal(8, 7)")).alias("confidence"))
@@ -71,24 +72,31 @@ def score_candidates(known: DataFrame, places: int = SUGGESTIONS) -> DataFrame:
     )
 
 
-def _recommendations(known: DataFrame, servers: DataFrame) -> DataFrame:
-    """What the rules "clients in this cohort use that server" recommend to each client.
+def _cohorts(known: DataFrame, servers: DataFrame) -> DataFrame:
+    """Each client's cohorts: its /24, and the weighted MinHashes of its set of servers.
 
-    A client's cohorts are its /24 and its rarest shared servers. A rule needs a minimum confidence,
-    which keeps the recommendations proportional to the known pairs however large a cohort is.
+    Two clients share a MinHash the more often, the more servers they have in common. Rare servers
+    weigh most, because a server that everyone uses says little about a client.
     """
-    rarity = Window.partitionBy("client").orderBy(F.desc("rank"))
-    shared = known.groupBy("server").count().where(F.col("count") > 1).join(servers, "server")
-    by_server = (
-        known.join(materialize(shared), "server")
-        .withColumn("rarity", F.row_number().over(rarity))
-        .where(F.col("rarity") <= TELLING_SERVERS)
-        .select("client", F.concat(F.lit("uses "), "server").alias("cohort"))
+    min_hashes = [
+        F.min_by("server", -F.log1p(-uniform_hash("server", F.lit(seed))) * F.col("popularity"))
+        for seed in range(MIN_HASHES)
+    ]
+    network = F.concat(F.lit("network "), local_network(F.col("client")))
+    return (
+        known.join(servers, "server")
+        .groupBy("client")
+        .agg(F.array_distinct(F.array(network, *min_hashes)).alias("cohorts"))
+        .select("client", F.explode("cohorts").alias("cohort"))
     )
-    by_network = known.select("client").distinct()
-    by_network = by_network.select("client", F.concat(F.lit("in "), local_network(F.col("client"))))
-    members = materialize(by_server.union(by_network))
 
+
+def _recommendations(known: DataFrame, members: DataFrame) -> DataFrame:
+    """What the rules "clients in this cohort use that server" recommend to each client.
+
+    A rule needs a minimum confidence. That keeps the recommendations proportional to the known
+    pairs, however large a cohort is.
+    """
     sizes = materialize(members.groupBy("cohort").agg(F.count("*").alias("size")))
     rules = (
         members.join(known, "client")

@@ -61,14 +61,7 @@ def dependency_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports of each process of each dependency, beside the count for the whole dependency."""
-    rollup = dependencies.pair_rollups(drop_self_loops(spark, data_dir))
-    return rollup.select(*PAIR, F.inline("processes"), "conn_count").select(
-        *PAIR,
-        "process",
-        F.array_join("ports", ",").alias("ports"),
-        F.size("ports").cast("bigint").alias("n_ports"),
-        "conn_count",
-    )
+    return dependencies.port_listing(dependency_services(spark, data_dir))
 
 
 def edge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The export and store jobs on a folder of fleet tables.
 
-A job writes to ``output``, or to a scratch folder if none is given, and returns what it wrote, read
-back. The whole log counts as one run, at the latest of its run times, unless the job is per run.
-The input tables are never changed.
+A job writes to ``output``, or to a scratch folder if none is given, and returns what it wrote. The
+whole log counts as one run, at the latest of its run times, unless the job is per run. The input
+tables are never changed.
 """
 
 from datetime import datetime
@@ -68,7 +68,7 @@ def write_graph_db(spark: SparkSession, data_dir: str, output: str | None = None
 def dependency_map_per_run(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Backfill one graph for every run, each with its own vertex ids and folder."""
+    """Build and write the graph, with its own vertex ids, of each run that the output lacks."""
     lines = FleetTables(spark, data_dir).socket_lines
     return backfill_graphs(lines, output or scratch_path(spark)).triplets
 

@@ -2,8 +2,8 @@
 
 Overwriting a folder leaves readers with nothing, or half of something, until the write ends, and
 with nothing at all if it fails. So every write goes to a new ``version=N`` folder and ends with a
-manifest. The newest folder with a manifest is the output; earlier ones are superseded and are
-left for the owner's retention policy.
+manifest. The newest folder with a manifest is the output. Nothing here removes a folder: only the
+owner knows when the last reader of a superseded one has finished.
 """
 
 import json
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetweave.storage.files import Folder
 
 RUN_COLUMN = "run"
+# The manifest entry of an output that consists of several folders, some in earlier versions.
+PARTS = "parts"
 
 _MANIFEST = "_manifest.json"
 _VERSION_PREFIX = "version="
@@ -59,6 +61,19 @@ class VersionedFolder:
         version = self.latest()
         return version.manifest if version else {}
 
+    def parts(self) -> dict[str, str | None]:
+        """The named folders of the newest complete version, relative to :attr:`path`."""
+        return self.manifest().get(PARTS, {})
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, complete or not, that the current one does not use."""
+        version = self.latest()
+        if version is None:
+            return []
+        used = {part.split("/")[0] for part in version.manifest.get(PARTS, {}).values() if part}
+        earlier = [name for name in self._version_names() if name < version.name]
+        return [f"{self.path}/{name}" for name in earlier if name not in used]
+
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill. It replaces the current one if the block succeeds."""
@@ -90,7 +105,7 @@ class RunTable:
 
     def folders(self) -> dict[str, str | None]:
         """The key of every run written so far, with its folder relative to the table."""
-        return self._versions.manifest().get("runs", {})
+        return self._versions.parts()
 
     def replace(self, rows: DataFrame, runs: Iterable[str]) -> None:
         """Make ``rows``, which carry their run's key, the whole content of ``runs``."""
@@ -100,7 +115,7 @@ class RunTable:
                 run: f"{version.name}/{_RUN_PREFIX}{run}"
                 for run in run_folders(self._spark, version.path)
             }
-            version.manifest["runs"] = self.folders() | dict.fromkeys(runs) | written
+            version.manifest[PARTS] = self.folders() | dict.fromkeys(runs) | written
 
     def read(self) -> DataFrame:
         """The current rows of all runs. Filters on the run key skip whole folders."""

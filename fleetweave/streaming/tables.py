@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetweave.storage.versions import VersionedFolder
+from fleetweave.storage.versions import PARTS, VersionedFolder
 
 BATCH_COLUMN = "batch_id"
 COMPACT_AFTER = 16
@@ -63,7 +63,7 @@ class UpsertTable:
 
     def _batches(self) -> dict[int, str]:
         """The folder of each batch that makes up the table."""
-        return dict(self._versions.manifest().get("batches", []))
+        return {int(batch_id): folder for batch_id, folder in self._versions.parts().items()}
 
     def _changes(self, batches: dict[int, str]) -> DataFrame:
         if not batches:
@@ -76,5 +76,5 @@ class UpsertTable:
             stamped = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             stamped.write.parquet(version.path)
             batches = batches | {batch_id: version.name}
-            version.manifest["batches"] = list(batches.items())
+            version.manifest[PARTS] = batches
         return batches

@@ -113,9 +113,28 @@ def test_stream_command_catches_up_and_stops(spark, tmp_path):
     assert_rows(DependencyEdges(spark, folders["output"]).result(), [("b", "a", "p(9)-1", 1, START)])
 
 
-def test_a_stream_over_the_store_needs_one():
+def test_replay_command_starts_from_the_given_graph_and_lists_old_versions(spark, tmp_path, capsys):
+    lines = log_rows({START: ["h,a,9,b,1,p"], START + DAY: ["junk"]})
+    fleets.write(tmp_path, {"socket_lines": lines, "stored_relationships": [("x_s", "y_d", "old")]})
+    store = str(tmp_path / "store")
+    run("replay", tables=tmp_path, initial=tmp_path, store=store, runs_per_commit=1)
+    expected = [("a_s", "b_d", "p(1)-1"), ("x_s", "y_d", "old")]
+    assert_rows(GraphStore(spark, store).read().relationships, expected)
+    run("superseded", output=store)
+    assert capsys.readouterr().out == f"{store}/version=00000001\n"
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream graph_store --source in --output out",
+        "query expire_nodes --tables in",
+        "query triplets --tables in --run-time 2025-03-07",
+    ],
+)
+def test_missing_and_misplaced_options_are_refused(command):
     with pytest.raises(SystemExit):
-        run("stream", "graph_store", source="in", output="out")
+        main(command.split())
 
 
 def test_every_query_is_listed_with_a_summary(capsys):

@@ -78,5 +78,9 @@ def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table.upsert(frame(spark, schema, [("c", 2)]), 2)
     table.upsert(frame(spark, schema, []), 3)
     assert_rows(table.read(), [("a", 0), ("b", None), ("c", 2)])
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(path).name for path in VersionedFolder(spark, str(tmp_path)).superseded()}
+    assert len(in_use) == 2
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
     with pytest.raises(ValueError, match="ahead"):
         table.upsert(frame(spark, schema, []), 0)
