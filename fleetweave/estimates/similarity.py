@@ -26,8 +26,8 @@ def similar_clients(
     members = materialize(members.select("client", "group_id", "servers"))
     groups = members.where("client = group_id")
     needs = links.join(groups, "client").select("group_id", "servers", "server")
-    popularity = materialize(needs.groupBy("server").count())
-    needs = number_rows(needs.join(popularity, "server"), ["count", "server"], "place", ["group_id"])
+    needs = needs.join(materialize(needs.groupBy("server").count()), "server")
+    needs = number_rows(needs, ["count", "server"], "place", by=["group_id"])
     needs = materialize(needs.select("group_id", "servers", "server", "place"))
 
     identical = groups.selectExpr("group_id AS a", "group_id AS b", "servers AS shared", "1D")

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetweave.functions.labels import label_entries
-from fleetweave.functions.times import as_utc, epoch_millis, shifted, utc_date
+from fleetweave.functions.times import as_utc, epoch_millis, utc_date
 from fleetweave.functions.vertices import name_address, name_category
 from fleetweave.operators.graph import endpoint_names
-from fleetweave.operators.runs import run_calendar, run_count
+from fleetweave.operators.runs import run_times
 from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import materialize
 
@@ -86,7 +86,8 @@ def upsert_nodes(stored: DataFrame, vertices: DataFrame, run_time: datetime) ->
 def upsert_relationships(stored: DataFrame, edges: DataFrame) -> DataFrame:
     """Insert each named edge or replace its label. Labels never merge.
 
-    ``old_type`` is the stored label; ``outcome`` is ``inserted``, ``changed``, ``same`` or ``kept``.
+    ``old_type`` is the stored label. ``outcome`` tells what happened: ``inserted``, ``changed``,
+    ``same`` or ``kept``.
     """
     label, old_type = F.col("label"), F.col("rel_type")
     outcome = (
@@ -165,9 +166,12 @@ def apply_runs(
     has a stamp that lapses and is no older than the relationship's own last upsert. So the store
     is rewritten once, however many runs there are.
     """
-    calendar = run_calendar(edges)
-    edges = edges.join(calendar, "run_time")
-    fates = materialize(_node_fates(stored.nodes, edges, calendar, retention))
+    runs = run_times(edges)
+    if not runs:
+        return stored
+    edges = edges.withColumn("run_no", F.array_position(F.lit(runs), F.col("run_time")) - 1)
+    cutoffs = [cutoff_millis(run, retention) for run in runs]
+    fates = materialize(_node_fates(stored.nodes, edges, cutoffs))
 
     seen = fates.where(F.col("last_run").isNotNull() & F.col("alive"))
     replaced = fates.where(F.col("last_run").isNotNull() | ~F.col("alive"))
@@ -188,9 +192,7 @@ def apply_runs(
     return StoredGraph(nodes, relationships.select(*RELATIONSHIP_COLUMNS))
 
 
-def _node_fates(
-    stored_nodes: DataFrame, edges: DataFrame, calendar: DataFrame, retention: timedelta
-) -> DataFrame:
+def _node_fates(stored_nodes: DataFrame, edges: DataFrame, cutoffs: list[int]) -> DataFrame:
     """Per node: its ``last_run``, the run number of its ``last_lapse`` and whether it is ``alive``.
 
     A stamp lapses if it has expired by the last run before the node is seen again.
@@ -207,14 +209,10 @@ def _node_fates(
         )
     )
     seen_again = F.lead("run_no").over(Window.partitionBy("node_name").orderBy("run_no"))
-    cutoffs = calendar.select(
-        F.col("run_no").alias("held_until"),
-        F.unix_millis(shifted("run_time", -retention)).alias("cutoff_ms"),
-    )
-    last_lapse = F.max(F.when(F.col("timestamp_ms") <= F.col("cutoff_ms"), F.col("run_no")))
+    cutoff = F.get(F.lit(cutoffs), (F.coalesce(seen_again, F.lit(len(cutoffs))) - 1).cast("int"))
+    last_lapse = F.max(F.when(F.col("lapses"), F.col("run_no")))
     return (
-        stamps.withColumn("held_until", F.coalesce(seen_again, run_count(calendar)) - 1)
-        .join(cutoffs, "held_until", "left")
+        stamps.withColumn("lapses", F.col("timestamp_ms") <= cutoff)
         .groupBy("node_name")
         .agg(
             F.max("run_time").alias("last_run"),

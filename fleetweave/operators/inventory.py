@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from fleetweave.storage.scratch import materialize
 
 
+def listed_addresses(inventory: DataFrame) -> DataFrame:
+    """Each ``ip`` that some host claims."""
+    return inventory.select("ip").dropna().distinct()
+
+
 def owner_values(inventory: DataFrame, column: str) -> DataFrame:
     """Each ``ip`` with its owner's non-null ``column``. Of rival claims the highest id wins."""
     owners = inventory.where(F.col("ip").isNotNull()).groupBy("ip")

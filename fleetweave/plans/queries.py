@@ -6,7 +6,6 @@ tables are never changed.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +59,7 @@ def write_graph_db(spark: SparkSession, data_dir: str, output: str | None = None
     """Show, in a dry run, the batches that publishing the log's graph sends to a database."""
     output = output or scratch_path(spark)
     lines = FleetTables(spark, data_dir).socket_lines
-    open_session = partial(journal.JournalSession, output)
+    open_session = journal.journal_sessions(spark, output)
     graphdb.write_graph_db(dependency_graph(lines), latest_run_time(lines), open_session)
     return journal.received_items(journal.read_journal(spark, output))
 

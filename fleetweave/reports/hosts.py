@@ -9,6 +9,7 @@ from fleetweave.functions.network import port_number
 from fleetweave.functions.text import program_name
 from fleetweave.functions.times import as_utc
 from fleetweave.operators.connections import both_ends
+from fleetweave.operators.inventory import listed_addresses
 from fleetweave.storage.scratch import materialize
 
 RECENT = timedelta(days=7)
@@ -36,7 +37,7 @@ def unknown_endpoints(traffic: DataFrame, inventory: DataFrame) -> DataFrame:
             F.bool_or(reports).alias("reports"),
         )
     )
-    return addresses.join(inventory, "ip", "left_anti")
+    return addresses.join(listed_addresses(inventory), "ip", "left_anti")
 
 
 def unused_listeners(records: DataFrame, listening: DataFrame, registry: DataFrame) -> DataFrame:

@@ -114,6 +114,7 @@ def port_order_audit(traffic: DataFrame) -> DataFrame:
         .groupBy("client", "server", "port")
         .agg(F.count("*").alias("connections"), F.count_if("is_reversed").alias("reversed"))
     )
+    # Even the busiest two machines have only one row per port and direction here.
     two_machines = Window.partitionBy(F.least("client", "server"), F.greatest("client", "server"))
     direction = F.col("client") < F.col("server")
     one_way = F.min(direction).over(two_machines) == F.max(direction).over(two_machines)

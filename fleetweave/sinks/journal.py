@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import json
-import os
 import sys
 import time
 import uuid
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
-from urllib.parse import urlparse
 
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetweave.sinks.graphdb import DELETE_EXPIRED, MERGE_NODES, MERGE_RELATIONSHIPS
+from fleetweave.sinks.graphdb import (
+    DELETE_EXPIRED,
+    MERGE_NODES,
+    MERGE_RELATIONSHIPS,
+    SessionFactory,
+)
 from fleetweave.storage.files import Folder
 
 # This is the only class that runs on executors. Sent by value, it needs no installation there.
@@ -37,14 +41,13 @@ _ENTRY_SCHEMA = """
 
 
 class JournalSession:
-    """Writes each statement as a JSON line to a file of its own in a shared ``folder``.
+    """Writes each statement as a JSON line to a file of its own in a shared folder.
 
     The file is hidden until the session ends well, so a lost task leaves no torn line behind.
     """
 
-    def __init__(self, folder: str) -> None:
-        location = folder if urlparse(folder).scheme else os.path.abspath(folder)
-        self._files, self._folder = fs.FileSystem.from_uri(location)
+    def __init__(self, folder_uri: str) -> None:
+        self._files, self._folder = fs.FileSystem.from_uri(folder_uri)
         self._name = f"{uuid.uuid4().hex}.json"
 
     def __enter__(self) -> JournalSession:
@@ -63,6 +66,11 @@ class JournalSession:
         self._stream.write(json.dumps(entry).encode() + b"\n")
 
 
+def journal_sessions(spark: SparkSession, folder: str) -> SessionFactory:
+    """Sessions that record to ``folder``, which must be on a file system that PyArrow supports."""
+    return partial(JournalSession, Folder(spark, folder).uri.replace("s3a://", "s3://", 1))
+
+
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded statement, with its parameters and the time of its arrival."""
     if not Folder(spark, folder).names():

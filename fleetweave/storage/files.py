@@ -13,6 +13,11 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, for code that does not have the Hadoop settings."""
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of everything directly inside."""
         if not self._fs.exists(self._location):

@@ -8,7 +8,7 @@ from fleetweave.storage.scratch import materialize
 
 
 def stored_links(relationships: DataFrame) -> DataFrame:
-    """``client``, ``server`` and ``label`` of each relationship from a client to another address."""
+    """``client``, ``server`` and ``label`` of each relationship between two addresses."""
     src, dst = F.col("src_name"), F.col("dst_name")
     return (
         relationships.where(src.endswith(CLIENT_SUFFIX) & dst.endswith(SERVER_SUFFIX))
@@ -69,7 +69,7 @@ def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
-    """Replace each ``label`` by the smallest ``vertex`` that has it, and add the group's ``size``."""
+    """Replace each ``label`` by its smallest ``vertex``, and add the group's ``size``."""
     groups = labels.groupBy("label").agg(F.min("vertex").alias("name"), F.count("*").alias("size"))
     named = labels.join(materialize(groups), "label")
     return named.select("vertex", F.col("name").alias("label"), "size")

@@ -141,7 +141,7 @@ def indirect_dependents(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataF
 def _cohort_paths(
     hub_legs: DataFrame, second_legs: DataFrame, too_near: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Each hub client's ``cohort``, and each cohort's indirect ``dependents`` per hub and server."""
+    """Each hub client's ``cohort``, and each cohort's ``dependents`` per hub and server."""
     cohorts = materialize(hub_legs.groupBy("client").agg(set_digest("via").alias("cohort")))
     members = hub_legs.join(cohorts, "client").groupBy("cohort", "via").count()
     near = too_near.join(cohorts, "client").groupBy("cohort", "server").count()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.operators.inventory import owner_values
+from fleetweave.operators.inventory import listed_addresses, owner_values
 from fleetweave.topology.links import contract, directed
 from fleetweave.topology.traversal import Network, as_starts, shortest_paths
 
@@ -31,7 +31,8 @@ def exposure_paths(links: DataFrame, inventory: DataFrame) -> DataFrame:
     Of equally short chains, the one through the smallest last client is shown.
     """
     network = Network.of(directed(links))
-    outside = network.vertices.join(inventory, F.col("vertex") == F.col("ip"), "left_anti")
+    listed = listed_addresses(inventory).toDF("vertex")
+    outside = network.vertices.join(listed, "vertex", "left_anti")
 
     def trail(previous: Column, entry_ip: Column, route: Column) -> Column:
         return F.struct(previous.alias("last"), entry_ip.alias("entry_ip"), route.alias("route"))

@@ -1,4 +1,4 @@
-"""The jobs and graph algorithms as their definitions state them, for small input in plain Python."""
+"""The jobs and graph algorithms as their definitions state them, in plain Python."""
 
 import re
 from collections import Counter, defaultdict

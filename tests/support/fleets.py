@@ -154,7 +154,8 @@ def _relationships(chance: random.Random) -> list[tuple]:
     pairs |= set(pairwise(f"ring{number % 9}" for number in range(10)))
     pairs |= {*combinations(["", " ", "mesh\t1", "mesh\n2", "null"], 2), ("ring3", "ring1")}
     pairs |= {(desk, "proxy") for desk in desks} | {("proxy", "10.2.0.1"), ("proxy", "desk0")}
-    pairs |= {(d, s) for d in desks[:25] for s in chance.sample(addresses[:7], chance.randint(3, 7))}
+    for desk in desks[:25]:
+        pairs |= {(desk, server) for server in chance.sample(addresses[:7], chance.randint(3, 7))}
     names = [(f"{client}_s", f"{server}_d") for client, server in sorted(pairs)]
     names += [("10.1.0.1_d", "10.1.0.2_s"), ("d", "bare"), ("x_s", "y_D")]
     labels = [

@@ -8,7 +8,7 @@ import pytest
 from fleetweave import dependency_graph
 from fleetweave.functions.times import epoch_millis
 from fleetweave.sinks import graphdb
-from fleetweave.sinks.journal import JournalSession, read_journal, received_items
+from fleetweave.sinks.journal import JournalSession, journal_sessions, read_journal, received_items
 from tests.support.compare import assert_rows, rows
 from tests.support.fleets import DAY, START, log
 
@@ -22,7 +22,7 @@ def graph(spark):
 
 
 def test_every_row_is_sent_once_in_order_and_as_a_parameter(spark, graph, tmp_path):
-    graphdb.write_graph_db(graph, START, partial(JournalSession, str(tmp_path)), writers=2)
+    graphdb.write_graph_db(graph, START, journal_sessions(spark, str(tmp_path)), writers=2)
     entries = read_journal(spark, str(tmp_path)).orderBy("received_ns").collect()
     stages = [
         (statement, sorted(entry.parameters for entry in stage))
@@ -44,7 +44,7 @@ def test_every_row_is_sent_once_in_order_and_as_a_parameter(spark, graph, tmp_pa
 
 def test_batches_that_are_sent_again_count_once(spark, graph, tmp_path):
     def publish():
-        graphdb.write_graph_db(graph, START, partial(JournalSession, str(tmp_path)))
+        graphdb.write_graph_db(graph, START, journal_sessions(spark, str(tmp_path)))
         return received_items(read_journal(spark, str(tmp_path)))
 
     first = rows(publish())
@@ -62,6 +62,6 @@ def test_retention_is_not_sent_after_a_failed_batch(spark, graph, tmp_path):
             super().run(statement, parameters)
 
     with pytest.raises(Exception, match="the database went away"):
-        graphdb.write_graph_db(graph, START, partial(FailingSession, str(tmp_path)))
+        graphdb.write_graph_db(graph, START, partial(FailingSession, tmp_path.as_uri()))
     kinds = received_items(read_journal(spark, str(tmp_path))).select("kind").distinct()
     assert_rows(kinds, [("node",)])

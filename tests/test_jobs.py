@@ -110,7 +110,8 @@ def test_stream_command_catches_up_and_stops(spark, tmp_path):
     pq.write_table(lines, tmp_path / "inbox" / "lines.parquet")
     folders = {"source": tmp_path / "inbox", "output": tmp_path / "out"}
     run("stream", "dependency_edges", port_order="numeric", **folders)
-    assert_rows(DependencyEdges(spark, folders["output"]).result(), [("b", "a", "p(9)-1", 1, START)])
+    edges = DependencyEdges(spark, folders["output"]).result()
+    assert_rows(edges, [("b", "a", "p(9)-1", 1, START)])
 
 
 def test_replay_command_starts_from_the_given_graph_and_lists_old_versions(spark, tmp_path, capsys):

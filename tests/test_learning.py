@@ -207,4 +207,5 @@ def test_what_is_new_to_the_whole_role_scores_highest(spark):
     scored = anomalies.host_anomaly_scores(records, inventory).where("score > 0.001")
     first, second = scored.orderBy(F.desc("score")).toArrow().to_pylist()
     assert (first["run_time"], second["run_time"]) == (START + 6 * DAY, START + 3 * DAY)
-    assert (first["host_id"], first["novel_peers"], first["top_finding"]) == (1, 1, "peer elsewhere")
+    assert (first["host_id"], first["novel_peers"]) == (1, 1)
+    assert first["top_finding"] == "peer elsewhere"

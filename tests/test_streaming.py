@@ -13,18 +13,26 @@ from tests.support.compare import assert_rows
 from tests.support.fleets import DAY, HOUR, START, TICK, frame, table
 
 
-@pytest.fixture
-def deliver(spark, tmp_path, settings):
-    """A function that hands a job more rows, runs it from its checkpoint and returns its result."""
-    settings({"spark.sql.shuffle.partitions": "2"})
-    inbox, numbers = tmp_path / "inbox", count()
-    inbox.mkdir()
+class Deliveries:
+    """Hands a job more rows, runs it from its checkpoint until it stops, and gives its result."""
+
+    def __init__(self, inbox):
+        self._inbox = inbox
+        self._numbers = count()
+        self.last_query = None
+        inbox.mkdir()
+
+    def __call__(self, job, rows):
+        pq.write_table(table("socket_lines", rows), self._inbox / f"{next(self._numbers)}.parquet")
+        self.last_query = job.start(stream_socket_lines(job.spark, str(self._inbox)))
+        self.last_query.awaitTermination()
+        return job.result()
 
-    def run(job, rows):
-        pq.write_table(table("socket_lines", rows), inbox / f"{next(numbers)}.parquet")
-        return job.catch_up(stream_socket_lines(spark, str(inbox)))
 
-    return run
+@pytest.fixture
+def deliver(tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    return Deliveries(tmp_path / "inbox")
 
 
 @pytest.fixture
@@ -142,3 +150,16 @@ def test_a_host_falls_silent_as_others_go_on_reporting(spark, deliver, path):
     forget_last_commit(path)
     later = [line(5, text, START, border), line(6, text, border + TICK, host=2)]
     assert_rows(deliver(job, later), [(1, START, 1, True), (2, border + TICK, 2, False)])
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [activity.ServerLoad, activity.DependencySessions, activity.SocketPairs, activity.SilentHosts],
+)
+def test_state_forgets_lines_that_are_days_old(spark, deliver, path, job_class):
+    job = job_class(spark, path)
+    old = [line(number, f"h,a{number},9,db,1,p", START + number * TICK) for number in range(100)]
+    recent = START + 5 * DAY
+    deliver(job, [*old, line(100, "h,a,9,db,1,p", recent), line(101, "h,db,1,a,9,p", recent)])
+    progress = deliver.last_query.lastProgress
+    assert sum(operator.numRowsTotal for operator in progress.stateOperators) < 10
