@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +35,14 @@ def behaviour_clusters(traffic: DataFrame, clusters: int = CLUSTERS, seed: int =
 
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     points = addresses.frame.withColumn("features", point)
-    starts = [
-        KMeans(k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, seed=seed + start)
-        for start in range(_STARTS)
-    ]
-    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+    starts = [partial(_fit, points, clusters, seed + start) for start in range(_STARTS)]
+    models = run_together(points.sparkSession, *starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # The block solver fails where there are fewer distinct points than clusters.
+    return KMeans(
+        k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, seed=seed, solver="row"
+    ).fit(points)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetweave import FleetTables
-from fleetweave.learning import anomalies, forecast, roles, sides, suggestions
+from fleetweave.learning import anomalies, clusters, forecast, roles, sides, suggestions
 from fleetweave.learning.training import is_held_out, load_published
 from fleetweave.operators.connections import log_traffic
 from fleetweave.operators.records import socket_records
@@ -118,6 +118,11 @@ def test_clusters_are_tight_and_stable(result, folder):
     assert np.mean(distances.argmin(axis=1) == own) >= 0.95
 
 
+def test_fewer_addresses_than_clusters_each_get_their_own(spark):
+    found = rows(clusters.behaviour_clusters(log_traffic(log(spark, ["h,a,9,b,1,p"]))))
+    assert sorted(row[-1] for row in found) == [0, 1]
+
+
 def known_and_later_pairs(folder):
     sightings = rows(ask(folder, "SELECT DISTINCT run_time, client, server FROM traffic"))
     held_out = sorted({run for run, _, _ in sightings})[-5:]
