@@ -41,8 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name in sorted(catalog.QUERIES):
-            print(f"{name:32}{catalog.summary(name)}")
+        print("\n".join(f"{name:32}{catalog.summary(name)}" for name in sorted(catalog.QUERIES)))
         return
     if args.command == "stream" and args.name in _STORE_STREAMS and not args.store:
         parser.error(f"the {args.name} stream needs --store")

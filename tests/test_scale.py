@@ -30,7 +30,7 @@ def plans(spark, fleets, monkeypatch, capsys):
 
 @pytest.fixture
 def final_plan(settings, capsys):
-    """A function that runs a small DataFrame as if it were large, and gives the plan it ended on."""
+    """A function that runs a small DataFrame as if it were large, and gives its final plan."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
