@@ -1,4 +1,12 @@
-"""Clients with nearly the same servers, found without comparing all clients of a shared server."""
+"""Clients with nearly the same servers, found without comparing all clients of a shared server.
+
+Identical clients are compared once, as a group. Each group's servers are ordered from rare to
+common. Two similar groups must have their first common servers early in both lists, so only those
+early servers serve as join keys (prefix filtering). No pair is missed.
+"""
+
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +19,13 @@ MIN_SERVERS = 5
 MIN_SIMILARITY = 0.75
 
 # Keeps floating-point error from discarding a candidate that lies exactly on the threshold.
-_SLACK = 1e-9
+_MARGIN = 1e-9
 
 
 def similar_clients(
     links: DataFrame, min_servers: int = MIN_SERVERS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Each two clients of ``min_servers`` or more whose servers have that Jaccard similarity.
-
-    Identical clients are compared once, as a group. Groups meet only through their rarest servers
-    (prefix filtering), which provably misses no pair and leaves out the servers that all use.
-    """
+    """Each two clients of ``min_servers`` or more whose servers have that Jaccard similarity."""
     members = equivalent_clients(links).where(F.col("servers") >= min_servers)
     members = materialize(members.select("client", "group_id", "servers"))
     groups = members.where("client = group_id")
@@ -30,11 +34,13 @@ def similar_clients(
     needs = number_rows(needs, ["count", "server"], "place", by=["group_id"])
     needs = materialize(needs.select("group_id", "servers", "server", "place"))
 
-    identical = groups.selectExpr("group_id AS a", "group_id AS b", "servers AS shared", "1D")
-    matches = _verify(_candidates(needs, min_similarity), needs).union(identical)
+    candidates = _candidates(needs, min_similarity - _MARGIN, min_servers)
+    identical = groups.selectExpr("group_id a", "group_id b", "servers shared", "1D similarity")
     client_a, client_b = F.col("client_a"), F.col("client_b")
     return (
-        matches.where(F.col("similarity") >= min_similarity)
+        _verify(candidates, needs)
+        .unionByName(identical)
+        .where(F.col("similarity") >= min_similarity)
         .join(members.select("group_id", "client").toDF("a", "client_a"), "a")
         .join(members.select("group_id", "client").toDF("b", "client_b"), "b")
         .where((F.col("a") != F.col("b")) | (client_a < client_b))
@@ -43,34 +49,76 @@ def similar_clients(
     )
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size_a") + F.col("size_b") - shared)
+@dataclass(frozen=True)
+class _Keys:
+    """Join keys of one length, with the pairs they would join and the rows of the next length.
 
+    A ``key`` stands for a choice of a group's first common servers, the last of them at ``place``.
+    ``most`` is the most that the group can then share: all but the servers that were passed over.
+    """
 
-def _candidates(needs: DataFrame, threshold: float) -> DataFrame:
-    """The groups ``a`` and ``b``, the smaller first, whose rarest common server comes early enough.
+    rows: DataFrame
+    pairs: float
+    longer_rows: int
 
-    Two sets can share no more than what is left of each from their first common server on.
-    """
-    threshold -= _SLACK
-    left = F.col("servers") - F.col("place")
 
-    def prefix(share: float, side: str) -> DataFrame:
-        early = needs.where(left >= share * F.col("servers"))
-        return early.select("server", "group_id", "servers", left).toDF(
-            "server", side, f"size_{side}", f"left_{side}"
-        )
+def _candidates(needs: DataFrame, threshold: float, min_servers: int) -> DataFrame:
+    """The groups ``a`` and ``b``, the smaller first, that share a key.
 
+    Where even the rarest servers have many clients, keys of one server would join too many pairs.
+    Keys then grow by a server at a time, for as long as that is cheaper and splits the crowds.
+    """
+    first = needs.withColumns({"key": F.xxhash64("server"), "most": F.expr("servers - place")})
+    keys = _measure(first, threshold)
+    for _ in range(1, math.ceil(threshold * min_servers)):
+        if keys.pairs <= keys.longer_rows:
+            break
+        longer = _measure(_lengthen(keys.rows, needs), threshold)
+        if longer.pairs >= keys.pairs:
+            break
+        keys = longer
+
+    sides = keys.rows.select("key", "group_id", "servers", "most")
     return (
-        prefix(2 * threshold / (1 + threshold), "a")
-        .join(prefix(threshold, "b"), "server")
+        sides.where(_suits_the_smaller(threshold))
+        .toDF("key", "a", "size_a", "most_a")
+        .join(sides.toDF("key", "b", "size_b", "most_b"), "key")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(_jaccard(F.least("left_a", "left_b")) >= threshold)
+        .where(_jaccard(F.least("most_a", "most_b")) >= threshold)
         .select("a", "size_a", "b", "size_b")
         .distinct()
     )
 
 
+def _measure(keys: DataFrame, threshold: float) -> _Keys:
+    spare = F.col("most") - F.ceil(threshold * F.col("servers"))
+    rows = materialize(keys.drop("server").withColumn("spare", spare).where("spare >= 0"))
+    crowds = rows.groupBy("key").agg(
+        (F.count_if(_suits_the_smaller(threshold)) * (F.count("*") - 1.0)).alias("pairs"),
+        F.sum(F.col("spare") + 1).alias("longer_rows"),
+    )
+    return _Keys(rows, *crowds.agg(F.sum("pairs"), F.sum("longer_rows")).fillna(0).first())
+
+
+def _lengthen(keys: DataFrame, needs: DataFrame) -> DataFrame:
+    return (
+        keys.withColumn("skipped", F.expr("explode(sequence(0, spare))"))
+        .withColumns({"place": F.expr("place + 1 + skipped"), "most": F.expr("most - skipped")})
+        .join(needs.drop("servers"), ["group_id", "place"])
+        .withColumn("key", F.xxhash64("key", "server"))
+        .drop("skipped")
+    )
+
+
+def _suits_the_smaller(threshold: float) -> Column:
+    """The smaller of two similar sets has to share a larger part of itself."""
+    return F.col("most") >= 2 * threshold / (1 + threshold) * F.col("servers")
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size_a") + F.col("size_b") - shared)
+
+
 def _verify(candidates: DataFrame, needs: DataFrame) -> DataFrame:
     servers = needs.select("group_id", "server")
     return (

@@ -1,6 +1,6 @@
 """Deciding which side of a socket is the server: the one with the lower port, or else side 2."""
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from fleetweave.functions.network import is_port_number, port_number
 from fleetweave.operators.records import socket_records
 
 
-class PortOrder(str, Enum):
+class PortOrder(StrEnum):
     """How two ports are compared.
 
     ``LEXICAL`` compares text, so ``50000`` is lower than ``80`` and that edge points backwards.

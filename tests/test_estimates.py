@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from fleetweave.estimates import reach
+from fleetweave.estimates import reach, similarity
 from tests.support import brute_force
-from tests.support.compare import ask, on_fleets, rows
+from tests.support.compare import ask, assert_rows, on_fleets, rows
 from tests.support.fleets import links
 
 LINKS = "SELECT client, server FROM links"
@@ -93,3 +94,25 @@ def test_sampled_betweenness_stays_close(spark):
     assert 1 < max(errors) <= 0.15 * max(truths.values())
     assert sum(errors) <= 0.3 * truths.total()
     assert all(estimates[ip] == 0 for ip, truth in truths.items() if truth == 0)
+
+
+def test_similar_clients_of_popular_servers_are_all_found_from_few_candidates(spark, monkeypatch):
+    chance = random.Random(4)
+    servers = [f"server{number}" for number in range(24)]
+    needs = {f"desk{n:04}": set(chance.sample(servers, chance.randint(5, 9))) for n in range(2000)}
+    expected = []
+    for a, b in combinations(needs, 2):
+        shared = len(needs[a] & needs[b])
+        if (jaccard := shared / len(needs[a] | needs[b])) >= 0.75:
+            expected.append((a, b, shared, jaccard))
+
+    verify, verified = similarity._verify, []
+
+    def count_and_verify(candidates, *arguments):
+        verified.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_verify", count_and_verify)
+    pairs = [(client, server) for client, used in needs.items() for server in used]
+    assert_rows(similarity.similar_clients(links(spark, pairs)), expected)
+    assert 0 < len(expected) < verified[0] < 20 * len(needs)
