@@ -65,6 +65,7 @@ def _map(spark: SparkSession, args: argparse.Namespace) -> None:
         initial_store=_initial_graph(spark, args),
         single_file=args.single_file,
         open_session=args.graph_db,
+        writers=args.db_writers,
     )
 
 
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:FUNCTION",
         help="also publish through the database sessions that this function opens",
     )
+    command.add_argument("--db-writers", type=int, default=8, help="database sessions at once")
     _add_store_options(command, required=True)
 
     command = add_command("ingest", _ingest)

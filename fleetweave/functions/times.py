@@ -4,6 +4,7 @@ Spark's own intervals and formats follow the session zone, where a day may have
 Here a day has 24 hours and every calendar date is in UTC.
 """
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -62,6 +63,11 @@ def run_key(run_time: Column | str) -> Column:
     return F.concat(F.translate(_utc_clock(run_time).cast("string"), " -:", "T"), F.lit("Z"))
 
 
+def is_run_key(text: str) -> bool:
+    """Whether ``text`` has the form of a :func:`run_key`."""
+    return re.fullmatch(r"[0-9]{8}T[0-9]{6}(\.[0-9]{1,6})?Z", text) is not None
+
+
 def run_time_of(key: Column | str) -> Column:
     """The inverse of :func:`run_key`."""
     return F.to_timestamp_ltz(key, F.lit(_RUN_KEY_FORMAT))

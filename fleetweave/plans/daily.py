@@ -31,13 +31,16 @@ def map_dependencies(
     initial_store: StoredGraph | None = None,
     single_file: bool = False,
     open_session: SessionFactory | None = None,
+    writers: int | None = None,
 ) -> Graph:
     """Build the graph of the text log at ``log_path``, deliver it everywhere and return it.
 
     The exports replace ``sigma``, ``gexf`` and ``triplets`` under ``output_path``. The store starts
     from ``initial_store`` on its first run. With ``open_session``, the graph is also published to
-    a graph database. Malformed lines are dropped; a log without a connection gives empty exports
-    and leaves the store as it is. After a failure the job can simply be run again.
+    a graph database, through ``writers`` sessions at once if that is given.
+
+    Malformed lines are dropped; a log without a connection gives empty exports and leaves the store
+    as it is. After a failure the job can simply be run again.
     """
     store = GraphStore(spark, store_path, initial_store)
     store.require_in_order(as_utc(run_time))
@@ -52,5 +55,5 @@ def map_dependencies(
         lambda: merge_run(store, graph.triplets, run_time),
     )
     if open_session is not None:
-        write_graph_db(graph, run_time, open_session)
+        write_graph_db(graph, run_time, open_session, writers=writers)
     return graph

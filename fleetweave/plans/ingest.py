@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetweave.functions.lines import FIELDS, holds_record
-from fleetweave.functions.times import run_time_of
+from fleetweave.functions.times import is_run_key, run_time_of
 from fleetweave.operators.records import socket_records
 from fleetweave.session import run_together
 from fleetweave.sources.logs import read_run_logs
@@ -32,6 +32,8 @@ class LogArchive:
             runs = list(run_folders(self._spark, log_path))
         if not runs:
             return
+        if misnamed := [run for run in runs if not is_run_key(run)]:
+            raise ValueError(f"Runs must be named like 20250303T020000Z, unlike {misnamed}.")
         lines = read_run_logs(self._spark, log_path, runs)
         rejected = lines.where(~holds_record(F.col("line")))
         rejected = rejected.withColumnRenamed("line", "rejected_line")

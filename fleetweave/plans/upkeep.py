@@ -62,9 +62,11 @@ def replay_runs(
     pending = sorted(set(run_times(lines)) - set(store.runs()))
     for start in range(0, len(pending), runs_per_commit):
         runs = pending[start : start + runs_per_commit]
-        store.require_in_order(runs[0])
-        chosen = lines.where(F.col("run_time").between(runs[0], runs[-1]))
+        chosen = lines.where(F.col("run_time").isin(runs))
         pairs = materialize(labelled_pairs(log_connections(chosen, port_order), by=["run_time"]))
+        # A run without connections changes nothing, so it may come late.
+        if effective := run_times(pairs):
+            store.require_in_order(effective[0])
         store.commit(apply_runs(store.read(), with_vertex_names(pairs), retention), runs)
         logger.info("The store now holds the runs up to %s.", runs[-1])
     return pending

@@ -20,8 +20,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_run_logs(spark: SparkSession, path: str, runs: Sequence[str]) -> DataFrame:
     """The ``line`` and ``run`` key of every line in the given ``run=<key>`` folders of ``path``."""
-    reader = spark.read.schema(f"value string, {RUN_COLUMN} string").option("basePath", str(path))
-    return _as_lines(reader.text([f"{path}/{RUN_COLUMN}={run}" for run in runs], lineSep="\n"))
+    folders = [f"{path}/{RUN_COLUMN}={run}" for run in runs]
+    text = spark.read.option("basePath", str(path)).text(folders, lineSep="\n")
+    if RUN_COLUMN not in text.columns:
+        # Spark finds the column through the files, and these folders hold none.
+        text = text.withColumn(RUN_COLUMN, F.lit(""))
+    return _as_lines(text)
 
 
 def stream_socket_lines(

@@ -9,6 +9,7 @@ from fleetweave import GraphStore, catalog, map_dependencies
 from fleetweave.cli import main
 from fleetweave.plans.backfill import run_triplets
 from fleetweave.plans.ingest import LogArchive
+from fleetweave.sinks.journal import journal_sessions, read_journal, received_items
 from fleetweave.sinks.tables import read_table
 from fleetweave.sinks.triplets import read_triplets
 from fleetweave.storage.versions import VersionedFolder
@@ -53,6 +54,17 @@ def test_daily_job_exports_a_log_and_then_survives_an_empty_one(spark, tmp_path)
     assert GraphStore(spark, store).runs() == [START]
 
 
+def test_daily_job_also_publishes_to_a_database(spark, tmp_path):
+    (tmp_path / "log").write_text("h,a,9,b,1,p\n")
+    *places, journal = (str(tmp_path / name) for name in ("log", "exports", "store", "journal"))
+    open_session = journal_sessions(spark, journal)
+    map_dependencies(spark, *places, START, open_session=open_session, writers=1)
+    assert_rows(
+        received_items(read_journal(spark, journal)).select("kind", "node_name"),
+        [("node", "a_s"), ("node", "b_d"), ("relationship", "a_s"), ("expire", "")],
+    )
+
+
 def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     def deliver(key, text):
         (tmp_path / "logs" / f"run={key}").mkdir(parents=True, exist_ok=True)
@@ -76,6 +88,16 @@ def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert_rows(loaded(), [*first, (later, True, "three", None)])
 
 
+def test_ingest_takes_a_run_without_files_and_refuses_a_misnamed_one(spark, tmp_path):
+    archive = LogArchive(spark, str(tmp_path / "archive"))
+    (tmp_path / f"run={FIRST}").mkdir()
+    archive.load(str(tmp_path))
+    assert archive.records.folders() == {FIRST: None}
+    (tmp_path / "run=yesterday").mkdir()
+    with pytest.raises(ValueError, match="yesterday"):
+        archive.load(str(tmp_path))
+
+
 def test_backfill_completes_missing_runs_and_redoes_only_those_named(spark, tmp_path):
     def backfill(runs, **options):
         fleets.write(tmp_path, {"socket_lines": log_rows(runs)})

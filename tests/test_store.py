@@ -59,6 +59,14 @@ def test_an_older_run_is_refused(spark, store):
         replay_runs(store, log(spark, ["h,a,9,b,2,p"]))
 
 
+def test_a_failed_run_that_the_daily_job_skipped_does_not_block_a_replay(spark, store):
+    store.commit(store.read(), [START + DAY])
+    runs = {START: ["junk"], START + DAY: ["h,x,9,y,1,p"], START + 2 * DAY: ["h,a,9,b,2,new"]}
+    applied = replay_runs(store, frame(spark, "socket_lines", log_rows(runs)))
+    assert applied == [START, START + 2 * DAY]
+    assert_rows(store.read().nodes.select("node_name"), [("a_s",), ("b_d",), ("unstamped_s",)])
+
+
 def test_a_commit_that_fails_halfway_changes_neither_table(store):
     store.commit(store.read(), [START])
     before = store.read()

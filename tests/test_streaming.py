@@ -163,3 +163,16 @@ def test_state_forgets_lines_that_are_days_old(spark, deliver, path, job_class):
     deliver(job, [*old, line(100, "h,a,9,db,1,p", recent), line(101, "h,db,1,a,9,p", recent)])
     progress = deliver.last_query.lastProgress
     assert sum(operator.numRowsTotal for operator in progress.stateOperators) < 10
+
+
+def test_a_table_can_be_read_while_its_stream_runs(spark, tmp_path, path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(table("socket_lines", [line(1, "h,a,9,b,1,p")]), tmp_path / "inbox/1.parquet")
+    job = graph.DependencyEdges(spark, path)
+    running = job.start(stream_socket_lines(spark, tmp_path / "inbox"), interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert_rows(graph.DependencyEdges(spark, path).result(), [("a", "b", "p(1)-1", 1, START)])
+        assert running.isActive
+    finally:
+        running.stop()
