@@ -1,19 +1,21 @@
 """Estimates over all paths of the stored graph, of which there may be quadratically many."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.functions.hashing import uniform_hash
-from fleetweave.storage.scratch import read_together, save
+from fleetweave.operators.numbering import number_rows
+from fleetweave.storage.scratch import Saved, materialize, read_together, save
 from fleetweave.topology.links import directed
 from fleetweave.topology.traversal import Network, as_starts, settle, shortest_paths, spreading
 
-PAIRS_PER_ADDRESS = 2048
+PAIRS_PER_ADDRESS = 512
 
 # 2^11 registers give a standard error of 2.3%.
 _REGISTER_BITS = 11
 # A search over this many pairs is cheaper than finding out whether to sample it.
 _FEW_PAIRS = 50_000_000
+# Fewer searches than this cannot stand for a stratum, whatever the budget.
+_SMALLEST_SAMPLE = 100
 
 
 def blast_radius(links: DataFrame) -> DataFrame:
@@ -36,52 +38,82 @@ def upstream_counts(network: Network) -> DataFrame:
 
 
 def betweenness(links: DataFrame, pairs_per_address: int | None = None) -> DataFrame:
-    """An unbiased estimate of the shortest paths through each address, by Brandes's algorithm.
+    """The shortest paths through each address, by Brandes's algorithm; estimated if too many.
 
-    Origins that reach at most ``pairs_per_address`` addresses are all searched. One that reaches
-    more is searched with a proportionally lower chance and counts for that much more. So the work
-    is linear in the addresses, and a graph of short dependency chains gets exact values.
+    Addresses are put in strata by how far they reach. Each stratum may search ``pairs_per_address``
+    pairs for every address of the graph. Where that covers all of them, the values are exact.
+    Otherwise samples are searched forwards and backwards, which gives an unbiased estimate.
     """
     network = Network.of(directed(links))
-    origins = _sample_origins(network, pairs_per_address)
-    paths = shortest_paths(network, as_starts(origins, F.lit(1.0)), F.col("trail"), F.sum)
-    estimates = (
-        _dependencies(network, paths.withColumnRenamed("trail", "ways"))
-        .join(origins.toDF("origin", "chance"), "origin")
-        .groupBy("vertex")
-        .agg(F.sum(F.col("dependency") / F.col("chance")).alias("betweenness"))
+    if pairs_per_address is None and network.vertex_count**2 <= _FEW_PAIRS:
+        shares = _path_shares(network, network.vertices.withColumn("stands_for", F.lit(1.0)))
+    else:
+        budget = (pairs_per_address or PAIRS_PER_ADDRESS) * network.vertex_count
+        shares = _budgeted_shares(network, budget)
+    totals = shares.groupBy("vertex").agg(F.sum("share").alias("betweenness"))
+    return network.vertices.join(totals, "vertex", "left").fillna(0.0).toDF("ip", "betweenness")
+
+
+def _budgeted_shares(network: Network, budget: int) -> DataFrame:
+    origins = _sample_origins(network, budget)
+    if origins.rows == network.vertex_count:
+        return _path_shares(network, origins.frame)
+    backwards = network.reversed()
+    targets = _sample_origins(backwards, budget)
+    return _path_shares(network, origins.frame, scaled=True).union(
+        _path_shares(backwards, targets.frame, scaled=True)
+    )
+
+
+def _sample_origins(network: Network, budget: int) -> Saved:
+    """Each ``vertex`` to search from, and the number in its stratum that it ``stands_for``."""
+    reaches = upstream_counts(network.reversed()).withColumn("stratum", F.floor(F.log2("upstream")))
+    affordable = F.greatest(F.ceil(budget / F.avg("upstream")), F.lit(_SMALLEST_SAMPLE))
+    strata = reaches.groupBy("stratum").agg(
+        F.count("*").alias("members"), F.least(F.count("*"), affordable).alias("quota")
+    )
+    return save(
+        number_rows(reaches, [F.xxhash64("vertex"), "vertex"], "draw", by=["stratum"])
+        .join(materialize(strata), "stratum")
+        .where("draw < quota")
+        .selectExpr("vertex", "members / quota AS stands_for")
     )
-    every_address = network.vertices.join(estimates, "vertex", "left").fillna(0.0)
-    return every_address.withColumnRenamed("vertex", "ip")
 
 
-def _sample_origins(network: Network, pairs_per_address: int | None) -> DataFrame:
-    if pairs_per_address is None:
-        if network.vertex_count**2 <= _FEW_PAIRS:
-            return network.vertices.withColumn("chance", F.lit(1.0))
-        pairs_per_address = PAIRS_PER_ADDRESS
-    chance = F.least(pairs_per_address / F.col("upstream"), F.lit(1.0))
-    chances = upstream_counts(network.reversed()).select("vertex", chance.alias("chance"))
-    return chances.where(uniform_hash("vertex", F.lit("origin")) < F.col("chance"))
+def _path_shares(network: Network, origins: DataFrame, scaled: bool = False) -> DataFrame:
+    """The ``share`` of each ``vertex`` in the shortest paths from each origin.
+
+    A sample of origins misjudges the vertices right next to them. If ``scaled``, a vertex gets only
+    the part of each path that lies behind it, and leaves the rest to a search from the other end
+    (the linear scaling of Geisberger, Sanders and Schultes).
+    """
+    paths = shortest_paths(network, as_starts(origins, F.lit(1.0)), F.col("trail"), F.sum)
+    behind = F.col("hops") if scaled else F.lit(1)
+    paths = paths.where(F.col("hops") > 0).withColumnRenamed("trail", "ways")
+    share = F.col("dependency") * behind * F.col("stands_for")
+    dependencies = _dependencies(network, paths, worth=1 / behind)
+    return dependencies.join(origins.toDF("origin", "stands_for"), "origin").select(
+        "vertex", share.alias("share")
+    )
 
 
-def _dependencies(network: Network, paths: DataFrame) -> DataFrame:
-    """Per origin and vertex: the sum, over farther vertices, of the share of paths through it.
+def _dependencies(network: Network, paths: DataFrame, worth: Column) -> DataFrame:
+    """Per origin and vertex: the ``worth`` of farther vertices, by their share of paths through it.
 
     The levels are worked through from the farthest inwards. ``ways`` counts the shortest paths to
-    a vertex, and each of them brings the vertex before an equal part of one plus its dependency.
+    a vertex, and each brings the vertex before an equal part of its worth and its ``dependency``.
     """
     (farthest,) = paths.agg(F.max("hops")).first()
     levels = [save(paths.where(F.col("hops") == farthest).withColumn("dependency", F.lit(0.0)))]
-    dependency = F.expr("ways * coalesce(sum(per_way), 0) AS dependency")
+    per_way = ((worth + F.col("dependency")) / F.col("ways")).alias("per_way")
     for hops in range((farthest or 0) - 1, 0, -1):
         level = paths.where(F.col("hops") == hops).withColumn("active", F.lit(True))
-        beyond = levels[-1].frame.selectExpr("origin", "vertex", "(1 + dependency) / ways per_way")
+        beyond = levels[-1].frame.select("origin", "vertex", per_way)
         summed = (
             network.step(level)
             .join(beyond, ["origin", "vertex"], "left")
             .groupBy("origin", F.col("previous").alias("vertex"), "hops", "ways")
-            .agg(dependency)
+            .agg(F.expr("ways * coalesce(sum(per_way), 0) AS dependency"))
         )
         levels.append(save(summed))
     return read_together(levels)
