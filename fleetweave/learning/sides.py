@@ -20,20 +20,7 @@ def classify_sides(traffic: DataFrame, listening: DataFrame) -> Learned:
     The predictions are ``line_id``, ``held_out`` and ``side_1_serves``. The model reads the rows
     of :func:`side_features`. With nothing to learn from, the lower-port rule answers instead.
     """
-    known_hosts = materialize(listening.select("host_id", F.lit(False).alias("known")).distinct())
-    open_ports = materialize(listening.select("host_id", "port", F.lit(True)).distinct())
-    label = F.coalesce("listens", "known")
-    lines = materialize(
-        side_features(traffic)
-        .join(known_hosts, "host_id", "left")
-        .join(open_ports.toDF("host_id", "own_port", "listens"), ["host_id", "own_port"], "left")
-        .select(
-            "line_id",
-            *FEATURES,
-            label.cast("double").alias("label"),
-            (label.isNotNull() & is_held_out()).alias("held_out"),
-        )
-    )
+    lines = materialize(_labelled(side_features(traffic), listening))
     held_out = F.col("held_out")
     rule = (F.col("port_order") < 0).cast("double")
     model = _fit(lines.where(~held_out & F.col("label").isNotNull()))
@@ -79,6 +66,24 @@ def side_features(traffic: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(lines: DataFrame, listening: DataFrame) -> DataFrame:
+    """``label`` is 1 if the sender listens on its own port, 0 if not, and null if unknown."""
+    hosts = materialize(listening.selectExpr("host_id", "true AS is_known").distinct())
+    ports = listening.selectExpr("host_id", "port AS own_port", "true AS listens")
+    is_known = F.col("is_known")
+    return (
+        lines.join(hosts, "host_id", "left")
+        .join(materialize(ports.distinct()), ["host_id", "own_port"], "left")
+        .fillna(False, ["is_known", "listens"])
+        .select(
+            "line_id",
+            *FEATURES,
+            F.when(is_known, F.col("listens").cast("double")).alias("label"),
+            (is_known & is_held_out()).alias("held_out"),
+        )
+    )
+
+
 def _fit(training: DataFrame) -> PipelineModel | None:
     """The features are coarse, so all lines reduce to a few thousand weighted examples."""
     examples = save(training.groupBy(*FEATURES, "label").count())

@@ -108,14 +108,10 @@ def address_history(records: DataFrame) -> DataFrame:
         .agg(F.min_by("host_id", F.struct(-F.col("lines"), "host_id")).alias("host_id"))
     )
     timeline = Window.partitionBy("ip").orderBy("run_time")
-    handovers = holders.withColumns(
-        {
-            "is_handover": ~F.lag("host_id").over(timeline).eqNullSafe(F.col("host_id")),
-            "runs_left": F.count("*").over(Window.partitionBy("ip"))
-            - F.row_number().over(timeline),
-        }
-    ).where("is_handover")
-    return handovers.select(
+    is_handover = ~F.lag("host_id").over(timeline).eqNullSafe(F.col("host_id"))
+    runs_left = F.count("*").over(Window.partitionBy("ip")) - F.row_number().over(timeline)
+    marked = holders.withColumns({"is_handover": is_handover, "runs_left": runs_left})
+    return marked.where("is_handover").select(
         "ip",
         "host_id",
         F.col("run_time").alias("valid_from"),

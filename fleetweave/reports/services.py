@@ -33,6 +33,7 @@ def service_catalog(traffic: DataFrame, registry: DataFrame) -> DataFrame:
             F.max("run_time").alias("last_run"),
         )
     )
+    # A tally now holds either one client's sockets or one process's lines.
     standing = F.when(F.col("process").isNotNull(), F.struct(-count, "process"))
     usage = tallies.groupBy(*SERVICE).agg(
         F.min_by("process", standing).alias("main_process"),

@@ -105,7 +105,7 @@ class DependencySessions(StreamJob):
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         sightings = log_traffic(timely_lines(lines)).select("line_id", "collected_at", *_DEPENDENCY)
-        return _once_each(sightings).writeStream.foreachBatch(self._write_batch)
+        return _without_repeats(sightings).writeStream.foreachBatch(self._write_batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -152,7 +152,7 @@ class SocketPairs(StreamJob):
         def reports_of(end: str) -> DataFrame:
             sent = traffic.where(F.col("side_1_serves") == F.lit(end == "server"))
             named = {column: f"{end}_{column}" for column in report}
-            return _once_each(sent.select(*socket, *report)).withColumnsRenamed(named)
+            return _without_repeats(sent.select(*socket, *report)).withColumnsRenamed(named)
 
         window = F.expr(f"INTERVAL {PAIRING_WINDOW.total_seconds():.0f} SECONDS")
         asked, answered = F.col("client_collected_at"), F.col("server_collected_at")
@@ -173,7 +173,7 @@ class SocketPairs(StreamJob):
         return self.spark.read.schema(self.schema).parquet(table.path)
 
 
-def _once_each(lines: DataFrame) -> DataFrame:
+def _without_repeats(lines: DataFrame) -> DataFrame:
     """Drop repeated deliveries. With the time in the key, the watermark can forget old ids."""
     watermarked = lines.withWatermark("collected_at", _WATERMARK)
     return watermarked.dropDuplicates(["line_id", "collected_at"])

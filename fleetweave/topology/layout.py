@@ -33,6 +33,18 @@ def graph_layout(graph: StoredGraph, passes: int = SMOOTHING_PASSES) -> DataFram
     pulls = arcs.groupBy("src").agg((1 / F.count("*")).alias("weight"))
     network = Network.of(arcs.join(materialize(pulls), "src"))
     home = _home(F.col("vertex"))
+    names = graph.nodes.select("node_name").union(endpoint_names(graph.relationships)).distinct()
+    return (
+        names.withColumn("vertex", name_address(F.col("node_name")))
+        .join(_busiest_side_up(_smoothed(network, passes), network), "vertex", "left")
+        .withColumns({axis: F.coalesce(axis, home[axis]) for axis in _AXES})
+        .select("node_name", F.col("vertex").alias("ip"), *_flattened())
+    )
+
+
+def _smoothed(network: Network, passes: int) -> DataFrame:
+    """Each vertex's point on the sphere once it has moved towards its neighbours."""
+    home = _home(F.col("vertex"))
 
     def blend(axis: str) -> Column:
         neighbours = F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")
@@ -49,14 +61,7 @@ def graph_layout(graph: StoredGraph, passes: int = SMOOTHING_PASSES) -> DataFram
     points = network.vertices.withColumns(home)
     for _ in range(passes):
         points = materialize(repeat(points, smooth))
-
-    names = graph.nodes.select("node_name").union(endpoint_names(graph.relationships)).distinct()
-    return (
-        names.withColumn("vertex", name_address(F.col("node_name")))
-        .join(_busiest_side_up(points, network), "vertex", "left")
-        .withColumns({axis: F.coalesce(axis, home[axis]) for axis in _AXES})
-        .select("node_name", F.col("vertex").alias("ip"), *_flattened())
-    )
+    return points
 
 
 def _home(vertex: Column) -> dict[str, Column]:

@@ -37,6 +37,7 @@ class Network:
         Parallel edges become one with the sum of their weights, but each counts in the degrees.
         """
         weight = "weight" if "weight" in edges.columns else "1D"
+        # An edge gives a row for itself and one for the loop at each end, which counts the degree.
         arcs = (
             edges.selectExpr(
                 f"""stack(3,
