@@ -1,10 +1,10 @@
-"""Dense row numbers without gathering the rows in one task."""
+"""Dense row numbers and running totals without gathering the rows in one task."""
 
 import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetweave.storage.scratch import materialize
@@ -30,12 +30,32 @@ def number_rows(
             }
         )
     )
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = F.from_json(F.lit(json.dumps([0, *accumulate(earlier_sizes)])), "array<bigint>")
-    numbered = ranged.withColumn(name, F.col(name) + F.get(offsets, "_range")).drop("_range")
+    offset = _earlier_ranges(ranged, F.count("*"))
+    numbered = ranged.withColumn(name, F.col(name) + offset).drop("_range")
     if not by:
         return numbered
     firsts = materialize(numbered.groupBy(*by).agg(F.min(name).alias("_first")))
     restarted = numbered.join(firsts, list(by)).withColumn(name, F.col(name) - F.col("_first"))
     return restarted.drop("_first")
+
+
+def running_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the integer ``amount`` over all rows earlier in ``order``.
+
+    ``order`` must tell all rows apart. As in :func:`number_rows`, a task sums only its own range.
+    """
+    ranged = materialize(
+        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    own_range = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.sum(amount).over(own_range.rowsBetween(Window.unboundedPreceding, 0))
+    total = _earlier_ranges(ranged, F.sum(amount)) + so_far - F.col(amount)
+    return ranged.withColumn(name, total).drop("_range")
+
+
+def _earlier_ranges(ranged: DataFrame, size: Column) -> Column:
+    """For each row, the total ``size`` of the ranges before its own."""
+    sizes = dict(ranged.groupBy("_range").agg(size).collect())
+    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = F.from_json(F.lit(json.dumps([0, *accumulate(earlier_sizes)])), "array<bigint>")
+    return F.get(offsets, "_range")

@@ -35,11 +35,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like :meth:`create_file`, for text in UTF-8."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft, final = self._child(f"{name}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):

@@ -2,21 +2,23 @@
 
 Jobs write a result to Parquet when they read it more than once or iterate on it. That cuts its
 lineage, survives the loss of executors and tells Spark its true size. A join with such a table
-is therefore a broadcast only if the table really is small; otherwise it is a plain shuffle join
-whose hot keys adaptive execution can split.
+is therefore a broadcast only if the table really is small. A table is removed when its job
+discards it, when the enclosing :func:`scratch_scope` ends or, at the latest, when Python exits.
 """
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +27,22 @@ from fleetweave.storage.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+_in_use: set[ScratchFolder] = set()
 
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder under the checkpoint folder: the only kind ever removed."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, outlives_scope: bool = False) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/fleetweave-{uuid.uuid4().hex}")
-        _scope.get([]).append(self)
+        _in_use.add(self)
+        if not outlives_scope:
+            _scope.get([]).append(self)
 
     def discard(self) -> None:
         """Remove the folder with everything that was written to it."""
         self._fs.delete(self._location, True)
+        _in_use.discard(self)
 
 
 @dataclass(frozen=True)
@@ -68,6 +74,12 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     return Saved(written, observation.get, folder)
 
 
+def discard(*tables: Saved) -> None:
+    """Remove saved tables that nothing will read again."""
+    for table in tables:
+        table.folder.discard()
+
+
 def read_together(tables: Sequence[Saved]) -> DataFrame:
     """The rows of several saved tables of one schema, as a single scan."""
     first = tables[0].frame
@@ -96,6 +108,14 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@atexit.register
+def _discard_leftovers() -> None:
+    # The JVM may have gone first, and then nothing can be removed.
+    with suppress(Py4JError, ConnectionError):
+        for folder in list(_in_use):
+            folder.discard()
+
+
 def _write(frame: DataFrame, folder: ScratchFolder) -> DataFrame:
     frame.write.parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -49,12 +49,16 @@ class VersionedFolder:
                 return Version(name, f"{self.path}/{name}", json.loads(manifest))
         return None
 
-    def current_path(self) -> str:
-        """The folder of the newest complete version, which must exist."""
+    def current(self) -> Version:
+        """The newest complete version, which must exist."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return version.path
+        return version
+
+    def current_path(self) -> str:
+        """The folder of :meth:`current`."""
+        return self.current().path
 
     def manifest(self) -> dict[str, Any]:
         """The manifest of the newest complete version; empty before the first."""
