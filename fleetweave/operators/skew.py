@@ -25,9 +25,12 @@ def spread_join(
     ``lookup`` should have few rows per key, as they are copied to every such task. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. Rows are dealt by a hash of their values,
     so a retried task deals them alike. ``rows`` is read twice unless ``counts`` already gives the
-    keys with their ``count`` of rows.
+    keys with their ``count`` of rows. If ``lookup`` is within the session's broadcast threshold,
+    Spark does not shuffle ``rows`` at all.
     """
     keys = list(keys)
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, keys, how)
     hot = _hot_keys(rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts, keys)
     if not hot:
         return rows.join(lookup, keys, how)
@@ -48,6 +51,12 @@ def spread_join(
     return dealt.join(copied.drop("_hot", "_parts"), [*keys, "_part"], how).drop("_part")
 
 
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(counts: DataFrame, keys: list[str]) -> list[dict[str, int]]:
     """The hash and number of parts of each hot key: at most a few for each shuffle partition."""
     slots = _PARTS_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
