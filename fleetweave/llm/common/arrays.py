@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def of_lists(cls, column: pa.Array | pa.ChunkedArray) -> Ragged:
+        """The numbers of a list column without nulls."""
+        lengths = pc.list_value_length(column).to_numpy()
+        return cls.of_lengths(pc.list_flatten(column).to_numpy(), lengths)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -58,6 +65,15 @@ class Ragged:
         lengths = self.bounds[indices + 1] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def keep(self, positions: np.ndarray) -> Ragged:
+        """The same sequences with only the values at the given ascending positions."""
+        return Ragged(self.values[positions], np.searchsorted(positions, self.bounds))
+
+    def heads(self, count: int) -> Ragged:
+        """The first ``count`` values of each sequence."""
+        lengths = np.minimum(self.lengths, count)
+        return Ragged.of_lengths(self.values[ranges(self.bounds[:-1], lengths)], lengths)
+
     def to_binary(self) -> pa.Array:
         """One binary value per sequence, holding its bytes."""
         offsets = pa.array(self.bounds * self.values.itemsize, pa.int32()).buffers()[1]

@@ -1,16 +1,18 @@
 """DataFrame helpers for tables that are as large as the corpus."""
 
 import json
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetweave.session import default_settings
 from fleetweave.storage.scratch import Saved, save
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+TEXT_KEY = ["text_hash", "text_salt"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,6 +38,21 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_key() -> dict[str, Column]:
+    """The columns ``TEXT_KEY``, which find a document again even if ids are null or repeated.
+
+    Rows with one key have one text. The salt keeps the copies of a text in different tasks.
+    """
+    hashes = F.xxhash64(text_or_empty()), F.xxhash64(F.col("doc_id").cast("bigint"))
+    return dict(zip(TEXT_KEY, hashes))
+
+
+def one_per_key(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Any one row of each key. Each task drops its own repeats before the shuffle."""
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return frame.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
@@ -52,6 +69,16 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline_outer(F.array(F.struct(*fields))))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def total(numbers: Column) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside one struct, ``row``, that shields the caller's columns."""
     columns = [column.alias(name) for name, column in working.items()]

@@ -19,19 +19,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.llm.common.arrays import Ragged, run_starts
-from fleetweave.llm.common.frames import computed_once, restored, set_aside, stage, text_or_empty
+from fleetweave.llm.common.frames import (
+    TEXT_KEY,
+    computed_once,
+    one_per_key,
+    restored,
+    set_aside,
+    stage,
+    text_key,
+    text_or_empty,
+)
 from fleetweave.llm.common.tasks import Batches, map_partitions, map_slices, slices
 from fleetweave.llm.dedup import segments
 from fleetweave.llm.dedup.bwt import sort_suffixes
 from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import Saved, ScratchFolder, discard
 
-# Rows with one key have one text. The salt keeps the copies of a text in different tasks.
-_TEXT_KEY = ["text_hash", "text_salt"]
 _SEGMENT_KEY = ["digest", "anchor"]
 _SPANS = "array<struct<start: int, end: int>>"
 _HASHING_BYTES = 1 << 16
@@ -71,12 +78,12 @@ def find_repeated_passages(
     length. Each row is a document whatever its ``doc_id``, so repeated rows repeat each other.
     No rows give no rows.
     """
-    keyed = set_aside(docs, text_hash=F.xxhash64("text"), text_salt=F.xxhash64("doc_id"))
+    keyed = set_aside(docs, **text_key())
     data = text_or_empty("row.text").cast("binary")
-    texts = keyed.select(*_TEXT_KEY, data.alias("data"))
+    texts = keyed.select(*TEXT_KEY, data.alias("data"))
     found = _repeats(texts, settings.anchor_lengths, settings).frame
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    marked = keyed.join(found, _TEXT_KEY, "left").withColumns({"spans": spans, "data": data})
+    marked = keyed.join(found, TEXT_KEY, "left").withColumns({"spans": spans, "data": data})
     cut = computed_once(marked, removed_spans=_merged(F.col("spans")), pieces=_pieces_between())
     kept = {
         "kept_bytes": F.array_join("pieces", "").cast("binary"),
@@ -107,7 +114,7 @@ def _repeats(texts: DataFrame, anchor_lengths: list[int], settings: PassageSetti
         shared.frame.groupBy(*_SEGMENT_KEY).agg(
             F.count("*").alias("count"),
             F.first("contested").alias("contested"),
-            *[F.first(name).alias(name) for name in (*_TEXT_KEY, "start", "length")],
+            *[F.first(name).alias(name) for name in (*TEXT_KEY, "start", "length")],
         )
     )
     compared = _compare_variants(texts, variants.frame.where("contested"), anchor_lengths, settings)
@@ -115,10 +122,10 @@ def _repeats(texts: DataFrame, anchor_lengths: list[int], settings: PassageSetti
     verdicts = variants.frame.join(compared.frame, _SEGMENT_KEY, "left").select(
         *_SEGMENT_KEY, F.when(F.col("count") > 1, whole).otherwise(F.col("spans")).alias("spans")
     )
-    occurrences = shared.frame.select(*_SEGMENT_KEY, *_TEXT_KEY, F.col("start").alias("shift"))
+    occurrences = shared.frame.select(*_SEGMENT_KEY, *TEXT_KEY, F.col("start").alias("shift"))
     placed = spread_join(occurrences, verdicts.dropna(), _SEGMENT_KEY, counts=variants.frame)
     span = _span(F.col("shift") + F.col("start"), F.col("shift") + F.col("end"))
-    by_text = placed.select(*_TEXT_KEY, "shift", F.inline("spans")).groupBy(*_TEXT_KEY)
+    by_text = placed.select(*TEXT_KEY, "shift", F.inline("spans")).groupBy(*TEXT_KEY)
     found = stage(by_text.agg(F.sort_array(F.collect_set(span)).alias("spans")))
     discard(shared, variants, compared)
     return found
@@ -155,7 +162,7 @@ def _compare_variants(
     used = [fetched]
     if split:
         crowded = fetched.frame.where("crowded").select(*_SEGMENT_KEY, "data")
-        used.append(_repeats(crowded.toDF(*_TEXT_KEY, "data"), anchor_lengths[1:], settings))
+        used.append(_repeats(crowded.toDF(*TEXT_KEY, "data"), anchor_lengths[1:], settings))
         found = found.union(used[-1].frame)
     compared = stage(found)
     discard(*used)
@@ -168,10 +175,9 @@ def _with_bytes(variants: DataFrame, texts: DataFrame, crowd: int) -> DataFrame:
     sizes = variants.groupBy("anchor").count()
     sized = spread_join(variants.drop("count"), sizes, ["anchor"], counts=sizes)
     wanted = F.struct(*_SEGMENT_KEY, "start", "length", (F.col("count") > crowd).alias("crowded"))
-    requests = sized.groupBy(*_TEXT_KEY).agg(F.collect_list(wanted).alias("wanted"))
-    copy = F.row_number().over(Window.partitionBy(*_TEXT_KEY).orderBy(*_TEXT_KEY))
-    distinct_texts = texts.withColumn("copy", copy).where("copy = 1")
-    answered = distinct_texts.join(requests, _TEXT_KEY).select("data", F.inline("wanted"))
+    requests = sized.groupBy(*TEXT_KEY).agg(F.collect_list(wanted).alias("wanted"))
+    asked = one_per_key(texts, TEXT_KEY).join(requests, TEXT_KEY)
+    answered = asked.select("data", F.inline("wanted"))
     data = F.col("data").substr(F.col("start") + 1, F.col("length"))
     return answered.select(*_SEGMENT_KEY, "crowded", data.alias("data"))
 

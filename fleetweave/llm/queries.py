@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetweave.llm.dedup.minhash import find_near_duplicates
 from fleetweave.llm.dedup.passages import find_repeated_passages
+from fleetweave.llm.filters.domains import train_domain_classifier
+from fleetweave.llm.filters.mixing import fit_mixture
+from fleetweave.llm.filters.quality import assess_quality
 from fleetweave.llm.tables import CorpusTables
 from fleetweave.llm.tokens.packing import pack_documents
 from fleetweave.llm.tokens.store import read_token_files, write_token_files
 from fleetweave.llm.tokens.tokenizer import tokenizer_file
 from fleetweave.storage.scratch import scratch_path
 
+GRADE_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
+
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
@@ -36,3 +42,24 @@ def token_file_index(spark: SparkSession, sf_dir: str, output: str | None = None
     docs = CorpusTables(spark, sf_dir).documents
     write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return read_token_files(spark, path, with_ids=False)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return find_near_duplicates(CorpusTables(spark, sf_dir).documents)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's word statistics, its distances from its language, and whether it is kept."""
+    docs = CorpusTables(spark, sf_dir).documents.select("doc_id", "text", "lang")
+    return assess_quality(docs).drop("text", "lang")
+
+
+def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's grade posteriors, and its rate and copies in a mostly clean mixture."""
+    tables = CorpusTables(spark, sf_dir)
+    classifier = train_domain_classifier(tables.documents, tables.grades)
+    rates = fit_mixture(tables.documents, classifier, GRADE_WEIGHTS).rates
+    grades = enumerate(classifier.domains)
+    posteriors = [F.col("posterior")[number].alias(f"p_{grade}") for number, grade in grades]
+    return rates.select("doc_id", "n_tokens", "rate", "copies", *posteriors)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,17 @@ class CorpusTables:
         """Judgements on some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
         return self._read("labels")
 
+    @property
+    def grades(self) -> DataFrame:
+        """The labels as a ``domain`` per ``doc_id``: ``toxic``, ``low_quality`` or ``clean``."""
+        quality, toxic = F.col("quality"), F.col("toxic")
+        grade = (
+            F.when(quality == 0, "low_quality")
+            .when(toxic == 1, "toxic")
+            .when((quality == 1) & (toxic == 0), "clean")
+        )
+        return self.labels.select("doc_id", grade.alias("domain"))
+
     @property
     def pages(self) -> DataFrame:
         """Crawled pages: ``page_id``, ``url`` and ``html``."""

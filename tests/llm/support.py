@@ -85,6 +85,10 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def components(count, links):
     """For each of ``count`` items, the set of items that ``links`` connect it with."""
     groups = [{item} for item in range(count)]
