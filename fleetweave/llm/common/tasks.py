@@ -5,13 +5,15 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import fleetweave
 from fleetweave.llm.common.arrays import bounds_of, run_starts
@@ -19,6 +21,7 @@ from fleetweave.storage.scratch import ScratchFolder
 
 Batches = Iterable[pa.RecordBatch]
 
+_ROWS_AT_ONCE = 128
 _shipping = threading.Lock()
 
 
@@ -41,6 +44,20 @@ def map_slices(
     )
 
 
+def map_rows(frame: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Turn each row into any number of rows, for work that is done one record at a time anyway."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        starts = ((batch, i) for batch in batches for i in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = (row for batch, i in starts for row in batch.slice(i, _ROWS_AT_ONCE).to_pylist())
+        results = chain.from_iterable(map(work, rows))
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return map_partitions(frame, run, schema)
+
+
 def map_groups(
     frame: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

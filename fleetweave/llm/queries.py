@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetweave.llm.dedup.embeddings import find_similar_embeddings
 from fleetweave.llm.dedup.minhash import find_near_duplicates
 from fleetweave.llm.dedup.passages import find_repeated_passages
 from fleetweave.llm.filters.domains import train_domain_classifier
+from fleetweave.llm.filters.language import identify_languages, train_language_profiles
 from fleetweave.llm.filters.mixing import fit_mixture
 from fleetweave.llm.filters.quality import assess_quality
 from fleetweave.llm.tables import CorpusTables
 from fleetweave.llm.tokens.packing import pack_documents
 from fleetweave.llm.tokens.store import read_token_files, write_token_files
 from fleetweave.llm.tokens.tokenizer import tokenizer_file
+from fleetweave.llm.web.templates import extract_main_text
 from fleetweave.storage.scratch import scratch_path
 
 GRADE_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
@@ -63,3 +66,21 @@ def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     grades = enumerate(classifier.domains)
     posteriors = [F.col("posterior")[number].alias(f"p_{grade}") for number, grade in grades]
     return rates.select("doc_id", "n_tokens", "rate", "copies", *posteriors)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language and spans. A quarter is held out of training, to judge them by."""
+    docs = CorpusTables(spark, sf_dir).documents
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labelled = identify_languages(docs, train_language_profiles(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's group and number of links at a cosine of 0.9 or more."""
+    return find_similar_embeddings(CorpusTables(spark, sf_dir).embeddings)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    return extract_main_text(CorpusTables(spark, sf_dir).pages)
