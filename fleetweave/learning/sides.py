@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.learning.training import Learned, is_held_out
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize, save
 
 FEATURES = ["port_order", "fan_lead", "port_fan_lead", "port_spread_lead"]
 
 _TREE_DEPTH = 5
+_OWN, _PEER = ["ip_1", "own_port"], ["ip_2", "peer_port"]
+_SOCKET = ["host_id", *_OWN, *_PEER]
 
 
 def classify_sides(traffic: DataFrame, listening: DataFrame) -> Learned:
@@ -19,74 +22,81 @@ def classify_sides(traffic: DataFrame, listening: DataFrame) -> Learned:
 
     The predictions are ``line_id``, ``held_out`` and ``side_1_serves``. The model reads the rows
     of :func:`side_features`. With nothing to learn from, the lower-port rule answers instead.
+    All lines of one host and socket get one answer, so each is judged once.
     """
-    lines = materialize(_labelled(side_features(traffic), listening))
-    held_out = F.col("held_out")
+    lines = materialize(traffic.select("line_id", *_SOCKET).distinct())
+    sockets = materialize(_labelled(side_features(lines), listening))
+    held_out, label = F.col("held_out"), F.col("label")
     rule = (F.col("port_order") < 0).cast("double")
-    model = _fit(lines.where(~held_out & F.col("label").isNotNull()))
-    predicted = lines.withColumn("prediction", rule) if model is None else model.transform(lines)
+    model = _fit(sockets.where(~held_out & label.isNotNull()))
+    predicted = sockets.withColumn("prediction", rule) if model is None else model.transform(sockets)
+
+    def lines_with(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
+
     scored = save(
-        predicted.select("line_id", "held_out", "prediction", "label", "port_order"),
-        held_out_lines=F.count_if(held_out),
-        model_errors=F.count_if(held_out & (F.col("prediction") != F.col("label"))),
-        rule_errors=F.count_if(held_out & (rule != F.col("label"))),
+        predicted.select(*_SOCKET, "lines", "held_out", "prediction", "label", "port_order"),
+        held_out_lines=lines_with(held_out),
+        model_errors=lines_with(held_out & (F.col("prediction") != label)),
+        rule_errors=lines_with(held_out & (rule != label)),
     )
+    # As a struct, the key also matches where the host is null.
+    socket = F.struct(*_SOCKET).alias("socket")
     serves = F.col("prediction").cast("boolean").alias("side_1_serves")
-    return Learned(scored.frame.select("line_id", "held_out", serves), scored.metrics, model)
+    answers = lines.select(socket, "line_id").join(scored.frame.select(socket, held_out, serves), "socket")
+    return Learned(answers.drop("socket"), scored.metrics, model)
 
 
 def side_features(traffic: DataFrame) -> DataFrame:
-    """Each distinct line with :data:`FEATURES` that compare its own side with its peer's.
+    """Each host's sockets, with their ``lines`` and :data:`FEATURES` that compare the two sides.
 
     A serving endpoint has many remote endpoints (its *fan*), and so has its port number wherever
     it occurs, which it does on many addresses. Only ratios between the two sides are used, so what
     is learned carries over to other ports, hosts and fleet sizes.
     """
-    own, peer = ["ip_1", "own_port"], ["ip_2", "peer_port"]
-    lines = materialize(traffic.select("line_id", "host_id", *own, *peer).distinct())
+    sockets = materialize(traffic.groupBy(*_SOCKET).agg(F.count("*").alias("lines")))
     view = "struct<ip: string, port: int, remote_ip: string, remote_port: int>"
-    views = F.array(F.struct(*own, *peer).cast(view), F.struct(*peer, *own).cast(view))
-    fans = materialize(lines.select(F.inline(views)).distinct().groupBy("ip", "port").count())
+    views = F.array(F.struct(*_OWN, *_PEER).cast(view), F.struct(*_PEER, *_OWN).cast(view))
+    fans = materialize(sockets.select(F.inline(views)).distinct().groupBy("ip", "port").count())
     ports = materialize(fans.groupBy("port").agg(F.avg("count"), F.count("*")))
-    shared_endpoints = fans.where(F.col("count") > 1)
-    for side, (ip, port) in (("own", own), ("peer", peer)):
-        lines = lines.join(shared_endpoints.toDF(ip, port, f"{side}_fan"), [ip, port], "left")
-        lines = lines.join(ports.toDF(port, f"{side}_port_fan", f"{side}_port_spread"), port)
+    shared = materialize(fans.where(F.col("count") > 1))
+    counts = sockets.withColumn("count", F.lit(1))
+    for side, (ip, port) in (("own", _OWN), ("peer", _PEER)):
+        by_endpoint = shared.toDF(ip, port, f"{side}_fan")
+        by_port = ports.toDF(port, f"{side}_port_fan", f"{side}_port_spread")
+        sockets = spread_join(sockets, by_endpoint, [ip, port], "left", counts)
+        sockets = spread_join(sockets, by_port, [port], counts=counts)
 
     def lead(measure: str) -> Column:
         ratio = F.coalesce(f"own_{measure}", F.lit(1)) / F.coalesce(f"peer_{measure}", F.lit(1))
         return F.rint(2 * F.log2(ratio)).alias(f"{measure}_lead")
 
-    return lines.select(
-        "line_id",
-        "host_id",
-        "own_port",
+    return sockets.select(
+        *_SOCKET,
+        "lines",
         F.signum(F.col("own_port") - F.col("peer_port")).alias("port_order"),
         *map(lead, ("fan", "port_fan", "port_spread")),
     )
 
 
-def _labelled(lines: DataFrame, listening: DataFrame) -> DataFrame:
+def _labelled(sockets: DataFrame, listening: DataFrame) -> DataFrame:
     """``label`` is 1 if the sender listens on its own port, 0 if not, and null if unknown."""
     hosts = materialize(listening.selectExpr("host_id", "true AS is_known").distinct())
     ports = listening.selectExpr("host_id", "port AS own_port", "true AS listens")
     is_known = F.col("is_known")
-    return (
-        lines.join(hosts, "host_id", "left")
-        .join(materialize(ports.distinct()), ["host_id", "own_port"], "left")
-        .fillna(False, ["is_known", "listens"])
-        .select(
-            "line_id",
-            *FEATURES,
-            F.when(is_known, F.col("listens").cast("double")).alias("label"),
-            (is_known & is_held_out()).alias("held_out"),
-        )
+    counts = sockets.withColumn("count", F.lit(1))
+    known = spread_join(sockets, hosts, ["host_id"], "left", counts)
+    judged = spread_join(known, materialize(ports.distinct()), ["host_id", "own_port"], "left", counts)
+    return judged.fillna(False, ["is_known", "listens"]).select(
+        *sockets.columns,
+        F.when(is_known, F.col("listens").cast("double")).alias("label"),
+        (is_known & is_held_out()).alias("held_out"),
     )
 
 
 def _fit(training: DataFrame) -> PipelineModel | None:
     """The features are coarse, so all lines reduce to a few thousand weighted examples."""
-    examples = save(training.groupBy(*FEATURES, "label").count())
+    examples = save(training.groupBy(*FEATURES, "label").agg(F.sum("lines").alias("count")))
     if not examples.rows:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")

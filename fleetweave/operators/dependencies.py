@@ -7,12 +7,11 @@ values each make a graph of their own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetweave.functions.labels import format_label
 from fleetweave.functions.vertices import client_name, server_name
-from fleetweave.storage.scratch import materialize
 
 PAIR = ("ip_s", "ip_d")
 
@@ -37,9 +36,8 @@ def process_ports(services: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def port_listing(services: DataFrame) -> DataFrame:
     """:func:`process_ports` as flat text, with ``n_ports`` and the whole pair's ``conn_count``."""
     flat = {"ports": F.array_join("ports", ","), "n_ports": F.size("ports").cast("bigint")}
-    processes = materialize(process_ports(services).withColumns(flat))
-    counts = materialize(processes.groupBy(*PAIR).agg(F.sum("n_ports").alias("conn_count")))
-    return processes.join(counts, list(PAIR))
+    processes = process_ports(services.repartition(*PAIR)).withColumns(flat)
+    return processes.withColumn("conn_count", F.sum("n_ports").over(Window.partitionBy(*PAIR)))
 
 
 def edge_rollup(ports: DataFrame, by: Sequence[str] = ()) -> DataFrame:

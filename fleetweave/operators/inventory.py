@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize
 
 
@@ -19,7 +20,8 @@ def owner_values(inventory: DataFrame, column: str) -> DataFrame:
 
 def tag_both_ends(pairs: DataFrame, values: DataFrame, column: str, how: str) -> DataFrame:
     """Join an ``(ip, column)`` table to pairs as ``client_<column>`` and ``server_<column>``."""
+    counts = pairs.withColumn("count", F.lit(1))
     for end in ("client", "server"):
         tags = values.select(F.col("ip").alias(end), F.col(column).alias(f"{end}_{column}"))
-        pairs = pairs.join(tags, end, how)
+        pairs = spread_join(pairs, tags, [end], how, counts)
     return pairs

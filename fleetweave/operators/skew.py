@@ -1,18 +1,79 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data.
+
+Adaptive execution splits a skewed join only in some plan shapes, and only when the compressed bytes
+give the skew away. Here the hot keys are counted and salted whatever the session's settings.
+"""
+
+from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A hot key is cut into parts well below a task's fair share, as several may meet in one task.
-_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 8
 _SMALLEST_PART = 100
 _UNHASHABLE_TYPES = ("map<", "variant")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Into how many ``parts`` to cut the rows of each hot value of ``keys``, by its hash.
+
+    There are at most a few such values per shuffle partition, which bounds their broadcast.
+    """
+
+    keys: Sequence[str]
+    parts: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the keys of ``rows``."""
+        return cls.by_count(rows.select(*keys, F.lit(1).alias("count")), keys)
+
+    @classmethod
+    def by_count(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Take the keys' numbers of rows from the column ``count``."""
+        slots = _PARTS_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashed = counts.select(F.xxhash64(*keys).alias("key"), "count")
+        totals = hashed.rollup("key").agg(F.sum("count").alias("count"))
+        largest = dict(totals.orderBy(F.desc("count")).limit(slots + 1).collect())
+        size = max(largest.pop(None, 0) / slots, _SMALLEST_PART)
+        return cls(keys, {key: math.ceil(rows / size) for key, rows in largest.items() if rows > size})
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join on the keys, and ``also`` on further columns, copying ``lookup`` to every part.
+
+        Rows are dealt to parts by a hash of their values, so a retried task deals them alike.
+        """
+        on = [*self.keys, *also]
+        if not self.parts:
+            return rows.join(lookup, on, how)
+        values = [
+            f"`{name.replace('`', '``')}`"
+            for name, kind in rows.dtypes
+            if not any(unhashable in kind for unhashable in _UNHASHABLE_TYPES)
+        ]
+        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
+        parts = F.coalesce("_parts", F.lit(1))
+        dealt = self._with_parts(rows).withColumn("_part", F.pmod(F.hash(*values), parts))
+        copied = self._with_parts(lookup.withColumns(same_types))
+        copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return dealt.drop("_parts").join(copied.drop("_parts"), [*on, "_part"], how).drop("_part")
+
+    def _with_parts(self, frame: DataFrame) -> DataFrame:
+        entries = json.dumps([{"_hot": key, "_parts": parts} for key, parts in self.parts.items()])
+        listed = F.from_json(F.lit(entries), "array<struct<_hot: bigint, _parts: int>>")
+        table = F.broadcast(frame.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
+        return frame.join(table, F.xxhash64(*self.keys) == F.col("_hot"), "left").drop("_hot")
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -22,50 +83,18 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of each hot key dealt over several tasks.
 
-    ``lookup`` should have few rows per key, as they are copied to every such task. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Rows are dealt by a hash of their values,
-    so a retried task deals them alike. ``rows`` is read twice unless ``counts`` already gives the
-    keys with their ``count`` of rows. If ``lookup`` is within the session's broadcast threshold,
-    Spark does not shuffle ``rows`` at all.
+    ``lookup`` should have few rows per key. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. ``rows`` is read twice unless ``counts`` gives the keys with their ``count`` of
+    rows. Nothing is counted if Spark will broadcast one side, as no key is shuffled then.
     """
-    keys = list(keys)
-    if _will_be_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-    hot = _hot_keys(rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts, keys)
-    if not hot:
-        return rows.join(lookup, keys, how)
-    entries = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hot: bigint, _parts: int>>")
-    parts_by_key = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(entries)))
-    is_hot = F.xxhash64(*keys) == F.col("_hot")
-    parts = F.coalesce("_parts", F.lit(1))
-    values = [
-        f"`{name.replace('`', '``')}`"
-        for name, kind in rows.dtypes
-        if not any(unhashable in kind for unhashable in _UNHASHABLE_TYPES)
-    ]
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    dealt = rows.join(parts_by_key, is_hot, "left")
-    dealt = dealt.withColumn("_part", F.pmod(F.hash(*values), parts)).drop("_hot", "_parts")
-    copied = lookup.withColumns(same_types).join(parts_by_key, is_hot, "left")
-    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied.drop("_hot", "_parts"), [*keys, "_part"], how).drop("_part")
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
+    if fits_broadcast(lookup) or how == "inner" and fits_broadcast(rows):
+        return rows.join(lookup, list(keys), how)
+    hot = HotKeys.among(rows, keys) if counts is None else HotKeys.by_count(counts, keys)
+    return hot.join(rows, lookup, how)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``frame`` is within the broadcast threshold."""
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
-
-
-def _hot_keys(counts: DataFrame, keys: list[str]) -> list[dict[str, int]]:
-    """The hash and number of parts of each hot key: at most a few for each shuffle partition."""
-    slots = _PARTS_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = counts.select(F.xxhash64(*keys).alias("key"), "count")
-    totals = hashed.rollup("key").agg(F.sum("count").alias("count"))
-    largest = dict(totals.orderBy(F.desc("count")).limit(slots + 1).collect())
-    part_size = max(largest.pop(None, 0) / slots, _SMALLEST_PART)
-    return [
-        {"_hot": key, "_parts": math.ceil(count / part_size)}
-        for key, count in largest.items()
-        if count > part_size
-    ]

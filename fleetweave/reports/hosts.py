@@ -10,6 +10,7 @@ from fleetweave.functions.text import program_name
 from fleetweave.functions.times import as_utc
 from fleetweave.operators.connections import both_ends
 from fleetweave.operators.inventory import listed_addresses
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize
 
 RECENT = timedelta(days=7)
@@ -45,21 +46,15 @@ def unused_listeners(records: DataFrame, listening: DataFrame, registry: DataFra
 
     ``exposed`` marks those that are bound to all of the host's addresses.
     """
-    # Most own ports are a client's passing ones. Looking them up first leaves few rows per host.
-    numbers = materialize(listening.select(F.col("port").alias("numbered")).distinct())
-    names = materialize(registry.select("service_name", F.col("port").alias("named")).distinct())
-    written = F.col("port_1")
-    used = materialize(
-        records.join(numbers, port_number(written) == F.col("numbered"), "left")
-        .join(names, written == F.col("service_name"), "left")
-        .select("host_id", F.explode(F.array("numbered", "named")).alias("port"))
-        .distinct()
-    )
+    written = materialize(records.select("host_id", "port_1").dropna().distinct())
+    names = materialize(registry.selectExpr("service_name AS port_1", "port").distinct())
+    named = spread_join(written, names, ["port_1"]).select("host_id", "port")
+    used = written.select("host_id", port_number(F.col("port_1")).alias("port")).union(named)
     listeners = listening.groupBy("host_id", "port").agg(
         F.min("process").alias("process"),
         (F.count_if(F.col("bind_ip").isin("0.0.0.0", "::")) > 0).alias("exposed"),
     )
-    reporting = listeners.join(used.select("host_id").distinct(), "host_id", "left_semi")
+    reporting = listeners.join(written.select("host_id").distinct(), "host_id", "left_semi")
     return reporting.join(used, ["host_id", "port"], "left_anti")
 
 

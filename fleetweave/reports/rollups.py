@@ -7,6 +7,7 @@ from fleetweave.functions.network import IPV4_BITS, ipv4_number, network_prefix
 from fleetweave.functions.text import ascii_lower
 from fleetweave.operators.connections import both_ends
 from fleetweave.operators.inventory import owner_values, tag_both_ends
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -80,7 +81,8 @@ def cross_environment_dependencies(traffic: DataFrame, inventory: DataFrame) ->
 def zone_matrix(traffic: DataFrame, subnets: DataFrame) -> DataFrame:
     """The pairs of machines and the servers between each two network zones, per port."""
     services = materialize(traffic.select("client", "server", "port").distinct())
-    zones = materialize(address_zones(both_ends(services).select("ip").distinct(), subnets))
+    addresses = both_ends(services).select("ip").distinct()
+    zones = materialize(subnet_values(addresses, subnets, "zone_name").toDF("ip", "zone"))
     return (
         tag_both_ends(services, zones, "zone", "left")
         .fillna(UNKNOWN, ["client_zone", "server_zone"])
@@ -89,22 +91,22 @@ def zone_matrix(traffic: DataFrame, subnets: DataFrame) -> DataFrame:
     )
 
 
-def address_zones(addresses: DataFrame, subnets: DataFrame) -> DataFrame:
-    """The ``zone`` of the most specific IPv4 subnet around each ``ip`` that lies in one.
+def subnet_values(addresses: DataFrame, subnets: DataFrame, column: str) -> DataFrame:
+    """The ``column`` of the most specific IPv4 subnet around each ``ip`` that lies in one.
 
     Instead of testing ranges, each address looks up its own prefixes, which is an equi-join.
     """
     length = F.regexp_extract("cidr", _CIDR, 2).try_cast("int")
     prefix = network_prefix(ipv4_number(F.regexp_extract("cidr", _CIDR, 1)), length)
     ranges = subnets.where(length <= IPV4_BITS).select(
-        "subnet_id", "zone_name", length.alias("length"), prefix.alias("prefix")
+        "subnet_id", column, length.alias("length"), prefix.alias("prefix")
     )
-    return (
+    prefixes = (
         addresses.withColumn("number", ipv4_number(F.col("ip")))
         .withColumn("lengths", ranges.agg(F.collect_set("length")).scalar())
         .withColumn("length", F.explode("lengths"))
         .withColumn("prefix", network_prefix(F.col("number"), F.col("length")))
-        .join(ranges, ["length", "prefix"])
-        .groupBy("ip")
-        .agg(F.max_by("zone_name", F.struct("length", "subnet_id")).alias("zone"))
+        .select("ip", "length", "prefix")
     )
+    most_specific = F.max_by(column, F.struct("length", "subnet_id")).alias(column)
+    return spread_join(prefixes, ranges, ["length", "prefix"]).groupBy("ip").agg(most_specific)

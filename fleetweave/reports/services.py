@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetweave.functions.network import local_network
 from fleetweave.operators.connections import assign_roles
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize
 
 TOP_SERVERS = 10
@@ -106,22 +107,22 @@ def listener_oriented_services(
     listeners = materialize(
         listening.join(inventory, "host_id").select("ip", "port", F.lit(True)).dropna().distinct()
     )
-    lines = traffic.select("line_id", "ip_1", "own_port", "ip_2", "peer_port", "side_1_serves")
-    own, peer = F.col("own_listens"), F.col("peer_listens")
-    judged = (
-        lines.distinct()
-        .join(listeners.toDF("ip_1", "own_port", "own_listens"), ["ip_1", "own_port"], "left")
-        .join(listeners.toDF("ip_2", "peer_port", "peer_listens"), ["ip_2", "peer_port"], "left")
-        .fillna(False, ["own_listens", "peer_listens"])
-        .withColumn("is_corrected", (own != peer) & (own != F.col("side_1_serves")))
-    )
+    sides = {"own_listens": ["ip_1", "own_port"], "peer_listens": ["ip_2", "peer_port"]}
+    by_socket = traffic.groupBy("ip_1", "own_port", "ip_2", "peer_port", "side_1_serves")
+    sockets = materialize(by_socket.agg(F.count_distinct("line_id").alias("lines")))
+    counts = sockets.withColumn("count", F.lit(1))
+    for listens, endpoint in sides.items():
+        sockets = spread_join(sockets, listeners.toDF(*endpoint, listens), endpoint, "left", counts)
+    own, peer = map(F.col, sides)
+    is_corrected = (own != peer) & (own != F.col("side_1_serves"))
+    judged = sockets.fillna(False, list(sides)).withColumn("is_corrected", is_corrected)
     return (
         assign_roles(judged, F.col("side_1_serves") != F.col("is_corrected"))
         .groupBy("client", *SERVICE)
         .agg(
-            F.count("*").alias("connections"),
-            F.count_if(own != peer).alias("confirmed"),
-            F.count_if("is_corrected").alias("corrected"),
+            F.sum("lines").alias("connections"),
+            F.expr("sum(if(own_listens <> peer_listens, lines, 0)) AS confirmed"),
+            F.expr("sum(if(is_corrected, lines, 0)) AS corrected"),
         )
     )
 

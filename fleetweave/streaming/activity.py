@@ -7,7 +7,7 @@ watermark: state is dropped after a few days, yet the results are exact.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +27,7 @@ _HOUR = timedelta(hours=1)
 # One hour covers times that are cut to the hour. The other keeps them off the watermark itself.
 _WATERMARK = f"{MAX_AGE // _HOUR + 2} hours"
 _DEPENDENCY = ["client", "server", "port"]
-_LISTING_SALTS = 16
+_SALTS = 16
 
 
 def timely_lines(lines: DataFrame) -> DataFrame:
@@ -50,9 +50,10 @@ class ServerLoad(UpsertJob):
         hour_start = floored("collected_at", _HOUR).alias("hour_start")
         return (
             log_traffic(timely_lines(lines))
-            .select(hour_start, "server", facts.alias("line_id", "client"))
+            .select(hour_start, "server", _salt(), facts.alias("line_id", "client"))
             .withWatermark("hour_start", _WATERMARK)
             .dropDuplicates()
+            .dropDuplicates([*self.key, "line_id", "client"])
             .groupBy(*self.key)
             .agg(F.count("line_id").alias("connections"), F.count("client").alias("clients"))
         )
@@ -69,12 +70,10 @@ class SilentHosts(UpsertJob):
 
     def updates(self, lines: DataFrame) -> DataFrame:
         listing = ["host_id", "collected_at"]
-        # A proxy's listing has very many lines. Salting thins them out in several tasks first.
-        salt = F.pmod(F.xxhash64("line_id"), F.lit(_LISTING_SALTS)).alias("salt")
         return (
             socket_records(timely_lines(lines))
             .where(F.col("host_id").isNotNull())
-            .select(*listing, salt)
+            .select(*listing, _salt())
             .withWatermark("collected_at", _WATERMARK)
             .dropDuplicates()
             .dropDuplicates(listing)
@@ -173,6 +172,11 @@ class SocketPairs(StreamJob):
         return self.spark.read.schema(self.schema).parquet(table.path)
 
 
+def _salt() -> Column:
+    """Streams drop repeats without a map-side step. This lets several tasks thin out a hot key."""
+    return F.pmod(F.xxhash64("line_id"), F.lit(_SALTS)).alias("salt")
+
+
 def _without_repeats(lines: DataFrame) -> DataFrame:
     """Drop repeated deliveries. With the time in the key, the watermark can forget old ids."""
     watermarked = lines.withWatermark("collected_at", _WATERMARK)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.functions.vertices import CLIENT_SUFFIX, SERVER_SUFFIX, name_address
+from fleetweave.operators.skew import spread_join
 from fleetweave.storage.scratch import materialize
 
 
@@ -51,8 +52,10 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def at_both_ends(edges: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Join a value per ``vertex`` to the edges, as ``src_<column>`` and ``dst_<column>``."""
+    counts = edges.withColumn("count", F.lit(1))
     for end in ("src", "dst"):
-        edges = edges.join(values.select("vertex", column).toDF(end, f"{end}_{column}"), end)
+        lookup = values.select("vertex", column).toDF(end, f"{end}_{column}")
+        edges = spread_join(edges, lookup, [end], counts=counts)
     return edges
 
 
@@ -64,12 +67,13 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     """Carry labels through a later labelling of the contracted graph, where that has them."""
-    merged = labels.join(merges.toDF("label", "merged"), "label", "left")
+    merged = spread_join(labels, merges.toDF("label", "merged"), ["label"], "left")
     return merged.select("vertex", F.coalesce("merged", "label").alias("label"))
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Replace each ``label`` by its smallest ``vertex``, and add the group's ``size``."""
-    groups = labels.groupBy("label").agg(F.min("vertex").alias("name"), F.count("*").alias("size"))
-    named = labels.join(materialize(groups), "label")
-    return named.select("vertex", F.col("name").alias("label"), "size")
+    summary = F.min("vertex").alias("name"), F.count("*").alias("count")
+    groups = materialize(labels.groupBy("label").agg(*summary))
+    named = spread_join(labels, groups, ["label"], counts=groups)
+    return named.select("vertex", "name", "count").toDF("vertex", "label", "size")
