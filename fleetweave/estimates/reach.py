@@ -1,21 +1,25 @@
 """Estimates over all paths of the stored graph, of which there may be quadratically many."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.operators.numbering import number_rows
+from fleetweave.functions.hashing import uniform_hash
 from fleetweave.storage.scratch import Saved, materialize, read_together, save
 from fleetweave.topology.links import directed
-from fleetweave.topology.traversal import Network, as_starts, settle, shortest_paths, spreading
-
-PAIRS_PER_ADDRESS = 512
+from fleetweave.topology.traversal import Network, Spreading, as_starts, shortest_paths
 
 # 2^11 registers give a standard error of 2.3%.
 _REGISTER_BITS = 11
-# A search over this many pairs is cheaper than finding out whether to sample it.
-_FEW_PAIRS = 50_000_000
-# Fewer searches than this cannot stand for a stratum, whatever the budget.
-_SMALLEST_SAMPLE = 100
+# How many standard errors must fit into the error allowed for one address, and for their sum. The
+# sum needs two, as the addresses that no sampled path has met show no variance at all.
+_MARGIN_OF_EACH = 4.5
+_MARGIN_OF_SUM = 2.2
+# How many sampled origins an address with a value as large as the allowed error must expect.
+_EXPECTED_SIGHTINGS = 15
+_FIRST_SAMPLE = 2_000
+_SLOWEST_GROWTH, _FASTEST_GROWTH = 1.5, 16
 
 
 def blast_radius(links: DataFrame) -> DataFrame:
@@ -32,69 +36,89 @@ def upstream_counts(network: Network) -> DataFrame:
     Each holds a HyperLogLog sketch of them and merges its predecessors' until nothing grows.
     """
     own = F.hll_sketch_agg(F.xxhash64("vertex"), _REGISTER_BITS).alias("sketch")
-    merging = spreading(network, ["sketch"], F.hll_union_agg, measure=F.hll_sketch_estimate)
-    sketches = settle(network.vertices.groupBy("vertex").agg(own), merging)
+    merging = Spreading(network, ["sketch"], F.hll_union_agg, measure=F.hll_sketch_estimate)
+    sketches = merging.settle(network.vertices.groupBy("vertex").agg(own))
     return sketches.select("vertex", F.hll_sketch_estimate("sketch").alias("upstream"))
 
 
-def betweenness(links: DataFrame, pairs_per_address: int | None = None) -> DataFrame:
-    """The shortest paths through each address, by Brandes's algorithm; estimated if too many.
+def betweenness(links: DataFrame, max_error: float = 0.15, sum_error: float = 0.3) -> DataFrame:
+    """An unbiased estimate of the shortest paths through each address, by Brandes's algorithm.
 
-    Addresses are put in strata by how far they reach. Each stratum may search ``pairs_per_address``
-    pairs for every address of the graph. Where that covers all of them, the values are exact.
-    Otherwise samples are searched forwards and backwards, which gives an unbiased estimate.
+    Addresses are searched from in rounds, forwards and backwards, each with a chance that grows
+    with how far it reaches. Rounds are added until the standard errors keep every estimate within
+    ``max_error`` of the largest value, and all errors together within ``sum_error`` of the values'
+    sum. Where that takes every address, the values are exact.
     """
-    network = Network.of(directed(links))
-    if pairs_per_address is None and network.vertex_count**2 <= _FEW_PAIRS:
-        shares = _path_shares(network, network.vertices.withColumn("stands_for", F.lit(1.0)))
-    else:
-        budget = (pairs_per_address or PAIRS_PER_ADDRESS) * network.vertex_count
-        shares = _budgeted_shares(network, budget)
-    totals = shares.groupBy("vertex").agg(F.sum("share").alias("betweenness"))
-    return network.vertices.join(totals, "vertex", "left").fillna(0.0).toDF("ip", "betweenness")
-
-
-def _budgeted_shares(network: Network, budget: int) -> DataFrame:
-    origins = _sample_origins(network, budget)
-    if origins.rows == network.vertex_count:
-        return _path_shares(network, origins.frame)
-    backwards = network.reversed()
-    targets = _sample_origins(backwards, budget)
-    return _path_shares(network, origins.frame, scaled=True).union(
-        _path_shares(backwards, targets.frame, scaled=True)
+    forwards = Network.of(directed(links))
+    network = Network.of(_beside_its_reverse(forwards.edges))
+    origins = _weighed_origins(network)
+    rounds: list[Saved] = []
+    done, rate = 0.0, _FIRST_SAMPLE / (origins.metrics["weight"] or 1)
+    while True:
+        drawn = origins.frame.where((F.col("ticket") >= done) & (F.col("ticket") < rate))
+        rounds.append(save(_path_shares(network, drawn)))
+        estimates = _estimates(read_together(rounds), rate)
+        shortfall = _shortfall(estimates, rate, max_error, sum_error)
+        if shortfall <= 1 or rate * (origins.metrics["lightest"] or 1) >= 1:
+            values = forwards.vertices.join(estimates.frame, "vertex", "left")
+            return values.select("vertex", "value").fillna(0.0).toDF("ip", "betweenness")
+        done, rate = rate, rate * min(max(shortfall, _SLOWEST_GROWTH), _FASTEST_GROWTH)
+
+
+def _shortfall(estimates: Saved, rate: float, max_error: float, sum_error: float) -> float:
+    """About how many times the rate should be. Variances fall in proportion to it."""
+    if not estimates.rows:
+        return math.inf
+    measured = estimates.metrics
+    allowed = max_error * measured["largest"]
+    return max(
+        (_MARGIN_OF_EACH * measured["worst"] / allowed) ** 2,
+        (_MARGIN_OF_SUM * measured["spread"] / (sum_error * measured["total"])) ** 2,
+        # No origin adds more than its weight, so a value is met by value * rate origins or more.
+        _EXPECTED_SIGHTINGS / (allowed * rate),
     )
 
 
-def _sample_origins(network: Network, budget: int) -> Saved:
-    """Each ``vertex`` to search from, and the number in its stratum that it ``stands_for``."""
-    reaches = upstream_counts(network.reversed()).withColumn("stratum", F.floor(F.log2("upstream")))
-    affordable = F.greatest(F.ceil(budget / F.avg("upstream")), F.lit(_SMALLEST_SAMPLE))
-    strata = reaches.groupBy("stratum").agg(
-        F.count("*").alias("members"), F.least(F.count("*"), affordable).alias("quota")
-    )
-    return save(
-        number_rows(reaches, [F.xxhash64("vertex"), "vertex"], "draw", by=["stratum"])
-        .join(materialize(strata), "stratum")
-        .where("draw < quota")
-        .selectExpr("vertex", "members / quota AS stands_for")
+def _beside_its_reverse(edges: DataFrame) -> DataFrame:
+    """Two copies of the graph, told apart by a first character, so that one search serves both."""
+    return edges.selectExpr("stack(2, '>' || src, '>' || dst, '<' || dst, '<' || src) AS (src, dst)")
+
+
+def _weighed_origins(network: Network) -> Saved:
+    """A vertex is drawn once the rate passes its ``ticket``: with the chance ``rate * weight``.
+
+    The weight is its reach plus the average reach, which also gives small islands their turn.
+    """
+    reaches = materialize(upstream_counts(network.reversed()))
+    weight = F.col("upstream") + reaches.agg(F.avg("upstream")).scalar()
+    weighed = reaches.select("vertex", weight.alias("weight"))
+    ticketed = weighed.withColumn("ticket", uniform_hash("vertex", F.lit(0)) / F.col("weight"))
+    return save(ticketed, weight=F.sum("weight"), lightest=F.min("weight"))
+
+
+def _estimates(shares: DataFrame, rate: float) -> Saved:
+    """Each vertex's Horvitz-Thompson ``value`` and its standard ``error``."""
+    chance = F.least(rate * F.col("weight"), F.lit(1.0))
+    scaled = F.col("share") / chance
+    values = shares.groupBy("vertex").agg(
+        F.sum(scaled).alias("value"), F.sqrt(F.sum((1 - chance) * scaled**2)).alias("error")
     )
+    errors = {"worst": F.max("error"), "spread": F.sum("error")}
+    return save(values, largest=F.max("value"), total=F.sum("value"), **errors)
 
 
-def _path_shares(network: Network, origins: DataFrame, scaled: bool = False) -> DataFrame:
-    """The ``share`` of each ``vertex`` in the shortest paths from each origin.
+def _path_shares(network: Network, origins: DataFrame) -> DataFrame:
+    """The ``share`` of each ``vertex`` in the shortest paths from each origin, with its ``weight``.
 
-    A sample of origins misjudges the vertices right next to them. If ``scaled``, a vertex gets only
-    the part of each path that lies behind it, and leaves the rest to a search from the other end
-    (the linear scaling of Geisberger, Sanders and Schultes).
+    A sample of origins misjudges the vertices right next to them. So a vertex gets only the part of
+    each path that lies behind it, and leaves the rest to a search from the other end (the linear
+    scaling of Geisberger, Sanders and Schultes).
     """
     paths = shortest_paths(network, as_starts(origins, F.lit(1.0)), F.col("trail"), F.sum)
-    behind = F.col("hops") if scaled else F.lit(1)
     paths = paths.where(F.col("hops") > 0).withColumnRenamed("trail", "ways")
-    share = F.col("dependency") * behind * F.col("stands_for")
-    dependencies = _dependencies(network, paths, worth=1 / behind)
-    return dependencies.join(origins.toDF("origin", "stands_for"), "origin").select(
-        "vertex", share.alias("share")
-    )
+    shares = _dependencies(network, paths, worth=1 / F.col("hops")).where("dependency > 0")
+    weighed = shares.join(origins.selectExpr("vertex AS origin", "weight"), "origin")
+    return weighed.selectExpr("substr(vertex, 2) AS vertex", "dependency * hops AS share", "weight")
 
 
 def _dependencies(network: Network, paths: DataFrame, worth: Column) -> DataFrame:

@@ -3,29 +3,34 @@
 A breadth-first tree is grown over each island. Removing a vertex frees the subtree under each of
 its children, and only edges outside the tree can hold those together: such an edge either ties the
 subtrees of two siblings, or ties a subtree to the rest of the island above the removed vertex.
+
+A vertex knows only its parent and its ancestors 2, 4, 8, ... levels up. Common ancestors and
+subtree totals then take a number of joins that is logarithmic in the tree's depth.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.operators.skew import spread_join
 from fleetweave.session import run_together
-from fleetweave.storage.scratch import materialize
+from fleetweave.storage.scratch import materialize, save
 from fleetweave.topology.islands import component_labels
 from fleetweave.topology.links import at_both_ends, both_ways, undirected
-from fleetweave.topology.traversal import Network, settle, spreading
+from fleetweave.topology.traversal import Network, Spreading
+
+_ENDS = ("src", "dst")
 
 
 def choke_points(links: DataFrame) -> DataFrame:
     """Each cut address with the ``pieces`` it leaves and the addresses outside the largest."""
     network = Network.of(both_ways(undirected(links)))
-    tree = _tree_paths(network)
-    ties = materialize(_ties(network.edges.where("src < dst"), tree))
-    fork = F.col("fork")
-    siblings = ties.select(*[F.get(f"{end}_path", fork + 1).alias(end) for end in ("src", "dst")])
+    tree = _breadth_first_tree(network)
+    jumps = _jumps(tree)
+    ties = _ties(network.edges.where("src < dst"), tree, jumps)
     subtrees, bundles = run_together(
         links.sparkSession,
-        lambda: materialize(_subtrees(tree, ties)),
-        lambda: component_labels(siblings),
+        lambda: materialize(_subtrees(tree, ties, jumps)),
+        lambda: component_labels(ties.select(*_ENDS)),
     )
 
     loose = (
@@ -39,7 +44,7 @@ def choke_points(links: DataFrame) -> DataFrame:
     )
     islands = subtrees.where(F.col("depth") == 0).select("root", (F.col("size") - 1).alias("rest"))
     above = F.col("rest") - F.col("freed")
-    cuts = loose.join(islands, "root").select(
+    cuts = spread_join(loose, islands, ["root"]).select(
         F.col("parent").alias("ip"),
         (F.col("loose") + (above > 0).cast("int")).alias("pieces"),
         (F.col("rest") - F.greatest("most", above)).alias("cut_off"),
@@ -47,45 +52,72 @@ def choke_points(links: DataFrame) -> DataFrame:
     return cuts.where(F.col("pieces") > 1)
 
 
-def _tree_paths(network: Network) -> DataFrame:
-    """Each vertex's ``path`` from its island's busiest vertex, a root that keeps the tree flat."""
-    roots = network.degrees.withColumn("rank", -F.col("leaving"))
-    claim = F.struct("rank", "vertex", F.lit(0).alias("depth"), F.array("vertex").alias("path"))
+def _breadth_first_tree(network: Network) -> DataFrame:
+    """Each vertex's ``depth`` and ``parent``. The busiest is the ``root``, for a flat tree."""
+    claim = F.expr(
+        "struct(-leaving AS rank, hash(vertex) AS luck, vertex AS root, 0 AS depth, vertex AS parent)"
+    )
 
     def one_deeper(offer: Column) -> Column:
-        path = F.concat(offer["path"], F.array("vertex"))
-        return offer.withField("depth", offer["depth"] + 1).withField("path", path)
+        return offer.withField("depth", offer["depth"] + 1).withField("parent", F.col("previous"))
 
-    claims = roots.select("vertex", claim.alias("claim"))
-    settled = settle(claims, spreading(network, ["claim"], F.min, on_move=one_deeper))
-    return settled.select("vertex", "claim.path")
+    claiming = Spreading(network, ["claim"], F.min, one_deeper, lambda own: own.dropFields("parent"))
+    settled = claiming.settle(network.degrees.select("vertex", claim.alias("claim")))
+    return settled.select("vertex", "claim.root", "claim.depth", "claim.parent")
 
 
-def _ties(edges: DataFrame, tree: DataFrame) -> DataFrame:
-    """The edges outside the tree, with both ends' paths and the depth at which those ``fork``."""
-    shared = F.size(F.array_intersect("src_path", "dst_path"))
-    return (
-        at_both_ends(edges, tree, "path")
-        .where(shared < F.least(F.size("src_path"), F.size("dst_path")))
-        .withColumn("fork", shared - 1)
-    )
+def _jumps(tree: DataFrame) -> list[DataFrame]:
+    """Table ``k`` has each vertex that is deep enough with its ``ancestor`` ``2^k`` levels up."""
+    jumps = []
+    pairs = tree.where("depth > 0").selectExpr("vertex", "parent AS ancestor")
+    while (saved := save(pairs)).rows:
+        jumps.append(saved.frame)
+        halves = saved.frame.toDF("vertex", "halfway"), saved.frame.toDF("halfway", "ancestor")
+        pairs = spread_join(*halves, ["halfway"]).drop("halfway")
+    return jumps
 
 
-def _subtrees(tree: DataFrame, ties: DataFrame) -> DataFrame:
-    """Per vertex: the ``size`` of its subtree, and the least depth at which a tie from it forks."""
-    forks = (
-        ties.select(F.explode(F.array("src", "dst")).alias("vertex"), "fork")
-        .groupBy("vertex")
-        .agg(F.min("fork").alias("fork"))
-    )
-    return (
-        tree.join(forks, "vertex", "left")
-        .select("path", "fork", F.posexplode("path").alias("depth", "vertex"))
-        .groupBy(
-            "vertex",
-            "depth",
-            F.get("path", 0).alias("root"),
-            F.get("path", F.col("depth") - 1).alias("parent"),
+def _ties(edges: DataFrame, tree: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The edges outside the tree: their ``ends``, and the depth at which the ends' paths ``fork``.
+
+    ``src`` and ``dst`` are moved up to the two siblings right under that fork.
+    """
+    places = tree.select("vertex", F.struct("depth", "parent").alias("place"))
+    # In a breadth-first tree, the depths of an edge's ends differ by at most one.
+    ties = (
+        at_both_ends(edges, places, "place")
+        .withColumn("depth", F.least("src_place.depth", "dst_place.depth"))
+        .selectExpr(
+            "array(src, dst) AS ends",
+            "depth - 1 AS fork",
+            *[f"if({end}_place.depth > depth, {end}_place.parent, {end}) AS {end}" for end in _ENDS],
         )
-        .agg(F.count("*").alias("size"), F.min(F.least("fork", "depth")).alias("highest_tie"))
+        .where("src <> dst")
     )
+    for level, jump in reversed(list(enumerate(jumps))):
+        ties = materialize(ties)
+        counts = ties.withColumn("count", F.lit(1))
+        for end in _ENDS:
+            ties = spread_join(ties, jump.toDF(end, f"{end}_above"), [end], "left", counts)
+        ties = ties.selectExpr(
+            "ends",
+            f"if(src_above <> dst_above, fork - {2**level}, fork) AS fork",
+            *[f"if(src_above <> dst_above, {end}_above, {end}) AS {end}" for end in _ENDS],
+        )
+    return materialize(ties)
+
+
+def _subtrees(tree: DataFrame, ties: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Per vertex: the ``size`` of its subtree, and the least depth at which a tie from it forks."""
+
+    def summed(parts: DataFrame) -> DataFrame:
+        totals = F.sum("size").alias("size"), F.min("highest_tie").alias("highest_tie")
+        return materialize(parts.groupBy("vertex").agg(*totals))
+
+    own = tree.selectExpr("vertex", "1L AS size", "depth AS highest_tie")
+    subtrees = summed(own.union(ties.selectExpr("explode(ends)", "0L", "fork")))
+    # Each jump doubles the number of levels that the totals cover.
+    for jump in jumps:
+        lower = subtrees.join(jump, "vertex").select("ancestor", "size", "highest_tie")
+        subtrees = summed(subtrees.union(lower))
+    return tree.join(subtrees, "vertex")

@@ -1,11 +1,14 @@
 """Groups of machines to migrate together: many dependencies inside, few between."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.storage.scratch import Saved, materialize, save
+from fleetweave.storage.scratch import Saved, discard, materialize, save
 from fleetweave.topology.islands import component_labels
 from fleetweave.topology.links import (
+    ascending,
     at_both_ends,
     both_ways,
     contract,
@@ -17,9 +20,6 @@ from fleetweave.topology.links import (
 from fleetweave.topology.traversal import STEPS_PER_WRITE, Network
 
 SHARED_ABOVE = 50
-MIN_PROSPECT = 0.05
-
-_VOTES = 2 * STEPS_PER_WRITE
 
 
 def move_groups(links: DataFrame, shared_above: int = SHARED_ABOVE) -> DataFrame:
@@ -39,32 +39,36 @@ def move_groups(links: DataFrame, shared_above: int = SHARED_ABOVE) -> DataFrame
     )
 
 
-def community_labels(edges: DataFrame, min_prospect: float = MIN_PROSPECT) -> DataFrame:
+def community_labels(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` of undirected edges with the ``label`` of a community of high modularity.
 
     Groups start as single vertices. They vote on labels, each edge weighted by the modularity that
-    merging its ends would gain, and groups with one label are merged. That repeats while
-    modularity rises and the gains still on offer add up to ``min_prospect``.
+    merging its ends would gain, and groups with one label are merged. If a vote merges too much,
+    only groups that prefer each other merge, which always gains. That repeats until no merge of
+    two groups would raise modularity.
     """
-    arcs = save(both_ways(edges).withColumn("weight", F.lit(1.0)))
-    total = float(max(arcs.rows, 1))
-    ties = arcs.frame
-    groups = _weigh_groups(ties, total)
-    labels = _own_labels(groups.frame)
+    ties = save(both_ways(edges).withColumn("weight", F.lit(1.0)))
+    total = float(max(ties.rows, 1))
+    groups = _weigh_groups(ties.frame, total)
+    labels = save(_own_labels(groups.frame))
+    gain = F.col("weight") * total - F.col("src_volume") * F.col("dst_volume")
     while True:
-        gain = F.col("weight") / total - F.col("src_share") * F.col("dst_share")
-        offers = at_both_ends(ties.where("src <> dst"), groups.frame, "share").where(gain > 0)
-        network = Network.of(offers.withColumn("weight", gain))
-        (prospect,) = network.edges.agg(F.sum("weight")).first()
-        if (prospect or 0.0) < min_prospect:
-            return materialize(labels)
-        merges = relabel(_own_labels(groups.frame), _vote(network))
-        ties = contract(ties, merges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        ties = materialize(ties)
-        merged = _weigh_groups(ties, total)
-        if merged.metrics["modularity"] <= groups.metrics["modularity"]:
-            return materialize(labels)
-        groups, labels = merged, relabel(labels, merges)
+        offers = at_both_ends(ties.frame.where("src <> dst"), groups.frame, "volume")
+        network = Network.of(offers.where(gain > 0).withColumn("weight", gain))
+        for propose in (_vote, _mutual_favourites) if network.edge_count else ():
+            proposal = propose(network)
+            merges = save(relabel(_own_labels(groups.frame), proposal.frame.select("vertex", "label")))
+            contracted = contract(ties.frame, merges.frame).groupBy("src", "dst")
+            new_ties = save(contracted.agg(F.sum("weight").alias("weight")))
+            merged = _weigh_groups(new_ties.frame, total)
+            if merged.metrics["modularity"] > groups.metrics["modularity"]:
+                break
+            discard(proposal, merges, new_ties, merged)
+        else:
+            return labels.frame
+        superseded = proposal, merges, ties, groups, labels
+        ties, groups, labels = new_ties, merged, save(relabel(labels.frame, merges.frame))
+        discard(*superseded)
 
 
 def _own_labels(vertices: DataFrame) -> DataFrame:
@@ -72,31 +76,42 @@ def _own_labels(vertices: DataFrame) -> DataFrame:
 
 
 def _weigh_groups(ties: DataFrame, total: float) -> Saved:
-    """Each group's ``share`` of all edge ends, with the ``modularity`` of the grouping."""
+    """Each group's ``volume`` of edge ends, with the ``modularity`` of the grouping."""
     groups = ties.groupBy(F.col("src").alias("vertex")).agg(
-        (F.sum("weight") / total).alias("share"),
-        (F.sum(F.expr("if(src = dst, weight, 0)")) / total).alias("inside"),
+        F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
     )
-    return save(groups, modularity=F.sum(F.col("inside") - F.col("share") ** 2))
+    return save(groups, modularity=F.sum(F.col("inside") / total - (F.col("volume") / total) ** 2))
 
 
-def _vote(network: Network) -> DataFrame:
-    """Let each vertex adopt the label with the most gain among its neighbours, several times.
+def _vote(network: Network) -> Saved:
+    """Let each vertex adopt the label with the most gain among its neighbours, while that rises.
 
     Only half of the vertices vote at a time; otherwise neighbours would swap labels forever.
     """
-    labels = _own_labels(network.vertices)
+    labels, best = _own_labels(network.vertices), None
     winner = F.max_by("label", F.struct("gain", F.xxhash64("label"))).alias("label")
-    for turn in range(_VOTES):
+    for turn in count():
         has_turn = (F.xxhash64("vertex", F.lit(str(turn // 2))) < 0) == F.lit(turn % 2 == 0)
         labels = (
-            network.step(labels.withColumn("active", F.lit(True)))
+            network.step(labels.select("vertex", "label", F.lit(True).alias("active")))
             .groupBy("vertex", "label")
             .agg(F.sum("weight").alias("gain"), F.bool_and("moved").alias("foreign"))
             .where(has_turn | ~F.col("foreign"))
             .groupBy("vertex")
-            .agg(winner)
+            .agg(winner, F.coalesce(F.max("gain"), F.lit(0.0)).alias("gain"))
         )
         if (turn + 1) % STEPS_PER_WRITE == 0:
-            labels = materialize(labels)
-    return labels
+            saved = save(labels, gain=F.sum("gain"))
+            if best:
+                discard(best)
+                if saved.metrics["gain"] <= best.metrics["gain"]:
+                    return saved
+            labels, best = saved.frame, saved
+
+
+def _mutual_favourites(network: Network) -> Saved:
+    """Pair the vertices that gain most with each other. The best edge of all is such a pair."""
+    merit = F.struct("weight", F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")))
+    favourites = network.edges.groupBy("src").agg(F.max_by("dst", merit).alias("dst"))
+    mutual = ascending(favourites).groupBy("src", "dst").count().where("count = 2")
+    return save(mutual.selectExpr("dst AS vertex", "src AS label"))

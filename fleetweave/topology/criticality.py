@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.session import run_together
-from fleetweave.storage.scratch import materialize
+from fleetweave.operators.skew import spread_join
+from fleetweave.storage.scratch import Saved, materialize, read_together, save
 from fleetweave.topology.links import directed
-from fleetweave.topology.traversal import Network, accumulate
+from fleetweave.topology.traversal import STEPS_PER_WRITE, Network, repeat
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
 
-_LONGEST_STRIDE = 64
-# A squaring may join this many paths per link, or any number that is small in itself.
-_PATHS_PER_LINK = 16
-_FEW_PATHS = 5_000_000
+# After so many steps, what circles in a closed ring of 2, 3, 4 or 6 machines is back where it was.
+_PERIOD = 12
 
 
 def server_criticality(
@@ -25,46 +23,62 @@ def server_criticality(
     Every address gets one unit and passes a damped share of all it gets on to its servers, until
     no amount above ``tolerance`` is left to pass on. Addresses without servers would return their
     share to all alike, which only scales the totals, so normalising at the end accounts for it.
+
+    Only addresses with something to pass on take part in a step; soon those are just the ones that
+    cycles feed. What is trapped in a cycle fades slowest, and is extrapolated instead of followed.
     """
     edges = directed(links)
-    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("weight"))
-    network, amounts = _lengthen_strides(Network.of(edges.join(materialize(shares), "src")))
-    totals = _added(amounts, accumulate(network, amounts, tolerance))
-    score = F.col("amount") / totals.agg(F.sum("amount")).scalar()
+    counts = materialize(edges.groupBy("src").count())
+    counted = spread_join(edges, counts, ["src"], counts=counts)
+    network = Network.of(counted.withColumn("weight", damping / F.col("count")))
+    stages = [_stage(network.vertices.selectExpr("*", "1D AS received", "1D AS amount"), tolerance)]
+    start = 0
+    while stages[-1].metrics["active"]:
+        period = stages[start:]
+        if (len(period) - 1) * STEPS_PER_WRITE < _PERIOD:
+            stages.append(_stage(_passed_on(network, stages[-1].frame), tolerance))
+            continue
+        leap = _stage(_extrapolated(period, damping), tolerance)
+        if leap.metrics["pending"] < stages[-1].metrics["pending"]:
+            stages.append(leap)
+        start = len(stages) - 1
+    totals = materialize(read_together(stages).groupBy("vertex").agg(F.expr("sum(received) total")))
+    score = F.col("total") / totals.agg(F.sum("total")).scalar()
     return totals.select(F.col("vertex").alias("ip"), score.alias("score"))
 
 
-def _lengthen_strides(network: Network) -> tuple[Network, DataFrame]:
-    """Edges that each span many links, and the amounts to start with, if the graph stays sparse.
+def _stage(flows: DataFrame, tolerance: float) -> Saved:
+    """What each ``vertex`` has ``received`` in a stage, and the ``amount`` it has yet to pass on."""
+    size = F.coalesce(F.abs("amount"), F.lit(0.0))
+    flagged = flows.select("vertex", "received", "amount", (size > tolerance).alias("active"))
+    return save(flagged, active=F.count_if("active"), pending=F.sum(size))
 
-    Around a cycle, amounts take some 150 steps to fade. But with ``P`` as the matrix of weights,
-    ``1 + P + P^2 + ...`` equals ``(1 + P^2 + P^4 + ...)(1 + P)``, so each squaring halves the
-    steps. The paths that a squaring would join are counted first; if there are too many, as with
-    a hub in both directions, the shorter strides are kept.
-    """
-    budget = max(_PATHS_PER_LINK * network.edge_count, _FEW_PATHS)
-    amounts = network.vertices.withColumn("amount", F.lit(1.0))
-    stride, options = 1, {1: (network, amounts)}
-    while stride < _LONGEST_STRIDE and 0 < network.two_edge_paths <= budget:
-        stride *= 2
-        network, amounts = options[stride] = _doubled(network, amounts)
-    return options[min(options, key=lambda span: options[span][0].edge_count / span)]
 
+def _passed_on(network: Network, stage: DataFrame) -> DataFrame:
+    arriving = F.when(F.col("moved"), F.col("amount") * F.col("weight"))
+    aggregates = [
+        F.sum(F.coalesce(arriving, "received")).alias("received"),
+        F.sum(arriving).alias("amount"),
+        F.bool_or("moved").alias("active"),
+    ]
+    senders = stage.where("active").withColumn("received", F.lit(0.0))
+    return repeat(senders, lambda state: network.step(state).groupBy("vertex").agg(*aggregates))
 
-def _doubled(network: Network, amounts: DataFrame) -> tuple[Network, DataFrame]:
-    second = network.edges.toDF("via", "dst", "second")
-    squared = (
-        network.edges.toDF("src", "via", "first")
-        .join(second, "via")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(first * second) AS weight"))
-    )
-    passed = amounts.toDF("via", "amount").join(second, "via").selectExpr("dst", "amount * second")
-    network, amounts = run_together(
-        amounts.sparkSession, lambda: Network.of(squared), lambda: _added(amounts, passed)
-    )
-    return network, amounts
 
+def _extrapolated(period: list[Saved], damping: float) -> DataFrame:
+    """Sum the geometric series that follows if the period's flows recur, damped, for ever.
 
-def _added(amounts: DataFrame, more: DataFrame) -> DataFrame:
-    return materialize(amounts.union(more).groupBy("vertex").agg(F.sum("amount").alias("amount")))
+    Whatever does not recur is left as an amount to pass on, so the fixed point is unchanged. This
+    is the power extrapolation of Haveliwala and others (2003).
+    """
+    repeats = damping**_PERIOD / (1 - damping**_PERIOD)
+    nothing, amount = F.lit(0.0), F.col("amount")
+    return (
+        read_together(period[1:])
+        .select("vertex", repeats * F.col("received"), nothing)
+        .union(period[-1].frame.where("active").select("vertex", nothing, (1 + repeats) * amount))
+        .union(period[0].frame.where("active").select("vertex", nothing, -repeats * amount))
+        .toDF("vertex", "received", "amount")
+        .groupBy("vertex")
+        .agg(F.sum("received").alias("received"), F.sum("amount").alias("amount"))
+    )

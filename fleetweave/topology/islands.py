@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetweave.storage.scratch import materialize, save
 from fleetweave.topology.links import both_ways, contract, directed, name_groups, relabel
-from fleetweave.topology.traversal import Network, repeat, spreading
+from fleetweave.topology.traversal import Network, Spreading, repeat
 
 
 def dependency_components(links: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while True:
         ticket = F.struct(F.xxhash64("vertex", F.lit(len(levels))).alias("hash"), "vertex")
         tickets = network.vertices.withColumns({"ticket": ticket, "active": F.lit(True)})
-        drawn = repeat(tickets, spreading(network, ["ticket"], F.min))
+        drawn = repeat(tickets, Spreading(network, ["ticket"], F.min))
         saved = save(drawn, active=F.count_if("active"))
         levels.append(saved.frame.select("vertex", F.col("ticket.vertex").alias("label")))
         if not saved.metrics["active"]:
-            return materialize(reduce(relabel, levels)) if len(levels) > 1 else levels[0]
+            return reduce(lambda coarse, fine: materialize(relabel(fine, coarse)), reversed(levels))
         network = Network.of(contract(network.edges, levels[-1]).where("src <> dst"))

@@ -9,7 +9,7 @@ from fleetweave.functions.hashing import uniform_hash
 from fleetweave.functions.vertices import name_address
 from fleetweave.operators.graph import endpoint_names
 from fleetweave.operators.history import StoredGraph
-from fleetweave.storage.scratch import materialize
+from fleetweave.storage.scratch import discard, materialize, save
 from fleetweave.topology.links import both_ways, stored_links, undirected
 from fleetweave.topology.traversal import Network, repeat
 
@@ -28,6 +28,9 @@ def graph_layout(graph: StoredGraph, passes: int = SMOOTHING_PASSES) -> DataFram
     whom hubs pull least. Staying on the sphere keeps the picture from collapsing to its centre
     without any force between all pairs. The sphere is then flattened around its busiest side, with
     areas preserved, and a little jitter parts an address's two roles.
+
+    Each of the ``passes`` is four moves. They are a matter of taste, not a limit on convergence:
+    more of them draw each cluster tighter, until its members can no longer be told apart.
     """
     arcs = both_ways(materialize(undirected(stored_links(graph.relationships))))
     pulls = arcs.groupBy("src").agg((1 / F.count("*")).alias("weight"))
@@ -58,9 +61,11 @@ def _smoothed(network: Network, passes: int) -> DataFrame:
         arrived = network.step(points.withColumn("active", F.lit(True)))
         return arrived.groupBy("vertex").agg(*blended).withColumns(on_sphere)
 
-    points = network.vertices.withColumns(home)
+    points, superseded = network.vertices.withColumns(home), []
     for _ in range(passes):
-        points = materialize(repeat(points, smooth))
+        saved = save(repeat(points, smooth))
+        discard(*superseded)
+        points, superseded = saved.frame, [saved]
     return points
 
 

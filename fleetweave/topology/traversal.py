@@ -1,19 +1,21 @@
-"""Walking a graph by repeated joins: spreading values, flowing amounts and shortest paths.
+"""Walking a graph by repeated joins: spreading values and finding shortest paths.
 
-A step is an inner join with the edges followed by an aggregation. Adaptive execution can split
-such a join at a hub, and what a hub receives is combined before it is shuffled. Several steps are
-chained into one query, whose result is written to cut the lineage and to see whether to go on.
+A step is an inner join with the edges followed by an aggregation. The edges that leave a hub are
+dealt over several tasks, and what a hub receives is combined before it is shuffled. Several steps
+are chained into one query, whose result is written to cut the lineage and to see whether to go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetweave.storage.scratch import Saved, read_together, save
+from fleetweave.operators.skew import HotKeys, fits_broadcast
+from fleetweave.storage.scratch import Saved, discard, read_together, save
 
 STEPS_PER_WRITE = 4
 
@@ -28,7 +30,6 @@ class Network:
     arcs: DataFrame
     vertex_count: int
     edge_count: int
-    two_edge_paths: float
 
     @classmethod
     def of(cls, edges: DataFrame) -> Network:
@@ -49,10 +50,9 @@ class Network:
             .groupBy("src", "dst", "moved")
             .agg(*[F.sum(name).alias(name) for name in ("weight", "entering", "leaving")])
         )
-        paths = F.expr("coalesce(sum(double(entering) * leaving), 0)")
-        saved = save(arcs, edges=F.count_if("moved"), paths=paths)
+        saved = save(arcs, edges=F.count_if("moved"))
         edge_count = saved.metrics["edges"]
-        return cls(saved.frame, saved.rows - edge_count, edge_count, saved.metrics["paths"])
+        return cls(saved.frame, saved.rows - edge_count, edge_count)
 
     @property
     def degrees(self) -> DataFrame:
@@ -84,10 +84,61 @@ class Network:
             "vertex AS src",
             "explode(if(active, array(false, true), array(false))) AS moved",
         )
-        return self.arcs.join(rows, ["src", "moved"]).selectExpr(
+        return self._hubs.join(self.arcs, rows, also=["moved"]).selectExpr(
             "* EXCEPT (src, dst, entering, leaving)", "src AS previous", "dst AS vertex"
         )
 
+    @cached_property
+    def _hubs(self) -> HotKeys:
+        if fits_broadcast(self.arcs):
+            return HotKeys(["src"])
+        return HotKeys.by_count(self.degrees.selectExpr("vertex src", "leaving count"), ["src"])
+
+
+@dataclass(frozen=True)
+class Spreading:
+    """A step in which each vertex merges its ``columns`` with those that its predecessors send.
+
+    Merging a value twice must equal merging it once. ``on_move`` alters a value as it crosses an
+    edge. A vertex sends again only if the ``measure`` of one of its values has changed.
+    """
+
+    network: Network
+    columns: list[str]
+    merge: ColumnFunction
+    on_move: ColumnFunction = lambda value: value
+    measure: ColumnFunction = lambda value: value
+
+    def __call__(self, state: DataFrame) -> DataFrame:
+        moved = F.col("moved")
+        arriving = {
+            name: F.when(moved, self.on_move(F.col(name))).otherwise(F.col(name))
+            for name in self.columns
+        }
+        return self._merged(self.network.step(state).withColumns(arriving | {"unsent": moved}))
+
+    def settle(self, state: DataFrame) -> DataFrame:
+        """Spread until nothing changes. Each query's steps start from the active rows alone."""
+        saved = _saved(repeat(state.withColumn("active", F.lit(True)), self))
+        while saved.metrics["active"]:
+            front = repeat(saved.frame.where("active"), self).withColumnRenamed("active", "unsent")
+            known = saved.frame.drop("active").selectExpr("*", "false AS unsent", "false AS moved")
+            superseded = saved
+            saved = _saved(self._merged(known.unionByName(front.withColumn("moved", F.lit(True)))))
+            discard(superseded)
+        return saved.frame.drop("active")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per vertex; ``active`` if rows that ``moved`` change it and one is ``unsent``."""
+        aggregates, changed = [F.bool_or("unsent").alias("unsent")], F.lit(False)
+        for name in self.columns:
+            measure, before = self.measure(F.col(name)), f"{name}_before"
+            aggregates.append(self.merge(F.col(name)).alias(name))
+            aggregates.append(F.max(F.when(~F.col("moved"), measure)).alias(before))
+            changed |= ~measure.eqNullSafe(F.col(before))
+        merged = rows.groupBy("vertex").agg(*aggregates)
+        return merged.select("vertex", *self.columns, (changed & F.col("unsent")).alias("active"))
+
 
 def repeat(state: DataFrame, advance: Advance, steps: int = STEPS_PER_WRITE) -> DataFrame:
     """Chain ``steps`` applications of ``advance`` into one query."""
@@ -101,7 +152,7 @@ def settle(state: DataFrame, advance: Advance) -> DataFrame:
     state = state.withColumn("active", F.lit(True))
     superseded = None
     while True:
-        saved = save(repeat(state, advance), active=F.count_if("active"))
+        saved = _saved(repeat(state, advance))
         if superseded is not None:
             superseded.discard()
         if not saved.metrics["active"]:
@@ -109,57 +160,6 @@ def settle(state: DataFrame, advance: Advance) -> DataFrame:
         state, superseded = saved.frame, saved.folder
 
 
-def spreading(
-    network: Network,
-    columns: list[str],
-    merge: ColumnFunction,
-    on_move: ColumnFunction = lambda value: value,
-    measure: ColumnFunction = lambda value: value,
-) -> Advance:
-    """A step in which each vertex merges its ``columns`` with those that its predecessors send.
-
-    ``on_move`` alters a value as it crosses an edge. A vertex sends again only if the ``measure``
-    of one of its values has changed.
-    """
-    moved = F.col("moved")
-    aggregates, changed = [], F.lit(False)
-    for name in columns:
-        value, before = F.col(name), f"{name}_before"
-        aggregates.append(merge(F.when(moved, on_move(value)).otherwise(value)).alias(name))
-        aggregates.append(F.max(F.when(~moved, measure(value))).alias(before))
-        changed |= measure(value) != F.col(before)
-
-    def advance(state: DataFrame) -> DataFrame:
-        merged = network.step(state).groupBy("vertex").agg(*aggregates)
-        return merged.select("vertex", *columns, changed.alias("active"))
-
-    return advance
-
-
-def accumulate(network: Network, amounts: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """What each ``vertex`` has ``received`` once every ``amount`` has flowed along all paths.
-
-    An edge multiplies what crosses it by its weight. A vertex passes on what a step brings it
-    unless that is within ``tolerance``, and only such vertices take part in the next query.
-    """
-    arriving = F.when(F.col("moved"), F.col("amount") * F.col("weight"))
-    aggregates = [
-        F.sum(F.coalesce(arriving, "received")).alias("received"),
-        F.sum(arriving).alias("amount"),
-        F.coalesce(F.sum(arriving) > tolerance, F.lit(False)).alias("active"),
-    ]
-
-    def advance(state: DataFrame) -> DataFrame:
-        return network.step(state).groupBy("vertex").agg(*aggregates)
-
-    stages: list[Saved] = []
-    while not stages or stages[-1].metrics["active"]:
-        state = amounts.selectExpr("vertex", "amount", "0D AS received", "true AS active")
-        stages.append(save(repeat(state, advance), active=F.count_if("active")))
-        amounts = stages[-1].frame.where("active")
-    return read_together(stages).groupBy("vertex").agg(F.sum("received").alias("received"))
-
-
 def shortest_paths(
     network: Network, starts: DataFrame, extend: Column, merge: ColumnFunction = F.min
 ) -> DataFrame:
@@ -188,7 +188,7 @@ def shortest_paths(
         found = repeat(frontier, advance)
         if reached:
             found = found.join(read_together(reached), key, "left_anti")
-        reached.append(save(found, active=F.count_if("active")))
+        reached.append(_saved(found))
         frontier = reached[-1].frame.where("active")
     return read_together(reached).drop("active")
 
@@ -196,3 +196,7 @@ def shortest_paths(
 def as_starts(vertices: DataFrame, trail: Column) -> DataFrame:
     """Each ``vertex`` as the origin of a search of its own."""
     return vertices.select(F.col("vertex").alias("origin"), "vertex", trail.alias("trail"))
+
+
+def _saved(state: DataFrame) -> Saved:
+    return save(state, active=F.count_if("active"))

@@ -115,6 +115,19 @@ def betweenness(pairs) -> dict[str, float]:
     return totals
 
 
+def accumulated_betweenness(pairs) -> dict[str, float]:
+    """The same values by one backward pass per origin, which is fast enough for large graphs."""
+    graph = successors(pairs)
+    totals = dict.fromkeys(graph, 0.0)
+    for origin in graph:
+        (hops, ways), passing = search(graph, origin), {}
+        for vertex in list(hops)[:0:-1]:
+            farther = [other for other in graph[vertex] if hops[other] == hops[vertex] + 1]
+            passing[vertex] = ways[vertex] * sum((1 + passing[o]) / ways[o] for o in farther)
+            totals[vertex] += passing[vertex]
+    return totals
+
+
 def modularity(pairs, groups: dict[str, str]) -> float:
     edges = {frozenset(pair) for pair in pairs}
     volumes = Counter(groups[vertex] for edge in edges for vertex in edge)

@@ -84,7 +84,10 @@ def test_looking_up_the_id_of_a_hub_is_split_over_tasks(spark, final_plan):
     assert "SortMergeJoin(skew=true)" in final_plan(resolve_edges(edges, known))
 
 
-def test_a_step_away_from_a_hub_is_split_over_tasks(spark, final_plan):
+@pytest.mark.usefixtures("final_plan")
+def test_a_step_away_from_a_hub_is_split_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     network = Network.of(edges_of_a_hub(spark))
-    arrivals = network.step(network.vertices.withColumn("active", F.lit(True)))
-    assert "SortMergeJoin(skew=true)" in final_plan(arrivals.groupBy("vertex").count())
+    arrivals = network.step(network.vertices.withColumn("active", F.lit(True))).where("moved")
+    loads = [row["count"] for row in arrivals.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 10_000

@@ -10,7 +10,7 @@ import pytest
 
 from fleetweave import FleetTables
 from fleetweave.sql import statements
-from fleetweave.topology import communities, criticality, islands, neighbourhoods
+from fleetweave.topology import chokepoints, communities, criticality, cycles, islands, neighbourhoods
 from fleetweave.topology.links import stored_links
 from tests.support import brute_force
 from tests.support.compare import ask, assert_rows, on_fleets, rows
@@ -28,10 +28,10 @@ def test_criticality_is_the_fixed_point_of_page_rank(result, pairs):
     assert dict(rows(result)) == pytest.approx(brute_force.page_rank(pairs), rel=1e-9)
 
 
-def test_criticality_needs_no_squaring(spark, monkeypatch):
-    monkeypatch.setattr(criticality, "_PATHS_PER_LINK", 0)
-    monkeypatch.setattr(criticality, "_FEW_PATHS", 0)
+def test_criticality_on_closed_and_leaking_rings(spark):
     pairs = [("a", "b"), ("b", "a"), ("c", "a"), *((v, sink) for v in "ab" for sink in "uvwxyz")]
+    for size in (2, 3, 5):
+        pairs += pairwise(["c", *(f"ring{size}-{number % size}" for number in range(size + 1))])
     scores = dict(rows(criticality.server_criticality(links(spark, pairs))))
     assert scores == pytest.approx(brute_force.page_rank(pairs), rel=1e-9)
 
@@ -86,6 +86,27 @@ def test_move_groups_recover_noisy_planted_groups(spark):
     assert brute_force.modularity(*found) > brute_force.modularity(pairs, planted) - 0.05
 
 
+def test_move_groups_go_on_until_no_merge_would_raise_modularity(spark):
+    cells = [[f"{row},{column}" for column in range(20)] for row in range(20)]
+    pairs = [pair for line in [*cells, *zip(*cells)] for pair in pairwise(line)]
+    _, groups = checked_groups(communities.move_groups(links(spark, pairs)).toArrow(), pairs)
+    reached = brute_force.modularity(pairs, groups)
+    assert reached > 0.72
+    for kept, absorbed in {(groups[a], groups[b]) for a, b in pairs}:
+        merged = {ip: kept if group == absorbed else group for ip, group in groups.items()}
+        assert brute_force.modularity(pairs, merged) <= reached + 1e-12
+
+
+def test_choke_points_and_waves_of_a_long_chain_with_a_ring_in_it(spark):
+    chain = [f"{number:03}" for number in range(70)]
+    pairs = [*pairwise(chain), ("045", "020")]
+    assert_rows(chokepoints.choke_points(links(spark, pairs)), brute_force.choke_points(pairs))
+    groups = [min(ip, "020") if ip <= "045" else ip for ip in chain]
+    waves = sorted(set(groups), reverse=True)
+    expected = [(ip, group, waves.index(group)) for ip, group in zip(chain, groups)]
+    assert_rows(cycles.startup_order(links(spark, pairs)), expected)
+
+
 def test_a_very_long_chain_is_one_island(spark):
     chain = [f"{number:04}" for number in range(3000)]
     found = islands.dependency_components(links(spark, [*pairwise(chain), ("y", "x")]))
