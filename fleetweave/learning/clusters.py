@@ -7,20 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.learning.training import ended_at_cap
 from fleetweave.session import run_together
 from fleetweave.storage.scratch import materialize, save
 
 CLUSTERS = 8
 MEASURES = ["clients", "ports_served", "servers", "ports_used"]
+MAX_ITERATIONS = 100
 
 _STARTS = 3
-_MAX_ITERATIONS = 100
 
 
-def behaviour_clusters(traffic: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
+def behaviour_clusters(
+    traffic: DataFrame, clusters: int = CLUSTERS, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each address with its :data:`MEASURES` and the k-means cluster of their logarithms.
 
-    K-means can settle in a poor local optimum, so the tightest of several starts is kept.
+    K-means can settle in a poor local optimum, so the tightest of several starts is kept. A
+    warning is logged if that one was still moving after ``max_iterations``.
     """
     services = materialize(traffic.select("client", "server", "port").distinct())
     as_server = services.groupBy(F.col("server").alias("ip")).agg(
@@ -35,14 +39,16 @@ def behaviour_clusters(traffic: DataFrame, clusters: int = CLUSTERS, seed: int =
 
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     points = addresses.frame.withColumn("features", point)
-    starts = [partial(_fit, points, clusters, seed + start) for start in range(_STARTS)]
+    fit = partial(_fit, points, clusters, max_iterations)
+    starts = [partial(fit, seed + start) for start in range(_STARTS)]
     models = run_together(points.sparkSession, *starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    ended_at_cap("The clustering", tightest.summary.numIter, max_iterations)
     return tightest.transform(points).drop("features")
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _fit(points: DataFrame, clusters: int, max_iterations: int, seed: int) -> KMeansModel:
     # The block solver fails where there are fewer distinct points than clusters.
     return KMeans(
-        k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, seed=seed, solver="row"
+        k=clusters, predictionCol="cluster_id", maxIter=max_iterations, seed=seed, solver="row"
     ).fit(points)

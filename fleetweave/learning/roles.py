@@ -1,5 +1,7 @@
 """Telling each host's role from its sockets, to fill in and cross-check the inventory."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -7,28 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.functions.text import program_name
-from fleetweave.learning.training import Learned, is_held_out
+from fleetweave.learning.training import Learned, ended_at_cap, is_held_out
 from fleetweave.operators.connections import PortOrder
 from fleetweave.storage.scratch import materialize, save
 
 # A trait counts once for each of these shares of the host's records that it reaches.
 SHARE_STEPS = (0.02, 0.1, 0.3, 0.6)
+MAX_ITERATIONS = 100
 
 _HASHED_FEATURES = 1 << 13
 _REGULARISATION = 0.01
-_MAX_ITERATIONS = 30
 
 
-def classify_roles(records: DataFrame, inventory: DataFrame) -> Learned:
+def classify_roles(
+    records: DataFrame,
+    inventory: DataFrame,
+    share_steps: Sequence[float] = SHARE_STEPS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Learned:
     """Predict the role of each listed host with a record, by multinomial logistic regression.
 
     The predictions are ``host_id``, ``held_out`` and ``predicted_role``. The model turns the rows
     of :func:`host_traits` into the last of those; it is absent if there is no role to learn from.
+    The score ``ended_at_cap`` tells whether ``max_iterations`` stopped the fit.
     """
     roles = inventory.select("host_id", "host_role", is_held_out().alias("held_out"))
-    hosts = materialize(host_traits(records).join(roles, "host_id"))
+    hosts = materialize(host_traits(records, share_steps).join(roles, "host_id"))
     held_out, role = F.col("held_out"), F.col("host_role")
-    model = _fit(hosts.where(~held_out & role.isNotNull()))
+    model, at_cap = _fit(hosts.where(~held_out & role.isNotNull()), max_iterations)
     if model is None:
         predicted = hosts.withColumn("predicted_role", F.lit(None).cast("string"))
     else:
@@ -39,13 +47,14 @@ def classify_roles(records: DataFrame, inventory: DataFrame) -> Learned:
         held_out_hosts=F.count_if(held_out & role.isNotNull()),
         accuracy=F.avg(is_right.cast("double")),
     )
-    return Learned(scored.frame.drop("host_role"), scored.metrics, model)
+    return Learned(scored.frame.drop("host_role"), {**scored.metrics, "ended_at_cap": at_cap}, model)
 
 
-def host_traits(records: DataFrame) -> DataFrame:
+def host_traits(records: DataFrame, share_steps: Sequence[float] = SHARE_STEPS) -> DataFrame:
     """Each host's ``traits``: the sides, programs and ports that make up a share of its records.
 
-    Shares make busy and quiet hosts comparable, and bound the traits of even the busiest.
+    Shares make busy and quiet hosts comparable, and bound the traits of even the busiest: what is
+    rarer than the least of ``share_steps`` is no trait.
     """
     serves = PortOrder.NUMERIC.side_1_serves()
     counts = materialize(
@@ -71,16 +80,16 @@ def host_traits(records: DataFrame) -> DataFrame:
         .groupBy("host_id", "trait")
         .agg(F.sum("count").alias("count"))
         .join(totals, "host_id")
-        .withColumn("step", F.explode(F.lit(list(SHARE_STEPS))))
+        .withColumn("step", F.explode(F.lit(list(share_steps))))
         .where(F.col("count") >= F.col("step") * F.col("total"))
         .groupBy("host_id")
         .agg(F.collect_list(F.concat_ws(" ", "trait", "step")).alias("traits"))
     )
 
 
-def _fit(training: DataFrame) -> PipelineModel | None:
+def _fit(training: DataFrame, max_iterations: int) -> tuple[PipelineModel | None, bool]:
     if training.isEmpty():
-        return None
+        return None, False
     hashing = HashingTF(
         inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )
@@ -93,7 +102,8 @@ def _fit(training: DataFrame) -> PipelineModel | None:
         family="multinomial",
         regParam=_REGULARISATION,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=max_iterations,
     ).fit(examples)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labels)
-    return PipelineModel([hashing, regression, naming])
+    at_cap = ended_at_cap("The role model", regression.summary.totalIterations, max_iterations)
+    return PipelineModel([hashing, regression, naming]), at_cap

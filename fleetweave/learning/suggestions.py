@@ -18,12 +18,16 @@ _PAIR = ["client", "server"]
 
 
 def predict_dependencies(
-    traffic: DataFrame, held_out_runs: int = HELD_OUT_RUNS, places: int = SUGGESTIONS
+    traffic: DataFrame,
+    held_out_runs: int = HELD_OUT_RUNS,
+    places: int = SUGGESTIONS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> Learned:
     """Suggest servers from all but the last runs, and count the suggestions that those bear out.
 
     The predictions are ``client``, ``place`` and ``server``. The scores set the model's hits
-    beside those of a baseline that suggests the most used servers to everyone.
+    beside those of a baseline that suggests the most used servers to everyone. A rule that holds
+    for less than ``min_confidence`` of its cohort recommends nothing.
     """
     sightings = materialize(traffic.select(*_PAIR, "run_time").distinct())
     last_runs = sightings.select("run_time").distinct().orderBy(F.desc("run_time"))
@@ -32,7 +36,8 @@ def predict_dependencies(
     pairs = sightings.groupBy(*_PAIR).agg(F.min("run_time").alias("first_run"))
     pairs = materialize(pairs.select(*_PAIR, is_known.alias("is_known")))
 
-    candidates = materialize(score_candidates(pairs.where("is_known").select(*_PAIR), places))
+    known = pairs.where("is_known").select(*_PAIR)
+    candidates = materialize(score_candidates(known, places, min_confidence))
     model = _best(candidates, "score", places).withColumn("by_model", F.lit(True))
     baseline = _best(candidates, "popularity", places).withColumn("by_model", F.lit(False))
     by_model, is_hit = F.col("by_model"), F.col("is_known").isNotNull()
@@ -45,7 +50,9 @@ def predict_dependencies(
     return Learned(scored.frame.where(by_model).select("client", "place", "server"), scores)
 
 
-def score_candidates(known: DataFrame, places: int = SUGGESTIONS) -> DataFrame:
+def score_candidates(
+    known: DataFrame, places: int = SUGGESTIONS, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """A ``score`` for every unused server that could be among a client's first ``places``.
 
     The score is the server's ``popularity``, the share of all clients that use it, plus the
@@ -61,8 +68,9 @@ def score_candidates(known: DataFrame, places: int = SUGGESTIONS) -> DataFrame:
         .join(servers, "rank")
         .select(*_PAIR, F.lit(0.0).alias("confidence"))
     )
+    members = materialize(_cohorts(known, servers))
     return (
-        popular.unionByName(_recommendations(known, materialize(_cohorts(known, servers))))
+        popular.unionByName(_recommendations(known, members, min_confidence))
         .where(F.col("client") != F.col("server"))
         .groupBy(*_PAIR)
         .agg(F.sum(F.col("confidence").cast("decimal(8, 7)")).alias("confidence"))
@@ -91,7 +99,7 @@ def _cohorts(known: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
-def _recommendations(known: DataFrame, members: DataFrame) -> DataFrame:
+def _recommendations(known: DataFrame, members: DataFrame, min_confidence: float) -> DataFrame:
     """What the rules "clients in this cohort use that server" recommend to each client.
 
     A rule needs a minimum confidence. That keeps the recommendations proportional to the known
@@ -104,7 +112,7 @@ def _recommendations(known: DataFrame, members: DataFrame) -> DataFrame:
         .count()
         .join(sizes, "cohort")
         .select("cohort", "server", (F.col("count") / (F.col("size") + 1)).alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
     return members.join(materialize(rules), "cohort").drop("cohort")
 

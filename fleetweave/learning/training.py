@@ -43,6 +43,13 @@ def load_published(spark: SparkSession, path: str) -> tuple[PipelineModel | None
     return model, manifest["scores"]
 
 
+def ended_at_cap(fit: str, iterations: int, max_iterations: int) -> bool:
+    """Whether a fit used up its iterations instead of converging, which is also logged."""
+    if iterations >= max_iterations:
+        logger.warning("%s had not converged after %d iterations.", fit, max_iterations)
+    return iterations >= max_iterations
+
+
 def is_held_out() -> Column:
     """Whether a row's host is one whose labels serve only to score a model."""
     return F.col("host_id") % HELD_OUT_ONE_IN == 0
