@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetweave.operators.connections import log_connections, log_traffic
 from fleetweave.operators.records import socket_records
 from fleetweave.operators.runs import latest_run_time
-from fleetweave.reports import hosts, quality, rollups, services, trends
+from fleetweave.reports import hosts, outages, quality, rollups, services, trends
 from fleetweave.sinks.tables import publish_table
 from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import scratch_path
@@ -134,6 +134,12 @@ def zone_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.zone_matrix(log_traffic(tables.socket_lines), tables.subnets)
 
 
+def site_outage_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which machines fail, wave after wave, if a data centre is lost."""
+    tables = FleetTables(spark, data_dir)
+    return outages.site_outage_cascade(log_traffic(tables.socket_lines), tables.subnets)
+
+
 def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What appeared, vanished or changed ports in each run."""
     return trends.dependency_changes(_traffic(spark, data_dir))

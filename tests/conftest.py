@@ -10,6 +10,8 @@ from fleetweave import configure
 from fleetweave.catalog import QUERIES
 from tests.support import fleets as built_fleets
 
+SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,16 +57,22 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+class FleetFolders(dict):
+    """Table folders by name. Only a test that asks for a sample needs TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
+        return f"{os.environ['TEST_DATA_DIR']}/{SAMPLES[name]}"
+
+
 @pytest.fixture(scope="session")
 def fleets(tmp_path_factory):
     """The table folders that whole queries are checked on, by name."""
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{root}/sf0.001",
-        "medium": f"{root}/sf0.01",
-        "awkward": built_fleets.write(tmp_path_factory.mktemp("awkward"), built_fleets.awkward()),
-        "empty": built_fleets.write(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return FleetFolders(
+        (name, built_fleets.write(tmp_path_factory.mktemp(name), build()))
+        for name, build in built_fleets.BUILT.items()
+    )
 
 
 @pytest.fixture(scope="session")

@@ -118,6 +118,45 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def borderline() -> dict[str, list[tuple]]:
+    """A fleet with one case just short of each report's threshold, and one that just reaches it."""
+    runs = {START + day * DAY: [] for day in range(6)}
+
+    def use(day, client, server, *ports):
+        runs[START + day * DAY] += [f"h,{client},9999,{server},{port},p" for port in ports]
+
+    for targets in (19, 20):
+        use(0, f"scan{targets}", "scanned", 100)
+        use(1, f"scan{targets}", "scanned", *range(100, 101 + targets))
+    for days in ((0, 1, 2, 5), (0, 1, 3, 4, 5)):
+        for day in days:
+            use(day, "tunnel", f"held{len(days)}", 22)
+    for server in range(11):
+        use(0, "browser", f"mirror{server}", 30)
+    for number in range(380):
+        ports = (41, 42) if number < 4 else (43, 44) if number < 7 else (45,)
+        use(2, f"desk{number}", "office", *ports)
+    # web loses its last server in the second wave; safe has one elsewhere, and the ring feeds itself.
+    use(3, "app", "10.1.0.1", 51, 50)
+    for client, others in (("web", "app"), ("safe", "10.2.0.1"), ("r1", "r2"), ("r2", "r1")):
+        use(3, client, "10.1.0.1", 52)
+        use(3, client, others, 52)
+    use(4, "filler", "office", *[45] * (5000 - sum(map(len, runs.values()))))
+    return {
+        "socket_lines": log_rows(runs),
+        "stored_nodes": [(f"due{n}_s", None, None, None, 1739671200000 + n) for n in (0, 1)],
+        "stored_relationships": [
+            ("tunnel_s", "held4_d", "p(22)-1"),
+            ("tunnel_s", "held5_d", "old(22)-1"),
+            *[(f"due{n}_s", "never stored_d", "old(1)-1") for n in (0, 1)],
+        ],
+        "subnets": [(1, "10.1.0.0/16", "east", None), (2, "10.2.0.0/16", "west", None)],
+    }
+
+
+BUILT = {"awkward": awkward, "borderline": borderline, "empty": dict}
+
+
 def _socket_lines(chance: random.Random) -> list[tuple]:
     def side() -> str:
         address = chance.choice(_PLAIN_ADDRESSES if chance.random() < 0.8 else _ODD_ADDRESSES)
