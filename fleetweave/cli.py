@@ -3,7 +3,7 @@
 import argparse
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -11,18 +11,23 @@ from pyspark.sql import SparkSession
 from fleetweave import catalog
 from fleetweave.operators.connections import PortOrder
 from fleetweave.operators.history import StoredGraph
+from fleetweave.plans.answers import LOG_REPORTS, answer_from_logs
 from fleetweave.plans.backfill import backfill_graphs
 from fleetweave.plans.daily import map_dependencies
 from fleetweave.plans.ingest import LogArchive
 from fleetweave.plans.upkeep import RUNS_PER_COMMIT, replay_runs
 from fleetweave.session import build_session
+from fleetweave.sinks.delivery import WRITERS
+from fleetweave.sinks.exports import EXPORTS
+from fleetweave.sinks.graphdb import CREATE_INDEX
 from fleetweave.sinks.store import GraphStore
 from fleetweave.sinks.tables import publish_table
-from fleetweave.sources.logs import stream_socket_lines
+from fleetweave.sources.logs import stream_run_logs, stream_socket_lines
 from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import scratch_scope
 from fleetweave.storage.versions import VersionedFolder
 from fleetweave.streaming import activity, graph
+from fleetweave.streaming.exports import CurrentExports
 from fleetweave.streaming.job import StreamJob
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -66,7 +71,9 @@ def _map(spark: SparkSession, args: argparse.Namespace) -> None:
         single_file=args.single_file,
         open_session=args.graph_db,
         writers=args.db_writers,
+        index_statement=args.db_index,
     )
+    _print_current(spark, args.output, EXPORTS)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +81,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     LogArchive(spark, args.output).load(args.log, args.runs)
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load text logs, and answer a SQL statement on the view netstat or run reports on them."""
+    results = answer_from_logs(spark, args.log, args.output, args.sql, args.report, args.port_order)
+    _print_current(spark, args.output, results)
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply to the store, in order, the runs of a log table that it lacks."""
     store = GraphStore(spark, args.store, _initial_graph(spark, args))
@@ -105,12 +118,30 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _stream_job(spark, args).start(lines, args.interval).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the three exports of the newest run current from text logs as they arrive."""
+    job = CurrentExports(spark, args.output, args.port_order)
+    print(job.location, flush=True)
+    lines = stream_run_logs(spark, args.source, args.files_per_batch)
+    job.start(lines, args.interval).awaitTermination()
+
+
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the current version folder of an output."""
+    print(VersionedFolder(spark, args.output).current_path())
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the old version folders of an output that are safe to remove."""
     for folder in VersionedFolder(spark, args.output).superseded():
         print(folder)
 
 
+def _print_current(spark: SparkSession, parent: str, names: Iterable[str]) -> None:
+    for name in names:
+        print(name, VersionedFolder(spark, f"{parent}/{name}").current_path(), sep="\t")
+
+
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.name in _ACTIVITY_STREAMS:
         return _ACTIVITY_STREAMS[args.name](spark, args.output)
@@ -147,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:FUNCTION",
         help="also publish through the database sessions that this function opens",
     )
-    command.add_argument("--db-writers", type=int, default=8, help="database sessions at once")
+    command.add_argument("--db-writers", type=int, default=WRITERS, help="sessions at once")
+    command.add_argument("--db-index", default=CREATE_INDEX, help="statement that indexes names")
     _add_store_options(command, required=True)
 
     command = add_command("ingest", _ingest)
@@ -155,6 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder for the two tables")
     command.add_argument("--runs", nargs="+", metavar="KEY", help="load only these runs")
 
+    command = add_command("ask", _ask)
+    command.add_argument("--log", help="folder of run=<key> folders; default: those loaded before")
+    command.add_argument("--output", required=True, help="folder for the records and the results")
+    command.add_argument("--sql", help="statement to answer")
+    command.add_argument("--report", nargs="+", choices=sorted(LOG_REPORTS), default=())
+    _add_port_order(command)
+
     command = add_command("replay", _replay)
     command.add_argument("--tables", required=True, help="folder with socket_lines.parquet")
     command.add_argument("--runs-per-commit", type=int, default=RUNS_PER_COMMIT)
@@ -176,15 +215,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command("stream", _stream)
     command.add_argument("name", choices=["dependency_edges", *_STORE_STREAMS, *_ACTIVITY_STREAMS])
+    _add_stream_options(command)
+    _add_store_options(command, required=False)
+
+    command = add_command("watch", _watch)
+    _add_stream_options(command)
+    _add_port_order(command)
+
+    for name, run in (("current", _current), ("superseded", _superseded)):
+        add_command(name, run).add_argument("--output", required=True, help="folder of versions")
+    return parser
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="folder in which the files arrive")
     command.add_argument("--output", required=True, help="folder for the tables and checkpoint")
     command.add_argument("--interval", help="such as '5 minutes'; default: catch up, then stop")
     command.add_argument("--files-per-batch", type=int)
-    _add_store_options(command, required=False)
-
-    command = add_command("superseded", _superseded)
-    command.add_argument("--output", required=True, help="folder of version=N folders")
-    return parser
 
 
 def _add_store_options(command: argparse.ArgumentParser, required: bool) -> None:

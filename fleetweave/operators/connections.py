@@ -52,18 +52,21 @@ def log_connections(lines: DataFrame, port_order: PortOrder | str = PortOrder.LE
 
 
 def log_traffic(lines: DataFrame) -> DataFrame:
-    """The *traffic* of a log, which reports and models read: its connections with numeric ports.
+    """:func:`record_traffic` straight from a log."""
+    return record_traffic(socket_records(lines))
+
+
+def record_traffic(records: DataFrame) -> DataFrame:
+    """The *traffic* that reports and models read: the connections with numeric ports.
 
     Each record between two addresses keeps its columns and gains ``client``, ``client_port``,
     ``server``, ``port`` and ``side_1_serves``, which is true if the server sent the line.
     ``own_port`` and ``peer_port`` are the numbers of ``port_1`` and ``port_2``.
     """
     port_1, port_2 = F.col("port_1"), F.col("port_2")
-    numbered = (
-        socket_records(lines)
-        .where((F.col("ip_1") != F.col("ip_2")) & is_port_number(port_1) & is_port_number(port_2))
-        .withColumns({"own_port": port_1.try_cast("int"), "peer_port": port_2.try_cast("int")})
-    )
+    usable = (F.col("ip_1") != F.col("ip_2")) & is_port_number(port_1) & is_port_number(port_2)
+    numbers = {"own_port": port_1.try_cast("int"), "peer_port": port_2.try_cast("int")}
+    numbered = records.where(usable).withColumns(numbers)
     return assign_roles(numbered, F.col("own_port") < F.col("peer_port"))
 
 

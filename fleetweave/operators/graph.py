@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,22 @@ class Graph:
         """The triplets without their vertex names."""
         return self.triplets.drop("src_name", "dst_name")
 
+    @cached_property
+    def numbered_triplets(self) -> DataFrame:
+        """The triplets with an ``id`` that counts through them by their ends. Sinks share it."""
+        return number_rows(self.triplets, _ENDS, "id")
+
 
 def dependency_graph(
     lines: DataFrame, port_order: PortOrder | str = PortOrder.LEXICAL, by: Sequence[str] = ()
 ) -> Graph:
     """The graph of a log, or one graph for each value of ``by``. The log is read once."""
-    pairs = materialize(labelled_pairs(log_connections(lines, port_order), by))
+    return connection_graph(log_connections(lines, port_order), by)
+
+
+def connection_graph(connections: DataFrame, by: Sequence[str] = ()) -> Graph:
+    """The graph of connections that are oriented already."""
+    pairs = materialize(labelled_pairs(connections, by))
     vertices = vertex_ids(role_vertices(pairs, by), by)
     edges = resolve_edges(with_vertex_names(pairs), vertices, by)
     return Graph(vertices, edges.select(*by, *TRIPLET_COLUMNS))

@@ -1,15 +1,14 @@
 """Backfilling one graph for every run of a log, all runs in a single pass."""
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetweave.functions.times import as_utc, from_epoch_micros, run_key
+from fleetweave.functions.times import as_utc, from_epoch_micros, run_key, run_time_of
 from fleetweave.operators.connections import PortOrder
-from fleetweave.operators.graph import Graph, dependency_graph
+from fleetweave.operators.graph import TRIPLET_COLUMNS, dependency_graph
 from fleetweave.sinks.triplets import triplet_line
 from fleetweave.storage.scratch import materialize
 from fleetweave.storage.versions import RUN_COLUMN, RunTable
@@ -20,29 +19,36 @@ def run_triplets(spark: SparkSession, path: str) -> RunTable:
     return RunTable(spark, path, "value string", file_format="text")
 
 
+def run_graphs(spark: SparkSession, path: str) -> RunTable:
+    """The same triplets as rows, since names in the text are not escaped."""
+    schema = "src bigint, src_name string, dst bigint, dst_name string, label string"
+    return RunTable(spark, f"{path}/rows", schema)
+
+
 def backfill_graphs(
     lines: DataFrame,
     path: str,
     port_order: PortOrder | str = PortOrder.LEXICAL,
     redo: Collection[datetime] = (),
-) -> Graph:
+) -> DataFrame:
     """Write the triplets of each run that ``path`` lacks, and once more of the runs in ``redo``.
 
-    Other runs are neither read nor touched, so a restart completes what is missing. The graphs
-    that were built are returned, with a ``run_time`` column and ids of their own for each run.
+    Other runs are neither parsed nor touched, so a restart completes what is missing. The triplets
+    of all runs at ``path`` are returned, with their ``run_time`` and ids of their own for each run.
     """
-    table = run_triplets(lines.sparkSession, path)
-    done, again = table.folders(), {as_utc(run) for run in redo}
+    texts, graphs = run_triplets(lines.sparkSession, path), run_graphs(lines.sparkSession, path)
+    done, again = texts.folders().keys() & graphs.folders().keys(), {as_utc(run) for run in redo}
     pending = {
         key: run for key, run in _runs_by_key(lines).items() if key not in done or run in again
     }
-    chosen = lines.where(F.col("run_time").isin(list(pending.values())))
-    graph = dependency_graph(chosen, port_order, by=["run_time"])
-    graph = replace(graph, triplets=materialize(graph.triplets))
     if pending:
-        text = graph.triplets.select(triplet_line(), run_key("run_time").alias(RUN_COLUMN))
-        table.replace(text.hint("rebalance", RUN_COLUMN), pending)
-    return graph
+        chosen = lines.where(F.col("run_time").isin(list(pending.values())))
+        built = dependency_graph(chosen, port_order, by=["run_time"]).triplets
+        keyed = materialize(built.select(*TRIPLET_COLUMNS, run_key("run_time").alias(RUN_COLUMN)))
+        by_run = keyed.hint("rebalance", RUN_COLUMN)
+        graphs.replace(by_run, pending)
+        texts.replace(by_run.select(triplet_line(), RUN_COLUMN), pending)
+    return graphs.read().select(run_time_of(RUN_COLUMN).alias("run_time"), *TRIPLET_COLUMNS)
 
 
 def _runs_by_key(lines: DataFrame) -> dict[str, datetime]:

@@ -11,11 +11,10 @@ from fleetweave.operators.graph import Graph, dependency_graph
 from fleetweave.operators.history import StoredGraph
 from fleetweave.plans.upkeep import merge_run
 from fleetweave.session import run_together
-from fleetweave.sinks.gexf import write_gexf
-from fleetweave.sinks.graphdb import SessionFactory, write_graph_db
-from fleetweave.sinks.sigma import write_sigma_json
+from fleetweave.sinks.delivery import WRITERS, SessionFactory
+from fleetweave.sinks.exports import write_exports
+from fleetweave.sinks.graphdb import CREATE_INDEX, write_graph_db
 from fleetweave.sinks.store import GraphStore
-from fleetweave.sinks.triplets import write_triplets
 from fleetweave.sources.logs import read_log
 from fleetweave.storage.scratch import materialize
 
@@ -31,13 +30,14 @@ def map_dependencies(
     initial_store: StoredGraph | None = None,
     single_file: bool = False,
     open_session: SessionFactory | None = None,
-    writers: int | None = None,
+    writers: int = WRITERS,
+    index_statement: str = CREATE_INDEX,
 ) -> Graph:
     """Build the graph of the text log at ``log_path``, deliver it everywhere and return it.
 
     The exports replace ``sigma``, ``gexf`` and ``triplets`` under ``output_path``. The store starts
     from ``initial_store`` on its first run. With ``open_session``, the graph is also published to
-    a graph database, through ``writers`` sessions at once if that is given.
+    a graph database, through ``writers`` sessions at once.
 
     Malformed lines are dropped; a log without a connection gives empty exports and leaves the store
     as it is. After a failure the job can simply be run again.
@@ -49,11 +49,11 @@ def map_dependencies(
     graph = replace(graph, triplets=materialize(graph.triplets))
     run_together(
         spark,
-        lambda: write_sigma_json(graph, f"{output_path}/sigma", single_file),
-        lambda: write_gexf(graph, f"{output_path}/gexf", single_file),
-        lambda: write_triplets(graph, f"{output_path}/triplets", single_file),
+        lambda: write_exports(graph, output_path, single_file),
         lambda: merge_run(store, graph.triplets, run_time),
     )
     if open_session is not None:
-        write_graph_db(graph, run_time, open_session, writers=writers)
+        write_graph_db(
+            graph, run_time, open_session, writers=writers, index_statement=index_statement
+        )
     return graph

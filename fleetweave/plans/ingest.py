@@ -5,28 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetweave.functions.lines import FIELDS, holds_record
+from fleetweave.functions.lines import FIELDS
 from fleetweave.functions.times import is_run_key, run_time_of
-from fleetweave.operators.records import socket_records
-from fleetweave.session import run_together
+from fleetweave.operators.records import parse_records
 from fleetweave.sources.logs import read_run_logs
 from fleetweave.storage.versions import RUN_COLUMN, RunTable, run_folders
 
-RECORD_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+_COLUMNS = [*FIELDS, "rejected_line"]
 
 
 class LogArchive:
-    """The ``records`` and ``quarantine`` tables under ``path``, both split by run."""
+    """The records and the quarantine under ``path``: two folders per run, which change together."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self.records = RunTable(spark, f"{path}/records", RECORD_SCHEMA)
-        self.quarantine = RunTable(spark, f"{path}/quarantine", "rejected_line string")
+        schema = ", ".join(f"{name} string" for name in _COLUMNS)
+        self.runs = RunTable(spark, path, schema, split_by=["table"])
 
     def load(self, log_path: str, runs: Sequence[str] | None = None) -> None:
         """Load the ``run=20250303T020000Z`` folders of ``log_path``, or those keyed ``runs``.
 
-        Loading a run again replaces that run and no other.
+        The text is read once. Loading a run again replaces that run and no other.
         """
         if runs is None:
             runs = list(run_folders(self._spark, log_path))
@@ -34,19 +33,24 @@ class LogArchive:
             return
         if misnamed := [run for run in runs if not is_run_key(run)]:
             raise ValueError(f"Runs must be named like 20250303T020000Z, unlike {misnamed}.")
-        lines = read_run_logs(self._spark, log_path, runs)
-        rejected = lines.where(~holds_record(F.col("line")))
-        rejected = rejected.withColumnRenamed("line", "rejected_line")
-        run_together(
-            self._spark,
-            lambda: self.records.replace(socket_records(lines), runs),
-            lambda: self.quarantine.replace(rejected, runs),
+        parsed = parse_records(read_run_logs(self._spark, log_path, runs))
+        sorted_out = parsed.selectExpr(
+            RUN_COLUMN,
+            "if(is_valid, 'records', 'quarantine') AS table",
+            *FIELDS,
+            "if(is_valid, NULL, line) AS rejected_line",
         )
+        self.runs.replace(sorted_out, runs)
+
+    def records(self) -> DataFrame:
+        """The ``run_time`` and the six fields of every record."""
+        return self.lines().where("is_valid").select("run_time", *FIELDS)
+
+    def quarantine(self) -> DataFrame:
+        """The ``run_time`` and text of every ``rejected_line``."""
+        return self.lines().where("NOT is_valid").select("run_time", "rejected_line")
 
     def lines(self) -> DataFrame:
         """Every loaded line: its ``run_time``, ``is_valid``, and its record or rejected text."""
-        records = self.records.read().withColumn("is_valid", F.lit(True))
-        rejected = self.quarantine.read().withColumn("is_valid", F.lit(False))
-        return records.unionByName(rejected, allowMissingColumns=True).select(
-            run_time_of(RUN_COLUMN).alias("run_time"), "is_valid", *FIELDS, "rejected_line"
-        )
+        is_valid = (F.col("table") == "records").alias("is_valid")
+        return self.runs.read().select(run_time_of(RUN_COLUMN).alias("run_time"), is_valid, *_COLUMNS)

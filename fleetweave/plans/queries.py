@@ -16,12 +16,13 @@ from fleetweave.operators.graph import dependency_graph, endpoint_names
 from fleetweave.operators.queries import DEFAULT_RUN_TIME
 from fleetweave.operators.runs import latest_run_time
 from fleetweave.plans.backfill import backfill_graphs
-from fleetweave.plans.upkeep import refresh_store, replay_runs
+from fleetweave.plans.upkeep import RUNS_PER_COMMIT, refresh_store, replay_runs
 from fleetweave.sinks import gexf, graphdb, journal, sigma, triplets
 from fleetweave.sinks.store import GraphStore
 from fleetweave.sinks.tables import publish_table
 from fleetweave.sources.tables import FleetTables
 from fleetweave.storage.scratch import scratch_path
+from fleetweave.storage.versions import VersionedFolder
 
 
 def sigma_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +58,19 @@ def write_triplets(spark: SparkSession, data_dir: str, output: str | None = None
 
 def write_graph_db(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show, in a dry run, the batches that publishing the log's graph sends to a database."""
-    output = output or scratch_path(spark)
     lines = FleetTables(spark, data_dir).socket_lines
-    open_session = journal.journal_sessions(spark, output)
-    graphdb.write_graph_db(dependency_graph(lines), latest_run_time(lines), open_session)
-    return journal.received_items(journal.read_journal(spark, output))
+    with VersionedFolder(spark, output or scratch_path(spark)).publish() as version:
+        open_session = journal.journal_sessions(spark, f"{version.path}/journal")
+        graphdb.write_graph_db(dependency_graph(lines), latest_run_time(lines), open_session)
+    return journal.received_items(journal.read_journal(spark, f"{version.path}/journal"))
 
 
 def dependency_map_per_run(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build and write the graph, with its own vertex ids, of each run that the output lacks."""
+    """The graph of each run, with its own vertex ids. Runs that the output lacks are built."""
     lines = FleetTables(spark, data_dir).socket_lines
-    return backfill_graphs(lines, output or scratch_path(spark)).triplets
+    return backfill_graphs(lines, output or scratch_path(spark))
 
 
 def refresh_graph_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,11 +81,16 @@ def refresh_graph_store(spark: SparkSession, data_dir: str, output: str | None =
     return store.read().listing()
 
 
-def replay_graph_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replay_graph_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    runs_per_commit: int = RUNS_PER_COMMIT,
+) -> DataFrame:
     """Carry the stored graph forward through every run of the log in turn."""
     tables = FleetTables(spark, data_dir)
     store = _open_store(tables, output)
-    replay_runs(store, tables.socket_lines)
+    replay_runs(store, tables.socket_lines, runs_per_commit=runs_per_commit)
     return store.read().listing()
 
 

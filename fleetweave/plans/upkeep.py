@@ -58,15 +58,17 @@ def replay_runs(
 
     The result is that of running the daily job once per run. Progress is committed after every
     ``runs_per_commit`` runs, so a job that was stopped resumes from its last commit.
+
+    A run without connections is not recorded, so it can be collected again. If later runs have been
+    applied by then, it is refused like any run that comes out of order.
     """
-    pending = sorted(set(run_times(lines)) - set(store.runs()))
+    pending, applied = sorted(set(run_times(lines)) - set(store.runs())), []
     for start in range(0, len(pending), runs_per_commit):
-        runs = pending[start : start + runs_per_commit]
-        chosen = lines.where(F.col("run_time").isin(runs))
+        chosen = lines.where(F.col("run_time").isin(pending[start : start + runs_per_commit]))
         pairs = materialize(labelled_pairs(log_connections(chosen, port_order), by=["run_time"]))
-        # A run without connections changes nothing, so it may come late.
-        if effective := run_times(pairs):
-            store.require_in_order(effective[0])
-        store.commit(apply_runs(store.read(), with_vertex_names(pairs), retention), runs)
-        logger.info("The store now holds the runs up to %s.", runs[-1])
-    return pending
+        if runs := run_times(pairs):
+            store.require_in_order(runs[0])
+            store.commit(apply_runs(store.read(), with_vertex_names(pairs), retention), runs)
+            applied += runs
+            logger.info("The store now holds the runs up to %s.", runs[-1])
+    return applied

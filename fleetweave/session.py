@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     # Logs compress so well that even a small file holds work for several cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
+    # Some streams hold a state row per line for three days, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -4,21 +4,14 @@ The caller brings the connection and its login. Values travel as parameters, nev
 text, and every statement is a merge, so a task that is retried changes nothing the second time.
 """
 
-import json
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
-from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetweave.functions.times import as_utc
 from fleetweave.operators.graph import Graph
 from fleetweave.operators.history import RETENTION, cutoff_millis, node_values
-from fleetweave.operators.numbering import number_rows
-
-BATCH_SIZE = 100
+from fleetweave.sinks.delivery import BATCH_SIZE, WRITERS, Delivery, SessionFactory
 
 CREATE_INDEX = "CREATE INDEX nodes_by_name IF NOT EXISTS FOR (node:Nodes) ON (node.name)"
 MERGE_NODES = """\
@@ -35,59 +28,26 @@ SET dependency.type = row.rel_type"""
 DELETE_EXPIRED = "MATCH (node:Nodes) WHERE node.timestamp <= $cutoff_ms DETACH DELETE node"
 
 
-class Session(Protocol):
-    """What is needed of a database session. Its statements must be done once it is closed."""
-
-    def run(self, statement: str, parameters: Mapping[str, Any], /) -> Any:
-        """Execute one statement."""
-
-
-SessionFactory = Callable[[], AbstractContextManager[Session]]
-
-
 def write_graph_db(
     graph: Graph,
     run_time: datetime,
     open_session: SessionFactory,
     batch_size: int = BATCH_SIZE,
-    writers: int | None = None,
+    writers: int = WRITERS,
     retention: timedelta = RETENTION,
+    index_statement: str = CREATE_INDEX,
 ) -> None:
     """Request the index, merge all nodes, then all relationships, and finally run retention.
 
-    Batches are sent from the executors, so ``open_session`` must be picklable. ``writers`` fixes
-    how many sessions send at once. An empty graph, as from a failed collection, sends nothing.
+    :class:`Delivery` tells how batches are sent and retried. An older server needs an
+    ``index_statement`` in its own syntax. An empty graph, as from a failed collection, sends nothing.
     """
     if graph.vertices.isEmpty():
         return
-    with open_session() as session:
-        session.run(CREATE_INDEX, {})
-
+    delivery = Delivery(open_session, batch_size, writers)
+    delivery.send(index_statement)
     node = F.struct(*node_values(F.col("name"), F.lit(as_utc(run_time))))
-    _send(_batches(graph.vertices, node, batch_size), MERGE_NODES, open_session, writers)
-
-    edges = number_rows(graph.triplets, ["src", "dst"], "id")
+    delivery.send_rows(MERGE_NODES, graph.vertices, node)
     relationship = F.struct("src_name", "dst_name", F.col("label").alias("rel_type"))
-    _send(_batches(edges, relationship, batch_size), MERGE_RELATIONSHIPS, open_session, writers)
-
-    with open_session() as session:
-        session.run(DELETE_EXPIRED, {"cutoff_ms": cutoff_millis(run_time, retention)})
-
-
-def _batches(numbered: DataFrame, item: Column, batch_size: int) -> DataFrame:
-    """The parameters of each statement as JSON: a ``batch_no`` and its ``rows`` in id order."""
-    batch_no = F.call_function("div", F.col("id"), F.lit(batch_size))
-    rows = F.sort_array(F.collect_list(F.struct("id", item.alias("item"))))["item"]
-    batches = numbered.groupBy(batch_no.alias("batch_no")).agg(rows.alias("rows"))
-    return batches.select(F.to_json(F.struct("batch_no", "rows")))
-
-
-def _send(
-    batches: DataFrame, statement: str, open_session: SessionFactory, writers: int | None
-) -> None:
-    def send_partition(rows) -> None:
-        with open_session() as session:
-            for (parameters,) in rows:
-                session.run(statement, json.loads(parameters))
-
-    (batches.repartition(writers) if writers else batches).foreachPartition(send_partition)
+    delivery.send_rows(MERGE_RELATIONSHIPS, graph.numbered_triplets, relationship)
+    delivery.send(DELETE_EXPIRED, cutoff_ms=cutoff_millis(run_time, retention))

@@ -15,15 +15,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetweave.sinks.graphdb import (
-    DELETE_EXPIRED,
-    MERGE_NODES,
-    MERGE_RELATIONSHIPS,
-    SessionFactory,
-)
+from fleetweave.sinks.delivery import SessionFactory
+from fleetweave.sinks.graphdb import DELETE_EXPIRED, MERGE_NODES, MERGE_RELATIONSHIPS
 from fleetweave.storage.files import Folder
 
-# This is the only class that runs on executors. Sent by value, it needs no installation there.
+# Sent by value, this module needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY_SCHEMA = """
@@ -68,7 +64,7 @@ class JournalSession:
 
 def journal_sessions(spark: SparkSession, folder: str) -> SessionFactory:
     """Sessions that record to ``folder``, which must be on a file system that PyArrow supports."""
-    return partial(JournalSession, Folder(spark, folder).uri.replace("s3a://", "s3://", 1))
+    return partial(JournalSession, Folder(spark, folder).uri)
 
 
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:

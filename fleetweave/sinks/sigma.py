@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fleetweave.functions.hashing import uniform_hash
 from fleetweave.functions.vertices import SERVER_CATEGORY
 from fleetweave.operators.graph import Graph
-from fleetweave.operators.numbering import number_rows
 from fleetweave.sinks import documents
 
 # How the viewer draws the map.
@@ -50,12 +49,9 @@ def sigma_edges(graph: Graph, max_label: int = MAX_LABEL) -> DataFrame:
     """Styled edges, numbered from 1. A label too long for the picture ends in an ellipsis."""
     label = F.col("label")
     shortened = F.concat(F.substring(label, 1, max_label), F.lit("..."))
-    edges = graph.edges.withColumn(
-        "label", F.when(F.length(label) > max_label, shortened).otherwise(label)
-    )
-    return number_rows(edges, ["src", "dst"], "index").select(
-        (F.col("index") + 1).cast("string").alias("id"),
-        "label",
+    return graph.numbered_triplets.select(
+        (F.col("id") + 1).cast("string").alias("id"),
+        F.when(F.length(label) > max_label, shortened).otherwise(label).alias("label"),
         F.col("src").cast("string").alias("source"),
         F.col("dst").cast("string").alias("target"),
         F.lit(EDGE_COLOR).alias("color"),

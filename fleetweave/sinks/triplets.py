@@ -8,6 +8,8 @@ from fleetweave.sinks import documents
 
 LINE_FORMAT = "((%d,%s),(%d,%s),%s)"
 
+_LINE = r"(?s)^\(\(([0-9]+),(.*?_s)\),\(([0-9]+),(.*?_d)\),(.*)\)\z"
+
 
 def triplet_line() -> Column:
     """The line of a triplet row. Nothing is escaped."""
@@ -26,3 +28,10 @@ def write_triplets(graph: Graph, path: str, single_file: bool = False) -> str:
 def read_triplets(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` that :func:`write_triplets` wrote."""
     return documents.read_lines(spark, path).withColumnRenamed("value", "line")
+
+
+def parse_triplets(lines: DataFrame) -> DataFrame:
+    """The triplet row of each ``line``. A name is taken to end at the first suffix and bracket."""
+    fields = [F.regexp_extract("line", _LINE, group) for group in range(1, len(TRIPLET_COLUMNS) + 1)]
+    ids = {end: F.col(end).cast("bigint") for end in ("src", "dst")}
+    return lines.select(fields).toDF(*TRIPLET_COLUMNS).withColumns(ids)

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetweave.functions.text import without_suffix
+from fleetweave.functions.times import run_time_of
 from fleetweave.sources.tables import SCHEMAS
-from fleetweave.storage.versions import RUN_COLUMN
+from fleetweave.storage.versions import RUN_COLUMN, folder_value
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -32,10 +34,20 @@ def stream_socket_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files of ``socket_lines`` rows arrive, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS["socket_lines"])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(path))
+    return _stream_reader(spark, files_per_batch).schema(SCHEMAS["socket_lines"]).parquet(str(path))
+
+
+def stream_run_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the text files that arrive in ``run=<key>`` folders, as ``run_time`` and ``line``."""
+    reader = _stream_reader(spark, files_per_batch)
+    text = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return _as_lines(text.withColumn("run_time", run_time_of(folder_value(RUN_COLUMN))))
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch is None:
+        return spark.readStream
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ _SHARED_RELATIONS = (
     "traffic",
     "log_edges",
     "run_edges",
+    "run_triplets",
     "log_vertices",
     "log_triplets",
     "log_nodes",

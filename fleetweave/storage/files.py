@@ -1,5 +1,7 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +17,9 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The location with its scheme, for code that does not have the Hadoop settings."""
-        return self._fs.makeQualified(self._location).toUri().toASCIIString()
+        """The location with its scheme, as PyArrow names it."""
+        uri = self._fs.makeQualified(self._location).toUri().toASCIIString()
+        return arrow_uri(uri)
 
     def names(self) -> list[str]:
         """The sorted names of everything directly inside."""
@@ -24,9 +27,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        """Whether something of that name is inside."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
-        if not self._fs.exists(self._child(name)):
+        if not self.has(name):
             return None
         stream = self._fs.open(self._child(name))
         try:
@@ -51,3 +58,8 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """PyArrow has its own name for Hadoop's ``s3a`` scheme."""
+    return re.sub("^s3a:", "s3:", hadoop_uri)

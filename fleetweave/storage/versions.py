@@ -1,18 +1,21 @@
 """Outputs that are replaced in one step.
 
 Overwriting a folder leaves readers with nothing, or half of something, until the write ends, and
-with nothing at all if it fails. So every write goes to a new ``version=N`` folder and ends with a
-manifest. The newest folder with a manifest is the output. Nothing here removes a folder: only the
-owner knows when the last reader of a superseded one has finished.
+with nothing at all if it fails. So every write goes to a new ``version-N`` folder and ends with a
+manifest. The newest folder with a manifest is the output. Spark does not take these folders for
+partitions, so a plain read of their parent never mixes them. Nothing here removes a folder: only
+the owner knows when the last reader of a superseded one has finished.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetweave.storage.files import Folder
 
@@ -21,7 +24,8 @@ RUN_COLUMN = "run"
 PARTS = "parts"
 
 _MANIFEST = "_manifest.json"
-_VERSION_PREFIX = "version="
+# Outputs of release 0.1 have an equals sign in place of the hyphen.
+_VERSION_NAME = re.compile(r"version[-=]([0-9]+)")
 _RUN_PREFIX = f"{RUN_COLUMN}="
 
 
@@ -40,10 +44,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._published: Version | None = None
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for name in reversed(self._version_names()):
+        for name in reversed(self._recent_names()):
             manifest = self._root.read_text(f"{name}/{_MANIFEST}")
             if manifest is not None:
                 return Version(name, f"{self.path}/{name}", json.loads(manifest))
@@ -75,36 +80,50 @@ class VersionedFolder:
         if version is None:
             return []
         used = {part.split("/")[0] for part in version.manifest.get(PARTS, {}).values() if part}
-        earlier = [name for name in self._version_names() if name < version.name]
+        earlier = [name for name in self._version_names() if _number(name) < _number(version.name)]
         return [f"{self.path}/{name}" for name in earlier if name not in used]
 
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill. It replaces the current one if the block succeeds."""
-        taken = self._version_names()
-        number = int(taken[-1].removeprefix(_VERSION_PREFIX)) + 1 if taken else 1
-        name = f"{_VERSION_PREFIX}{number:08d}"
+        taken = self._recent_names()
+        name = _name(_number(taken[-1]) + 1 if taken else 1)
         version = Version(name, f"{self.path}/{name}", {})
         yield version
         self._root.create_text(f"{name}/{_MANIFEST}", json.dumps(version.manifest))
+        self._published = version
+
+    def _recent_names(self) -> list[str]:
+        """The last versions. A long-running writer remembers its own instead of listing them all."""
+        own = self._published
+        if own and self._root.has(own.name) and not self._root.has(_name(_number(own.name) + 1)):
+            return [own.name]
+        return self._version_names()
 
     def _version_names(self) -> list[str]:
-        return [name for name in self._root.names() if name.startswith(_VERSION_PREFIX)]
+        return sorted(filter(_VERSION_NAME.fullmatch, self._root.names()), key=_number)
 
 
 class RunTable:
     """A table with one folder per run, in which a write replaces only the runs it names.
 
     The manifest maps each run to its current folder, which may lie in an earlier version, or to
-    null if the run was written and had no rows.
+    null if the run was written and had no rows. ``split_by`` names text columns whose values each
+    get a folder within a run's.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        split_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
-        self._schema = f"{schema}, {RUN_COLUMN} string"
+        self._schema = schema
+        self._levels = [RUN_COLUMN, *split_by]
         self._format = file_format
 
     def folders(self) -> dict[str, str | None]:
@@ -114,7 +133,7 @@ class RunTable:
     def replace(self, rows: DataFrame, runs: Iterable[str]) -> None:
         """Make ``rows``, which carry their run's key, the whole content of ``runs``."""
         with self._versions.publish() as version:
-            rows.write.format(self._format).partitionBy(RUN_COLUMN).save(version.path)
+            rows.write.format(self._format).partitionBy(self._levels).save(version.path)
             written = {
                 run: f"{version.name}/{_RUN_PREFIX}{run}"
                 for run in run_folders(self._spark, version.path)
@@ -126,9 +145,15 @@ class RunTable:
         root = self._versions.path
         paths = [f"{root}/{folder}" for folder in self.folders().values() if folder]
         if not paths:
-            return self._spark.createDataFrame([], self._schema)
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        return reader.option("basePath", root).load(paths).drop("version")
+            levels = ", ".join(f"{name} string" for name in self._levels)
+            return self._spark.createDataFrame([], f"{self._schema}, {levels}")
+        rows = self._spark.read.load(paths, self._format, self._schema, recursiveFileLookup=True)
+        return rows.withColumns({name: folder_value(name) for name in self._levels})
+
+
+def folder_value(name: str) -> Column:
+    """The value of the innermost ``name=value`` folder around the file that a row was read from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
 
 
 def run_folders(spark: SparkSession, path: str) -> dict[str, str]:
@@ -138,3 +163,11 @@ def run_folders(spark: SparkSession, path: str) -> dict[str, str]:
         for name in Folder(spark, path).names()
         if name.startswith(_RUN_PREFIX)
     }
+
+
+def _name(number: int) -> str:
+    return f"version-{number:08d}"
+
+
+def _number(name: str) -> int:
+    return int(_VERSION_NAME.fullmatch(name)[1])

@@ -2,14 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetweave.functions.labels import format_services
 from fleetweave.operators.connections import PortOrder, log_connections
 from fleetweave.operators.dependencies import PAIR, with_vertex_names
-from fleetweave.operators.history import RETENTION, StoredGraph, upsert_relationships
+from fleetweave.operators.history import (
+    NODE_COLUMNS,
+    RETENTION,
+    StoredGraph,
+    detach_relationships,
+    node_values,
+    upsert_relationships,
+)
 from fleetweave.storage.scratch import save
 from fleetweave.streaming.job import StreamJob, UpsertJob
 from fleetweave.streaming.tables import UpsertTable
@@ -44,13 +51,15 @@ class DependencyEdges(UpsertJob):
         )
 
 
-class NewDependencies(UpsertJob):
-    """Keeps one alert, with its earliest line, for each pair that is not among the ``known``."""
+class NewDependencies(StreamJob):
+    """Keeps one alert, with its earliest line, for each pair that is not among the ``known``.
+
+    The alerts are the job's only state, so a known pair costs nothing to remember.
+    """
 
     schema = (
         "ip_s string, ip_d string, first_run timestamp, line_id bigint, port string, process string"
     )
-    key = PAIR
 
     def __init__(
         self,
@@ -62,15 +71,19 @@ class NewDependencies(UpsertJob):
         super().__init__(spark, path)
         self._known = known
         self._port_order = port_order
+        self.table = UpsertTable(spark, f"{self.path}/table", self.schema, _earliest_lines)
 
-    def updates(self, lines: DataFrame) -> DataFrame:
-        line = F.struct(F.col("run_time").alias("first_run"), "line_id", "port", "process")
-        pairs = log_connections(lines, self._port_order).groupBy(*PAIR)
-        return pairs.agg(F.min(line).alias("earliest")).select(*PAIR, "earliest.*")
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return lines.writeStream.foreachBatch(self._write_batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-    def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        unknown = with_vertex_names(updates).join(self._known, _ENDS, "left_anti")
-        super().write_batch(unknown.drop(*_ENDS), batch_id)
+    def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
+        connections = log_connections(lines, self._port_order)
+        pairs = _earliest_lines(connections.withColumnRenamed("run_time", "first_run"))
+        unknown = with_vertex_names(pairs).join(self._known, _ENDS, "left_anti")
+        self.table.upsert(unknown.drop(*_ENDS), batch_id)
 
 
 class GraphStoreFeed(StreamJob):
@@ -107,21 +120,32 @@ class GraphStoreFeed(StreamJob):
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self._write_batch)
 
+    def graph(self) -> StoredGraph:
+        """The stored graph with the stream's changes and retention applied, for any analysis."""
+        nodes, relationships, cutoff = self._merged()
+        is_live = F.coalesce(F.col("timestamp_ms") > cutoff, F.lit(True))
+        expired = nodes.where(~is_live)
+        return StoredGraph(nodes.where(is_live), detach_relationships(relationships, expired))
+
     def result(self) -> DataFrame:
-        edges = self.relationships.read().withColumn("label", format_services(F.col("services")))
-        seen = self.nodes.read().select("node_name", F.unix_millis("last_run").alias("seen_ms"))
-        stamps = self._stored.nodes.join(seen, "node_name", "full").select(
-            "node_name", F.coalesce("seen_ms", "timestamp_ms")
-        )
-        cutoff = seen.agg(F.max("seen_ms")).scalar() - self._retention // timedelta(milliseconds=1)
+        nodes, relationships, cutoff = self._merged()
+        stamps = nodes.select("node_name", "timestamp_ms")
         return (
-            upsert_relationships(self._stored.relationships, edges)
-            .join(stamps.toDF("src_name", "src_ms"), "src_name", "left")
+            relationships.join(stamps.toDF("src_name", "src_ms"), "src_name", "left")
             .join(stamps.toDF("dst_name", "dst_ms"), "dst_name", "left")
             .where(F.coalesce(F.least("src_ms", "dst_ms") > cutoff, F.lit(True)))
             .select(*_ENDS, "rel_type", "src_ms", "dst_ms")
         )
 
+    def _merged(self) -> tuple[DataFrame, DataFrame, Column]:
+        """All nodes and relationships, and the latest stamp that has expired."""
+        edges = self.relationships.read().withColumn("label", format_services(F.col("services")))
+        seen = self.nodes.read().select(node_values(F.col("node_name"), F.col("last_run")))
+        unseen = self._stored.nodes.join(seen, "node_name", "left_anti").select(*NODE_COLUMNS)
+        latest = seen.agg(F.max("timestamp_ms")).scalar()
+        cutoff = latest - self._retention // timedelta(milliseconds=1)
+        return seen.union(unseen), upsert_relationships(self._stored.relationships, edges), cutoff
+
     def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
         services = (
             log_connections(lines, self._port_order)
@@ -137,6 +161,11 @@ class GraphStoreFeed(StreamJob):
             edges.folder.discard()
 
 
+def _earliest_lines(lines: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("first_run", "line_id", "port", "process")).alias("earliest")
+    return lines.groupBy(*PAIR).agg(earliest).select(*PAIR, "earliest.*")
+
+
 def _latest_sightings(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("node_name").agg(F.max("last_run").alias("last_run"))
 

@@ -1,5 +1,6 @@
 """Reading exported documents as another program would: whole, with a standard parser."""
 
+import json
 import re
 from pathlib import Path
 from xml.etree import ElementTree
@@ -30,3 +31,10 @@ def gexf_elements(folder) -> tuple[list[dict], list[dict]]:
 
 def legal_xml(text: str) -> str:
     return re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "\N{REPLACEMENT CHARACTER}", text)
+
+
+def journal_entries(folder) -> list[dict]:
+    """What the recording sessions in ``folder`` received, in order of arrival."""
+    files = Path(folder).glob("[!_]*.json")
+    entries = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    return sorted(entries, key=lambda entry: entry["received_ns"])

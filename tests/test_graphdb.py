@@ -10,6 +10,7 @@ from fleetweave.functions.times import epoch_millis
 from fleetweave.sinks import graphdb
 from fleetweave.sinks.journal import JournalSession, journal_sessions, read_journal, received_items
 from tests.support.compare import assert_rows, rows
+from tests.support.documents import journal_entries
 from tests.support.fleets import DAY, START, log
 
 # A made-up process name that would end a quoted Cypher string.
@@ -65,3 +66,20 @@ def test_retention_is_not_sent_after_a_failed_batch(spark, graph, tmp_path):
         graphdb.write_graph_db(graph, START, partial(FailingSession, tmp_path.as_uri()))
     kinds = received_items(read_journal(spark, str(tmp_path))).select("kind").distinct()
     assert_rows(kinds, [("node",)])
+
+
+def test_a_batch_that_fails_once_is_retried_and_retention_comes_last(spark, graph, tmp_path):
+    refused, marker = graphdb.MERGE_RELATIONSHIPS, tmp_path / "_failed"
+
+    class DeadlockingSession(JournalSession):
+        def run(self, statement, parameters):
+            if statement == refused and parameters["batch_no"] == 1 and not marker.exists():
+                marker.touch()
+                raise TimeoutError("deadlock")
+            super().run(statement, parameters)
+
+    sessions, index = partial(DeadlockingSession, tmp_path.as_uri()), "CREATE INDEX ON :Nodes(name)"
+    graphdb.write_graph_db(graph, START, sessions, writers=1, index_statement=index)
+    first, *_, last = (entry["statement"] for entry in journal_entries(tmp_path))
+    assert marker.exists() and (first, last) == (index, graphdb.DELETE_EXPIRED)
+    assert received_items(read_journal(spark, str(tmp_path))).count() == 250 + 249 + 1

@@ -7,6 +7,7 @@ import pytest
 
 from fleetweave import GraphStore, catalog, map_dependencies
 from fleetweave.cli import main
+from fleetweave.plans.answers import LOG_REPORTS
 from fleetweave.plans.backfill import run_triplets
 from fleetweave.plans.ingest import LogArchive
 from fleetweave.sinks.journal import journal_sessions, read_journal, received_items
@@ -16,7 +17,7 @@ from fleetweave.storage.versions import VersionedFolder
 from fleetweave.streaming.graph import DependencyEdges
 from tests.support import fleets
 from tests.support.compare import assert_rows, rows
-from tests.support.documents import gexf_elements, joined, pieces
+from tests.support.documents import gexf_elements, joined
 from tests.support.fleets import DAY, SMALL_LOG, START, log_rows
 
 FIRST, SECOND, THIRD = "20250307T020000Z", "20250308T020000Z", "20250309T020000Z"
@@ -27,7 +28,7 @@ def run(*words, **options):
     main([*words, *flags])
 
 
-def test_daily_job_exports_a_log_and_then_survives_an_empty_one(spark, tmp_path):
+def test_daily_job_exports_a_log_and_then_survives_an_empty_one(spark, tmp_path, capsys):
     log, output, store = (str(tmp_path / name) for name in ("sockets.log", "exports", "store"))
 
     def exported():
@@ -43,6 +44,7 @@ def test_daily_job_exports_a_log_and_then_survives_an_empty_one(spark, tmp_path)
     run("map", "--single-file", log=log, output=output, store=store, **options)
     sizes, triplets = exported()
     assert sizes == [4, 3, 4, 3]
+    assert f"gexf\t{output}/gexf/version-00000001" in capsys.readouterr().out.splitlines()
     assert triplets[1] == "((0,192.0.2.10_s),(2,192.0.2.30_d),curl(8080)-1)"
     stored = rows(GraphStore(spark, store).read().listing())
     assert len(stored) == 4 + 3
@@ -79,8 +81,9 @@ def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     run("ingest", log=tmp_path / "logs", output=tmp_path / "archive")
     first, later = [(START, True, "one", None), (START, False, None, "")], START + 2 * DAY
     assert_rows(loaded(), [*first, (later, True, "two", None), (later, False, None, "h,a,1")])
-    (piece,) = pieces(tmp_path / "archive" / "records" / archive.records.folders()[FIRST])
-    assert pq.read_schema(piece).names == "hostname ip_1 port_1 ip_2 port_2 process".split()
+    assert archive.records().columns[1:] == "hostname ip_1 port_1 ip_2 port_2 process".split()
+    assert_rows(archive.quarantine(), [(START, ""), (later, "h,a,1")])
+    assert len(list((tmp_path / "archive").rglob("_manifest.json"))) == 1
 
     deliver(FIRST, "not asked for\n")
     deliver(THIRD, "h,a,1,b,2,three\n")
@@ -92,7 +95,7 @@ def test_ingest_takes_a_run_without_files_and_refuses_a_misnamed_one(spark, tmp_
     archive = LogArchive(spark, str(tmp_path / "archive"))
     (tmp_path / f"run={FIRST}").mkdir()
     archive.load(str(tmp_path))
-    assert archive.records.folders() == {FIRST: None}
+    assert archive.runs.folders() == {FIRST: None}
     (tmp_path / "run=yesterday").mkdir()
     with pytest.raises(ValueError, match="yesterday"):
         archive.load(str(tmp_path))
@@ -118,6 +121,31 @@ def test_backfill_completes_missing_runs_and_redoes_only_those_named(spark, tmp_
     assert table.folders()[THIRD] == folders[THIRD]
 
 
+def test_text_logs_reach_the_sql_view_and_the_reports(spark, tmp_path):
+    for key, text in ((FIRST, "h,a,9,b,1,p\r\njunk\n"), (THIRD, "h,b,1,a,9,q\n")):
+        (tmp_path / "logs" / f"run={key}").mkdir(parents=True)
+        (tmp_path / "logs" / f"run={key}" / "sockets.log").write_text(text)
+    output, later = f"{tmp_path}/out", START + 2 * DAY
+    run("ask", log=tmp_path / "logs", output=output, sql="SELECT * FROM netstat")
+    expected = [("h", "a", "b", "1", "p", START), ("h", "a", "b", "1", "q", later)]
+    assert_rows(read_table(spark, f"{output}/statement"), expected)
+    run("ask", "--report", *LOG_REPORTS, output=output)
+    lifetimes = read_table(spark, f"{output}/dependency_lifetimes")
+    assert_rows(lifetimes, [("a", "b", 1, START, later, 2, 2, 0)])
+
+
+@pytest.mark.parametrize("query", ["dependency_map_per_run", "write_graph_db", "replay_graph_store"])
+def test_a_second_run_on_one_output_gives_the_whole_result_once(spark, tmp_path, query):
+    runs = {START: ["h,a,9,b,1,p"], START + DAY: ["junk"]}
+    output, job = f"{tmp_path}/out", catalog.QUERIES[query]
+    job(spark, fleets.write(tmp_path, {"socket_lines": log_rows(runs)}), output).collect()
+    runs[START + 2 * DAY] = ["h,a,9,b,1,q", "h,c,9,b,1,p"]
+    tables = fleets.write(tmp_path, {"socket_lines": log_rows(runs)})
+    expected = rows(job(spark, tables))
+    assert_rows(job(spark, tables, output), expected)
+    assert_rows(job(spark, tables, output), expected)
+
+
 def test_query_command_keeps_the_result_and_the_files(spark, tmp_path):
     fleets.write(tmp_path, {"socket_lines": log_rows({START: ["h,a,9,b,1,p"]})})
     run("query", "write_triplets", tables=tmp_path, output=tmp_path / "out")
@@ -137,14 +165,14 @@ def test_stream_command_catches_up_and_stops(spark, tmp_path):
 
 
 def test_replay_command_starts_from_the_given_graph_and_lists_old_versions(spark, tmp_path, capsys):
-    lines = log_rows({START: ["h,a,9,b,1,p"], START + DAY: ["junk"]})
+    lines = log_rows({START: ["h,a,9,b,1,p"], START + DAY: ["h,a,9,b,1,p"]})
     fleets.write(tmp_path, {"socket_lines": lines, "stored_relationships": [("x_s", "y_d", "old")]})
     store = str(tmp_path / "store")
     run("replay", tables=tmp_path, initial=tmp_path, store=store, runs_per_commit=1)
     expected = [("a_s", "b_d", "p(1)-1"), ("x_s", "y_d", "old")]
     assert_rows(GraphStore(spark, store).read().relationships, expected)
     run("superseded", output=store)
-    assert capsys.readouterr().out == f"{store}/version=00000001\n"
+    assert capsys.readouterr().out == f"{store}/version-00000001\n"
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,10 @@ import pytest
 from fleetweave import scratch_scope
 from fleetweave.functions.times import run_key, run_time_of
 from fleetweave.session import run_together
+from fleetweave.sinks.documents import write_lines
 from fleetweave.sinks.tables import publish_table, read_table
+from fleetweave.storage import scratch
+from fleetweave.storage.files import Folder
 from fleetweave.storage.scratch import CHECKPOINT_SETTING, save, scratch_path
 from fleetweave.storage.versions import VersionedFolder
 from fleetweave.streaming.tables import UpsertTable, latest_per
@@ -45,6 +48,41 @@ def test_publishing_replaces_the_output_and_removes_nothing(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_scratch_tables_outside_any_scope_go_at_exit(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_in_use", set())
+    leftover = Path(save(spark.range(1)).folder.path)
+    scratch._discard_leftovers()
+    assert not leftover.exists() and leftover.parent.exists()
+
+
+def test_a_plain_read_never_mixes_versions(spark, tmp_path):
+    for text in ("old", "new"):
+        current = write_lines(frame(spark, "value string", [(text,)]), str(tmp_path))
+    assert_rows(spark.read.text(str(tmp_path)), [])
+    assert_rows(spark.read.text(current), [("new",)])
+
+
+def test_versions_with_the_earlier_naming_are_continued(spark, tmp_path):
+    (tmp_path / "version=00000007").mkdir()
+    (tmp_path / "version=00000007" / "_manifest.json").write_text('{"runs": []}')
+    assert VersionedFolder(spark, str(tmp_path)).manifest() == {"runs": []}
+    publish_table(spark.range(1), str(tmp_path))
+    assert VersionedFolder(spark, str(tmp_path)).current().name == "version-00000008"
+
+
+def test_a_long_running_writer_does_not_list_its_versions(spark, tmp_path, monkeypatch):
+    def publish(versions):
+        with versions.publish() as version:
+            return version.name
+
+    writer = VersionedFolder(spark, str(tmp_path))
+    publish(writer)
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert publish(writer) == writer.current().name == "version-00000002"
+    assert publish(VersionedFolder(spark, str(tmp_path))) == writer.current().name
+
+
 def test_an_unfinished_version_is_invisible(spark, tmp_path):
     versions = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(InterruptedError), versions.publish() as version:

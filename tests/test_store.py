@@ -63,10 +63,21 @@ def test_a_failed_run_that_the_daily_job_skipped_does_not_block_a_replay(spark,
     store.commit(store.read(), [START + DAY])
     runs = {START: ["junk"], START + DAY: ["h,x,9,y,1,p"], START + 2 * DAY: ["h,a,9,b,2,new"]}
     applied = replay_runs(store, frame(spark, "socket_lines", log_rows(runs)))
-    assert applied == [START, START + 2 * DAY]
+    assert applied == [START + 2 * DAY]
     assert_rows(store.read().nodes.select("node_name"), [("a_s",), ("b_d",), ("unstamped_s",)])
 
 
+def test_an_empty_run_that_is_collected_again_is_applied_or_refused(spark, store):
+    def replay(runs):
+        return replay_runs(store, frame(spark, "socket_lines", log_rows(runs)))
+
+    assert replay({START: ["junk"]}) == []
+    runs = {START: ["h,a,9,b,2,p"], START + DAY: ["junk"], START + 2 * DAY: ["h,a,9,b,2,q"]}
+    assert replay(runs) == store.runs() == [START, START + 2 * DAY]
+    with pytest.raises(ValueError, match="older"):
+        replay({START + DAY: ["h,a,9,b,2,late"]})
+
+
 def test_a_commit_that_fails_halfway_changes_neither_table(store):
     store.commit(store.read(), [START])
     before = store.read()

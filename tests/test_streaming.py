@@ -7,8 +7,11 @@ import pytest
 
 from fleetweave.functions.times import epoch_millis
 from fleetweave.operators.history import StoredGraph
-from fleetweave.sources.logs import stream_socket_lines
+from fleetweave.sources.logs import stream_run_logs, stream_socket_lines
 from fleetweave.streaming import activity, graph
+from fleetweave.streaming.exports import CurrentExports
+from fleetweave.topology.islands import dependency_components
+from fleetweave.topology.links import stored_links
 from tests.support.compare import assert_rows
 from tests.support.fleets import DAY, HOUR, START, TICK, frame, table
 
@@ -95,6 +98,42 @@ def test_store_feed_joins_split_runs_and_lets_late_ones_revive_nodes(spark, deli
         ("c_s", "x_d", "old(1)-1", yesterday, None),
     ]
     assert_rows(deliver(job, later), expected)
+    assert_rows(job.graph().relationships, [row[:3] for row in expected])
+    islands = dependency_components(stored_links(job.graph().relationships))
+    assert_rows(islands, [(ip, "a", 4) for ip in "abcx"])
+
+
+def test_alerts_keep_their_earliest_line_and_known_pairs_hold_no_state(spark, deliver, path):
+    known = frame(spark, "stored_relationships", [("a_s", "b_d", "p(1)-1")])
+    job = graph.NewDependencies(spark, path, known)
+    deliver(job, [line(1, "h,a,9,b,1,p"), line(5, "h,c,9,b,1,later")])
+    forget_last_commit(path)
+    found = deliver(job, [line(4, "h,c,9,b,2,earlier"), line(6, "h,a,9,b,2,p")])
+    assert_rows(found, [("c", "b", START, 4, "2", "earlier")])
+    assert not deliver.last_query.lastProgress.stateOperators
+
+
+def test_exports_follow_the_newest_run_and_ignore_what_changes_nothing(spark, tmp_path, path):
+    job, numbers = CurrentExports(spark, path), count()
+
+    def deliver_text(**days):
+        for day, text in days.items():
+            folder = tmp_path / "logs" / f"run=2025030{day[-1]}T020000Z"
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / f"{next(numbers)}.log").write_text(text)
+        job.catch_up(stream_run_logs(spark, tmp_path / "logs"))
+        return job.current()
+
+    assert deliver_text(day5="collection failed\n") is None and job.result().isEmpty()
+    first = deliver_text(day6="h,x,9,y,1,old\n", day7="h,b,9,db,1,p\r\n")
+    forget_last_commit(path)
+    assert deliver_text(day6="h,x,9,z,1,late\n", day7="h,b,8,db,1,p\n", day8="junk\n") == first
+    second = deliver_text(day7=f"h,a,9,db,1,{'q' * 30}\n")
+    assert first.run == second.run == "20250307T020000Z" and first.folders != second.folders
+    named = [(0, 1, "a_s", "db_d", f"{'q' * 30}(1)-1"), (2, 1, "b_s", "db_d", "p(1)-1")]
+    bare = [(0, 1, "a", "db", f"{'q' * 30}..."), (2, 1, "b", "db", "p(1)-1")]
+    formats = {"sigma": bare, "gexf": named, "triplets": named}
+    assert_rows(job.result(), [(name, START, *e) for name, edges in formats.items() for e in edges])
 
 
 def test_load_counts_the_latest_allowed_line_and_ignores_wrong_clocks(spark, deliver, path):
