@@ -7,12 +7,14 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from fleetweave.storage.files import arrow_uri
+
 _BUFFER_BYTES = 1 << 20
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = FileSystem.from_uri(arrow_uri(uri))
     return filesystem.open_input_file(path)
 
 

@@ -42,19 +42,31 @@ class Packing:
         (of its ids as little-endian 32-bit integers), ``sequence_id`` and ``offset`` there."""
         return self._places.drop("piece_key")
 
+    @property
+    def pieces(self) -> DataFrame:
+        """The :attr:`placements`, each with its ``ids``."""
+        return self._with_id_lists(self._placed_ids())
+
     @property
     def sequences(self) -> DataFrame:
         """Per ``sequence_id``: the ``doc_ids`` and ``offsets`` of its pieces, and its ``ids``."""
-        placed = self._places.join(self._pieces.select("piece_key", "ids"), "piece_key")
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-        joined = placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        grouped = self._placed_ids().groupBy("sequence_id").agg(parts.alias("parts"))
+        joined = grouped.select(
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
             F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
-        schema = "sequence_id bigint, doc_ids array<bigint>, offsets array<bigint>, ids array<int>"
-        return map_slices(joined, partial(_unpack_ids, self._id_type), schema, SLICE_BYTES, "ids")
+        return self._with_id_lists(joined)
+
+    def _placed_ids(self) -> DataFrame:
+        ids = self._pieces.select("piece_key", "ids")
+        return self._places.join(ids, "piece_key").drop("piece_key")
+
+    def _with_id_lists(self, rows: DataFrame) -> DataFrame:
+        schema = f"{rows.drop('ids').schema.toDDL()}, ids array<int>"
+        return map_slices(rows, partial(_unpack_ids, self._id_type), schema, SLICE_BYTES, "ids")
 
 
 def pack_documents(
@@ -184,7 +196,7 @@ def _pack_shard(capacity: int, shards: int, pieces: pa.Table) -> pa.Table:
     return placed.append_column("offset", [offsets])
 
 
-def _unpack_ids(id_type: str, sequences: pa.RecordBatch) -> pa.RecordBatch:
-    ids = Ragged.of_binary(sequences["ids"], id_type)
+def _unpack_ids(id_type: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids = Ragged.of_binary(rows["ids"], id_type)
     lists = Ragged(ids.values.astype(np.int32), ids.bounds).to_lists()
-    return sequences.drop_columns(["ids"]).append_column("ids", lists)
+    return rows.drop_columns(["ids"]).append_column("ids", lists)
