@@ -55,8 +55,8 @@ def mix_grades(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4,096 tokens."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).placements
+    """Give the ids of each piece of each document, and its place in a sequence of 4,096."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).pieces
 
 
 STAGES = [
