@@ -54,9 +54,12 @@ class ConversionSettings:
 
 
 def convert_arc_files(
-    spark: SparkSession, source: str, output: str, settings: ConversionSettings = ConversionSettings()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: ConversionSettings = ConversionSettings(),
 ) -> str:
-    """Publish one ``.warc.gz`` per ARC file in ``source`` as a version of ``output``; give its path.
+    """Publish a ``.warc.gz`` per ARC file in ``source`` as a version of ``output``; give its path.
 
     The file's description becomes a ``warcinfo`` record, an HTTP or DNS capture a ``response`` and
     any other a ``resource``. Record ids follow from file and position, so a retried task writes
@@ -108,7 +111,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    reader = reader.option("recursiveFileLookup", True)
     return reader.load(path).select(F.col("_metadata.file_path").alias("file"))
 
 

@@ -22,7 +22,9 @@ _LAYOUT_TAGS = frozenset(
 )
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
 # Elements without content, and those whose names say nothing about what they enclose.
-_IGNORED_TAGS = frozenset("area base body col embed head html img input link meta source wbr".split())
+_IGNORED_TAGS = frozenset(
+    "area base body col embed head html img input link meta source wbr".split()
+)
 # For a start tag, the open elements that it ends; any block also ends a paragraph.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -135,6 +137,8 @@ class Outline:
 
     def _begin(self, tag: str, attributes: str) -> None:
         element = Element(tag, len(self.blocks), *_meaning(tag, attributes))
+        if tag == "header" and self._open_tags.get("article"):
+            element.furniture = False
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -164,7 +168,8 @@ class Outline:
 def _meaning(tag: str, attributes: str) -> tuple[bool, bool, str | None]:
     """Whether a start tag has a name, whether it marks furniture, and which landmark it is."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names, role = f"{values.get('class', '')} {values.get('id', '')}".split(), values.get("role", "")
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    role = values.get("role", "")
     landmark = next((kind for kind in ("article", "main") if kind in (tag, role)), None)
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())
     phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in [*names, role])

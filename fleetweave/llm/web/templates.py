@@ -26,6 +26,9 @@ _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?
 _WHOLE_PAGE = -1
 _BULK = 2 / 3
 _MENU_LINK_SHARE = 0.8
+# Recurring text still weighs a little, for an article of which a host has many near copies.
+_RECURRING_WEIGHT = 0.02
+_NEVER_MAIN = ("aside", "footer", "header", "nav")
 
 
 @dataclass(frozen=True)
@@ -99,30 +102,31 @@ def main_text(
     lengths = [len(block) for block in page.blocks]
     size, links = _measure(lengths), _measure(page.linked)
     fresh = _outside(page, lambda element: element.digest in recurring)
-    # Recurring text still weighs a little, for pages that consist of nothing else.
-    weights = [(n - linked) * (1 if new else 0.02) for n, linked, new in zip(lengths, page.linked, fresh)]
+    weights = [
+        (length - linked) * (1 if is_fresh else _RECURRING_WEIGHT)
+        for length, linked, is_fresh in zip(lengths, page.linked, fresh)
+    ]
     wraps_article = _wrapper_test(page, weights)
     shown = _outside(page, lambda element: element.furniture and not wraps_article(element))
     weight = _measure([value * is_shown for value, is_shown in zip(weights, shown)])
     main = _main_element(page, weight)
 
     def is_template(element: Element) -> bool:
-        if _holds(element, main):
-            return False
-        if element.tag in PROSE_TAGS and not element.named:
+        if _holds(element, main) or element.tag in PROSE_TAGS and not element.named:
             return element.digest in pervasive
         return element.digest in recurring and weight(element) <= _BULK * weight(main)
 
     def is_menu(element: Element) -> bool:
         may_be_menu = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
-        return may_be_menu and links(element) > _MENU_LINK_SHARE * size(element)
+        mostly_links = links(element) > _MENU_LINK_SHARE * size(element)
+        return may_be_menu and mostly_links and not _holds(element, main)
 
     kept = _outside(page, lambda element: is_template(element) or is_menu(element))
     return " ".join(page.blocks[i] for i in range(main.first, main.end) if shown[i] and kept[i])
 
 
 def _main_element(page: Outline, weight: Callable[[Element], float]) -> Element:
-    """The declared article or main part, or else the innermost container of the bulk of the text."""
+    """The declared article or main part, or else the innermost container of most of the text."""
     candidates = [element for element in page.elements if weight(element) > 0]
     whole = weight(page.elements[0])
     headline = next((element for element in candidates if element.tag == "h1"), None)
@@ -146,7 +150,8 @@ def _wrapper_test(page: Outline, weights: list[float]) -> Callable[[Element], bo
     weight = _measure(weights)
     marks = {element.first for element in page.elements if element.tag in ("h1", "main")}
     marked = _measure([block in marks for block in range(len(weights))])
-    return lambda element: marked(element) > 0 and weight(element) > _BULK * weight(page.elements[0])
+    bulk = _BULK * weight(page.elements[0])
+    return lambda part: part.tag not in _NEVER_MAIN and marked(part) > 0 and weight(part) > bulk
 
 
 def _holds(outer: Element, inner: Element) -> bool:
@@ -172,7 +177,8 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     html = text_or_empty("html")
-    return pages.select(F.col("page_id").cast("bigint"), url, html.alias("html"), host.alias("host"))
+    page_id = F.col("page_id").cast("bigint")
+    return pages.select(page_id, url, html.alias("html"), host.alias("host"))
 
 
 def _subtrees(row: Mapping) -> Iterator[dict]:

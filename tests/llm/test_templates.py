@@ -11,7 +11,7 @@ from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.compare import assert_rows
 
 SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-FRAGMENTS = ["<", ">", "</", "<p", "<div ", "<a ", "<h1>", "<li>", "<!--", "<script>", '="', "&#", "x"]
+FRAGMENTS = '<|>|</|<p|<div |<a |<h1>|<li>|<!--|<script>|="|&#|x'.split("|")
 
 
 def pages(spark, rows):
@@ -30,16 +30,19 @@ def unmarked_page(host, paragraphs):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<title>T</title><style>p{}</style><script>a='</p>'</script><p>one<!-- <p>x --></p>", "one"),
+        ("<title>T</title><style>p{}</style><script>a='</p>'</script><p>a<!-- <p>x --></p>", "a"),
         ("<P> a\n\tb<br>c<p>d<b>e</b> &amp;&#233;&nbsp;&lt;p&gt; 1 < 2", "a b c de &é <p> 1 < 2"),
         ("<p title='a > b' data-x=it's>kept</p><img alt=\">\">too", "kept too"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
-        ("<div>out</div><article><h1>T</h1><p>a</p><div class='inline-ad'>x</div>b</article>", "T a b"),
-        ("<article>a</article><div id=userComments><article>a far longer reply</article></div>", "a"),
-        ("<form><div class='has-sidebar'><h1>T</h1><p>wrapped in a form</form>", "T wrapped in a form"),
+        ("<div>out</div><article><h1>T</h1><p>a</p><div class='inline-ad'>x</div>b", "T a b"),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>a</article>", "T a"),
+        ("<header><h1>A site without an article</h1></header>", ""),
+        (f"<div><div>{'<a>a long menu</a> ' * 20}</div><article>a</article></div>", "a"),
+        ("<article>a</article><div id=userComments><article>a longer reply</article></div>", "a"),
+        ("<form><div class='has-sidebar'><h1>T</h1><p>in a form</form>", "T in a form"),
         ("<p>a <span hidden><span>x</span>y</span> b<p style='display: none'>z", "a b"),
         ("<ul><li><a href=/>Home</a><li><a>Shop</a></ul><ul><li>a <a>b</a> c<li>d</ul>", "a b c d"),
-        ("<table><tr><td>left<td><h1>T</h1><p>the longer middle cell<td>x</table>", "T the longer middle cell"),
+        ("<table><tr><td>left<td><h1>T</h1><p>the longer cell<td>x</table>", "T the longer cell"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav>", ""),
     ],
@@ -54,7 +57,9 @@ def test_broken_markup_gives_trimmed_text(html):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "</b>", "<a b='", "<svg ", "<!--", "<", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "</b>", "<a b='", "<svg ", "<!--", "<", "&#" + "9" * 5000], ids=range(7)
+)
 def test_very_long_and_deep_pages_take_linear_time(unit):
     main_text(Outline(unit * (300_000 // len(unit))))
 
