@@ -248,7 +248,8 @@ def _link_tile(settings: MinHashSettings, tile: pa.Table) -> pa.Table:
         others = sets.take(partners)
         common = shingles.intersection_sizes(sets[text], others)
         unions = len(sets[text]) + others.lengths - common
-        joined = np.append(labels[partners[100 * common >= settings.percent * unions]], labels[text])
+        linked = partners[100 * common >= settings.percent * unions]
+        joined = labels[np.append(linked, text)]
         labels[np.isin(labels, joined)] = joined.min()
     return pa.table({"src": before[labels != before], "dst": labels[labels != before]})
 

@@ -125,7 +125,8 @@ def viterbi(scores: Ragged, switch_penalty: float) -> np.ndarray:
         earlier = totals[:, before : before + count]
         earlier -= earlier.max(axis=0)
         totals[:, now : now + count] += np.maximum(earlier, -switch_penalty)
-    labels, may_stay, places = totals.argmax(axis=0), totals >= -switch_penalty, np.arange(len(words))
+    labels, places = totals.argmax(axis=0), np.arange(len(words))
+    may_stay = totals >= -switch_penalty
     for before, now, count in reversed(steps):
         later, earlier = labels[now : now + count], slice(before, before + count)
         np.copyto(labels[earlier], later, where=may_stay[later, places[earlier]])
@@ -154,7 +155,8 @@ def _count_features(batches: Batches) -> Batches:
         numbers = docs["language"].to_numpy()
         for language in set(numbers.tolist()):
             words = Words.of(docs["text"].filter(numbers == language))
-            features = np.concatenate([*_ngrams(words.letters), _BUCKETS + words.scripts.astype(int)])
+            scripts = _BUCKETS + words.scripts.astype(int)
+            features = np.concatenate([*_ngrams(words.letters), scripts])
             found = np.bincount(features, minlength=_BUCKETS + SCRIPT_COUNT)
             counts[language] = counts.get(language, 0) + found
     for language, found in counts.items():

@@ -127,7 +127,8 @@ def _descend(
             break
         step = [length * gap / scale for gap, scale in zip(gaps, scales)]
         moved, *reached = _try_step(members, steps, step, settings)
-        if squared_gap(reached, targets) < (1 - settings.tolerance) * squared_gap(expected, targets):
+        good_enough = (1 - settings.tolerance) * squared_gap(expected, targets)
+        if squared_gap(reached, targets) < good_enough:
             length = max(1.0, moved / squared_gap(reached, expected))
             steps, expected = [*steps, step], reached
         elif length > 1:

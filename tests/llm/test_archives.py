@@ -19,7 +19,7 @@ from tests.llm.support import records
 
 LONG, SHORT = b"x" * 100, b"y" * 99
 # A payload made up to look like the borders and headers of records.
-MISLEADING = b"\r\n\r\nWARC/1.1\r\n\nhttp://a.example/ 192.0.2.1 19970101000000 text/html 3\n\xff\x00"
+MISLEADING = b"\r\n\r\nWARC/1.1\r\n\nhttp://a.example/ 192.0.2.1 19970101000000 text/html 3\n\xff"
 
 
 def arc_record(version, url, block, date="19961104142103", content_type="text/html"):

@@ -67,12 +67,13 @@ def test_held_out_texts_of_a_few_words_are_recognised(spark, profiles):
 def test_mixed_text_gets_spans_but_a_stray_word_does_not(spark, profiles):
     parts = [(prose(-1, 60, "de"), "de"), (prose(-2, 20), "en"), (prose(-3, 20, "uk"), "uk")]
     text = "\n".join(part for part, _ in parts)
-    stray, foreign_script = (f"{prose(-4, 20)} {word} {prose(-5, 20)}" for word in ("ungkeit", "και"))
+    stray, foreign_script = (f"{prose(-4, 20)} {w} {prose(-5, 20)}" for w in ("ungkeit", "και"))
     mixed, *others = labelled(spark, profiles, [text, stray, foreign_script])
     spans = [(text[span["start"] : span["end"]], span["lang"]) for span in mixed["spans"]]
     assert spans == [(part.rstrip("."), lang) for part, lang in parts]
     assert (mixed["lang_pred"], mixed["score"]) == ("de", pytest.approx(0.6))
-    assert [[span["lang"] for span in row["spans"]] for row in others] == [["en"], ["en", "el", "en"]]
+    languages = [[span["lang"] for span in row["spans"]] for row in others]
+    assert languages == [["en"], ["en", "el", "en"]]
 
 
 def test_texts_without_letters_or_in_an_unknown_script(spark, profiles):

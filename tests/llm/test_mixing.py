@@ -37,7 +37,7 @@ def classifier(spark):
 @pytest.fixture(scope="module")
 def vague_docs(spark):
     draw = random.Random(0)
-    texts = [" ".join(draw.choices("aaabbc", k=2) + ["x"] * draw.randint(0, 50)) for _ in range(300)]
+    texts = [" ".join(draw.choices("aaabbc", k=2)) + " x" * draw.randint(0, 50) for _ in range(300)]
     return documents(spark, enumerate(texts))
 
 
