@@ -81,7 +81,8 @@ def _shortfall(estimates: Saved, rate: float, max_error: float, sum_error: float
 
 def _beside_its_reverse(edges: DataFrame) -> DataFrame:
     """Two copies of the graph, told apart by a first character, so that one search serves both."""
-    return edges.selectExpr("stack(2, '>' || src, '>' || dst, '<' || dst, '<' || src) AS (src, dst)")
+    both = "stack(2, '>' || src, '>' || dst, '<' || dst, '<' || src)"
+    return edges.selectExpr(f"{both} AS (src, dst)")
 
 
 def _weighed_origins(network: Network) -> Saved:

@@ -19,7 +19,10 @@ _STARTS = 3
 
 
 def behaviour_clusters(
-    traffic: DataFrame, clusters: int = CLUSTERS, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+    traffic: DataFrame,
+    clusters: int = CLUSTERS,
+    seed: int = 0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each address with its :data:`MEASURES` and the k-means cluster of their logarithms.
 

@@ -47,7 +47,8 @@ def classify_roles(
         held_out_hosts=F.count_if(held_out & role.isNotNull()),
         accuracy=F.avg(is_right.cast("double")),
     )
-    return Learned(scored.frame.drop("host_role"), {**scored.metrics, "ended_at_cap": at_cap}, model)
+    scores = {**scored.metrics, "ended_at_cap": at_cap}
+    return Learned(scored.frame.drop("host_role"), scores, model)
 
 
 def host_traits(records: DataFrame, share_steps: Sequence[float] = SHARE_STEPS) -> DataFrame:

@@ -29,7 +29,7 @@ def classify_sides(traffic: DataFrame, listening: DataFrame) -> Learned:
     held_out, label = F.col("held_out"), F.col("label")
     rule = (F.col("port_order") < 0).cast("double")
     model = _fit(sockets.where(~held_out & label.isNotNull()))
-    predicted = sockets.withColumn("prediction", rule) if model is None else model.transform(sockets)
+    predicted = model.transform(sockets) if model else sockets.withColumn("prediction", rule)
 
     def lines_with(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
@@ -43,7 +43,8 @@ def classify_sides(traffic: DataFrame, listening: DataFrame) -> Learned:
     # As a struct, the key also matches where the host is null.
     socket = F.struct(*_SOCKET).alias("socket")
     serves = F.col("prediction").cast("boolean").alias("side_1_serves")
-    answers = lines.select(socket, "line_id").join(scored.frame.select(socket, held_out, serves), "socket")
+    verdicts = scored.frame.select(socket, held_out, serves)
+    answers = lines.select(socket, "line_id").join(verdicts, "socket")
     return Learned(answers.drop("socket"), scored.metrics, model)
 
 
@@ -86,7 +87,8 @@ def _labelled(sockets: DataFrame, listening: DataFrame) -> DataFrame:
     is_known = F.col("is_known")
     counts = sockets.withColumn("count", F.lit(1))
     known = spread_join(sockets, hosts, ["host_id"], "left", counts)
-    judged = spread_join(known, materialize(ports.distinct()), ["host_id", "own_port"], "left", counts)
+    listened = materialize(ports.distinct())
+    judged = spread_join(known, listened, ["host_id", "own_port"], "left", counts)
     return judged.fillna(False, ["is_known", "listens"]).select(
         *sockets.columns,
         F.when(is_known, F.col("listens").cast("double")).alias("label"),

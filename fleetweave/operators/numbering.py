@@ -40,7 +40,7 @@ def number_rows(
 
 
 def running_total(frame: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of the integer ``amount`` over all rows earlier in ``order``.
+    """Add the column ``name``: the sum of the integer ``amount`` over earlier rows in ``order``.
 
     ``order`` must tell all rows apart. As in :func:`number_rows`, a task sums only its own range.
     """

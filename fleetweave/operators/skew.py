@@ -43,7 +43,8 @@ class HotKeys:
         totals = hashed.rollup("key").agg(F.sum("count").alias("count"))
         largest = dict(totals.orderBy(F.desc("count")).limit(slots + 1).collect())
         size = max(largest.pop(None, 0) / slots, _SMALLEST_PART)
-        return cls(keys, {key: math.ceil(rows / size) for key, rows in largest.items() if rows > size})
+        parts = {key: math.ceil(rows / size) for key, rows in largest.items() if rows > size}
+        return cls(keys, parts)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()

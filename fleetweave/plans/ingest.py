@@ -53,4 +53,5 @@ class LogArchive:
     def lines(self) -> DataFrame:
         """Every loaded line: its ``run_time``, ``is_valid``, and its record or rejected text."""
         is_valid = (F.col("table") == "records").alias("is_valid")
-        return self.runs.read().select(run_time_of(RUN_COLUMN).alias("run_time"), is_valid, *_COLUMNS)
+        run_time = run_time_of(RUN_COLUMN).alias("run_time")
+        return self.runs.read().select(run_time, is_valid, *_COLUMNS)

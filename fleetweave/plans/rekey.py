@@ -87,7 +87,8 @@ def rekey_database(
     stamped, name = nodes.withColumn("latest", latest).where(kept), F.col("node_name")
     delivery.send(index_statement)
     send(NAME_NODES, stamped, src, *node_values(name, F.col("latest")))
-    send(MERGE_RELATIONSHIPS, relationships.where(kept), name.alias("src_name"), "dst_name", "rel_type")
+    named = relationships.withColumnRenamed("node_name", "src_name")
+    send(MERGE_RELATIONSHIPS, named.where(kept), *_NAMES, "rel_type")
     send(DELETE_RELATIONSHIPS, relationships.where(~kept), src, dst)
     send(DELETE_NODES, nodes.where(~kept), src)
     return plan

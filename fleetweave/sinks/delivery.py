@@ -55,7 +55,7 @@ class Delivery:
         self._send_with_retries(statement, [parameters])
 
     def send_rows(self, statement: str, numbered: DataFrame, item: Column) -> None:
-        """Send ``item`` of each row, in batches by the dense ``id``, as ``rows`` and ``batch_no``."""
+        """Send each row's ``item`` in batches by the dense ``id``, as ``rows`` and ``batch_no``."""
         batch_no = F.call_function("div", F.col("id"), F.lit(self.batch_size))
         rows = F.sort_array(F.collect_list(F.struct("id", item.alias("item"))))["item"]
         dealt = numbered.withColumn("batch_no", batch_no).repartition(self.writers, "batch_no")

@@ -40,7 +40,7 @@ def write_graph_db(
     """Request the index, merge all nodes, then all relationships, and finally run retention.
 
     :class:`Delivery` tells how batches are sent and retried. An older server needs an
-    ``index_statement`` in its own syntax. An empty graph, as from a failed collection, sends nothing.
+    ``index_statement`` in its own syntax. An empty graph, as from a failed run, sends nothing.
     """
     if graph.vertices.isEmpty():
         return

@@ -32,6 +32,6 @@ def read_triplets(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_triplets(lines: DataFrame) -> DataFrame:
     """The triplet row of each ``line``. A name is taken to end at the first suffix and bracket."""
-    fields = [F.regexp_extract("line", _LINE, group) for group in range(1, len(TRIPLET_COLUMNS) + 1)]
+    fields = [F.regexp_extract("line", _LINE, 1 + group) for group in range(len(TRIPLET_COLUMNS))]
     ids = {end: F.col(end).cast("bigint") for end in ("src", "dst")}
     return lines.select(fields).toDF(*TRIPLET_COLUMNS).withColumns(ids)

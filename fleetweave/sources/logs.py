@@ -37,7 +37,9 @@ def stream_socket_lines(
     return _stream_reader(spark, files_per_batch).schema(SCHEMAS["socket_lines"]).parquet(str(path))
 
 
-def stream_run_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_run_logs(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the text files that arrive in ``run=<key>`` folders, as ``run_time`` and ``line``."""
     reader = _stream_reader(spark, files_per_batch)
     text = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)

@@ -94,7 +94,7 @@ class VersionedFolder:
         self._published = version
 
     def _recent_names(self) -> list[str]:
-        """The last versions. A long-running writer remembers its own instead of listing them all."""
+        """The last versions. A long-running writer remembers its own instead of listing all."""
         own = self._published
         if own and self._root.has(own.name) and not self._root.has(_name(_number(own.name) + 1)):
             return [own.name]

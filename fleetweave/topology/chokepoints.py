@@ -55,13 +55,16 @@ def choke_points(links: DataFrame) -> DataFrame:
 def _breadth_first_tree(network: Network) -> DataFrame:
     """Each vertex's ``depth`` and ``parent``. The busiest is the ``root``, for a flat tree."""
     claim = F.expr(
-        "struct(-leaving AS rank, hash(vertex) AS luck, vertex AS root, 0 AS depth, vertex AS parent)"
+        "struct(-leaving rank, hash(vertex) luck, vertex AS root, 0 AS depth, vertex AS parent)"
     )
 
     def one_deeper(offer: Column) -> Column:
         return offer.withField("depth", offer["depth"] + 1).withField("parent", F.col("previous"))
 
-    claiming = Spreading(network, ["claim"], F.min, one_deeper, lambda own: own.dropFields("parent"))
+    def without_parent(own: Column) -> Column:
+        return own.dropFields("parent")
+
+    claiming = Spreading(network, ["claim"], F.min, on_move=one_deeper, measure=without_parent)
     settled = claiming.settle(network.degrees.select("vertex", claim.alias("claim")))
     return settled.select("vertex", "claim.root", "claim.depth", "claim.parent")
 
@@ -90,7 +93,7 @@ def _ties(edges: DataFrame, tree: DataFrame, jumps: list[DataFrame]) -> DataFram
         .selectExpr(
             "array(src, dst) AS ends",
             "depth - 1 AS fork",
-            *[f"if({end}_place.depth > depth, {end}_place.parent, {end}) AS {end}" for end in _ENDS],
+            *[f"if({end}_place.depth > depth, {end}_place.parent, {end}) {end}" for end in _ENDS],
         )
         .where("src <> dst")
     )

@@ -57,7 +57,8 @@ def community_labels(edges: DataFrame) -> DataFrame:
         network = Network.of(offers.where(gain > 0).withColumn("weight", gain))
         for propose in (_vote, _mutual_favourites) if network.edge_count else ():
             proposal = propose(network)
-            merges = save(relabel(_own_labels(groups.frame), proposal.frame.select("vertex", "label")))
+            proposed = proposal.frame.select("vertex", "label")
+            merges = save(relabel(_own_labels(groups.frame), proposed))
             contracted = contract(ties.frame, merges.frame).groupBy("src", "dst")
             new_ties = save(contracted.agg(F.sum("weight").alias("weight")))
             merged = _weigh_groups(new_ties.frame, total)

@@ -48,7 +48,7 @@ def server_criticality(
 
 
 def _stage(flows: DataFrame, tolerance: float) -> Saved:
-    """What each ``vertex`` has ``received`` in a stage, and the ``amount`` it has yet to pass on."""
+    """What each ``vertex`` has ``received`` in a stage, and the ``amount`` it must pass on."""
     size = F.coalesce(F.abs("amount"), F.lit(0.0))
     flagged = flows.select("vertex", "received", "amount", (size > tolerance).alias("active"))
     return save(flagged, active=F.count_if("active"), pending=F.sum(size))

@@ -136,7 +136,7 @@ def borderline() -> dict[str, list[tuple]]:
     for number in range(380):
         ports = (41, 42) if number < 4 else (43, 44) if number < 7 else (45,)
         use(2, f"desk{number}", "office", *ports)
-    # web loses its last server in the second wave; safe has one elsewhere, and the ring feeds itself.
+    # web loses its last server in wave 2; safe has one elsewhere, and the ring feeds itself.
     use(3, "app", "10.1.0.1", 51, 50)
     for client, others in (("web", "app"), ("safe", "10.2.0.1"), ("r1", "r2"), ("r2", "r1")):
         use(3, client, "10.1.0.1", 52)

@@ -33,7 +33,8 @@ def test_the_borderline_fleet_has_a_case_on_each_side_of_every_threshold():
     assert expired == {"due0_s"}
     outcomes = {row[-1] for row in definitions.upsert_relationships(fleet)}
     assert outcomes == {"inserted", "changed", "same", "kept"}
-    assert sorted(row[1:] for row in definitions.site_outage_cascade(fleet) if row[0] == "east") == [
+    failed = [row[1:] for row in definitions.site_outage_cascade(fleet) if row[0] == "east"]
+    assert sorted(failed) == [
         ("10.1.0.1", 0, None),
         ("app", 1, 50),
         ("web", 2, 52),

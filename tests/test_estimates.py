@@ -106,7 +106,9 @@ def linked_clusters(chance):
     return pairs | {(member(cluster), member(cluster // 12)) for cluster in range(1, 500)}
 
 
-@pytest.mark.parametrize("shape", [applications_with_desks, two_way_hub, sparse_mesh, linked_clusters])
+@pytest.mark.parametrize(
+    "shape", [applications_with_desks, two_way_hub, sparse_mesh, linked_clusters]
+)
 def test_sampled_betweenness_keeps_its_bounds(spark, shape):
     pairs = sorted(pair for pair in shape(random.Random(2)) if pair[0] != pair[1])
     truths = Counter(brute_force.accumulated_betweenness(pairs))

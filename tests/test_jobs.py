@@ -134,7 +134,9 @@ def test_text_logs_reach_the_sql_view_and_the_reports(spark, tmp_path):
     assert_rows(lifetimes, [("a", "b", 1, START, later, 2, 2, 0)])
 
 
-@pytest.mark.parametrize("query", ["dependency_map_per_run", "write_graph_db", "replay_graph_store"])
+@pytest.mark.parametrize(
+    "query", ["dependency_map_per_run", "write_graph_db", "replay_graph_store"]
+)
 def test_a_second_run_on_one_output_gives_the_whole_result_once(spark, tmp_path, query):
     runs = {START: ["h,a,9,b,1,p"], START + DAY: ["junk"]}
     output, job = f"{tmp_path}/out", catalog.QUERIES[query]

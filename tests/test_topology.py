@@ -10,7 +10,14 @@ import pytest
 
 from fleetweave import FleetTables
 from fleetweave.sql import statements
-from fleetweave.topology import chokepoints, communities, criticality, cycles, islands, neighbourhoods
+from fleetweave.topology import (
+    chokepoints,
+    communities,
+    criticality,
+    cycles,
+    islands,
+    neighbourhoods,
+)
 from fleetweave.topology.links import stored_links
 from tests.support import brute_force
 from tests.support.compare import ask, assert_rows, on_fleets, rows
