@@ -1,10 +1,13 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the prefix lengths of Cox, Garofalo,
-Rosone and Sciortino (2016). After step ``t`` a file holds one entry for each suffix of at most
-``t`` symbols, in sorted order: the symbol before the suffix, and the length of the prefix that it
-shares with the suffix above it. A step reads that file once from start to end and writes the next,
-inserting one entry per string. While doing so it works out where each string's next suffix goes.
+Rosone and Sciortino (2016). A file holds one entry for each suffix inserted so far, in sorted
+order: the symbol before the suffix, and the length of the prefix that it shares with the suffix
+above it. A step reads that file once from start to end and writes the next, inserting one entry per
+string. While doing so it works out where each string's next longer suffix goes.
+
+Columns are counted from the strings' starts and inserted from the last to the first. A short string
+therefore joins late, instead of being copied through all the steps that only longer ones need.
 """
 
 import uuid
@@ -25,7 +28,7 @@ _ROWS = np.arange(1 << _ROW_BITS, dtype=np.uint32)
 
 @dataclass(frozen=True)
 class SortedSuffixes:
-    """The non-empty suffixes of a collection in order; equal ones go by their string's number.
+    """The non-empty suffixes of a collection in order; of equal ones, the longer string's first.
 
     ``starts`` is the suffix array, as positions in the collection's values. ``shared`` is the
     length of the prefix in common with the suffix before, which never runs past a string's end.
@@ -44,6 +47,19 @@ class _Column:
     above: np.ndarray
     below: np.ndarray
 
+    def joined_by(self, strings: np.ndarray, earlier: int) -> "_Column":
+        """Add the empty suffixes of ``strings``, which follow those of the ``earlier`` strings.
+
+        Until then, the column's rows count from the first suffix that is not empty.
+        """
+        nothing = np.zeros_like(strings)
+        return _Column(
+            np.append(strings, self.strings),
+            earlier + np.append(np.arange(len(strings)), len(strings) + self.rows),
+            np.append(nothing, self.above),
+            np.append(nothing, self.below),
+        )
+
 
 def sort_suffixes(
     strings: Ragged, longest_prefix: int, folder_uri: str, buffer_entries: int = len(_ROWS)
@@ -77,29 +93,27 @@ class _Builder:
 
     def build(self, filesystem: FileSystem, folder: str) -> np.ndarray:
         """The finished entries, as rows of a symbol and a prefix length."""
-        numbers = np.arange(len(self.strings))
-        column = _Column(numbers, numbers, np.zeros_like(numbers), np.zeros_like(numbers))
-        step = size = 0
-        filesystem.open_output_stream(f"{folder}/0").close()
-        while len(column.rows):
-            size += len(column.rows)
+        order, counts = _longest_first(self.strings), np.bincount(self.strings.lengths)
+        column = _Column(*np.empty((4, 0), np.int64))
+        joined = size = 0
+        filesystem.open_output_stream(f"{folder}/{len(counts)}").close()
+        for place in reversed(range(len(counts))):
+            column = column.joined_by(order[joined : joined + counts[place]], joined)
+            joined, size = joined + counts[place], size + len(column.rows)
             with (
-                filesystem.open_input_stream(f"{folder}/{step}") as source,
-                filesystem.open_output_stream(f"{folder}/{step + 1}") as target,
+                filesystem.open_input_stream(f"{folder}/{place + 1}") as source,
+                filesystem.open_output_stream(f"{folder}/{place}") as target,
             ):
-                column = self._insert(column, self._symbols(column, step), size, source, target)
-            filesystem.delete_file(f"{folder}/{step}")
-            step += 1
-        with filesystem.open_input_stream(f"{folder}/{step}") as source:
+                column = self._insert(column, self._symbols(column, place), size, source, target)
+            filesystem.delete_file(f"{folder}/{place + 1}")
+        with filesystem.open_input_stream(f"{folder}/0") as source:
             return np.frombuffer(source.read(), self.strings.values.dtype).reshape(-1, 2)
 
-    def _symbols(self, column: _Column, suffix_length: int) -> np.ndarray:
-        """The symbol before each suffix of the column."""
-        places = self.strings.bounds[column.strings + 1] - suffix_length - 1
-        inside = places >= self.strings.bounds[column.strings]
-        symbols = np.full(len(places), _END, self.strings.values.dtype)
-        symbols[inside] = self.strings.values[places[inside]]
-        return symbols
+    def _symbols(self, column: _Column, place: int) -> np.ndarray:
+        """The symbol before each of the column's suffixes, which start at ``place``."""
+        if not place:
+            return np.full(len(column.strings), _END, self.strings.values.dtype)
+        return self.strings.values[self.strings.bounds[column.strings] + place - 1]
 
     def _insert(
         self,
@@ -191,8 +205,7 @@ class _Scan:
         """The longer suffixes of those strings that have any."""
         order = np.argsort(self._symbols, kind="stable")
         order = order[self._symbols[order] != _END]
-        # Every string has an empty suffix, also one whose end mark is not in the transform yet.
-        first_rows = bounds_of(self._seen) + len(order)
+        first_rows = bounds_of(self._seen) - self._seen[_END]
         return _Column(
             strings[order],
             first_rows[self._symbols[order]] + self._ranks[order],
@@ -201,6 +214,10 @@ class _Scan:
         )
 
 
+def _longest_first(strings: Ragged) -> np.ndarray:
+    return np.argsort(-strings.lengths, kind="stable")
+
+
 def _keys(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Numbers that sort by symbol, then by row."""
     keys = symbols.astype(np.uint32)
@@ -229,7 +246,7 @@ def _suffix_array(transform: np.ndarray, strings: Ragged) -> np.ndarray:
     longer = np.empty(len(transform), np.int32)
     longer[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
     starts = np.empty(len(transform), np.int32)
-    rows, places = np.arange(len(strings)), strings.bounds[1:]
+    rows, places = np.arange(len(strings)), strings.bounds[_longest_first(strings) + 1]
     while len(rows):
         goes_on = transform[rows] != _END
         rows, places = longer[rows[goes_on]], places[goes_on] - 1

@@ -156,7 +156,7 @@ def _compare_variants(
     workspace = ScratchFolder(texts.sparkSession)
     found = map_partitions(
         ordinary.drop("crowded").repartition("anchor").sortWithinPartitions("anchor"),
-        partial(_index_partition, settings, workspace.uri),
+        partial(_index_partition, settings, anchor_lengths[0], workspace.uri),
         f"digest bigint, anchor bigint, spans {_SPANS}",
     )
     used = [fetched]
@@ -182,16 +182,37 @@ def _with_bytes(variants: DataFrame, texts: DataFrame, crowd: int) -> DataFrame:
     return answered.select(*_SEGMENT_KEY, "crowded", data.alias("data"))
 
 
-def _index_partition(settings: PassageSettings, folder_uri: str, batches: Batches) -> Batches:
+def _index_partition(
+    settings: PassageSettings, anchor_bytes: int, folder_uri: str, batches: Batches
+) -> Batches:
     for collection in _collections(batches, settings.collection_bytes):
-        strings = Ragged.of_binary(collection["data"])
-        suffixes = sort_suffixes(strings, settings.window, folder_uri)
-        matching = np.flatnonzero(suffixes.shared == settings.window)
-        repeated = np.zeros(len(strings.values), bool)
-        repeated[suffixes.starts[matching]] = repeated[suffixes.starts[matching - 1]] = True
-        owners, spans = _spans_under(np.flatnonzero(repeated), strings.bounds, settings.window)
-        found = collection.select(_SEGMENT_KEY).take(owners)
-        yield from found.append_column("spans", spans).to_batches()
+        for rows, strings, window in _shortest_forms(collection, settings.window, anchor_bytes):
+            suffixes = sort_suffixes(strings, window, folder_uri)
+            matching = np.flatnonzero(suffixes.shared == window)
+            repeated = np.zeros(len(strings.values), bool)
+            repeated[suffixes.starts[matching]] = repeated[suffixes.starts[matching - 1]] = True
+            owners, spans = _spans_under(np.flatnonzero(repeated), strings.bounds, settings.window)
+            found = collection.select(_SEGMENT_KEY).take(rows[owners])
+            yield from found.append_column("spans", spans).to_batches()
+
+
+def _shortest_forms(
+    collection: pa.Table, window: int, anchor_bytes: int
+) -> Iterator[tuple[np.ndarray, Ragged, int]]:
+    """Rows, the strings to index for them, and the length of a window in those strings.
+
+    The work grows with the square of the strings' length, so an anchor's substring is abbreviated
+    unless one of its segments holds it twice.
+    """
+    strings, anchors = Ragged.of_binary(collection["data"]), collection["anchor"].to_numpy()
+    offsets = segments.anchor_offsets(strings, anchors, anchor_bytes)
+    saved = anchor_bytes - segments.HASH_BYTES
+    in_full = np.isin(anchors, anchors[offsets < 0]) | (saved <= 0)
+    if len(rows := np.flatnonzero(in_full)):
+        yield rows, strings.take(rows), window
+    if len(rows := np.flatnonzero(~in_full)):
+        short = segments.abbreviated(strings.take(rows), anchors[rows], offsets[rows], anchor_bytes)
+        yield rows, short, window - saved
 
 
 def _collections(batches: Batches, collection_bytes: int) -> Iterator[pa.Table]:

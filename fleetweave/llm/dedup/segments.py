@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from fleetweave.llm.common.arrays import Ragged, cut_lengths, scramble
+from fleetweave.llm.common.arrays import Ragged, cut_lengths, ranges, scramble
 
 SCHEMA = (
     "text_hash bigint, text_salt bigint, start int, length int, "
     "anchor bigint, digest bigint, periodic boolean"
 )
+HASH_BYTES = 8
 
 
 def cut_segments(window: int, anchor_bytes: int, texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -52,6 +53,31 @@ def cut_segments(window: int, anchor_bytes: int, texts: pa.RecordBatch) -> pa.Re
     )
 
 
+def anchor_offsets(segments: Ragged, anchors: np.ndarray, anchor_bytes: int) -> np.ndarray:
+    """Where in each segment its anchor's substring starts, or -1 if it does so more than once."""
+    hashes = _substring_hashes(np.pad(segments.values, (0, anchor_bytes - 1)), anchor_bytes)
+    places = np.flatnonzero(hashes.view(np.int64) == np.repeat(anchors, segments.lengths))
+    owners = np.searchsorted(segments.bounds, places, "right") - 1
+    offsets = np.empty(len(segments), np.int64)
+    offsets[owners] = places - segments.bounds[owners]
+    return np.where(np.bincount(owners, minlength=len(segments)) == 1, offsets, -1)
+
+
+def abbreviated(
+    segments: Ragged, anchors: np.ndarray, offsets: np.ndarray, anchor_bytes: int
+) -> Ragged:
+    """The segments with the anchor itself in place of its substring at ``offsets``.
+
+    Every window of a segment covers that substring. So all windows get shorter by the same amount,
+    keep their starts, and are equal exactly if they were before.
+    """
+    starts, saved = segments.bounds[:-1] + offsets, anchor_bytes - HASH_BYTES
+    values = segments.values.copy()
+    values[ranges(starts, np.full_like(starts, HASH_BYTES))] = anchors.view(np.uint8)
+    values = np.delete(values, ranges(starts + HASH_BYTES, np.full_like(starts, saved)))
+    return Ragged.of_lengths(values, segments.lengths - saved)
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position, built by doubling from machine words."""
     covered = 8 if length >= 8 else 1

@@ -20,7 +20,8 @@ from fleetweave.llm.dedup.passages import (
 from fleetweave.llm.dedup.segments import cut_segments
 from tests.llm.support import documents, odd_documents, prose, records, with_clashing_columns
 
-BYTE_STRINGS = st.lists(st.lists(st.sampled_from(b"ab\x00\xff"), max_size=40).map(bytes), min_size=1)
+BYTE_STRING = st.lists(st.sampled_from(b"ab\x00\xff"), max_size=40).map(bytes)
+BYTE_STRINGS = st.lists(BYTE_STRING, min_size=1)
 
 
 def brute_force(rows, window):
@@ -52,13 +53,13 @@ def test_suffixes_and_prefixes_equal_plain_sorting(tmp_path_factory, strings, lo
     collection = Ragged.of_binary(pa.array(strings, pa.binary()))
     found = sort_suffixes(collection, longest, folder.as_uri(), buffer)
     suffixes = sorted(
-        (string[i:], start + i)
+        (string[i:], -len(string), start + i)
         for string, start in zip(strings, collection.bounds)
         for i in range(len(string))
     )
-    texts = [text for text, _ in suffixes]
+    texts = [text for text, *_ in suffixes]
     shared = [min(longest, len(os.path.commonprefix(pair))) for pair in zip([b"", *texts], texts)]
-    assert found.starts.tolist() == [start for _, start in suffixes]
+    assert found.starts.tolist() == [start for *_, start in suffixes]
     assert found.shared.tolist() == shared
     assert not list(folder.iterdir())
 
