@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 
 from fleetweave.functions.times import epoch_millis
 from fleetweave.sources.tables import SCHEMAS
+from tests.support import graphs
 
 START = datetime(2025, 3, 7, 2, tzinfo=timezone.utc)
 HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
@@ -155,6 +157,7 @@ def borderline() -> dict[str, list[tuple]]:
 
 
 BUILT = {"awkward": awkward, "borderline": borderline, "empty": dict}
+BUILT |= {shape.__name__: partial(graphs.as_tables, shape) for shape in graphs.SHAPES}
 
 
 def _socket_lines(chance: random.Random) -> list[tuple]:

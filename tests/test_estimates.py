@@ -12,6 +12,7 @@ from tests.support.compare import ask, assert_rows, on_fleets, rows
 from tests.support.fleets import links
 
 LINKS = "SELECT client, server FROM links"
+FEW_BROKERS = ("applications_with_desks", "two_way_hub")
 
 
 def assert_close(estimates, truths, usual):
@@ -83,39 +84,13 @@ def test_betweenness_is_exact_where_the_first_sample_is_everyone(result, folder)
     assert dict(rows(result)) == pytest.approx(brute_force.betweenness(rows(ask(folder, LINKS))))
 
 
-def applications_with_desks(chance):
-    pairs = {(f"app{a}", f"app{b}") for a in range(30) for b in chance.sample(range(30), 3)}
-    return pairs | {(f"desk{number}", f"app{chance.randrange(30)}") for number in range(7500)}
-
-
-def two_way_hub(chance):
-    pairs = {(f"desk{number}", f"gate{chance.randrange(40)}") for number in range(2500)}
-    pairs |= {(f"gate{number}", "proxy") for number in range(40)}
-    return pairs | {("proxy", f"site{number}") for number in range(300)}
-
-
-def sparse_mesh(chance):
-    return {(str(chance.randrange(4000)), str(chance.randrange(4000))) for _ in range(3400)}
-
-
-def linked_clusters(chance):
-    def member(cluster):
-        return f"{cluster}-{chance.randrange(8)}"
-
-    pairs = {(member(cluster), member(cluster)) for cluster in range(500) for _ in range(20)}
-    return pairs | {(member(cluster), member(cluster // 12)) for cluster in range(1, 500)}
-
-
-@pytest.mark.parametrize(
-    "shape", [applications_with_desks, two_way_hub, sparse_mesh, linked_clusters]
-)
-def test_sampled_betweenness_keeps_its_bounds(spark, shape):
-    pairs = sorted(pair for pair in shape(random.Random(2)) if pair[0] != pair[1])
-    truths = Counter(brute_force.accumulated_betweenness(pairs))
-    estimates = dict(rows(reach.betweenness(links(spark, pairs))))
+@on_fleets("approx_betweenness", *FEW_BROKERS, "sparse_mesh", "linked_clusters")
+def test_sampled_betweenness_keeps_its_bounds(result, fleet, folder):
+    truths = Counter(brute_force.accumulated_betweenness(rows(ask(folder, LINKS))))
+    estimates = dict(rows(result))
     errors = [abs(estimates[ip] - truth) for ip, truth in truths.items()]
     assert max(errors) <= 0.15 * max(truths.values())
-    if shape in (applications_with_desks, two_way_hub):
+    if fleet in FEW_BROKERS:
         assert max(errors) > 1, "where a few brokers carry the paths, a sample should be enough"
     assert sum(errors) <= 0.3 * truths.total()
     assert all(estimates[ip] == 0 for ip, truth in truths.items() if truth == 0)

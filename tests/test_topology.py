@@ -10,14 +10,7 @@ import pytest
 
 from fleetweave import FleetTables
 from fleetweave.sql import statements
-from fleetweave.topology import (
-    chokepoints,
-    communities,
-    criticality,
-    cycles,
-    islands,
-    neighbourhoods,
-)
+from fleetweave.topology import communities, islands, neighbourhoods
 from fleetweave.topology.links import stored_links
 from tests.support import brute_force
 from tests.support.compare import ask, assert_rows, on_fleets, rows
@@ -29,20 +22,12 @@ def pairs(folder):
     return rows(ask(folder, "SELECT client, server FROM links"))
 
 
-@on_fleets("server_criticality")
+@on_fleets("server_criticality", "small", "awkward", "empty", "closed_and_leaking_rings")
 def test_criticality_is_the_fixed_point_of_page_rank(result, pairs):
     assert result.column_names == ["ip", "score"]
     assert dict(rows(result)) == pytest.approx(brute_force.page_rank(pairs), rel=1e-9)
 
 
-def test_criticality_on_closed_and_leaking_rings(spark):
-    pairs = [("a", "b"), ("b", "a"), ("c", "a"), *((v, sink) for v in "ab" for sink in "uvwxyz")]
-    for size in (2, 3, 5):
-        pairs += pairwise(["c", *(f"ring{size}-{number % size}" for number in range(size + 1))])
-    scores = dict(rows(criticality.server_criticality(links(spark, pairs))))
-    assert scores == pytest.approx(brute_force.page_rank(pairs), rel=1e-9)
-
-
 @on_fleets("dependency_cores", "medium", "awkward", "empty")
 def test_cores_equal_peeling(result, pairs):
     graph, cores = brute_force.neighbours(pairs), brute_force.core_numbers(pairs)
@@ -50,7 +35,7 @@ def test_cores_equal_peeling(result, pairs):
     assert_rows(result, [(ip, len(graph[ip]), cores[ip]) for ip in graph])
 
 
-@on_fleets("choke_points", "medium", "awkward", "empty")
+@on_fleets("choke_points", "medium", "awkward", "empty", "long_chain_with_a_ring")
 def test_choke_points_equal_removing_each_address(result, pairs):
     assert result.column_names == ["ip", "pieces", "cut_off"]
     assert_rows(result, brute_force.choke_points(pairs))
@@ -93,10 +78,9 @@ def test_move_groups_recover_noisy_planted_groups(spark):
     assert brute_force.modularity(*found) > brute_force.modularity(pairs, planted) - 0.05
 
 
-def test_move_groups_go_on_until_no_merge_would_raise_modularity(spark):
-    cells = [[f"{row},{column}" for column in range(20)] for row in range(20)]
-    pairs = [pair for line in [*cells, *zip(*cells)] for pair in pairwise(line)]
-    _, groups = checked_groups(communities.move_groups(links(spark, pairs)).toArrow(), pairs)
+@on_fleets("move_groups", "grid")
+def test_move_groups_go_on_until_no_merge_would_raise_modularity(result, pairs):
+    _, groups = checked_groups(result, pairs)
     reached = brute_force.modularity(pairs, groups)
     assert reached > 0.72
     for kept, absorbed in {(groups[a], groups[b]) for a, b in pairs}:
@@ -104,14 +88,13 @@ def test_move_groups_go_on_until_no_merge_would_raise_modularity(spark):
         assert brute_force.modularity(pairs, merged) <= reached + 1e-12
 
 
-def test_choke_points_and_waves_of_a_long_chain_with_a_ring_in_it(spark):
+@on_fleets("startup_order", "long_chain_with_a_ring")
+def test_a_long_chain_starts_one_link_at_a_time(result):
     chain = [f"{number:03}" for number in range(70)]
-    pairs = [*pairwise(chain), ("045", "020")]
-    assert_rows(chokepoints.choke_points(links(spark, pairs)), brute_force.choke_points(pairs))
     groups = [min(ip, "020") if ip <= "045" else ip for ip in chain]
     waves = sorted(set(groups), reverse=True)
     expected = [(ip, group, waves.index(group)) for ip, group in zip(chain, groups)]
-    assert_rows(cycles.startup_order(links(spark, pairs)), expected)
+    assert_rows(result, expected)
 
 
 def test_a_very_long_chain_is_one_island(spark):
