@@ -27,8 +27,9 @@ from fleetweave.storage.scratch import ScratchFolder
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A little toxic text stays, so that a model can learn to recognise it.
 GRADE_WEIGHTS = {"clean": 0.99, "toxic": 0.01}
-# No document is repeated, which would undo the stages before.
-MIXING = MixingSettings(size=0.85, max_rate=1.0)
+# No document is repeated, which would undo the stages before. With soft memberships a weight of
+# zero can only be approached, so a tenth of a percent counts as met.
+MIXING = MixingSettings(size=0.85, max_rate=1.0, tolerance=1e-3)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
