@@ -55,7 +55,7 @@ def one_per_key(frame: DataFrame, keys: list[str]) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def constant(value: Any, data_type: str) -> Column:

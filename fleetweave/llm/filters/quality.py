@@ -7,36 +7,29 @@ lack function words, move the second. Everything here is built-in Spark expressi
 needs no shuffle.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetweave.llm.common.frames import (
-    WHITE_SPACE,
     computed_once,
     constant,
     let,
     releasing_shuffles,
     restored,
     set_aside,
+    stage,
     text_or_empty,
     total,
     words_of,
 )
+from fleetweave.llm.filters import measures
+from fleetweave.llm.filters.measures import CLASSES, jensen_shannon, normalised
 
-_REFERENCE = "struct<classes: array<double>, words: array<string>, shares: array<double>>"
-# Digits count as plain: a date or serial number does not spoil prose, and a table of numbers lacks
-# the common words.
-_PLAIN = r"\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}"
-# Capitals and the punctuation of prose. Plain characters, white space and all other symbols are
-# three more classes.
-_MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿。、，""")
-_CLASS_COUNT = len(_MARKED_CLASSES) + 3
+_SYMBOLS = "#*$%&|<>"
 _VERDICT = (
     "n_words",
     "word_chars",
@@ -71,227 +64,191 @@ class QualitySettings:
     min_reference_documents: int = 10
     max_languages: int = 256
 
-    def widened(self, limit: float, bins: int, draws: Column) -> Column:
-        """``limit`` with room for chance, which gives ``(bins - 1) / (8 ln 2 draws)`` on average."""
+    def __post_init__(self) -> None:
+        if not 0 < self.common_words < 256:
+            raise ValueError("A reference has from 1 to 255 common words")
+
+    def class_limit(self, n_words: Column) -> Column:
+        """The largest class distance that a text of so many words may have."""
+        return self._widened(self.max_class_distance, len(CLASSES), n_words)
+
+    def word_limit(self, n_words: Column) -> Column:
+        """The largest word distance that a text of so many words may have."""
+        return self._widened(self.max_word_distance, self.common_words + 1, n_words)
+
+    def _widened(self, limit: float, bins: int, draws: Column) -> Column:
+        """``limit`` with room for chance, which averages ``(bins - 1) / (8 ln 2 draws)``."""
         noise = (bins - 1) / (8 * math.log(2)) / F.greatest(draws, F.lit(1))
         return F.sqrt(limit**2 + self.noise_allowance * noise)
 
 
 @dataclass(frozen=True)
-class Reference:
-    """A language's shares of the character classes, and of its most common words and the rest."""
+class References:
+    """By language: the shares of the character classes, and of its most common words."""
 
-    classes: list[float]
-    words: list[str]
-    shares: list[float]
+    classes: dict[str, list[float]]
+    words: dict[str, dict[str, float]]
 
 
-def learn_references(
-    docs: DataFrame, settings: QualitySettings = QualitySettings()
-) -> dict[str, Reference]:
-    """The reference of each ``lang``, from all its documents.
+def learn_references(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> References:
+    """The references of each ``lang``, from all its documents.
 
     Class shares are medians over the documents, so junk in the corpus hardly moves them.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    texts = texts.where("lang IS NOT NULL AND text <> ''")
-    with releasing_shuffles(docs.sparkSession):
-        classes = _typical_classes(texts, settings)
-        counts = _common_word_counts(texts.where(F.col("lang").isin(*classes)), settings)
-    references = {}
-    for lang, words in sorted(counts.items()):
-        everything = words.pop(None)
-        bins = [*words.values(), everything - sum(words.values())]
-        if everything:
-            references[lang] = Reference(classes[lang], list(words), [n / everything for n in bins])
-    return references
+    words, text = _common_words(docs, settings), text_or_empty()
+    classes = let(measures.marks_of(text), lambda marks: measures.class_counts(text, marks))
+    counted = computed_once(docs.select(F.col("lang").cast("string"), "text"), classes=classes)
+    return References(_typical_classes(counted, list(words)), words)
 
 
 def assess_quality(
     docs: DataFrame,
     settings: QualitySettings = QualitySettings(),
-    references: dict[str, Reference] | None = None,
+    references: References | None = None,
 ) -> DataFrame:
-    """Every row of ``docs`` with these columns added or replaced, all from the whole ``text``:
+    """Per row of ``docs``, its ``doc_id`` and these columns, all from the whole ``text``:
 
     * ``n_words`` and their ``word_chars``; ``n_symbols``, the characters among ``#*$%&|<>``;
       ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the
       words in runs of three that occur twice or more;
     * ``base_failed``: the text has too few words, or too many repeated ones;
+    * ``kept``: it passes the base rules and no distance is over its limit. A tie passes;
     * ``class_distance`` and ``word_distance``, null if the text is too short for them or there is
-      no reference at all;
-    * ``kept``: it passes the base rules and no distance is over its limit. A tie passes.
+      no reference at all.
 
     References are learned from ``docs`` unless given. A document whose ``lang`` is null, has no
     reference or does not fit is measured against the nearest reference, so a wrong label alone
-    rejects nothing. A null text is empty and fails. Repeated rows get equal results, and no rows
-    give no rows.
+    rejects nothing. A null text is empty and fails. Repeated rows get equal results, ``doc_id`` may
+    be null, other columns are ignored, and no rows give no rows.
     """
-    return restored(_assessed(docs, settings, references), *_VERDICT)
+    words = references.words if references else _common_words(docs, settings)
+    measured = _measured(docs.select("doc_id", "text", "lang"), words, settings)
+    measured = measured.withColumn("doc_id", F.col("row.doc_id")).drop("row")
+    if references is None:
+        # The measurements hold the class counts, which spares a pass over the texts.
+        measured = stage(measured).frame
+        references = References(_typical_classes(measured, list(words)), words)
+    return _judged(measured, references, settings).select("doc_id", *_VERDICT)
 
 
 def filter_quality(
     docs: DataFrame,
     settings: QualitySettings = QualitySettings(),
-    references: dict[str, Reference] | None = None,
+    references: References | None = None,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`assess_quality` keeps."""
-    return restored(_assessed(docs, settings, references).where("kept"))
-
+    """The rows of ``docs``, with all their columns, that :func:`assess_quality` keeps."""
+    references = references or learn_references(docs, settings)
+    judged = _judged(_measured(docs, references.words, settings), references, settings)
+    return restored(judged.where("kept"))
 
-def jensen_shannon(counts: Column, shares: Column) -> Column:
-    """The distance, with logarithms to base 2, between a histogram and a distribution."""
 
-    def term(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q)) / 2).otherwise(0.0)
-
-    terms = F.zip_with(let(counts, _normalised), shares, lambda p, q: term(p, q) + term(q, p))
-    return F.sqrt(F.abs(total(terms)))
+def _measured(
+    docs: DataFrame, common: dict[str, dict[str, float]], settings: QualitySettings
+) -> DataFrame:
+    text = text_or_empty("row.text")
 
+    def of_words(words: Column) -> Column:
+        return F.struct(
+            F.size(words).alias("n_words"),
+            measures.repeated_words(words).alias("n_repeat_words"),
+            _word_distance(words, common, settings).alias("word_distance"),
+        )
 
-def _assessed(
-    docs: DataFrame, settings: QualitySettings, references: dict[str, Reference] | None
-) -> DataFrame:
-    if references is None:
-        references = learn_references(docs, settings)
-    known = constant(
-        {lang: asdict(reference) for lang, reference in references.items()},
-        f"map<string, {_REFERENCE}>",
-    )
-    text, words, terms = text_or_empty("row.text"), F.col("words"), F.col("terms")
-    shielded = set_aside(docs, lang=F.col("lang").cast("string"))
-    split = computed_once(
-        shielded, words=words_of(text), terms=_terms(text), classes=_class_counts(text)
-    )
+    def of_marks(marks: Column) -> Column:
+        return F.struct(
+            measures.class_counts(text, marks).alias("classes"),
+            measures.count_of(marks, _SYMBOLS).alias("n_symbols"),
+        )
 
-    class_limit = settings.widened(settings.max_class_distance, _CLASS_COUNT, F.size(words))
-    word_limit = settings.widened(settings.max_word_distance, settings.common_words + 1, F.size(terms))
-    by_class = _distance(known, class_limit, lambda to: jensen_shannon(F.col("classes"), to.classes))
-    by_word = _distance(
-        known, word_limit, lambda to: jensen_shannon(_word_counts(terms, to.words), to.shares)
-    )
     measured = computed_once(
-        split,
-        **{name: count.cast("bigint") for name, count in _base_counts(text, words).items()},
-        class_distance=F.when(total(F.col("classes")) >= max(1, settings.min_class_chars), by_class),
-        word_distance=F.when(F.size(terms) >= max(1, settings.min_histogram_words), by_word),
-        class_limit=class_limit,
-        word_limit=word_limit,
+        set_aside(docs, lang=F.col("lang").cast("string")),
+        of_words=let(words_of(text), of_words),
+        of_marks=let(measures.marks_of(text), of_marks),
+        n_dup_lines=measures.repeated_lines(text),
     )
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * n_words
-    failed = (n_words < settings.min_words) | repetitive
-    diverges = F.expr("(class_distance > class_limit OR word_distance > word_limit) IS TRUE")
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~diverges})
+    flat = measured.select("row", "lang", "n_dup_lines", "of_words.*", "of_marks.*")
+    counts = [name for name, kind in flat.dtypes if kind == "int"]
+    return flat.withColumns({name: F.col(name).cast("bigint") for name in counts})
 
 
-def _distance(references: Column, limit: Column, measure: Callable[[Column], Column]) -> Column:
-    """The distance to the row's own language if that is within ``limit``, else to the nearest."""
-    own = let(F.try_element_at(references, "lang"), lambda to: F.when(to.isNotNull(), measure(to)))
-    nearest = F.array_min(F.transform(F.map_values(references), lambda to: measure(to)))
-    return let(own, lambda distance: F.when(distance <= limit, distance).otherwise(nearest))
-
+def _judged(measured: DataFrame, references: References, settings: QualitySettings) -> DataFrame:
+    classes, n_words = F.col("classes"), F.col("n_words")
+    known = constant(references.classes, "map<string, array<double>>")
+    limit = settings.class_limit(n_words)
+    distance = _distance(known, limit, lambda shares: jensen_shannon(classes, shares))
+    long_enough = total(classes) >= max(1, settings.min_class_chars)
+    judged = computed_once(measured, class_distance=F.when(long_enough, distance))
 
-def _base_counts(text: Column, words: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _count_of(text, "#*$%&|<>"),
-        "n_dup_lines": let(lines, lambda some: F.size(some) - F.size(F.array_distinct(some))),
-        "n_repeat_words": _repeated_words(words),
+    repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * n_words
+    failed = (n_words < settings.min_words) | repetitive
+    odd_words = F.col("word_distance") > settings.word_limit(n_words)
+    diverges = ((F.col("class_distance") > limit) | odd_words).eqNullSafe(True)
+    word_chars = (total(classes) - classes[CLASSES.index("white space")]).cast("bigint")
+    verdict = {"word_chars": word_chars, "base_failed": failed, "kept": ~failed & ~diverges}
+    return judged.withColumns(verdict)
+
+
+def _word_distance(
+    words: Column, common: dict[str, dict[str, float]], settings: QualitySettings
+) -> Column:
+    bins = {
+        lang: {"words": list(shares), "shares": [*shares.values(), 1 - sum(shares.values())]}
+        for lang, shares in common.items()
     }
+    known = constant(bins, "map<string, struct<words: array<string>, shares: array<double>>>")
+    listed, size = sorted(set().union(*common.values())), F.size(words)
 
+    def distance(candidates: Column) -> Column:
+        def measure(to: Column) -> Column:
+            return jensen_shannon(measures.word_counts(candidates, to.words, size), to.shares)
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words brings equal ones together; their places cover the words."""
-    count = F.size(words) - 2
-    runs = F.arrays_zip(
-        *[F.slice(words, first, count).alias(name) for first, name in enumerate("abc", 1)],
-        F.sequence(F.lit(1), count).alias("place"),
-    )
-
-    def covered(ordered: Column) -> Column:
-        def equals_next(run: Column, i: Column) -> Column:
-            other = F.get(ordered, i + 1)
-            return (run.c == other.c) & (run.b == other.b) & (run.a == other.a)
-
-        def places(run: Column, i: Column) -> Column:
-            starts = run.place, F.get(ordered, i + 1).place
-            both = [start + offset for start in starts for offset in range(3)]
-            return F.when(equals_next(run, i), F.array(*both))
-
-        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, places)))))
-
-    return F.when(count > 1, let(F.sort_array(runs), covered)).otherwise(0)
-
-
-def _terms(text: Column) -> Column:
-    """The runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+        return _distance(known, settings.word_limit(size), measure)
 
+    candidates = F.filter(words, lambda word: word.isin(listed))
+    return F.when(size >= max(1, settings.min_histogram_words), let(candidates, distance))
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
-
-
-def _class_counts(text: Column) -> Column:
-    """Most characters are plain letters or blanks, so the other classes are sought in the rest."""
-
-    def counts(no_letters: Column, rest: Column) -> Column:
-        marked = [_count_of(rest, characters) for characters in _MARKED_CLASSES]
-        others = F.length(F.regexp_replace(rest, f"[{''.join(_MARKED_CLASSES)}]+", ""))
-        letters = F.length(text) - F.length(no_letters)
-        return F.array(letters, F.length(no_letters) - F.length(rest), *marked, others)
-
-    def without_blanks(characters: Column) -> Column:
-        return F.regexp_replace(characters, f"[{WHITE_SPACE}\\p{{Z}}]+", "")
-
-    return let(
-        F.regexp_replace(text, f"[{_PLAIN}]+", ""),
-        lambda no_letters: let(without_blanks(no_letters), lambda rest: counts(no_letters, rest)),
-    )
 
-
-def _word_counts(terms: Column, common: Column) -> Column:
-    def histogram(hits: Column) -> Column:
-        bins = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
-        return F.array_append(bins, F.size(terms) - F.size(hits))
-
-    places = F.transform(terms, lambda term: F.array_position(common, term))
-    return let(F.array_remove(places, 0), histogram)
-
-
-def _normalised(counts: Column) -> Column:
-    return let(total(counts), lambda size: F.transform(counts, lambda count: count / size))
+def _distance(references: Column, limit: Column, measure: Callable[[Column], Column]) -> Column:
+    """The distance to the row's own language if that is within ``limit``, else to the nearest."""
+    own = let(F.try_element_at(references, "lang"), lambda to: F.when(to.isNotNull(), measure(to)))
+    nearest = F.array_min(F.transform(F.map_values(references), lambda to: measure(to)))
+    return let(own, lambda distance: F.when(distance <= limit, distance).otherwise(nearest))
 
 
-def _typical_classes(texts: DataFrame, settings: QualitySettings) -> dict[str, list[float]]:
-    shares = computed_once(texts, shares=let(_class_counts(F.col("text")), _normalised))
+def _typical_classes(counted: DataFrame, languages: list[str]) -> dict[str, list[float]]:
+    classes = F.col("classes")
+    known = counted.where(F.col("lang").isin(languages) & (total(classes) > 0))
     # Rounding leaves the exact median at most 1,001 distinct values to keep.
-    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(_CLASS_COUNT)]
-    largest = (
-        shares.groupBy("lang")
-        .agg(F.count("*").alias("count"), F.array(*medians).alias("medians"))
-        .where((F.col("count") >= settings.min_reference_documents) & (F.array_max("medians") > 0))
-        .orderBy(F.desc("count"), "lang")
-        .limit(settings.max_languages)
+    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(CLASSES))]
+    by_language = computed_once(known, shares=normalised(classes)).groupBy("lang")
+    typical = by_language.agg(F.array(*medians).alias("medians")).where("array_max(medians) > 0")
+    return dict(typical.select("lang", normalised(F.col("medians"))).collect())
+
+
+def _common_words(docs: DataFrame, settings: QualitySettings) -> dict[str, dict[str, float]]:
+    """The most common words of letters alone in each large language, with their shares."""
+    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
+    sizes = texts.groupBy("lang").count().where(F.col("count") >= settings.min_reference_documents)
+    largest = dict(sizes.orderBy(F.desc("count"), "lang").limit(settings.max_languages).collect())
+    split = computed_once(texts.where(F.col("lang").isin(*largest)), words=words_of(F.col("text")))
+
+    # A null after each text's words carries their number, so one aggregation gives the totals too.
+    word = F.col("word")
+    sized = split.select("lang", F.size("words").alias("size"), "words")
+    uses = sized.select("lang", "size", F.explode(F.array_append("words", None)).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = (
+        uses.groupBy("lang", "word")
+        .agg(F.expr("sum(if(word IS NULL, size, 1)) AS count"))
+        .where(word.isNull() | word.rlike(r"^[\p{L}\p{M}]+\z"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= settings.common_words + 1)
     )
-    return dict(largest.select("lang", _normalised(F.col("medians"))).collect())
-
-
-def _common_word_counts(
-    texts: DataFrame, settings: QualitySettings
-) -> dict[str, dict[str | None, int]]:
-    """Per language, the counts of its most common words, and under ``None`` that of all words."""
-    split = computed_once(texts, terms=_terms(F.col("text")))
-    sized = split.select("lang", F.size("terms").alias("size"), "terms")
-    uses = sized.select("lang", "size", F.explode(F.array_append("terms", None)).alias("term"))
-    weight = F.when(F.col("term").isNull(), F.col("size")).otherwise(1)
-    counted = uses.groupBy("lang", "term").agg(F.sum(weight).alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
-    top = counted.withColumn("rank", rank).where(F.col("rank") <= settings.common_words + 1)
     counts: dict[str, dict[str | None, int]] = {}
-    for lang, term, count, _ in sorted(top.collect(), key=lambda row: row.rank):
-        counts.setdefault(lang, {})[term] = count
-    return counts
+    with releasing_shuffles(docs.sparkSession):
+        for row in sorted(top.collect(), key=lambda row: (row["lang"], row["rank"])):
+            counts.setdefault(row["lang"], {})[row["word"]] = row["count"]
+    return {
+        lang: {text: count / own[None] for text, count in own.items() if text is not None}
+        for lang, own in counts.items()
+    }

@@ -8,12 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetweave.llm.filters.quality import (
-    assess_quality,
-    filter_quality,
-    jensen_shannon,
-    learn_references,
-)
+from fleetweave.llm.filters.measures import jensen_shannon
+from fleetweave.llm.filters.quality import assess_quality, filter_quality, learn_references
 from tests.llm.support import (
     FUNCTION_WORDS,
     documents,
@@ -66,19 +62,18 @@ def test_the_distance_follows_its_definition(spark):
     def distance(counts, shares):
         return jensen_shannon(F.lit(counts), F.lit(shares))
 
-    cases = distance([2, 6], [0.25, 0.75]), distance([3, 0], [0.0, 1.0]), distance([5, 0], [0.5] * 2)
+    cases = [distance([2, 6], [0.25, 0.75]), distance([3, 0], [0, 1]), distance([5, 0], [0.5, 0.5])]
     half = (math.log2(1 / 0.75) + 0.5 * math.log2(0.5 / 0.75) + 0.5 * math.log2(0.5 / 0.25)) / 2
     assert list(spark.range(1).select(*cases).first()) == pytest.approx([0, 1, math.sqrt(half)])
 
 
 def test_references_hold_each_languages_common_words(references):
-    assert references.keys() == {"en", "de", "ru"}
-    for lang, reference in references.items():
-        texts = " ".join(text for _, text, own in CLEAN if own == lang)
-        counts = Counter(re.findall(r"\w+", texts.lower()))
-        assert set(reference.words) >= set(FUNCTION_WORDS[lang].split())
-        assert reference.shares[:-1] == [counts[word] / counts.total() for word in reference.words]
-        assert sum(reference.shares) == pytest.approx(1) == sum(reference.classes)
+    assert references.words.keys() == references.classes.keys() == {"en", "de", "ru"}
+    for lang, shares in references.words.items():
+        counts = Counter(" ".join(text for _, text, own in CLEAN if own == lang).split())
+        assert shares.keys() >= set(FUNCTION_WORDS[lang].split())
+        assert shares == {word: counts[word] / counts.total() for word in shares}
+        assert sum(references.classes[lang]) == pytest.approx(1)
 
 
 def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
@@ -98,6 +93,7 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     left = filter_quality(docs)
     assert left.columns == docs.columns
     assert_rows(left.select("doc_id", "text", "lang", "kept"), [(*row, "mine") for row in good])
+    assert_rows(assess_quality(docs).where("kept").select("doc_id"), [row[:1] for row in good])
 
 
 def test_short_texts_get_no_distance_and_scoring_is_one_native_pass(spark, references):
