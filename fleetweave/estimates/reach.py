@@ -19,7 +19,7 @@ _MARGIN_OF_SUM = 2.2
 # How many sampled origins an address with a value as large as the allowed error must expect.
 _EXPECTED_SIGHTINGS = 15
 _FIRST_SAMPLE = 2_000
-_SLOWEST_GROWTH, _FASTEST_GROWTH = 1.5, 16
+_SLOWEST_GROWTH, _FASTEST_GROWTH = 2, 16
 
 
 def blast_radius(links: DataFrame) -> DataFrame:

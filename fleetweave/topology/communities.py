@@ -21,6 +21,9 @@ from fleetweave.topology.traversal import STEPS_PER_WRITE, Network
 
 SHARED_ABOVE = 50
 
+# Once a pass of votes adds less than this share, the rest is found sooner on the merged graph.
+_WORTHWHILE_PASS = 0.1
+
 
 def move_groups(links: DataFrame, shared_above: int = SHARED_ABOVE) -> DataFrame:
     """Each address's group, named after its smallest address and connected by its own links.
@@ -43,7 +46,7 @@ def community_labels(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` of undirected edges with the ``label`` of a community of high modularity.
 
     Groups start as single vertices. They vote on labels, each edge weighted by the modularity that
-    merging its ends would gain, and groups with one label are merged. If a vote merges too much,
+    merging its ends would gain, and groups with one label are merged. Once a vote merges too much,
     only groups that prefer each other merge, which always gains. That repeats until no merge of
     two groups would raise modularity.
     """
@@ -51,25 +54,28 @@ def community_labels(edges: DataFrame) -> DataFrame:
     total = float(max(ties.rows, 1))
     groups = _weigh_groups(ties.frame, total)
     labels = save(_own_labels(groups.frame))
-    gain = F.col("weight") * total - F.col("src_volume") * F.col("dst_volume")
-    while True:
-        offers = at_both_ends(ties.frame.where("src <> dst"), groups.frame, "volume")
-        network = Network.of(offers.where(gain > 0).withColumn("weight", gain))
-        for propose in (_vote, _mutual_favourites) if network.edge_count else ():
-            proposal = propose(network)
+    for propose in (_vote, _mutual_favourites):
+        while (offers := _offers(ties.frame, groups.frame, total)).edge_count:
+            proposal = propose(offers)
             proposed = proposal.frame.select("vertex", "label")
             merges = save(relabel(_own_labels(groups.frame), proposed))
             contracted = contract(ties.frame, merges.frame).groupBy("src", "dst")
             new_ties = save(contracted.agg(F.sum("weight").alias("weight")))
             merged = _weigh_groups(new_ties.frame, total)
-            if merged.metrics["modularity"] > groups.metrics["modularity"]:
+            if merged.metrics["modularity"] <= groups.metrics["modularity"]:
+                discard(proposal, merges, new_ties, merged)
                 break
-            discard(proposal, merges, new_ties, merged)
-        else:
-            return labels.frame
-        superseded = proposal, merges, ties, groups, labels
-        ties, groups, labels = new_ties, merged, save(relabel(labels.frame, merges.frame))
-        discard(*superseded)
+            superseded = proposal, merges, ties, groups, labels
+            ties, groups, labels = new_ties, merged, save(relabel(labels.frame, merges.frame))
+            discard(*superseded)
+    return labels.frame
+
+
+def _offers(ties: DataFrame, groups: DataFrame, total: float) -> Network:
+    """The ties whose ends would gain modularity by merging, weighted in proportion to the gain."""
+    gain = F.col("weight") * total - F.col("src_volume") * F.col("dst_volume")
+    between = at_both_ends(ties.where("src <> dst"), groups, "volume")
+    return Network.of(between.where(gain > 0).withColumn("weight", gain))
 
 
 def _own_labels(vertices: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def _weigh_groups(ties: DataFrame, total: float) -> Saved:
 
 
 def _vote(network: Network) -> Saved:
-    """Let each vertex adopt the label with the most gain among its neighbours, while that rises.
+    """Let each vertex adopt the label with the most gain among its neighbours, repeatedly.
 
     Only half of the vertices vote at a time; otherwise neighbours would swap labels forever.
     """
@@ -105,7 +111,7 @@ def _vote(network: Network) -> Saved:
             saved = save(labels, gain=F.sum("gain"))
             if best:
                 discard(best)
-                if saved.metrics["gain"] <= best.metrics["gain"]:
+                if saved.metrics["gain"] <= (1 + _WORTHWHILE_PASS) * best.metrics["gain"]:
                     return saved
             labels, best = saved.frame, saved
 
