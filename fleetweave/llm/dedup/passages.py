@@ -59,7 +59,7 @@ class PassageSettings:
     @property
     def anchor_lengths(self) -> list[int]:
         """The anchor length for whole texts, then those that split crowded anchors."""
-        return sorted({max(1, self.window // 3), max(1, self.window * 7 // 8), self.window})
+        return sorted({max(1, self.window // 2), max(1, self.window * 7 // 8), self.window})
 
 
 def find_repeated_passages(
