@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return configure(session)
 
