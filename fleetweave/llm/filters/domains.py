@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fleetweave.llm.common.frames import constant, id_and_text, let, stage, total, words_of
 from fleetweave.storage.scratch import discard
 
-# Chance gives a chi-square value this high to about one word in a hundred thousand.
-_LEAST_CHI_SQUARE = 20.0
+# Chance gives this much evidence to about one word in a hundred thousand.
+_LEAST_EVIDENCE = 20.0
 
 
 @dataclass(frozen=True)
@@ -73,16 +73,33 @@ def _markers(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> dic
 
     everything = float(sum(sizes.values()))
     size = constant(list(sizes.values()), "array<double>")[F.col("domain")]
-    expected = F.col("n") * size / everything
-    variance = expected * (1 - F.col("n") / everything) * (1 - size / everything)
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("excess"), "word"))
+    inside, holders = F.col("inside"), F.col("n")
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("evidence"), "word"))
     chosen = (
         counted.where("n > 2")
         .select("*", F.posexplode("counts").alias("domain", "inside"))
         .where(F.col("domain") != list(sizes).index(max(sizes, key=sizes.get)))
-        .withColumn("excess", F.try_divide(F.col("inside") - expected, F.sqrt(variance)))
-        .where(F.col("excess") >= math.sqrt(_LEAST_CHI_SQUARE))
+        .withColumn("evidence", _evidence(inside, holders, size, everything))
+        .where((inside * everything > holders * size) & (F.col("evidence") >= _LEAST_EVIDENCE))
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_domain)
     )
     return dict(chosen.select("word", "counts").collect())
+
+
+def _evidence(inside: Column, holders: Column, size: Column, everything: float) -> Column:
+    """The log-likelihood ratio (Dunning, 1993) of a word's ``holders`` against a domain's ``size``.
+
+    Unlike chi-square, it does not overrate a rare word that happens to fall into a small domain.
+    """
+    others, outside = everything - holders, everything - size
+    cells = [
+        (inside, holders * size),
+        (holders - inside, holders * outside),
+        (size - inside, others * size),
+        (others - size + inside, others * outside),
+    ]
+    return 2 * sum(
+        F.when(count > 0, count * F.ln(count * everything / margins)).otherwise(0.0)
+        for count, margins in cells
+    )
