@@ -36,6 +36,9 @@ Steps = list[list[float]]
 class MixingSettings:
     """The mixture has ``size`` times the corpus's tokens, and no rate exceeds ``max_rate``.
 
+    With a ``base_domain``, it is that domain which gets ``size`` times its tokens, and the others
+    follow by their weights. One that the corpus lacks, or that has no weight, is ignored.
+
     The fit ends when every domain is within ``tolerance`` of its target, as a share of the
     mixture, or when a step lowers the squared error by less than that share of it. It warns if
     ``max_steps`` do not get that far. ``seed`` decides how rates are rounded to copies.
@@ -46,6 +49,7 @@ class MixingSettings:
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 0
+    base_domain: str | None = None
 
 
 @dataclass(frozen=True)
@@ -97,14 +101,25 @@ def fit_mixture(
     members = stage(memberships.select("row.doc_id", "n_tokens", "posterior", "draw")).frame
     domains = classifier.domains
     tokens, *sizes = _sums(members, F.lit(1.0), *_shares(len(domains)))
-    present = [weights.get(domain, 0) * (size >= 1) for domain, size in zip(domains, sizes)]
-    wanted = present if any(present) else sizes
-    targets = [settings.size * tokens * weight / (sum(wanted) or 1) for weight in wanted]
+    targets = _targets(tokens, dict(zip(domains, sizes)), weights, settings)
     steps, expected = _descend(members, sizes, targets, settings)
     by_domain = dict(zip(domains, targets)), dict(zip(domains, expected))
     return Mixture(classifier, settings, steps, *by_domain, members)
 
 
+def _targets(
+    tokens: float, sizes: dict[str, float], weights: Mapping[str, float], settings: MixingSettings
+) -> list[float]:
+    """The tokens that each domain should get, from the ``sizes`` that they have in the corpus."""
+    present = {domain: weights.get(domain, 0) * (size >= 1) for domain, size in sizes.items()}
+    wanted = present if any(present.values()) else sizes
+    if wanted.get(settings.base_domain):
+        per_weight = sizes[settings.base_domain] / wanted[settings.base_domain]
+    else:
+        per_weight = tokens / (sum(wanted.values()) or 1)
+    return [settings.size * per_weight * weight for weight in wanted.values()]
+
+
 def _descend(
     members: DataFrame, sizes: list[float], targets: list[float], settings: MixingSettings
 ) -> tuple[Steps, list[float]]:

@@ -92,6 +92,26 @@ def test_unreachable_targets_end_at_the_least_squares_optimum(vague_docs):
     assert sum(gaps(rate) ** 2 / sizes) == pytest.approx(sum(gaps(best) ** 2 / sizes), rel=1e-3)
 
 
+def test_a_base_domain_stays_whole_and_sizes_the_others(spark, classifier):
+    docs = documents(spark, ROWS)
+    settings = MixingSettings(base_domain="en", max_rate=1.0)
+    mixture = fit_mixture(docs, classifier, {"en": 10, "de": 1}, settings)
+    tokens, posterior, _ = arrays(mixture)
+    english = tokens @ posterior[:, classifier.domains.index("en")]
+    assert mixture.target_tokens == pytest.approx({"en": english, "de": english / 10, "es": 0})
+    assert mixture.expected_tokens == pytest.approx(mixture.target_tokens, abs=english / 1000)
+    kept = Counter(row["lang"] for row in records(mixture.sample(docs)))
+    assert (kept["en"], kept["es"]) == (480, 0)
+
+
+@pytest.mark.parametrize("base_domain", ["absent", "a"])
+def test_a_base_domain_without_tokens_or_weight_is_ignored(vague_docs, base_domain):
+    settings = MixingSettings(size=0.5, tolerance=0.1, base_domain=base_domain)
+    mixture = fit_mixture(vague_docs, VAGUE, {"b": 1, "c": 1, "absent": 1}, settings)
+    quarter = arrays(mixture)[0].sum() / 4
+    assert mixture.target_tokens == pytest.approx({"a": 0, "b": quarter, "c": quarter})
+
+
 def test_a_fit_that_runs_out_of_steps_warns(vague_docs):
     with pytest.warns(UserWarning, match="after 1 steps"):
         fit_mixture(vague_docs, VAGUE, {"b": 1, "c": 1}, MixingSettings(max_steps=1))
