@@ -27,9 +27,10 @@ from fleetweave.storage.scratch import ScratchFolder
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A little toxic text stays, so that a model can learn to recognise it.
 GRADE_WEIGHTS = {"clean": 0.99, "toxic": 0.01}
-# No document is repeated, which would undo the stages before. With soft memberships a weight of
-# zero can only be approached, so a tenth of a percent counts as met.
-MIXING = MixingSettings(size=0.85, max_rate=1.0, tolerance=1e-3)
+# The mixture is sized to hold all clean text. No document is repeated, which would undo the stages
+# before. With soft memberships a weight of zero can only be approached, so a tenth of a percent
+# counts as met.
+MIXING = MixingSettings(base_domain="clean", max_rate=1.0, tolerance=1e-3)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_grades(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to ``GRADE_WEIGHTS``, by grades that are learned from ``labels``."""
+    """Keep clean documents and thin the rest to ``GRADE_WEIGHTS``; ``labels`` teach the grades."""
     classifier = train_domain_classifier(docs, CorpusTables(spark, sf_dir).grades)
     mixture = fit_mixture(docs, classifier, GRADE_WEIGHTS, MIXING)
     return mixture.sample(docs.select(DOCUMENT_COLUMNS))
