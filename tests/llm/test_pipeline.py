@@ -44,7 +44,7 @@ def test_every_stages_decisions_reach_the_packed_ids(spark, tmp_path):
         packed[row["doc_id"]] = row["ids"]
     assert max(filled.values()) <= 4096
     assert packed.keys().isdisjoint(COPIES | JUNK)
-    assert len(packed.keys() & CLEAN) > 0.9 * len(CLEAN)
+    assert packed.keys() >= CLEAN.keys()
     assert len(packed.keys() & TOXIC) < 0.25 * len(TOXIC)
     assert packed.keys() & QUOTING
     texts = CLEAN | QUOTING | TOXIC
