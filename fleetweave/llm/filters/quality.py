@@ -114,12 +114,15 @@ def assess_quality(
     * ``base_failed``: the text has too few words, or too many repeated ones;
     * ``kept``: it passes the base rules and no distance is over its limit. A tie passes;
     * ``class_distance`` and ``word_distance``, null if the text is too short for them or there is
-      no reference at all.
+      no reference to measure it against.
 
-    References are learned from ``docs`` unless given. A document whose ``lang`` is null, has no
-    reference or does not fit is measured against the nearest reference, so a wrong label alone
-    rejects nothing. A null text is empty and fails. Repeated rows get equal results, ``doc_id`` may
-    be null, other columns are ignored, and no rows give no rows.
+    References are learned from ``docs`` unless given. A document whose ``lang`` is null or does not
+    fit is measured against the nearest reference, so a wrong label alone rejects nothing. In a
+    language without a reference only the character classes are, as the common words of other
+    languages say nothing about it.
+
+    A null text is empty and fails. Repeated rows get equal results, ``doc_id`` may be null, other
+    columns are ignored, and no rows give no rows.
     """
     words = references.words if references else _common_words(docs, settings)
     measured = _measured(docs.select("doc_id", "text", "lang"), words, settings)
@@ -205,7 +208,9 @@ def _word_distance(
         return _distance(known, settings.word_limit(size), measure)
 
     candidates = F.filter(words, lambda word: word.isin(listed))
-    return F.when(size >= max(1, settings.min_histogram_words), let(candidates, distance))
+    comparable = F.col("lang").isNull() | F.col("lang").isin(*common)
+    long_enough = size >= max(1, settings.min_histogram_words)
+    return F.when(comparable & long_enough, let(candidates, distance))
 
 
 def _distance(references: Column, limit: Column, measure: Callable[[Column], Column]) -> Column:

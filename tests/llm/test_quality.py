@@ -96,6 +96,13 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     assert_rows(assess_quality(docs).where("kept").select("doc_id"), [row[:1] for row in good])
 
 
+def test_a_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
+    greek = prose("rare", 400, "el")
+    docs = documents(spark, [(1, greek, "el"), (2, greek.upper(), "el")])
+    assessed = assess_quality(docs, references=references).select("doc_id", "word_distance", "kept")
+    assert_rows(assessed, [(1, None, True), (2, None, False)])
+
+
 def test_short_texts_get_no_distance_and_scoring_is_one_native_pass(spark, references):
     docs = spark.range(1).selectExpr("id AS doc_id", "'SHORT !!!' AS text", "'en' AS lang")
     assessed = assess_quality(docs, references=references)
