@@ -10,9 +10,10 @@ from functools import lru_cache
 
 from xxhash import xxh3_64_intdigest
 
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text.
-PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+PROSE_TAGS = _HEADING_TAGS.union(
+    "blockquote caption dd dl dt figcaption figure li ol p pre ul".split()
 )
 # Elements that surround an article without being part of it.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -123,7 +124,7 @@ class Outline:
             self._in_link |= tag == "a"
             # Inline elements are followed only from one that is furniture to its own end tag.
             may_be_marked = attributes and not attributes.endswith("/")
-            if self._open_tags.get(tag) or may_be_marked and _meaning(tag, attributes)[1]:
+            if self._open_tags.get(tag) or may_be_marked and self._meaning_here(tag, attributes)[1]:
                 self._end_block()
                 self._begin(tag, attributes)
 
@@ -135,10 +136,11 @@ class Outline:
         elif tag in _BLOCK_TAGS:
             self._end_block()
 
+    def _meaning_here(self, tag: str, attributes: str) -> tuple[bool, bool, str | None]:
+        return _meaning(tag, attributes, bool(self._open_tags.get("article")))
+
     def _begin(self, tag: str, attributes: str) -> None:
-        element = Element(tag, len(self.blocks), *_meaning(tag, attributes))
-        if tag == "header" and self._open_tags.get("article"):
-            element.furniture = False
+        element = Element(tag, len(self.blocks), *self._meaning_here(tag, attributes))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -165,13 +167,20 @@ class Outline:
 
 
 @lru_cache(maxsize=1024)
-def _meaning(tag: str, attributes: str) -> tuple[bool, bool, str | None]:
-    """Whether a start tag has a name, whether it marks furniture, and which landmark it is."""
+def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, str | None]:
+    """Whether a start tag has a name, whether it marks furniture, and which landmark it is.
+
+    Within an article, a header is the article's own, and a heading's id only spells its title.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    own_id = "" if in_article and tag in _HEADING_TAGS else values.get("id", "")
+    names = f"{values.get('class', '')} {own_id}".split()
     role = values.get("role", "")
     landmark = next((kind for kind in ("article", "main") if kind in (tag, role)), None)
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())
     phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in [*names, role])
-    marked = any(_FURNITURE_WORDS.intersection(p) and p[0] not in _QUALIFIERS for p in phrases)
-    return bool(names), tag in _FURNITURE_TAGS or marked or bool(hidden), landmark
+    words = {word for phrase in phrases for word in phrase if phrase[0] not in _QUALIFIERS}
+    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+    if in_article:
+        marks.discard("header")
+    return bool(names), bool(marks or hidden), landmark

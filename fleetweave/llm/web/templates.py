@@ -29,14 +29,17 @@ _MENU_LINK_SHARE = 0.8
 # Recurring text still weighs a little, for an article of which a host has many near copies.
 _RECURRING_WEIGHT = 0.02
 _NEVER_MAIN = ("aside", "footer", "header", "nav")
+_CELL_TAGS = ("td", "th")
+_ARTICLE_PARTS = PROSE_TAGS | {"tr", *_CELL_TAGS}
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
     """A subtree is *recurring* from ``min_pages`` pages and ``min_share`` of its host's pages on.
 
-    Articles also repeat sentences and headings. A plain paragraph, heading or list is therefore
-    deleted only if it is *pervasive*, by ``min_prose_pages`` and ``min_prose_share``.
+    Articles also repeat sentences, headings and the values in their tables. A plain paragraph,
+    heading, list, row or cell is therefore deleted only if it is *pervasive*, by
+    ``min_prose_pages`` and ``min_prose_share``.
     """
 
     min_pages: int = 3
@@ -112,12 +115,13 @@ def main_text(
     main = _main_element(page, weight)
 
     def is_template(element: Element) -> bool:
-        if _holds(element, main) or element.tag in PROSE_TAGS and not element.named:
+        if _holds(element, main) or element.tag in _ARTICLE_PARTS and not element.named:
             return element.digest in pervasive
         return element.digest in recurring and weight(element) <= _BULK * weight(main)
 
     def is_menu(element: Element) -> bool:
-        may_be_menu = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
+        is_value = element.tag in _CELL_TAGS and element.end - element.first == 1
+        may_be_menu = element.tag in ("ul", "ol") or not (element.tag in PROSE_TAGS or is_value)
         mostly_links = links(element) > _MENU_LINK_SHARE * size(element)
         return may_be_menu and mostly_links and not _holds(element, main)
 

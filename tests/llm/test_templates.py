@@ -36,6 +36,8 @@ def unmarked_page(host, paragraphs):
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
         ("<div>out</div><article><h1>T</h1><p>a</p><div class='inline-ad'>x</div>b", "T a b"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>a</article>", "T a"),
+        ("<article><div class=post-header><h1>T</h1></div><header class=ad>x</header>a", "T a"),
+        ("<article><h2 id=related-work>Related</h2>a<h2 class=related>x</h2>", "Related a"),
         ("<header><h1>A site without an article</h1></header>", ""),
         (f"<div><div>{'<a>a long menu</a> ' * 20}</div><article>a</article></div>", "a"),
         ("<article>a</article><div id=userComments><article>a longer reply</article></div>", "a"),
@@ -81,6 +83,17 @@ def test_each_hosts_template_goes_and_its_articles_stay_whole(spark, settings, t
     assert_rows(extract_main_text(with_clashing_columns(pages(spark, rows))), expected)
 
 
+def test_an_articles_table_keeps_common_values_and_linked_cells(spark):
+    rows, expected = [], []
+    for number in range(20):
+        story, answer = prose(number, 40), ["Yes", "No"][number % 2]
+        cells = f"<td><a href=/item>Item {number}</a><td>{answer}<td>{number**3} grams"
+        html = f"<article><p>{story}<table><tr>{cells}</table><div>Visit us</div></article>"
+        rows.append((number, "http://shop.example/", html))
+        expected.append((f"{story} Item {number} {answer} {number**3} grams",))
+    assert_rows(extract_main_text(pages(spark, rows)).select("text"), expected)
+
+
 def test_odd_rows_and_no_pages(spark):
     repeated = [(3, "http://a.example/", "<div>same 😀</div>")] * 20
     rows = [(1, "http://a.example/", None), (None, None, "<p>a"), (2, "::", ""), *repeated]
