@@ -21,6 +21,15 @@ def unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def brute_force(rows):
+    ids, vectors = zip(*rows)
+    directions = unit(np.array(vectors, float))
+    linked = (directions @ directions.T >= 0.9) & ~np.eye(len(ids), dtype=bool)
+    for vec_id, links, group in zip(ids, linked, components(len(ids), zip(*np.nonzero(linked)))):
+        leader = min(ids[member] for member in group)
+        yield vec_id, links.sum(), leader, vec_id == leader
+
+
 def turned(vectors, cosine, draw):
     noise = draw.normal(size=vectors.shape)
     aside = unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
@@ -35,11 +44,9 @@ def test_large_groups_across_blocks_and_cells_count_each_link_once(spark):
     near = [turned(base[1:60], 0.99, draw), turned(base[60:90], 0.899, draw)]
     vectors = np.vstack([base, crowd, *near, np.repeat(base[1:2], 200, axis=0), 3 * base[90:95]])
     vectors = draw.permutation(vectors)
-    linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
-    groups = components(len(vectors), zip(*np.nonzero(linked)))
-    expected = [(i, linked[i].sum(), min(group), i == min(group)) for i, group in enumerate(groups)]
-    rows = embeddings(spark, enumerate(vectors.tolist()))
-    assert_rows(find_similar_embeddings(rows, EmbeddingSettings(block_size=40)), expected)
+    rows = list(enumerate(vectors.tolist()))
+    found = find_similar_embeddings(embeddings(spark, rows), EmbeddingSettings(block_size=40))
+    assert_rows(found, brute_force(rows))
 
 
 def test_recall_of_pairs_right_at_the_threshold(spark):

@@ -13,7 +13,7 @@ import pytest
 
 from fleetweave.llm.__main__ import QUERIES, main
 from fleetweave.llm.queries import GRADE_WEIGHTS
-from tests.llm import test_minhash, test_passages, test_quality
+from tests.llm import test_embeddings, test_minhash, test_passages, test_quality
 from tests.llm.test_tokens import BYTE_BPE, WORD_BPE, crc32, ids_of
 from tests.support.compare import assert_rows, on_fleets, rows
 
@@ -60,6 +60,12 @@ def test_near_duplicates(result, docs):
     assert_rows(result, test_minhash.brute_force(docs))
 
 
+@on_fleets("similar_embeddings", "medium")
+def test_similar_embeddings(result, folder):
+    vectors = read(folder, "embeddings", "vec_id", "embedding")
+    assert_rows(result, test_embeddings.brute_force(vectors))
+
+
 @on_fleets("token_file_index", "medium")
 def test_token_files(result, docs):
     ids = [ids_of(BYTE_BPE, text, 0) for _, text in docs]
