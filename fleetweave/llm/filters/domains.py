@@ -1,17 +1,22 @@
 """A classifier that tells from a document's words how likely it is to belong to each domain.
 
-It is Bernoulli naive Bayes over the few words that mark each domain most clearly. The largest
-domain is the background and needs none. Training and prediction are built-in Spark expressions;
-the model is small enough to be a literal of the plan.
+It weighs all words that mark a domain beyond chance. The largest domain is the background and needs
+none. Bernoulli naive Bayes gives first weights, and logistic regression corrects them, so that
+words which come together do not count as independent evidence. Texts are read by built-in Spark
+expressions only. The sample of labels bounds the regression and the model however large the corpus
+is, so the model is a literal of the plan.
 """
 
-import math
+import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetweave.llm.common.arrays import Ragged
 from fleetweave.llm.common.frames import constant, id_and_text, let, stage, total, words_of
+from fleetweave.llm.filters.logistic import fit_log_odds
 from fleetweave.storage.scratch import discard
 
 # Chance gives this much evidence to about one word in a hundred thousand.
@@ -28,18 +33,17 @@ class DomainClassifier:
 
     def posterior(self, words: Column) -> Column:
         """The probability of each of ``domains``, given the array of a text's words."""
-        weights = constant(self.weights, "map<string, array<double>>")
         logits = F.aggregate(
-            F.array_intersect(words, F.map_keys(weights)),
+            _values_of(words, self.weights, "array<double>"),
             constant(self.bias, "array<double>"),
-            lambda so_far, word: F.zip_with(so_far, weights[word], lambda a, b: a + b),
+            lambda so_far, weights: F.zip_with(so_far, weights, lambda a, b: a + b),
         )
         odds = let(logits, lambda each: F.transform(each, lambda x: F.exp(x - F.array_max(each))))
         return let(odds, lambda each: F.transform(each, lambda x: x / total(each)))
 
 
 def train_domain_classifier(
-    docs: DataFrame, labelled: DataFrame, sample_size: int = 20_000, markers_per_domain: int = 64
+    docs: DataFrame, labelled: DataFrame, sample_size: int = 20_000
 ) -> DomainClassifier:
     """Learn from the documents to which ``labelled`` gives a ``domain`` by ``doc_id``.
 
@@ -52,21 +56,53 @@ def train_domain_classifier(
     joined = id_and_text(docs).join(F.broadcast(shuffled.limit(sample_size)), "doc_id")
     examples = stage(joined.select("domain", "text"))
     sizes = dict(sorted(examples.frame.groupBy("domain").count().collect()))
-    markers = _markers(examples.frame, sizes, markers_per_domain) if len(sizes) > 1 else {}
+    markers = _markers(examples.frame, sizes) if len(sizes) > 1 else {}
+    odds = _naive_log_odds(list(markers.values()), list(sizes.values()))
+    if markers:
+        odds = fit_log_odds(*_marked(examples.frame, list(markers), list(sizes)), odds)
     discard(examples)
+    *weights, bias = odds.tolist()
+    return DomainClassifier(list(sizes), bias, dict(zip(markers, weights)))
+
+
+def _naive_log_odds(counts: list[list[int]], sizes: list[int]) -> np.ndarray:
+    """A row for each marker, from its document counts, and a last row for a text without any."""
+    holders = np.reshape(counts, (len(counts), len(sizes)))
+    rates = (holders + holders.sum(axis=1, keepdims=True) / sum(sizes)) / np.add(sizes, 1)
+    absent = np.log1p(-rates)
+    return np.vstack([np.log(rates) - absent, np.log(sizes) + absent.sum(axis=0)])
+
+
+def _marked(
+    examples: DataFrame, markers: list[str], domains: list[str]
+) -> tuple[Ragged, np.ndarray]:
+    """The numbers of each example's markers and of its domain, in an order fixed by the data."""
+    numbers = {word: number for number, word in enumerate(markers)}
+    found = examples.select(
+        _values_of(words_of(F.col("text")), numbers, "int").alias("markers"),
+        (F.array_position(constant(domains, "array<string>"), F.col("domain")) - 1).alias("domain"),
+        F.xxhash64("text", "domain").alias("order"),
+    )
+    table = found.toArrow().sort_by("order")
+    return Ragged.of_lists(table["markers"]), table["domain"].to_numpy()
+
+
+def _values_of(words: Column, values: dict, data_type: str) -> Column:
+    """The value of each distinct one of ``words`` that has one."""
+    # Spark searches a map key by key. Hashed buckets keep a lookup short in a large model.
+    buckets = [{} for _ in range(len(values) + 1)]
+    for word, value in values.items():
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    table = constant(buckets, f"array<map<string, {data_type}>>")
+
+    def look_up(word: Column) -> Column:
+        return table[(F.crc32(word) % len(buckets)).cast("int")][word]
 
-    bias = [math.log(size) for size in sizes.values()]
-    weights = {}
-    for word, counts in sorted(markers.items()):
-        overall = sum(counts) / examples.rows
-        rates = [(count + overall) / (size + 1) for count, size in zip(counts, sizes.values())]
-        bias = [so_far + math.log1p(-rate) for so_far, rate in zip(bias, rates)]
-        weights[word] = [math.log(rate) - math.log1p(-rate) for rate in rates]
-    return DomainClassifier(list(sizes), bias, weights)
+    return F.array_compact(F.transform(F.array_distinct(words), look_up))
 
 
-def _markers(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> dict[str, list[int]]:
-    """The words most over-represented in each domain, with their document counts in all domains."""
+def _markers(examples: DataFrame, sizes: dict[str, int]) -> dict[str, list[int]]:
+    """All words over-represented in a domain, with their document counts in all domains."""
     words = F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")
     counts = F.array(*[F.count_if(F.col("domain") == domain) for domain in sizes]).alias("counts")
     counted = examples.select("domain", words).groupBy("word").agg(counts, F.count("*").alias("n"))
@@ -74,17 +110,14 @@ def _markers(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> dic
     everything = float(sum(sizes.values()))
     size = constant(list(sizes.values()), "array<double>")[F.col("domain")]
     inside, holders = F.col("inside"), F.col("n")
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("evidence"), "word"))
     chosen = (
         counted.where("n > 2")
         .select("*", F.posexplode("counts").alias("domain", "inside"))
         .where(F.col("domain") != list(sizes).index(max(sizes, key=sizes.get)))
         .withColumn("evidence", _evidence(inside, holders, size, everything))
         .where((inside * everything > holders * size) & (F.col("evidence") >= _LEAST_EVIDENCE))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_domain)
     )
-    return dict(chosen.select("word", "counts").collect())
+    return dict(sorted(chosen.select("word", "counts").collect()))
 
 
 def _evidence(inside: Column, holders: Column, size: Column, everything: float) -> Column:

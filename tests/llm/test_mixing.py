@@ -68,6 +68,38 @@ def test_held_out_documents_are_classified_and_sampled_to_the_weights(spark, cla
     assert shares == pytest.approx([0.4, 0.4, 0.2], abs=0.04)
 
 
+def test_a_small_languages_markers_are_not_crowded_out_by_a_large_ones(spark):
+    # The insults are made up for the test.
+    insults = {"en": [f"zork{i}" for i in range(80)], "es": [f"zorkó{i}" for i in range(20)]}
+    draw, rows = random.Random(0), []
+    for i in range(2000):
+        lang, grade = "es" if i % 7 == 0 else "en", "toxic" if i % 5 == 0 else "clean"
+        said = draw.sample(insults[lang], len(insults[lang]) // 2) if grade == "toxic" else []
+        rows.append((i, " ".join([prose(i, 30, lang), *said[:16]]), lang, grade))
+    docs = documents(spark, rows)
+    known = docs.where("doc_id < 1500").selectExpr("doc_id", "source AS domain")
+    trained = train_domain_classifier(docs, known)
+    assert trained.weights.keys() >= {*insults["en"], *insults["es"]}
+
+    held_out = docs.where("doc_id >= 1500")
+    settings = MixingSettings(base_domain="clean", max_rate=1.0)
+    sampled = fit_mixture(held_out, trained, {"clean": 1}, settings).sample(held_out)
+    kept = Counter((row["lang"], row["source"]) for row in records(sampled))
+    assert kept == Counter(row[2:] for row in rows[1500:] if row[3] == "clean")
+
+
+def test_markers_that_come_together_do_not_drown_one_that_comes_alone(spark):
+    # Spam made up for the test: one long advert, or one telling word.
+    endings = [" ".join(f"offer{i}" for i in range(300)), "jackpot", "", "", ""]
+    rows = [(i, f"{prose(i, 30)} {endings[i % 5]}") for i in range(500)]
+    docs = documents(spark, rows)
+    known = docs.selectExpr("doc_id", "if(doc_id % 5 < 2, 'spam', 'clean') AS domain")
+    trained = train_domain_classifier(docs, known.where("doc_id < 400"))
+    rates = records(fit_mixture(docs.where("doc_id >= 400"), trained, {"absent": 1}).rates)
+    spam = {row["doc_id"] for row in rates if row["posterior"][1] > 0.5}
+    assert spam == {i for i in range(400, 500) if i % 5 < 2}
+
+
 def test_soft_memberships_meet_their_targets_in_expectation(vague_docs):
     mixture = fit_mixture(vague_docs, VAGUE, {"a": 0.3, "b": 0.4, "c": 0.3}, MixingSettings(0.8))
     tokens, posterior, rate = arrays(mixture)
