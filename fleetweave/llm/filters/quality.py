@@ -3,8 +3,9 @@
 Two histograms describe a text: its characters by class, and its words over the most common words
 of a language, with one more bin for all others. Each is compared with the language's reference by
 Jensen-Shannon distance. Symbol noise and shouting move the first; keyword lists and menus, which
-lack function words, move the second. Everything here is built-in Spark expressions, and scoring
-needs no shuffle.
+lack function words, move the second. In a short text, chance moves its many bins as far, so the
+common words are also taken together against all others. Everything here is built-in Spark
+expressions, and scoring needs no shuffle.
 """
 
 import math
@@ -76,6 +77,10 @@ class QualitySettings:
         """The largest word distance that a text of so many words may have."""
         return self._widened(self.max_word_distance, self.common_words + 1, n_words)
 
+    def shortfall_limit(self, n_words: Column) -> Column:
+        """The largest word distance in two bins, common and other, if common words are too few."""
+        return self._widened(self.max_word_distance, 2, n_words)
+
     def _widened(self, limit: float, bins: int, draws: Column) -> Column:
         """``limit`` with room for chance, which averages ``(bins - 1) / (8 ln 2 draws)``."""
         noise = (bins - 1) / (8 * math.log(2)) / F.greatest(draws, F.lit(1))
@@ -112,7 +117,8 @@ def assess_quality(
       ``n_dup_lines``, the lines with a word that equal an earlier one; ``n_repeat_words``, the
       words in runs of three that occur twice or more;
     * ``base_failed``: the text has too few words, or too many repeated ones;
-    * ``kept``: it passes the base rules and no distance is over its limit. A tie passes;
+    * ``kept``: it passes the base rules, no distance is over its limit, and it does not lack the
+      common words of every language. A tie passes;
     * ``class_distance`` and ``word_distance``, null if the text is too short for them or there is
       no reference to measure it against.
 
@@ -154,7 +160,7 @@ def _measured(
         return F.struct(
             F.size(words).alias("n_words"),
             measures.repeated_words(words).alias("n_repeat_words"),
-            _word_distance(words, common, settings).alias("word_distance"),
+            _word_fit(words, common, settings).alias("fit"),
         )
 
     def of_marks(marks: Column) -> Column:
@@ -170,6 +176,7 @@ def _measured(
         n_dup_lines=measures.repeated_lines(text),
     )
     flat = measured.select("row", "lang", "n_dup_lines", "of_words.*", "of_marks.*")
+    flat = flat.select("*", "fit.*").drop("fit")
     counts = [name for name, kind in flat.dtypes if kind == "int"]
     return flat.withColumns({name: F.col(name).cast("bigint") for name in counts})
 
@@ -184,16 +191,17 @@ def _judged(measured: DataFrame, references: References, settings: QualitySettin
 
     repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * n_words
     failed = (n_words < settings.min_words) | repetitive
-    odd_words = F.col("word_distance") > settings.word_limit(n_words)
+    odd_words = (F.col("word_distance") > settings.word_limit(n_words)) | F.col("lacks_common")
     diverges = ((F.col("class_distance") > limit) | odd_words).eqNullSafe(True)
     word_chars = (total(classes) - classes[CLASSES.index("white space")]).cast("bigint")
     verdict = {"word_chars": word_chars, "base_failed": failed, "kept": ~failed & ~diverges}
     return judged.withColumns(verdict)
 
 
-def _word_distance(
+def _word_fit(
     words: Column, common: dict[str, dict[str, float]], settings: QualitySettings
 ) -> Column:
+    """A text's ``word_distance``, and whether it ``lacks_common`` words in every language."""
     bins = {
         lang: {"words": list(shares), "shares": [*shares.values(), 1 - sum(shares.values())]}
         for lang, shares in common.items()
@@ -207,10 +215,30 @@ def _word_distance(
 
         return _distance(known, settings.word_limit(size), measure)
 
+    def fit(candidates: Column) -> Column:
+        limit = settings.shortfall_limit(size)
+
+        def falls_short(of: Column) -> Column:
+            others = F.element_at(of.shares, -1)
+
+            def too_few(found: Column) -> Column:
+                gap = jensen_shannon(F.array(found, size - found), F.array(1 - others, others))
+                return (size - found > others * size) & (gap > limit)
+
+            own = F.filter(candidates, lambda word: F.array_contains(of.words, word))
+            return let(F.size(own), too_few)
+
+        def with_shortfall(apart: Column) -> Column:
+            # Merging bins never adds distance, so most texts need no second count.
+            lacks = (apart > limit) & F.forall(F.map_values(known), falls_short)
+            return F.struct(apart.alias("word_distance"), lacks.alias("lacks_common"))
+
+        return let(distance(candidates), with_shortfall)
+
     candidates = F.filter(words, lambda word: word.isin(listed))
     comparable = F.col("lang").isNull() | F.col("lang").isin(*common)
     long_enough = size >= max(1, settings.min_histogram_words)
-    return F.when(comparable & long_enough, let(candidates, distance))
+    return F.when(comparable & long_enough, let(candidates, fit))
 
 
 def _distance(references: Column, limit: Column, measure: Callable[[Column], Column]) -> Column:

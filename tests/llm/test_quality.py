@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetweave.llm.filters.measures import jensen_shannon
-from fleetweave.llm.filters.quality import assess_quality, filter_quality, learn_references
+from fleetweave.llm.filters.quality import (
+    References,
+    assess_quality,
+    filter_quality,
+    learn_references,
+)
 from tests.llm.support import (
     FUNCTION_WORDS,
     documents,
@@ -96,6 +101,25 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     assert_rows(assess_quality(docs).where("kept").select("doc_id"), [row[:1] for row in good])
 
 
+def test_lists_without_common_words_fail_from_the_least_length_on(spark):
+    common = [f"common{letter}" for letter in "abcdefghijklmnop"]
+    known = References({}, {"en": dict.fromkeys(common, 0.18 / 16), "de": {"der": 0.18}})
+    rows, expected = [], []
+    for size in (50, 60, 100, 120):
+        # Keyword and number lists, made up for the test.
+        keywords, numbers = [f"key{i}" for i in range(size)], [str(i**3) for i in range(size)]
+        sparse, usual, dense = (
+            [word if i % gap else common[i // gap % 16] for i, word in enumerate(keywords)]
+            for gap in (12, 6, 3)
+        )
+        for words in (keywords, numbers, sparse, usual, dense):
+            for lang in ("en", "de", None):
+                expected.append((len(rows), words not in (keywords, numbers)))
+                rows.append((len(rows), " ".join(words), lang))
+    assessed = assess_quality(documents(spark, rows), references=known)
+    assert_rows(assessed.select("doc_id", "kept"), expected)
+
+
 def test_a_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
     greek = prose("rare", 400, "el")
     docs = documents(spark, [(1, greek, "el"), (2, greek.upper(), "el")])
