@@ -19,11 +19,12 @@ from fleetweave.llm.common.frames import stage, text_or_empty
 from fleetweave.llm.common.tasks import map_rows
 from fleetweave.llm.web.outline import PROSE_TAGS, Element, Outline
 from fleetweave.operators.skew import spread_join
-from fleetweave.storage.scratch import discard
+from fleetweave.storage.scratch import Saved, discard
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # Stands in every page's list of subtrees, so that its count is the host's number of pages.
 _WHOLE_PAGE = -1
+_ROW_KEY = ["host", "row_hash"]
 _BULK = 2 / 3
 _MENU_LINK_SHARE = 0.8
 # Recurring text still weighs a little, for an article of which a host has many near copies.
@@ -37,6 +38,9 @@ _ARTICLE_PARTS = PROSE_TAGS | {"tr", *_CELL_TAGS}
 class TemplateSettings:
     """A subtree is *recurring* from ``min_pages`` pages and ``min_share`` of its host's pages on.
 
+    From ``many_pages`` on it is so whatever its share, as each section of a large host may have a
+    template of its own.
+
     Articles also repeat sentences, headings and the values in their tables. A plain paragraph,
     heading, list, row or cell is therefore deleted only if it is *pervasive*, by
     ``min_prose_pages`` and ``min_prose_share``.
@@ -46,37 +50,19 @@ class TemplateSettings:
     min_share: float = 0.05
     min_prose_pages: int = 8
     min_prose_share: float = 0.7
+    many_pages: int = 200
 
 
 def learn_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """Per ``host``, the digests of its ``recurring`` and its ``pervasive`` subtrees.
+    """A row per ``host`` and ``digest`` of a recurring subtree, with whether it is ``pervasive``.
 
     Pages with the same main text count once, so an article with many addresses is not mistaken for
-    a template. The shares bound a host's lists by a multiple of its average page's subtrees.
+    a template.
     """
-    hosted = _with_hosts(pages).where("host IS NOT NULL").select("host", "html")
-    subtrees = map_rows(hosted, _subtrees, "host string, page bigint, digests array<bigint>")
-    counted = stage(
-        subtrees.select("host", "page", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
-        .agg(F.count_distinct("page").alias("pages"))
-        .where(F.col("pages") >= settings.min_pages)
-    )
-    is_total, count = F.col("digest") == _WHOLE_PAGE, F.col("pages")
-    totals = counted.frame.where(is_total).selectExpr("host", "pages AS total")
-    share = count / F.col("total")
-    pervasive = (count >= settings.min_prose_pages) & (share >= settings.min_prose_share)
-    templates = stage(
-        spread_join(counted.frame.where(~is_total), totals, ["host"])
-        .where(share >= settings.min_share)
-        .groupBy("host")
-        .agg(
-            F.collect_list("digest").alias("recurring"),
-            F.collect_list(F.when(pervasive, F.col("digest"))).alias("pervasive"),
-        )
-    )
-    discard(counted)
-    return templates.frame
+    subtrees = _page_subtrees(pages)
+    templates = _recurring(subtrees.frame, settings)
+    discard(subtrees)
+    return templates
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -89,9 +75,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     markup alone. Repeated rows get equal results, ``page_id`` may be null, other columns are
     ignored, and no rows give no rows.
     """
+    subtrees = _page_subtrees(pages)
     if templates is None:
-        templates = learn_templates(pages)
-    joined = spread_join(_with_hosts(pages), templates, ["host"], "left")
+        templates = _recurring(subtrees.frame, TemplateSettings())
+    matches = _matches(subtrees.frame, templates)
+    discard(subtrees)
+    joined = spread_join(_with_hosts(pages), matches, _ROW_KEY, "left")
     texts = map_rows(joined, _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -182,14 +171,49 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     html = text_or_empty("html")
     page_id = F.col("page_id").cast("bigint")
-    return pages.select(page_id, url, html.alias("html"), host.alias("host"))
+    hosted = pages.select(page_id, url, html.alias("html"), host.alias("host"))
+    return hosted.withColumn("row_hash", F.xxhash64("page_id", "url", "html"))
+
+
+def _page_subtrees(pages: DataFrame) -> Saved:
+    hosted = _with_hosts(pages).where("host IS NOT NULL").select(*_ROW_KEY, "html")
+    schema = "host string, row_hash bigint, page bigint, digests array<bigint>"
+    return stage(map_rows(hosted, _subtrees, schema))
+
+
+def _recurring(subtrees: DataFrame, settings: TemplateSettings) -> DataFrame:
+    counted = stage(
+        subtrees.select("host", "page", F.explode("digests").alias("digest"))
+        .groupBy("host", "digest")
+        .agg(F.count_distinct("page").alias("pages"))
+        .where(F.col("pages") >= settings.min_pages)
+    )
+    is_total, count = F.col("digest") == _WHOLE_PAGE, F.col("pages")
+    totals = counted.frame.where(is_total).selectExpr("host", "pages AS total")
+    share = count / F.col("total")
+    pervasive = (count >= settings.min_prose_pages) & (share >= settings.min_prose_share)
+    templates = stage(
+        spread_join(counted.frame.where(~is_total), totals, ["host"])
+        .where((share >= settings.min_share) | (count >= settings.many_pages))
+        .select("host", "digest", pervasive.alias("pervasive"))
+    )
+    discard(counted)
+    return templates.frame
+
+
+def _matches(subtrees: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's own ``recurring`` and ``pervasive`` digests, so no list grows with its host."""
+    digests = subtrees.select(*_ROW_KEY, F.explode("digests").alias("digest"))
+    by_page = spread_join(digests, templates, ["host", "digest"]).groupBy(*_ROW_KEY)
+    pervasive = F.collect_set(F.when(F.col("pervasive"), F.col("digest"))).alias("pervasive")
+    return stage(by_page.agg(F.collect_set("digest").alias("recurring"), pervasive)).frame
 
 
 def _subtrees(row: Mapping) -> Iterator[dict]:
     page = Outline(row["html"])
     identity = xxh3_64_intdigest(main_text(page).encode()) >> 1
     digests = {_WHOLE_PAGE, *(element.digest for element in page.elements)}
-    yield {"host": row["host"], "page": identity, "digests": list(digests)}
+    yield {key: row[key] for key in _ROW_KEY} | {"page": identity, "digests": list(digests)}
 
 
 def _extract(row: Mapping) -> Iterator[dict]:

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetweave.llm.web.outline import Outline
-from fleetweave.llm.web.templates import extract_main_text, main_text
+from fleetweave.llm.web.templates import extract_main_text, learn_templates, main_text
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -83,6 +83,21 @@ def test_each_hosts_template_goes_and_its_articles_stay_whole(spark, settings, t
     assert_rows(extract_main_text(with_clashing_columns(pages(spark, rows))), expected)
 
 
+@pytest.mark.parametrize("learned_before", [False, True])
+def test_a_sections_template_goes_though_rare_on_its_large_host(spark, learned_before):
+    rows, expected = [], []
+    for number in range(5000):
+        # Each of 25 sections has 4% of the pages. A sentence as frequent is still the article's.
+        paragraphs = [prose(number, 30)] + ["Often said."] * (number < 200)
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        html = f"<article>{body}<div>More from section {number % 25}</div></article>"
+        rows.append((number, f"http://large.example/{number}", html))
+        expected.append((number, " ".join(paragraphs)))
+    site = pages(spark, rows)
+    texts = extract_main_text(site, learn_templates(site) if learned_before else None)
+    assert_rows(texts.select("page_id", "text"), expected)
+
+
 def test_an_articles_table_keeps_common_values_and_linked_cells(spark):
     rows, expected = [], []
     for number in range(20):
