@@ -13,6 +13,7 @@ from fleetweave.llm.common.arrays import Ragged
 from fleetweave.llm.common.tasks import Batches, map_partitions
 
 _PRODUCTS_AT_ONCE = 1 << 22
+_TRIAL_PAIRS = 2_000
 
 
 def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -50,6 +51,33 @@ def fit_centroids(
     return centroids
 
 
+def probes_for_recall(
+    vectors: DataFrame, centroids: np.ndarray, cosine: float, recall: float
+) -> int:
+    """The fewest cells per vector with which ``recall`` of the pairs at ``cosine`` share one.
+
+    It is measured on trial pairs: an ``embedding`` chosen by hash, and the same turned towards
+    another. So it follows the data's own directions, and needs no near copies among them.
+    """
+    shuffled = vectors.select("embedding").orderBy(F.xxhash64("embedding", F.lit("trial")))
+    these = directions(shuffled.limit(_TRIAL_PAIRS).toArrow()["embedding"], centroids.shape[1])
+    others = np.roll(these, 1, axis=0)
+    aside = others - (others * these).sum(axis=1, keepdims=True) * these
+    lengths = np.linalg.norm(aside, axis=1)
+    apart = lengths > 1e-9
+    if not apart.any() or not len(centroids):
+        return 1
+    these, aside = these[apart], aside[apart] / lengths[apart, None]
+    pairs = np.stack([these, cosine * these + np.sqrt(max(0, 1 - cosine**2)) * aside])
+    needed, rows = [], _PRODUCTS_AT_ONCE // (2 * len(centroids)) + 1
+    for start in range(0, len(these), rows):
+        order = np.argsort(-pairs[:, start : start + rows].astype(np.float32) @ centroids.T)
+        ranks = np.empty_like(order)
+        np.put_along_axis(ranks, order, np.arange(1, len(centroids) + 1), axis=2)
+        needed.extend(ranks.max(axis=0).min(axis=1))
+    return int(np.quantile(needed, recall, method="higher"))
+
+
 def assign_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
     """Add ``cells``: the numbers of the ``probes`` centroids nearest to each ``embedding``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)

@@ -20,7 +20,7 @@ from fleetweave.llm.common.arrays import Ragged
 from fleetweave.llm.common.frames import stage
 from fleetweave.llm.common.tasks import map_groups
 from fleetweave.llm.dedup import groups
-from fleetweave.llm.dedup.cells import assign_cells, directions, fit_centroids
+from fleetweave.llm.dedup.cells import assign_cells, directions, fit_centroids, probes_for_recall
 from fleetweave.storage.scratch import Saved, discard
 
 _TILE = ["cell", "width", "low", "high"]
@@ -30,7 +30,8 @@ _TILE = ["cell", "width", "low", "high"]
 class EmbeddingSettings:
     """Vectors that meet in a cell are linked if their cosine is at least ``threshold``.
 
-    More ``probes``, the cells per vector, find more of the pairs near the threshold. The centroids
+    A vector enters at least ``probes`` cells, and as many more as it takes for the share ``recall``
+    of trial pairs right at the threshold to meet, as finer cells part more pairs. The centroids
     are fitted in ``iterations`` steps on about ``sample_size`` vectors at most; every vector is
     then assigned. There are at most ``max_cells`` cells, and a block has about ``block_size`` rows.
     """
@@ -41,6 +42,7 @@ class EmbeddingSettings:
     sample_size: int = 2_000_000
     max_cells: int = 32_768
     block_size: int = 1_024
+    recall: float = 0.95
 
     def cell_count(self, vectors: int) -> int:
         """The number at which assigning vectors costs about as much as comparing them."""
@@ -93,7 +95,8 @@ def _in_cells(nodes: Saved, settings: EmbeddingSettings) -> Saved:
     centroids = fit_centroids(sample.frame, cells, width, settings.iterations, settings.threshold)
     discard(sample)
     distinct = nodes.frame.select("node", "count", "embedding")
-    return stage(assign_cells(distinct, centroids, settings.probes))
+    needed = probes_for_recall(distinct, centroids, settings.threshold, settings.recall)
+    return stage(assign_cells(distinct, centroids, max(settings.probes, needed)))
 
 
 def _block_pairs(assigned: DataFrame, settings: EmbeddingSettings) -> DataFrame:

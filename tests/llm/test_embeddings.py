@@ -59,6 +59,16 @@ def test_recall_of_pairs_right_at_the_threshold(spark):
     assert len(dropped) >= 950
 
 
+def test_recall_holds_among_the_fine_cells_of_a_very_large_table(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    centroids = unit(draw.normal(size=(EmbeddingSettings().max_cells, 64))).astype(np.float32)
+    monkeypatch.setattr("fleetweave.llm.dedup.embeddings.fit_centroids", lambda *_: centroids)
+    base = unit(draw.normal(size=(1000, 64)))
+    vectors = np.vstack([base, turned(base, 0.9001, draw)])
+    found = find_similar_embeddings(embeddings(spark, enumerate(vectors.tolist())))
+    assert found.where("component_id = vec_id - 1000").count() >= 930
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable + unusable, 100), (1, [1e300, 0.0]), (2, [1e-300, 0.0])]
