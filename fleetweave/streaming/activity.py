@@ -16,7 +16,7 @@ from fleetweave.operators.connections import log_traffic
 from fleetweave.operators.records import socket_records
 from fleetweave.storage.files import Folder
 from fleetweave.streaming.job import StreamJob, UpsertJob
-from fleetweave.streaming.tables import UpsertTable
+from fleetweave.streaming.tables import RecentRows, UpsertTable
 
 MAX_AGE = timedelta(hours=72)
 SESSION_GAP = timedelta(hours=36)
@@ -25,7 +25,8 @@ SILENT_AFTER = timedelta(hours=48)
 
 _HOUR = timedelta(hours=1)
 # One hour covers times that are cut to the hour. The other keeps them off the watermark itself.
-_WATERMARK = f"{MAX_AGE // _HOUR + 2} hours"
+_HORIZON = MAX_AGE + 2 * _HOUR
+_WATERMARK = f"{_HORIZON // _HOUR} hours"
 _DEPENDENCY = ["client", "server", "port"]
 _SALTS = 16
 
@@ -35,28 +36,41 @@ def timely_lines(lines: DataFrame) -> DataFrame:
     return lines.where(micros_between("collected_at", "run_time").between(0, micros(MAX_AGE)))
 
 
-class ServerLoad(UpsertJob):
+class ServerLoad(StreamJob):
     """Counts each server's distinct lines and distinct clients per UTC hour.
 
-    Streams have no distinct count. So each line becomes two facts, itself and its client; repeated
-    facts are dropped and the rest counted. No state row holds all the clients of a busy server.
+    Each batch counts the lines and clients that are new to their hour, and the table adds up the
+    batches. The clients of a busy server are spread over all tasks.
     """
 
     schema = "hour_start timestamp, server string, connections bigint, clients bigint"
     key = ("hour_start", "server")
 
-    def updates(self, lines: DataFrame) -> DataFrame:
-        facts = F.stack(F.lit(2), "line_id", F.lit(None), F.lit(None), "client")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.table = UpsertTable(spark, f"{self.path}/counts", self.schema, self._totals)
+        self._recent = RecentRows(spark, f"{self.path}/recent", "hour_start", _HORIZON)
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
         hour_start = floored("collected_at", _HOUR).alias("hour_start")
-        return (
-            log_traffic(timely_lines(lines))
-            .select(hour_start, "server", _salt(), facts.alias("line_id", "client"))
-            .withWatermark("hour_start", _WATERMARK)
-            .dropDuplicates()
-            .dropDuplicates([*self.key, "line_id", "client"])
-            .groupBy(*self.key)
-            .agg(F.count("line_id").alias("connections"), F.count("client").alias("clients"))
+        uses = log_traffic(timely_lines(lines)).select(hour_start, "server", "client", "line_id")
+        return uses.writeStream.foreachBatch(self._write_batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _write_batch(self, uses: DataFrame, batch_id: int) -> None:
+        visit = [*self.key, "client"]
+        per_client = self._recent.add(uses, batch_id, visit).groupBy(*visit)
+        gains = per_client.agg(
+            F.count_if("is_new").alias("connections"),
+            F.bool_and("is_new").cast("bigint").alias("clients"),
         )
+        self.table.upsert(self._totals(gains.where("connections > 0")), batch_id)
+
+    def _totals(self, gains: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("connections", "clients")]
+        return gains.groupBy(*self.key).agg(*sums)
 
 
 class SilentHosts(UpsertJob):

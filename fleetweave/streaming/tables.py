@@ -1,15 +1,22 @@
-"""A Parquet table that takes a stream's upserts, at a cost that follows the changes."""
+"""Parquet tables for a stream's results and its memory, at a cost that follows the changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetweave.functions.times import micros
+from fleetweave.operators.partitions import tasks_for_rows
 from fleetweave.storage.versions import PARTS, VersionedFolder
 
 BATCH_COLUMN = "batch_id"
 COMPACT_AFTER = 16
 
+# The keys of up to so many rows are broadcast, to pick out the earlier rows that concern them.
+_SMALL_BATCH = 100_000
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -52,10 +59,7 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Add the changes of one micro-batch."""
         batches = self._batches()
-        if batch_id < max(batches, default=batch_id):
-            raise ValueError(
-                f"{self._versions.path} is ahead of batch {batch_id}; was the checkpoint lost?"
-            )
+        _check_order(self._versions, batches, batch_id)
         batches.pop(batch_id, None)
         if len(batches) >= self._compact_after:
             batches = self._add({}, self._fold(self._changes(batches)), max(batches))
@@ -78,3 +82,76 @@ class UpsertTable:
             batches = batches | {batch_id: version.name}
             version.manifest[PARTS] = batches
         return batches
+
+
+class _Batch(NamedTuple):
+    """A stored batch, with the ``first`` and ``last`` time of its rows in microseconds."""
+
+    number: int
+    folder: str
+    rows: int
+    first: int
+    last: int
+
+
+class RecentRows:
+    """A stream's memory of the last ``horizon``, for jobs that must remember every line.
+
+    A state store would look up and write the rows one by one. Here a batch is one Parquet folder,
+    and meets the earlier ones in one shuffle. As with a watermark, rows whose ``time`` is more than
+    ``horizon`` behind that of an earlier batch are ignored, and batches that old are forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, horizon: timedelta) -> None:
+        self._spark = spark
+        self._versions = VersionedFolder(spark, path)
+        self._time = time
+        self._horizon = horizon
+
+    def add(
+        self, rows: DataFrame, batch_id: int, keys: Sequence[str], margin: timedelta = timedelta()
+    ) -> DataFrame:
+        """Store a batch, in place of any earlier attempt at it, and return it in its context.
+
+        That is its rows and at least the earlier ones with the same ``keys`` within ``margin`` of
+        them. Each comes once, with whether it ``is_new``, and they are partitioned by ``keys``.
+        """
+        earlier = [_Batch(*batch) for batch in self._versions.manifest().get("batches", [])]
+        _check_order(self._versions, (batch.number for batch in earlier), batch_id)
+        earlier = [batch for batch in earlier if batch.number < batch_id and batch.rows]
+        if earlier:
+            watermark = max(batch.last for batch in earlier) - micros(self._horizon)
+            rows = rows.where(F.unix_micros(self._time) >= watermark)
+            earlier = [batch for batch in earlier if batch.last >= watermark - micros(margin)]
+        batch = self._store(rows, batch_id, earlier)
+
+        def read(*batches: _Batch) -> DataFrame:
+            paths = [f"{self._versions.path}/{each.folder}" for each in batches]
+            return self._spark.read.schema(rows.schema).parquet(*paths)
+
+        found = read(batch).withColumn("is_new", F.lit(True))
+        first, last = batch.first - micros(margin), batch.last + micros(margin)
+        if near := [other for other in earlier if other.first <= last and other.last >= first]:
+            known = read(*near).where(F.unix_micros(self._time).between(first, last))
+            if batch.rows <= _SMALL_BATCH:
+                known = known.join(F.broadcast(found.select(*keys)), list(keys), "left_semi")
+            found = found.unionByName(known.withColumn("is_new", F.lit(False)))
+        tasks = tasks_for_rows(self._spark, sum(each.rows for each in (batch, *near)))
+        copies = found.repartition(tasks, *keys).groupBy(*rows.columns)
+        return copies.agg(F.bool_and("is_new").alias("is_new"))
+
+    def _store(self, rows: DataFrame, batch_id: int, kept: list[_Batch]) -> _Batch:
+        time, seen = F.unix_micros(self._time), Observation()
+        span = F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
+        with self._versions.publish() as version:
+            rows.observe(seen, *span).write.parquet(version.path)
+            measured = {name: value or 0 for name, value in seen.get.items()}
+            batches = [*kept, _Batch(batch_id, version.name, **measured)]
+            version.manifest[PARTS] = {batch.number: batch.folder for batch in batches}
+            version.manifest["batches"] = batches
+        return batches[-1]
+
+
+def _check_order(versions: VersionedFolder, stored: Iterable[int], batch_id: int) -> None:
+    if batch_id < max(stored, default=batch_id):
+        raise ValueError(f"{versions.path} is ahead of batch {batch_id}; was the checkpoint lost?")

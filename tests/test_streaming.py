@@ -8,6 +8,7 @@ import pytest
 from fleetweave.functions.times import epoch_millis
 from fleetweave.operators.history import StoredGraph
 from fleetweave.sources.logs import stream_run_logs, stream_socket_lines
+from fleetweave.storage.versions import VersionedFolder
 from fleetweave.streaming import activity, graph
 from fleetweave.streaming.exports import CurrentExports
 from fleetweave.topology.islands import dependency_components
@@ -152,6 +153,18 @@ def test_load_counts_the_latest_allowed_line_and_ignores_wrong_clocks(spark, del
     assert_rows(deliver(job, later), [(START, "db", 3, 2), (START + 72 * HOUR, "db", 1, 1)])
 
 
+def test_load_remembers_whole_batches_and_only_for_days(spark, deliver, path):
+    job, text, later = activity.ServerLoad(spark, path), "h,a,9,db,1,p", START + 5 * DAY
+    deliver(job, [line(1, text), line(1, text), line(2, "h,b,9,db,1,p")])
+    assert not deliver.last_query.lastProgress.stateOperators
+    deliver(job, [line(3, "no record")])
+    deliver(job, [line(1, text), line(4, text), line(5, text, later)])
+    forget_last_commit(path)
+    found = deliver(job, [line(1, text), line(5, text, later), line(6, text, later)])
+    assert_rows(found, [(START, "db", 3, 2), (later, "db", 2, 1)])
+    assert list(VersionedFolder(spark, f"{path}/recent").parts()) == ["2", "3"]
+
+
 def test_a_late_sighting_joins_two_sessions(spark, deliver, path):
     job = activity.DependencySessions(spark, path)
     text, end = "h,a,9,db,1,p", START + 72 * HOUR
