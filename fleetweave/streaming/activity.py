@@ -14,9 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetweave.functions.times import floored, micros, micros_between
 from fleetweave.operators.connections import log_traffic
 from fleetweave.operators.records import socket_records
-from fleetweave.storage.files import Folder
 from fleetweave.streaming.job import StreamJob, UpsertJob
-from fleetweave.streaming.tables import RecentRows, UpsertTable
+from fleetweave.streaming.tables import RecentRows, UpsertTable, appended
 
 MAX_AGE = timedelta(hours=72)
 SESSION_GAP = timedelta(hours=36)
@@ -28,6 +27,8 @@ _HOUR = timedelta(hours=1)
 _HORIZON = MAX_AGE + 2 * _HOUR
 _WATERMARK = f"{_HORIZON // _HOUR} hours"
 _DEPENDENCY = ["client", "server", "port"]
+_SOCKET = [*_DEPENDENCY, "client_port"]
+_REPORT = ["line_id", "process", "collected_at"]
 _SALTS = 16
 
 
@@ -158,32 +159,40 @@ class SocketPairs(StreamJob):
         "client_process string, server_process string"
     )
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.table = UpsertTable(
+            spark, f"{self.path}/pairs", self.schema, appended, compact_after=None
+        )
+        self._recent = RecentRows(spark, f"{self.path}/recent", "collected_at", _HORIZON)
+
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        traffic = log_traffic(timely_lines(lines))
-        socket, report = [*_DEPENDENCY, "client_port"], ["line_id", "process", "collected_at"]
+        reports = log_traffic(timely_lines(lines)).select(*_SOCKET, *_REPORT, "side_1_serves")
+        return reports.writeStream.foreachBatch(self._write_batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _write_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """A pair belongs to the batch that first brings the later of its two reports."""
+        reports = self._recent.add(arrived, batch_id, _SOCKET, PAIRING_WINDOW)
 
         def reports_of(end: str) -> DataFrame:
-            sent = traffic.where(F.col("side_1_serves") == F.lit(end == "server"))
-            named = {column: f"{end}_{column}" for column in report}
-            return _without_repeats(sent.select(*socket, *report)).withColumnsRenamed(named)
+            sent = reports.where(F.col("side_1_serves") == F.lit(end == "server"))
+            named = [F.col(column).alias(f"{end}_{column}") for column in (*_REPORT, "is_new")]
+            return sent.select(*_SOCKET, *named)
 
-        window = F.expr(f"INTERVAL {PAIRING_WINDOW.total_seconds():.0f} SECONDS")
-        asked, answered = F.col("client_collected_at"), F.col("server_collected_at")
+        apart = F.abs(micros_between("client_collected_at", "server_collected_at"))
         matches = (
             reports_of("client")
-            .join(reports_of("server"), socket)
-            .where((answered >= asked - window) & (answered <= asked + window))
+            .join(reports_of("server").hint("merge"), _SOCKET)
+            .where(apart <= micros(PAIRING_WINDOW))
+            .where("client_is_new OR server_is_new")
             .select(
                 "client_line_id", "server_line_id", *_DEPENDENCY, "client_process", "server_process"
             )
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.path}/table")
-
-    def result(self) -> DataFrame:
-        table = Folder(self.spark, f"{self.path}/table")
-        if not table.names():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(table.path)
+        self.table.upsert(matches, batch_id)
 
 
 def _salt() -> Column:

@@ -31,11 +31,17 @@ def latest_per(key: Sequence[str]) -> Fold:
     return fold
 
 
+def appended(changes: DataFrame) -> DataFrame:
+    """The fold that keeps all rows of all batches."""
+    return changes.drop(BATCH_COLUMN)
+
+
 class UpsertTable:
     """Each batch adds a folder of changed rows, and ``fold`` merges the folders for a reader.
 
-    Once there are ``compact_after`` folders they are folded into one, so reading stays cheap. A
-    batch that is repeated after a failure takes the place of its first attempt.
+    Once there are ``compact_after`` folders they are folded into one, so reading stays cheap;
+    with ``None`` they never are. A batch that is repeated after a failure takes the place of its
+    first attempt.
     """
 
     def __init__(
@@ -44,7 +50,7 @@ class UpsertTable:
         path: str,
         schema: str,
         fold: Fold,
-        compact_after: int = COMPACT_AFTER,
+        compact_after: int | None = COMPACT_AFTER,
     ) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
@@ -61,7 +67,7 @@ class UpsertTable:
         batches = self._batches()
         _check_order(self._versions, batches, batch_id)
         batches.pop(batch_id, None)
-        if len(batches) >= self._compact_after:
+        if self._compact_after is not None and len(batches) >= self._compact_after:
             batches = self._add({}, self._fold(self._changes(batches)), max(batches))
         self._add(batches, changes, batch_id)
 

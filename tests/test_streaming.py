@@ -194,6 +194,17 @@ def test_reports_pair_up_across_batches_within_the_hour(spark, deliver, path):
     assert_rows(deliver(job, later), expected)
 
 
+def test_reports_pair_up_once_without_a_state_row_each(spark, deliver, path):
+    job = activity.SocketPairs(spark, path)
+    asking, answering = line(1, "h,a,9,db,1,app"), line(2, "h,db,1,a,9,db", START + HOUR)
+    assert_rows(deliver(job, [asking, asking]), [])
+    assert not deliver.last_query.lastProgress.stateOperators
+    deliver(job, [answering])
+    forget_last_commit(path)
+    found = deliver(job, [asking, answering, line(3, "h,a,9,db,1,app", START + 2 * HOUR)])
+    assert_rows(found, [(asker, 2, "a", "db", 1, "app", "db") for asker in (1, 3)])
+
+
 def test_a_host_falls_silent_as_others_go_on_reporting(spark, deliver, path):
     job = activity.SilentHosts(spark, path)
     text, border = "h,a,9,a,1,p", START + 48 * HOUR
