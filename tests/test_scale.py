@@ -91,3 +91,12 @@ def test_a_step_away_from_a_hub_is_split_over_tasks(spark, settings):
     arrivals = network.step(network.vertices.withColumn("active", F.lit(True))).where("moved")
     loads = [row["count"] for row in arrivals.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 40_000 and max(loads) < 10_000
+
+
+@pytest.mark.parametrize("source", ["id", "if(id % 2 = 0, 0, id)"], ids=["even", "hub"])
+def test_a_step_shuffles_the_rows_that_take_it_and_not_the_edges(spark, final_plan, source):
+    network = Network.of(spark.range(2000).selectExpr(f"{source} AS src", "id + 1 AS dst"))
+    stepped = network.step(spark.range(7, 8).selectExpr("id AS vertex", "true AS active"))
+    plan = final_plan(stepped).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert sorted(row.vertex for row in stepped.collect()) == [7, 8]
