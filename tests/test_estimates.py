@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -96,6 +96,19 @@ def test_sampled_betweenness_keeps_its_bounds(result, fleet, folder):
     assert all(estimates[ip] == 0 for ip, truth in truths.items() if truth == 0)
 
 
+def test_one_sample_settles_the_feeders_on_both_sides_of_a_broker(spark, monkeypatch):
+    count, search, rounds = 3000, reach._path_shares, []
+    routes = [(f"desk{n}", f"in{n}", "broker", f"out{n}", f"db{n}") for n in range(count)]
+    pairs = [pair for route in routes for pair in pairwise(route)]
+    monkeypatch.setattr(reach, "_path_shares", lambda *given: rounds.append(1) or search(*given))
+    estimates = dict(rows(reach.betweenness(links(spark, pairs))))
+    values = 0, 2 * count + 1, (2 * count) ** 2, 2 * count + 1, 0
+    truths = {ip: value for route in routes for ip, value in zip(route, values)}
+    errors = [abs(estimates[ip] - truth) for ip, truth in truths.items()]
+    assert max(errors) <= 0.15 * truths["broker"] and sum(errors) <= 0.1 * sum(truths.values())
+    assert len(rounds) == 1
+
+
 def test_similar_clients_of_popular_servers_are_all_found_from_few_candidates(spark, monkeypatch):
     chance = random.Random(4)
     servers = [f"server{number}" for number in range(24)]
