@@ -10,6 +10,7 @@ import pytest
 
 from fleetweave import FleetTables
 from fleetweave.sql import statements
+from fleetweave.storage import scratch
 from fleetweave.topology import communities, islands, neighbourhoods
 from fleetweave.topology.links import stored_links
 from tests.support import brute_force
@@ -88,6 +89,20 @@ def test_move_groups_go_on_until_no_merge_would_raise_modularity(result, pairs):
         assert brute_force.modularity(pairs, merged) <= reached + 1e-12
 
 
+def test_a_popular_group_does_not_take_a_round_for_each_partner(spark, monkeypatch):
+    planted = {f"{hub}{leaf:02}": f"{hub}00" for hub in "abc" for leaf in range(41)}
+    pairs = [(ip, hub) for ip, hub in planted.items() if ip != hub]
+    write, writes = scratch._write, []
+    monkeypatch.setattr(scratch, "_write", lambda *given: writes.append(1) or write(*given))
+
+    def merge_too_much(network):
+        return scratch.save(network.vertices.selectExpr("vertex", "'a00' AS label"))
+
+    monkeypatch.setattr(communities, "_vote", merge_too_much)
+    _, groups = checked_groups(communities.move_groups(links(spark, pairs)).toArrow(), pairs)
+    assert groups == planted and len(writes) < 40
+
+
 @on_fleets("startup_order", "long_chain_with_a_ring")
 def test_a_long_chain_starts_one_link_at_a_time(result):
     chain = [f"{number:03}" for number in range(70)]
