@@ -33,3 +33,8 @@ def test_an_input_of_unknown_size_gets_the_sessions_partitions(spark):
 def test_log_quality_holds_no_lines_where_it_reads_them(first_shuffle):
     tasks, before = first_shuffle("log_quality_report")
     assert tasks >= 40 and "Aggregate" not in before
+
+
+def test_the_catalog_holds_no_sockets_where_it_reads_them(first_shuffle):
+    tasks, before = first_shuffle("service_catalog")
+    assert tasks >= 40 and "Aggregate" not in before
