@@ -109,6 +109,21 @@ def test_an_articles_table_keeps_common_values_and_linked_cells(spark):
     assert_rows(extract_main_text(pages(spark, rows)).select("text"), expected)
 
 
+def test_the_markup_is_left_behind_before_the_pages_are_shuffled(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(n, "http://a.example/", unmarked_page("a", [prose(n, 40)])) for n in range(10)]
+    extract_main_text(pages(spark, rows)).explain()
+    after_shuffle, shuffle, _ = capsys.readouterr().out.partition("Exchange")
+    assert shuffle and "html#" not in after_shuffle
+
+
+@given(st.lists(st.sampled_from([*FRAGMENTS, "é😀", "<nav>", "<article id=a>"])).map("".join))
+def test_a_packed_outline_gives_the_same_text(html):
+    page = Outline(html)
+    template = {element.digest for element in page.elements[2::2]}
+    assert main_text(Outline.unpacked(page.packed()), template) == main_text(page, template)
+
+
 def test_odd_rows_and_no_pages(spark):
     repeated = [(3, "http://a.example/", "<div>same 😀</div>")] * 20
     rows = [(1, "http://a.example/", None), (None, None, "<p>a"), (2, "::", ""), *repeated]
