@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetweave.functions.times import run_key, run_time_of
 from fleetweave.operators.connections import PortOrder, log_connections
-from fleetweave.operators.dependencies import dependency_services
+from fleetweave.operators.dependencies import PAIR, dependency_services
 from fleetweave.operators.graph import connection_graph, triplets
+from fleetweave.operators.partitions import shuffles_for_rows
 from fleetweave.sinks.exports import EXPORTS, write_exports
 from fleetweave.sinks.gexf import read_gexf
 from fleetweave.sinks.sigma import read_sigma_json
@@ -21,6 +22,8 @@ from fleetweave.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
+_SERVICE_COLUMNS = ("run_time", *PAIR, "port", "process")
+
 
 @dataclass(frozen=True)
 class ExportSet:
@@ -69,20 +72,26 @@ class CurrentExports(StreamJob):
         return edges
 
     def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        version = self._versions.latest()
+        # The stream has its own copy of the session, whose settings no other job sees.
+        spark, version = lines.sparkSession, self._versions.latest()
         before = version.manifest if version else {}
-        services = dependency_services(log_connections(lines, self._port_order), ["run_time"])
         if version:
-            held = lines.sparkSession.read.parquet(f"{version.path}/services")
-            not_older = F.col("run_time") >= run_time_of(F.lit(before["run"]))
-            services = services.where(not_older).union(held).distinct()
+            lines = lines.where(F.col("run_time") >= run_time_of(F.lit(before["run"])))
+        connections = log_connections(lines, self._port_order).select(*_SERVICE_COLUMNS)
         with scratch_scope():
-            seen = save(services, run=run_key(F.max("run_time")))
+            # Removing repeats takes memory, so it waits until the one run that counts is known.
+            seen = save(connections, run=run_key(F.max("run_time")))
             run = seen.metrics["run"]
-            newest = seen.frame.where(run_key("run_time") == F.lit(run))
-            state = {"run": run, "services": newest.count()}
-            if seen.rows and not state.items() <= before.items():
-                self._publish(newest, state)
+            if run is None:
+                return
+            newest = seen.frame.where(F.col("run_time") == run_time_of(F.lit(run)))
+            if run == before.get("run"):
+                newest = newest.unionByName(spark.read.parquet(f"{version.path}/services"))
+            with shuffles_for_rows(spark, newest.count()):
+                services = save(dependency_services(newest, ["run_time"]))
+                state = {"run": run, "services": services.rows}
+                if not state.items() <= before.items():
+                    self._publish(services.frame, state)
 
     def _publish(self, services: DataFrame, state: dict) -> None:
         graph = connection_graph(services)

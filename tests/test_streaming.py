@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetweave.functions.times import epoch_millis
+from fleetweave.operators.dependencies import dependency_services
 from fleetweave.operators.history import StoredGraph
 from fleetweave.sources.logs import stream_run_logs, stream_socket_lines
 from fleetweave.storage.versions import VersionedFolder
@@ -137,6 +138,30 @@ def test_exports_follow_the_newest_run_and_ignore_what_changes_nothing(spark, tm
     assert_rows(job.result(), [(name, START, *e) for name, edges in formats.items() for e in edges])
 
 
+def test_exports_gather_no_services_of_superseded_runs(spark, deliver, path, monkeypatch):
+    gathered = []
+
+    def counted_services(connections, by):
+        gathered.append(connections.count())
+        return dependency_services(connections, by)
+
+    monkeypatch.setattr("fleetweave.streaming.exports.dependency_services", counted_services)
+    older = [line(n, f"h,c{n},9,db,1,p", START - (1 + n % 5) * DAY) for n in range(100)]
+    newer = [line(100, "h,a,9,db,1,p"), line(101, "no record", START + DAY)]
+    found = deliver(CurrentExports(spark, path), older + newer)
+    assert_rows(found.select("run_time", "label"), [(START, "p(1)-1")] * 3)
+    assert gathered == [1]
+
+
+def test_a_larger_run_is_exported_by_more_tasks(spark, deliver, path, monkeypatch, many_partitions):
+    monkeypatch.setattr("fleetweave.operators.partitions.ROWS_PER_TASK", 25)
+    job, tasks = CurrentExports(spark, path), spark.conf.get("spark.sql.shuffle.partitions")
+    assert deliver(job, [line(n, f"h,c{n},9,db,1,p") for n in range(600)]).count() == 3 * 600
+    pieces = spark.read.text([job.current().folders[name] for name in ("sigma", "gexf")])
+    assert max(size for _, size in pieces.groupBy("_metadata.file_path").count().collect()) < 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+
+
 def test_load_counts_the_latest_allowed_line_and_ignores_wrong_clocks(spark, deliver, path):
     job = activity.ServerLoad(spark, path)
     moment, last_run = START + HOUR - TICK, START + 73 * HOUR - TICK
