write_application_graphs: cut the overhead of many small documents

Symptom: Ten times the links took 14 times the shuffle, and every document added tasks of its own.
Evidence: Shuffled rows carried a folder digest, hex ids and finished XML (46 of 76 MB). Reading back shuffled all edges twice to look up node labels (29 MB), and 4,621 of 4,692 tasks listed or scanned tiny files.
Fix: Shuffle titles, names and labels, and derive folder names and XML afterwards. List and read many documents per task. Join only the nodes whose written label differs from what their id spells.
Effect: at 1 GB of input CPU 1992 -> 705 s, shuffle 0.80 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.66 GB, longest task 130 -> 49 s, peak JVM execution memory of a task 191 -> 168 MB; at 6 GB of input CPU 8285 -> 4751 s, shuffle 6.79 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.53 GB, longest task 292 -> 407 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1634 -> 1008 s, shuffle 0.80 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.66 GB, longest task 96 -> 70 s, peak JVM execution memory of a task 191 -> 168 MB.

@@ -4,7 +4,7 @@ The lines are sorted into ranges and each task writes one piece. Joined in the o
 numbers, as by ``hadoop fs -getmerge``, the pieces are the document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +23,25 @@ def fixed_section(spark: SparkSession, text: str) -> DataFrame:
     return section(spark.range(0, 1, numPartitions=1), F.lit(text))
 
 
-def ordered_lines(sections: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """The lines of the sections in document order; of one document for each value of ``by``."""
+def ordered_lines(
+    sections: Sequence[DataFrame],
+    by: Sequence[str] = (),
+    name: Callable[[Column], Column] = lambda key: key,
+    text: Column | str = "value",
+) -> DataFrame:
+    """The lines of the sections in document order; of one document for each value of ``by``.
+
+    What can be derived need not be shuffled. Only afterwards does ``name`` replace each value of
+    ``by`` with a name of its own, and ``text`` make each line from its ``position`` and ``value``.
+    """
     numbered = [
         part.select(*by, F.lit(index).alias("section"), "position", "value")
         for index, part in enumerate(sections)
     ]
-    lines = reduce(DataFrame.unionByName, numbered)
-    return lines.orderBy(*by, "section", "position").select(*by, "value")
+    order = [*by, "section", "position"]
+    ranges = reduce(DataFrame.unionByName, numbered).repartitionByRange(*order)
+    named = ranges.withColumns({key: name(F.col(key)) for key in by})
+    return named.sortWithinPartitions(*order).select(*by, text).toDF(*by, "value")
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> str:

@@ -1,10 +1,13 @@
 """Graphs as static, directed GEXF 1.2 documents, one element to a line."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetweave.functions.text import xml_attribute
 from fleetweave.operators.graph import Graph, endpoint_names
+from fleetweave.session import default_settings
 from fleetweave.sinks import documents
 from fleetweave.storage.scratch import materialize
 from fleetweave.storage.versions import VersionedFolder
@@ -21,16 +24,20 @@ _AFTER_EDGES = "</edges>\n</graph>\n</gexf>"
 _ATTRIBUTES = ("id", "source", "target", "label")
 _INDEX_SCHEMA = "title string, document string"
 _READABLE_NAME_LENGTH = 40
+# As many as Spark lists in one go before it starts a job for that.
+_FOLDERS_PER_TASK = 32
 
 
 def write_gexf(graph: Graph, path: str, single_file: bool = False) -> str:
     """Replace the document at ``path`` and return the folder that holds its pieces."""
     spark = graph.vertices.sparkSession
+    node = _node(F.col("id"), F.col("name"))
+    edge = _edge(F.col("src"), F.col("dst"), F.col("label"))
     sections = [
         documents.fixed_section(spark, _BEFORE_NODES),
-        documents.section(graph.vertices, _node(F.col("id")), ["id"]),
+        documents.section(graph.vertices, node, ["id"]),
         documents.fixed_section(spark, _BEFORE_EDGES),
-        documents.section(graph.edges, _edge(F.col("src"), F.col("dst")), ["src", "dst"]),
+        documents.section(graph.edges, edge, ["src", "dst"]),
         documents.fixed_section(spark, _AFTER_EDGES),
     ]
     return documents.write_lines(documents.ordered_lines(sections), path, single_file)
@@ -50,44 +57,72 @@ def write_gexf_collection(edges: DataFrame, path: str) -> str:
     Node ids are the names in hexadecimal, which needs no numbering and is the same everywhere.
     """
     spark = edges.sparkSession
-    edges = edges.withColumn("document", _folder_name(F.col("title")))
-    ends = ["src_name", "dst_name"]
+    titles = edges.select("title").distinct().withColumn("document", _folder_name(F.col("title")))
     with VersionedFolder(spark, path).publish() as version:
-        edges.select("title", "document").distinct().write.parquet(f"{version.path}/index")
+        titles.write.parquet(f"{version.path}/index")
         index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{version.path}/index")
         sections = [
             documents.section(index, F.lit(_BEFORE_NODES)),
-            documents.section(endpoint_names(edges, ["document"]), _node(F.hex("name")), ["name"]),
+            documents.section(endpoint_names(edges, ["title"]), F.lit(""), ["name"]),
             documents.section(index, F.lit(_BEFORE_EDGES)),
-            documents.section(edges, _edge(*map(F.hex, ends)), ends),
+            documents.section(edges, F.col("label"), ["src_name", "dst_name"]),
             documents.section(index, F.lit(_AFTER_EDGES)),
         ]
-        lines = documents.ordered_lines(sections, by=["document"])
+        lines = documents.ordered_lines(sections, ["title"], _folder_name, _collection_line())
+        lines = lines.withColumnRenamed("title", "document")
         lines.write.partitionBy("document").text(f"{version.path}/documents")
     return version.path
 
 
 def read_gexf_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The edges in the documents from :func:`write_gexf_collection`, as they were given to it."""
+    """The edges in the documents from :func:`write_gexf_collection`, with their nodes' labels.
+
+    Nearly every label is what the node's id spells, so only the other nodes are joined to edges.
+    """
     folder = VersionedFolder(spark, path).current_path()
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
-    lines = spark.read.text(f"{folder}/documents", lineSep="\n", recursiveFileLookup=True)
     document = F.regexp_extract("_metadata.file_path", r"/document=([^/]+)/[^/]+\z", 1)
-    elements = materialize(_elements(lines.withColumn("document", document)))
-    nodes = elements.where(F.col("kind") == "node")
+    with default_settings(spark, _small_file_settings(index.count())):
+        lines = spark.read.text(f"{folder}/documents", lineSep="\n", recursiveFileLookup=True)
+        elements = materialize(_elements(lines.withColumn("document", document)))
+    nodes = elements.where(F.col("kind") == "node").select("document", "id", "label")
+    relabelled = materialize(nodes.where(~_spelled_name("id").eqNullSafe(F.col("label"))))
     edges = elements.where(F.col("kind") == "edge")
     for end, name in (("source", "src_name"), ("target", "dst_name")):
-        names = nodes.select("document", F.col("id").alias(end), F.col("label").alias(name))
-        edges = edges.join(names, ["document", end])
+        edges = edges.join(relabelled.toDF("document", end, name), ["document", end], "left")
+        edges = edges.withColumn(name, F.coalesce(name, _spelled_name(end)))
     return edges.join(index, "document").select("title", "src_name", "dst_name", "label")
 
 
-def _node(identifier: Column) -> Column:
-    return F.format_string('<node id="%s" label="%s"/>', identifier, xml_attribute(F.col("name")))
+def _spelled_name(identifier: str) -> Column:
+    return F.unhex(identifier).cast("string")
+
+
+def _small_file_settings(folders: int) -> dict[str, str]:
+    """By default Spark lists each folder in a task of its own, and counts each file as 4 MB."""
+    listing_tasks = max(math.ceil(folders / _FOLDERS_PER_TASK), 1)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
+def _collection_line() -> Column:
+    """A node's position is its name, and an edge's its two names. The frame's lines have none."""
+    names, first, second = F.array_size("position"), F.get("position", 0), F.get("position", 1)
+    return (
+        F.when(names == 1, _node(F.hex(first), first))
+        .when(names == 2, _edge(F.hex(first), F.hex(second), F.col("value")))
+        .otherwise(F.col("value"))
+    )
+
+
+def _node(identifier: Column, name: Column) -> Column:
+    return F.format_string('<node id="%s" label="%s"/>', identifier, xml_attribute(name))
 
 
-def _edge(source: Column, target: Column) -> Column:
-    label = xml_attribute(F.col("label"))
+def _edge(source: Column, target: Column, label: Column) -> Column:
+    label = xml_attribute(label)
     return F.format_string('<edge source="%s" target="%s" label="%s"/>', source, target, label)
 
 
