@@ -14,7 +14,7 @@ from fleetweave.operators.numbering import number_rows
 from fleetweave.sinks.delivery import Delivery
 from fleetweave.sinks.graphdb import CREATE_INDEX, MERGE_RELATIONSHIPS
 from fleetweave.sinks.tables import publish_table
-from fleetweave.storage.scratch import materialize
+from fleetweave.storage.scratch import save
 
 NAME_NODES = """\
 UNWIND $rows AS row
@@ -31,6 +31,9 @@ MATCH (node:Nodes {id: row.src})
 DETACH DELETE node"""
 
 _NAMES = ["src_name", "dst_name"]
+_TEXTS = ["node_name", "dst_name", "rel_type"]
+# The groups of items that each get a statement.
+_GROUPS = _KEPT_NODES, _REMOVED_NODES, _KEPT_RELATIONSHIPS, _REMOVED_RELATIONSHIPS = range(4)
 
 
 def plan_rekeying(nodes: DataFrame, relationships: DataFrame, true_edges: DataFrame) -> DataFrame:
@@ -72,26 +75,51 @@ def rekey_database(
     relationships hang on the kept nodes. A kept node takes the latest stamp of those merged into
     it, or retention would remove a machine that is still in use. The plan can be sent again.
     """
-    plan = materialize(plan)
-    nodes, relationships = plan.where("kind = 'node'"), plan.where("kind = 'relationship'")
-    kept = F.col("outcome") == "kept"
-    dropped = relationships.where("outcome = 'dropped'")
+    saved = save(plan, starts=F.array(*[F.count_if(_group() < group) for group in _GROUPS]))
+    dropped = saved.frame.where("kind = 'relationship' AND outcome = 'dropped'")
     publish_table(dropped.drop("kind", "timestamp_ms", "outcome"), quarantine_path)
+    items = _numbered_items(saved.frame)
 
-    def send(statement: str, items: DataFrame, *fields: Column | str) -> None:
-        delivery.send_rows(statement, number_rows(items, ["src", "dst"], "id"), F.struct(*fields))
+    def send(statement: str, rows: DataFrame, group: int, *fields: Column | str) -> None:
+        number = F.col("place") - saved.metrics["starts"][group]
+        numbered = rows.where(F.col("group") == group).withColumn("id", number)
+        delivery.send_rows(statement, numbered, F.struct(*fields))
 
     # The old database holds its ids as text.
     src, dst = (F.col(end).cast("string").alias(end) for end in ("src", "dst"))
+    nodes = items.where(F.col("group").isin(_KEPT_NODES, _REMOVED_NODES))
     latest = F.timestamp_millis(F.max("timestamp_ms").over(Window.partitionBy("node_name")))
-    stamped, name = nodes.withColumn("latest", latest).where(kept), F.col("node_name")
+    stamped, name = nodes.withColumn("latest", latest), F.col("node_name")
     delivery.send(index_statement)
-    send(NAME_NODES, stamped, src, *node_values(name, F.col("latest")))
-    named = relationships.withColumnRenamed("node_name", "src_name")
-    send(MERGE_RELATIONSHIPS, named.where(kept), *_NAMES, "rel_type")
-    send(DELETE_RELATIONSHIPS, relationships.where(~kept), src, dst)
-    send(DELETE_NODES, nodes.where(~kept), src)
-    return plan
+    send(NAME_NODES, stamped, _KEPT_NODES, src, *node_values(name, F.col("latest")))
+    named = items.withColumnRenamed("node_name", "src_name")
+    send(MERGE_RELATIONSHIPS, named, _KEPT_RELATIONSHIPS, *_NAMES, "rel_type")
+    send(DELETE_RELATIONSHIPS, items, _REMOVED_RELATIONSHIPS, src, dst)
+    send(DELETE_NODES, items, _REMOVED_NODES, src)
+    return saved.frame
+
+
+def _numbered_items(plan: DataFrame) -> DataFrame:
+    """What is sent of each item, with its ``group`` and its ``place`` among the items of all.
+
+    They are stored in that order, so that reading one group skips the others.
+    """
+    # A relationship is removed by its ids alone.
+    texts = {name: F.when(_group() != _REMOVED_RELATIONSHIPS, F.col(name)) for name in _TEXTS}
+    items = plan.withColumns({"group": _group(), **texts}).drop("kind", "outcome")
+    return number_rows(items.dropna(subset="group"), ["group", "src", "dst"], "place")
+
+
+def _group() -> Column:
+    """An item without a kind or an outcome is in no group, so nothing is sent for it."""
+    node, relationship = F.col("kind") == "node", F.col("kind") == "relationship"
+    kept = F.col("outcome") == "kept"
+    return (
+        F.when(node & kept, _KEPT_NODES)
+        .when(node & ~kept, _REMOVED_NODES)
+        .when(relationship & kept, _KEPT_RELATIONSHIPS)
+        .when(relationship & ~kept, _REMOVED_RELATIONSHIPS)
+    )
 
 
 def _kept_or_merged(names: list[str], ids: list[str]) -> Column:

@@ -6,12 +6,17 @@ from fleetweave.sinks.graphdb import MERGE_RELATIONSHIPS
 from fleetweave.sinks.journal import journal_sessions
 from fleetweave.sinks.tables import read_table
 from tests.support.compare import assert_rows
+from tests.support.costs import counted
 from tests.support.documents import journal_entries
 from tests.support.fleets import frame
 
 NODES = [(2, "a_s", 1000), (10, "a_s", 5000), (3, "b_d", 2000), (4, "b_d", 1000), (5, "c_d", 1000)]
 RELATIONSHIPS = [(2, 4, "kept"), (10, 3, "merged"), (10, 5, "false"), (3, 2, "backwards")]
 INDEX = "CREATE INDEX ON :Nodes(name)"
+PLAN = (
+    "kind string, src bigint, dst bigint, node_name string, dst_name string, "
+    "timestamp_ms bigint, rel_type string, outcome string"
+)
 
 
 def play(entries):
@@ -52,3 +57,61 @@ def test_duplicates_merge_and_false_relationships_are_set_aside(spark, tmp_path)
     assert entries[0]["statement"] == INDEX
     expected = {"2": ("a_s", 5000), "3": ("b_d", 2000), "5": ("c_d", 1000)}, {("2", "3"): "kept"}
     assert play(entries) == play(entries + entries) == expected
+
+
+def carry_out(plan, folder, batch_size=2):
+    delivery = Delivery(journal_sessions(plan.sparkSession, f"{folder}/journal"), batch_size)
+    return rekey.rekey_database(plan, delivery, f"{folder}/quarantine", INDEX)
+
+
+def batches(folder, statement, field):
+    """One field of the rows that were sent with a statement, by batch number."""
+    entries = journal_entries(folder / "journal")
+    sent = [entry["parameters"] for entry in entries if entry["statement"] == statement]
+    return {batch["batch_no"]: [row.get(field) for row in batch["rows"]] for batch in sent}
+
+
+def test_the_plan_is_not_read_again_for_every_statement(spark, tmp_path, many_partitions):
+    size = 8000
+    plan = spark.range(0, size, numPartitions=2).selectExpr(
+        "if(id % 4 = 0, 'node', 'relationship') AS kind",
+        "id AS src",
+        "if(id % 4 = 0, -1, id + 1) AS dst",
+        "id || '_s' AS node_name",
+        "id || '_d' AS dst_name",
+        "id AS timestamp_ms",
+        "'p(1)-1' AS rel_type",
+        "array('kept', 'merged', 'dropped')[id % 3] AS outcome",
+    )
+    with counted(spark) as cost:
+        carry_out(plan, tmp_path, batch_size=100)
+    assert cost["rows_read"] < 8 * size
+
+
+def test_each_statement_counts_its_batches_from_zero_on_odd_items(spark, tmp_path, many_partitions):
+    nodes = [(1, None, None), (2, None, 7), (3, "", 1), (4, "b_d", 1), (5, "c", 1), (5, "c", 1)]
+    relationships = [(3, 4, None), (4, 3, "x"), (1, 4, "y"), (3, 5, "z"), (3, 9, ""), (None, 4, "")]
+    plan = rekey.plan_rekeying(
+        frame(spark, "id bigint, name string, timestamp_ms bigint", nodes),
+        frame(spark, "src bigint, dst bigint, label string", relationships),
+        frame(spark, "src_name string, dst_name string", [("", "b_d"), (None, "b_d")]),
+    )
+    undecided = frame(spark, PLAN, [("node", 0, -1, "u", None, 1, None, None)])
+    done = carry_out(plan.union(undecided), tmp_path)
+    assert done.columns == undecided.columns and done.count() == 12
+    assert batches(tmp_path, rekey.NAME_NODES, "src") == {0: ["1", "3"], 1: ["4", "5"]}
+    assert batches(tmp_path, rekey.NAME_NODES, "timestamp_ms") == {0: [7, 1], 1: [1, 1]}
+    assert batches(tmp_path, MERGE_RELATIONSHIPS, "rel_type") == {0: [None]}
+    deleted = batches(tmp_path, rekey.DELETE_RELATIONSHIPS, "src")
+    assert deleted == {0: ["1", "3"], 1: ["3", "4"]}
+    assert batches(tmp_path, rekey.DELETE_NODES, "src") == {0: ["2", "5"]}
+    assert_rows(
+        read_table(spark, f"{tmp_path}/quarantine"),
+        [(1, 4, None, "b_d", "y"), (4, 3, "b_d", "", "x")] + [(3, 5, "", "c", "z")] * 2,
+    )
+
+
+def test_an_empty_database_only_gets_its_index(spark, tmp_path):
+    assert_rows(carry_out(frame(spark, PLAN, []), tmp_path), [])
+    assert [entry["statement"] for entry in journal_entries(tmp_path / "journal")] == [INDEX]
+    assert_rows(read_table(spark, f"{tmp_path}/quarantine"), [])
